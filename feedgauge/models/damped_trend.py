@@ -1,64 +1,42 @@
 """The damped local trend model: a linear trend and regressors, plus a smoothed level, damped slope and season."""
 
-import itertools
 from collections.abc import Mapping, Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 
+from feedgauge.models.regression import Prior, most_probable
+
 DAMPING = 0.8
 # Candidate weights of level, slope and season. The level's stay moderate: forecasts reach weeks ahead, and must not
 # hang on the last few hours of training.
 WEIGHT_GRID = np.array(
     [
         (level, level * slope_share, season)
-        for level, slope_share, season in itertools.product(
-            (0.002, 0.005, 0.01, 0.025, 0.05, 0.1, 0.2), (0.0, 0.1), (0.0, 0.05, 0.2)
-        )
+        for level in (0.002, 0.005, 0.01, 0.025, 0.05, 0.1, 0.2)
+        for slope_share in (0.0, 0.1)
+        for season in (0.0, 0.05, 0.2)
     ]
 )
 # The linear trend's prior deviation, per season and as a share of the series' mean: a tenth in thirty days.
 TREND_DEVIATION = 0.1 / 30
-ERROR_QUANTILES = 100
-_PERFECT_FIT = 1e-9
+ERROR_QUANTILES = (np.arange(100) + 0.5) / 100
+_NEGLIGIBLE = 1e-9
 
 
 class Variant(NamedTuple):
-    """A model's regressors, and what is assumed about their coefficients.
-
-    Under 'prior' they are normal around `mean` with deviation `scale`, under 'lasso' they are Laplace-distributed
-    with that scale, and under 'auto_ridge' they are normal around zero with the variance that the data make likeliest.
-    """
+    """A named choice of regressors, and of what is assumed about their coefficients."""
 
     name: str
     regressors: tuple[str, ...] = ()
-    penalty: Literal["none", "prior", "auto_ridge", "lasso"] = "none"
-    mean: float = 0.0
-    scale: float = 0.5
-    non_negative: bool = False
-
-    def shrink(self, estimate: np.ndarray, variance: np.ndarray) -> np.ndarray:
-        """The most probable coefficient, given its least-squares estimate and that estimate's variance."""
-        if self.penalty == "prior":
-            estimate = self.mean + (estimate - self.mean) * self.scale**2 / (self.scale**2 + variance)
-        elif self.penalty == "auto_ridge":
-            estimate = _divide(np.maximum(estimate**2 - variance, 0), estimate)
-        elif self.penalty == "lasso":
-            estimate = np.sign(estimate) * np.maximum(np.abs(estimate) - variance / self.scale, 0)
-        return np.maximum(estimate, 0) if self.non_negative else estimate
-
-    def cost(self, betas: np.ndarray) -> np.ndarray:
-        """The negative log prior of each row of coefficients, up to a constant."""
-        if self.penalty == "prior":
-            return np.square((betas - self.mean) / self.scale).sum(axis=1) / 2
-        return np.abs(betas).sum(axis=1) / self.scale if self.penalty == "lasso" else np.zeros(len(betas))
+    prior: Prior = Prior()
 
 
 class Smoother:
     """Level, slope and season in error-correction form. States may be arrays, to follow many candidates at once."""
 
-    def __init__(self, level: float, slope: float, season: Sequence, weights: Sequence, damping: float) -> None:
-        self.level, self.slope, self.season = level, slope, list(season)
+    def __init__(self, level: float, season: Sequence, weights: Sequence, damping: float = DAMPING) -> None:
+        self.level, self.slope, self.season = level, 0.0, list(season)
         self.weights, self.damping = tuple(weights), damping
 
     def forecast(self) -> np.ndarray:
@@ -73,30 +51,21 @@ class Smoother:
         self.season.append(self.season.pop(0) + season_weight * error)
 
 
-def _divide(numerator: np.ndarray, denominator: np.ndarray, otherwise: float = 0.0) -> np.ndarray:
-    return np.divide(numerator, denominator, out=np.full_like(numerator, otherwise), where=denominator != 0)
-
-
-def _penalised_regression(products: np.ndarray, n: int, variant: Variant) -> tuple[np.ndarray, np.ndarray]:
-    """Coordinate descent on the cross products of response and regressors, for every candidate at once.
+def _smooth_columns(columns: np.ndarray, period: int) -> tuple[np.ndarray, Smoother]:
+    """The one-step errors by step, candidate weights and column, and the final states.
 
-    Returns the loadings, which are 1 and the negated coefficients, and their negative log posterior.
+    Each column starts from its own mean season. A column of ones is added that starts from nothing, so that its
+    errors show what a different first level would do.
     """
-    loadings = np.zeros(products.shape[:2])
-    loadings[:, 0] = 1
-
-    def error_variance() -> np.ndarray:
-        return np.maximum(np.einsum("ci,cij,cj->c", loadings, products, loadings) / n, np.finfo(float).tiny)
-
-    for _ in range(200):
-        before = loadings.copy()
-        for column in range(1, loadings.shape[1]):
-            spread = products[:, column, column]
-            estimate = _divide((products[:, column] * loadings).sum(axis=1) - spread * loadings[:, column], spread)
-            loadings[:, column] = -variant.shrink(estimate, _divide(error_variance(), spread, np.inf))
-        if np.abs(loadings - before).max() <= 1e-10 * np.abs(loadings).max():
-            break
-    return loadings, n / 2 * np.log(error_variance()) + variant.cost(-loadings[:, 1:])
+    first_season = [np.append(columns[step::period].mean(axis=0), 0) for step in range(period)]
+    columns = np.column_stack([columns, np.ones(len(columns))])
+    errors = np.repeat(columns[:, None], len(WEIGHT_GRID), axis=1)
+    smoother = Smoother(0.0, first_season, np.repeat(WEIGHT_GRID.T[:, :, None], columns.shape[1], axis=2))
+    for error in errors:
+        error -= smoother.forecast()
+        smoother.advance(error)
+    errors[:, :, np.abs(errors[:, 0]).max(axis=0) <= _NEGLIGIBLE * np.abs(columns).max(axis=0)] = 0
+    return errors, smoother
 
 
 def fit(
@@ -104,57 +73,45 @@ def fit(
 ) -> list[dict[str, object]]:
     """The most probable model of each variant, with its state after the last value. It needs two full seasons.
 
-    For given weights, one-step errors are linear in the data. So the response and every explanatory column are
-    smoothed once under all candidate weights, and each variant is then a small regression among their errors.
+    For given weights, one-step errors are linear in the data. So the response, time and every regressor are smoothed
+    once under all candidate weights, and each variant is then a small regression among their errors.
     """
-    n, size = len(values), np.abs(values).mean()
-    columns = np.column_stack([np.ones(n), np.arange(1 - n, 1), values, *regressors.values()])
-    first_season = np.array([columns[step::period].mean(axis=0) for step in range(period)])
-    first_season[:, 0] = 0
-    smoother = Smoother(0.0, 0.0, first_season, WEIGHT_GRID.T[:, :, None], DAMPING)
-    errors = np.empty((n, len(WEIGHT_GRID), columns.shape[1]))
-    for step, row in enumerate(columns):
-        errors[step] = row - smoother.forecast()
-        smoother.advance(errors[step])
-    errors[:, :, np.abs(errors[:, 0]).max(axis=0) <= _PERFECT_FIT * np.abs(columns).max(axis=0)] = 0
-
+    n, size = len(values), np.abs(values).mean() or 1.0
+    errors, states = _smooth_columns(np.column_stack([values, np.arange(1 - n, 1), *regressors.values()]), period)
     products = errors.transpose(1, 2, 0) @ errors.transpose(1, 0, 2)
-    if size > 0:
-        products[:, 1, 1] += products[:, 2, 2] / n / (TREND_DEVIATION * size / period) ** 2
-    trend_fit = np.linalg.solve(products[:, :2, :2], products[:, :2, 2:])
-    detrended = products[:, 2:, 2:] - products[:, 2:, :2] @ trend_fit
-
-    models = []
-    for variant in variants:
-        used = [0, *[1 + list(regressors).index(name) for name in variant.regressors]]
-        candidates, costs = _penalised_regression(detrended[:, used][:, :, used], n, variant)
-        best = costs.argmin()
-        mix = np.zeros(columns.shape[1])
-        mix[2:][used] = candidates[best]
-        mix[:2] = -trend_fit[best] @ mix[2:]
+    first_levels = products[:, -1] / products[:, -1:, -1]
+    products -= products[:, :, -1:] * first_levels[:, None]
+    trend_prior = Prior("normal", scale=TREND_DEVIATION * size / period)
+
+    def model_of(variant: Variant) -> dict[str, object]:
+        used = [0, 1, *[2 + list(regressors).index(name) for name in variant.regressors]]
+        priors = [trend_prior] + [variant.prior] * len(variant.regressors)
+        best, coefficients = most_probable(products[:, used][:, :, used], n, priors)
+        mix = np.zeros(errors.shape[2])
+        mix[used] = np.append(1, -coefficients)
+        mix[-1] = -first_levels[best] @ mix
         residuals = errors[:, best] @ mix
         rmse = np.sqrt(np.square(residuals).mean())
-        models.append(
-            {
-                "variant": variant.name,
-                "level": smoother.level[best] @ mix - mix[0],
-                "slope": smoother.slope[best] @ mix,
-                "trend": -mix[1],
-                "season": [state[best] @ mix for state in smoother.season],
-                "betas": dict(zip(variant.regressors, -candidates[best, 1:], strict=True)),
-                "weights": WEIGHT_GRID[best],
-                "error_quantiles": np.sort(residuals)[(2 * np.arange(ERROR_QUANTILES) + 1) * n // ERROR_QUANTILES // 2],
-                "train_rmse": rmse if rmse > _PERFECT_FIT * size else 0.0,
-                "n_params": WEIGHT_GRID.shape[1] + period + 2 + np.count_nonzero(candidates[best, 1:]),
-            }
-        )
-    return models
+        return {
+            "variant": variant.name,
+            "level": states.level[best] @ mix - mix[-1],
+            "slope": states.slope[best] @ mix,
+            "trend": coefficients[0],
+            "season": np.array(states.season)[:, best] @ mix,
+            "betas": dict(zip(variant.regressors, coefficients[1:], strict=True)),
+            "weights": WEIGHT_GRID[best],
+            "error_quantiles": np.sort(residuals)[(ERROR_QUANTILES * n).astype(int)],
+            "train_rmse": rmse if rmse > _NEGLIGIBLE * size else 0.0,
+            "n_params": WEIGHT_GRID.shape[1] + period + 2 + np.count_nonzero(coefficients[1:]),
+        }
+
+    return [model_of(variant) for variant in variants]
 
 
 def smooth(values: np.ndarray, period: int, weights: Sequence[float], damping: float) -> tuple[list, list]:
     """Start from the first season, and give the one-step forecast and the updated level of every later step."""
     level = values[:period].mean()
-    smoother = Smoother(level, 0.0, values[:period] - level, weights, damping)
+    smoother = Smoother(level, values[:period] - level, weights, damping)
     fitted, levels = [], []
     for value in values[period:]:
         fitted.append(smoother.forecast())
@@ -165,7 +122,7 @@ def smooth(values: np.ndarray, period: int, weights: Sequence[float], damping: f
 
 def simulate_deviations(errors: np.ndarray, period: int, weights: Sequence[float]) -> np.ndarray:
     """How far future paths stray from the point forecast, given each path's one-step errors as a column."""
-    smoother = Smoother(0.0, 0.0, np.zeros(period), weights, DAMPING)
+    smoother = Smoother(0.0, np.zeros(period), weights)
     deviations = np.empty_like(errors)
     for step, error in enumerate(errors):
         deviations[step] = smoother.forecast() + error

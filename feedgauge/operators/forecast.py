@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import HOUR, bucket_number
 from feedgauge.functions.hashing import random_bits
-from feedgauge.models import damped_trend
+from feedgauge.models import damped_trend, regression
 from feedgauge.models.damped_trend import DAMPING, Variant
 from feedgauge.operators.joins import join_null_safe
 from feedgauge.operators.series import ordered_points
@@ -28,7 +28,7 @@ _MODEL = (
     "betas map<string, double>, weights array<double>, error_quantiles array<double>, train_rmse double, n_params int>"
 )
 
-ship_with_tasks(damped_trend.__name__)
+ship_with_tasks(damped_trend.__name__, regression.__name__)
 
 
 def _gather(series: DataFrame, by: Sequence[str], response: str, *others: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.calendar import HOUR, DateRange, epoch_seconds, instant
 from feedgauge.functions.numbers import sums
 from feedgauge.models.damped_trend import DAMPING, Variant
+from feedgauge.models.regression import Prior
 from feedgauge.operators import backtest, engagement, forecast
 from feedgauge.operators.backtest import SCORES, Folds, Split
 from feedgauge.operators.events import EVERYONE, SEGMENT, filter_dates
@@ -20,11 +21,11 @@ from feedgauge.sources.tables import SnapshotTable, deliver
 
 USERS = ("users",)
 NO_REGRESSOR = Variant("no_regressor")
-PRIOR = Variant("prior", USERS, "prior", mean=0.6, scale=0.1, non_negative=True)
+PRIOR = Variant("prior", USERS, Prior("normal", mean=0.6, scale=0.1, non_negative=True))
 BACKTESTED_VARIANTS = (
     Variant("regressor", USERS),
-    Variant("auto_ridge", USERS, "auto_ridge"),
-    Variant("lasso", USERS, "lasso"),
+    Variant("auto_ridge", USERS, Prior("auto_ridge")),
+    Variant("lasso", USERS, Prior("lasso")),
 )
 VARIANTS = (NO_REGRESSOR, PRIOR, *BACKTESTED_VARIANTS)
 DIMENSIONS = ("os", "source")

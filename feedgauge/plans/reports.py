@@ -61,8 +61,11 @@ def daily_report_load(
     facts = report.report_facts(
         filter_dates(read_feed(spark, location), yesterday), filter_dates(read_messages(spark, location), yesterday)
     )
-    write = table.append if append else table.replace_partitions
-    write(report.dimension_report(facts, include_receive_only))
+    slices = report.dimension_report(facts, include_receive_only)
+    if append:
+        table.append(slices)
+    else:
+        table.replace_partition(yesterday.last.isoformat(), checkpoint(slices))
     return table.read()
 
 

@@ -42,7 +42,8 @@ def normal_tail(z: str) -> str:
 def student_two_sided(t: str, df: str) -> str:
     """The two-sided p-value of a t statistic."""
     scale = f"lgamma(({df} + 1) / 2) - lgamma({df} / 2) - ln({df} * pi()) / 2"
-    return "2 * " + _area_above(f"abs({t})", f"{scale} - ({df} + 1) / 2 * ln(1 + x * x / {df})")
+    tail = _area_above(f"abs({t})", f"{scale} - ({df} + 1) / 2 * ln(1 + x * x / {df})")
+    return f"CASE WHEN abs({t}) < 1e-13 THEN 1 ELSE 2 * {tail} END"
 
 
 def t_test(observations: str, keys: str, pooled: bool = False) -> str:

@@ -55,8 +55,7 @@ class PartitionedTable:
         if partitions is None:
             folders = [self.path] if self.exists() else []
         else:
-            stored = sorted(set(partitions).intersection(self.partitions()))
-            folders = [f"{self.path}/{self.partition_by[0]}={value}" for value in stored]
+            folders = [self._folder(value) for value in sorted(set(partitions).intersection(self.partitions()))]
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -77,6 +76,13 @@ class PartitionedTable:
         """Replace the partitions that occur in `rows` and leave all others alone."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def replace_partition(self, value: str, rows: DataFrame) -> None:
+        """Make `rows`, which should be materialised, all that one partition holds, even if there are none."""
+        if not rows.isEmpty():
+            self.replace_partitions(rows)
+        elif value in self.partitions():
+            rows.drop(*self.partition_by).write.mode("overwrite").parquet(self._folder(value))
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. `rows` is read twice, so it should be materialised."""
         if self.exists():
@@ -92,6 +98,9 @@ class PartitionedTable:
             rows = kept.unionByName(rows.select(self.schema.names))
         self.replace_partitions(rows)
 
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(self.schema.names)
         laid_out = rows.hint("rebalance", *self.partition_by) if self.large else across_cores(rows, *self.partition_by)

@@ -52,13 +52,14 @@ def _feed(draw):
         )
         for _ in range(3_000)
     ]
+    rows = _with_repeats(draw, rows) + [{"loaded_at": at("2024-07-01")}]
     # Groups 5 and 6 have the same CTR throughout, group 7 has no views, and group 8 has a single user.
     for user in range(100, 110):
         for day in range(1, 2 + user % 3):
             kinds = ["like", "view", "view", "view"]
             rows += [action(user, f"2024-07-0{day}", kind, exp_group=5 + user % 2) for kind in kinds]
         rows.append(action(user, "2024-07-01", "like", exp_group=7))
-    return _with_repeats(draw, rows[:3_000]) + rows[3_000:] + [action(100, "2024-07-01", exp_group=8)]
+    return rows + [action(100, "2024-07-01", exp_group=8)]
 
 
 def _body(draw, names):

@@ -41,3 +41,9 @@ def awkward(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request):
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -57,10 +57,16 @@ def run_sql(location, statement):
         return pa.table(connection.sql(statement))
 
 
+def _plain_type(arrow_type):
+    """The type without its time zone or nullability."""
+    if pa.types.is_list(arrow_type):
+        return pa.list_(arrow_type.value_type)
+    return pa.timestamp("us") if pa.types.is_timestamp(arrow_type) else arrow_type
+
+
 def _comparable(result):
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
-    return table.cast(pa.schema(fields))
+    return table.cast(pa.schema([(field.name, _plain_type(field.type)) for field in table.schema]))
 
 
 def _sorted_rows(table):
