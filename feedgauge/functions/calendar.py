@@ -23,11 +23,19 @@ class DateRange:
     first: date | None = None
     last: date | None = None
 
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last or ''}"
+
     @classmethod
     def days_before(cls, run_date: date, days: int) -> "DateRange":
         """The `days` finished days that end on the day before `run_date`."""
         return cls(run_date - timedelta(days), run_date - timedelta(1))
 
+    def require_both_ends(self) -> None:
+        """Raise `ValueError` if an end is open."""
+        if self.first is None or self.last is None:
+            raise ValueError(f"a first and a last date are needed, not {self}")
+
     def seconds(self) -> tuple[int | None, int | None]:
         """The range as epoch seconds; the second bound is the first instant after it."""
         return (

@@ -1,10 +1,9 @@
 """Tail probabilities, from the special functions of the maths library that ships with Spark.
 
-They are evaluated in the JVM on rows of results, so tests of significance start no Python workers.
+They are evaluated in the JVM on rows of results, so tests of significance start no Python workers. Their arguments
+are the names of double columns.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,25 +11,23 @@ SMALLEST_STANDARD_ERROR = 1e-12
 SMALLEST_PROBABILITY = 1e-300
 
 
-def _special(owner: str, function: str, *arguments: Column) -> Column:
-    java_class = F.lit(f"org.apache.commons.math3.special.{owner}")
-    return F.try_reflect(java_class, F.lit(function), *[value.cast("double") for value in arguments]).cast("double")
+def _special(owner: str, function: str, arguments: str) -> str:
+    return f"double(try_reflect('org.apache.commons.math3.special.{owner}', '{function}', {arguments}))"
 
 
-def normal_tail(z: Column) -> Column:
+def normal_tail(z: str) -> Column:
     """The standard normal probability above `z`."""
-    return F.when(z.isNotNull(), _special("Erf", "erfc", z / math.sqrt(2)) / 2)
+    return F.expr(f"CASE WHEN {z} IS NOT NULL THEN {_special('Erf', 'erfc', f'{z} / sqrt(2)')} / 2 END")
 
 
-def student_two_sided(t: Column, df: Column) -> Column:
+def student_two_sided(t: str, df: str) -> Column:
     """The probability that Student's t with `df` degrees of freedom lies further from zero than `t`."""
-    half, square = F.lit(0.5), t * t
     # For a small t and many degrees of freedom, df / (df + t^2) rounds to 1, so the complement is used there.
-    centre = _special("Beta", "regularizedBeta", square / (df + square), half, df / 2)
-    tails = _special("Beta", "regularizedBeta", df / (df + square), df / 2, half)
-    return F.when(square < 1, 1 - centre).when(square >= 1, tails)
+    centre = _special("Beta", "regularizedBeta", f"{t} * {t} / ({df} + {t} * {t}), 0.5D, {df} / 2")
+    tails = _special("Beta", "regularizedBeta", f"{df} / ({df} + {t} * {t}), {df} / 2, 0.5D")
+    return F.expr(f"CASE WHEN abs({t}) < 1 THEN 1 - {centre} WHEN abs({t}) >= 1 THEN {tails} END")
 
 
-def flush_underflow(probability: Column) -> Column:
+def flush_underflow(probability: str) -> Column:
     """Zero for probabilities so small that they have lost their precision."""
-    return F.when(probability < SMALLEST_PROBABILITY, 0.0).otherwise(probability)
+    return F.expr(f"IF({probability} < {SMALLEST_PROBABILITY}, 0, {probability})")

@@ -1,76 +1,77 @@
-"""Two-sample tests as column expressions over the samples' summaries."""
+"""Statistics of two samples, as formulas over their summaries.
+
+A sample's moments are its size, mean and sample variance, in the columns `n_<sample>`, `mean_<sample>` and
+`var_<sample>`. A statistic is null if a sample has under two values or its standard error vanishes.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedgauge.functions.distributions import SMALLEST_STANDARD_ERROR, normal_tail, student_two_sided
-from feedgauge.functions.numbers import ratio
-
-
-class Moments(NamedTuple):
-    """A sample's size, mean and sample variance."""
-
-    n: Column
-    mean: Column
-    variance: Column
-
-    @classmethod
-    def named(cls, sample: str) -> "Moments":
-        """The moments in the columns `n_<sample>`, `mean_<sample>` and `var_<sample>`."""
-        return cls(F.col(f"n_{sample}").cast("double"), F.col(f"mean_{sample}"), F.col(f"var_{sample}"))
+from feedgauge.functions.distributions import SMALLEST_STANDARD_ERROR
 
 
-class TTest(NamedTuple):
-    """A two-sided t-test. All three are null if a sample has under two values or the standard error vanishes."""
+class TStatistic(NamedTuple):
+    """The statistic of the first sample minus the second, and its degrees of freedom."""
 
     t: Column
     df: Column
-    p_value: Column
 
 
-def moment_aggregates(value: Column, sample: str) -> list[Column]:
-    """The aggregates over non-null values that `Moments.named` reads."""
+def moments(value: str, sample: str) -> list[Column]:
+    """Aggregates for the moments of the non-null values of a SQL expression."""
+    return [
+        F.expr(f"count({value}) AS n_{sample}"),
+        F.expr(f"avg({value}) AS mean_{sample}"),
+        F.expr(f"var_samp({value}) AS var_{sample}"),
+    ]
+
+
+def merged_moments(sample: str) -> list[Column]:
+    """Aggregates that merge the moments of a sample's disjoint parts into those of the whole."""
+    n, mean, variance = f"n_{sample}", f"mean_{sample}", f"var_{sample}"
+    overall_mean = f"try_divide(sum({n} * {mean}), sum({n}))"
+    within = f"coalesce(sum(({n} - 1) * {variance}), 0)"
+    between = f"abs(sum({n} * {mean} * {mean}) - sum({n} * {mean}) * {overall_mean})"
+    # The parts' means cannot vary by more than their range allows, which keeps rounding from inventing a variance.
+    most_between = f"sum({n}) * pow(max({mean}) - min({mean}), 2) / 4"
     return [
-        F.count(value).alias(f"n_{sample}"),
-        F.avg(value).alias(f"mean_{sample}"),
-        F.var_samp(value).alias(f"var_{sample}"),
+        F.expr(f"sum({n}) AS {n}"),
+        F.expr(f"{overall_mean} AS {mean}"),
+        F.expr(f"try_divide({within} + least({between}, {most_between}), sum({n}) - 1) AS {variance}"),
     ]
 
 
-def _is_testable(n_first: Column, n_second: Column, standard_error: Column) -> Column:
-    return (n_first >= 2) & (n_second >= 2) & (standard_error >= SMALLEST_STANDARD_ERROR)
+def _if_testable(value: str, a: str, b: str, variance: str) -> Column:
+    enough, varies = f"least(n_{a}, n_{b}) >= 2", f"sqrt({variance}) >= {SMALLEST_STANDARD_ERROR}"
+    return F.expr(f"CASE WHEN {enough} THEN CASE WHEN {varies} THEN {value} END END")
 
 
-def _t_test(first: Moments, second: Moments, variance_of_difference: Column, df: Column) -> TTest:
-    standard_error = F.sqrt(variance_of_difference)
-    testable = _is_testable(first.n, second.n, standard_error)
-    t = F.when(testable, ratio(first.mean - second.mean, standard_error))
-    return TTest(t, F.when(testable, df), student_two_sided(t, df))
+def _t_statistic(a: str, b: str, variance: str, df: str) -> TStatistic:
+    t = f"(mean_{a} - mean_{b}) / sqrt({variance})"
+    return TStatistic(_if_testable(t, a, b, variance), _if_testable(df, a, b, variance))
 
 
-def welch(first: Moments, second: Moments) -> TTest:
-    """Welch's test of first minus second, which allows unequal variances."""
-    share_first, share_second = ratio(first.variance, first.n), ratio(second.variance, second.n)
-    variance = share_first + share_second
-    df = ratio(variance**2, ratio(share_first**2, first.n - 1) + ratio(share_second**2, second.n - 1))
-    return _t_test(first, second, variance, df)
+def welch(a: str, b: str) -> TStatistic:
+    """Welch's statistic, which allows unequal variances."""
+    variance = f"var_{a} / n_{a} + var_{b} / n_{b}"
+    df = f"pow({variance}, 2) / (pow(var_{a} / n_{a}, 2) / (n_{a} - 1) + pow(var_{b} / n_{b}, 2) / (n_{b} - 1))"
+    return _t_statistic(a, b, variance, df)
 
 
-def student(first: Moments, second: Moments) -> TTest:
-    """Student's test of first minus second, which pools the variances."""
-    df = first.n + second.n - 2
-    pooled = ratio((first.n - 1) * first.variance + (second.n - 1) * second.variance, df)
-    return _t_test(first, second, pooled * ratio(first.n + second.n, first.n * second.n), df)
+def student(a: str, b: str) -> TStatistic:
+    """Student's statistic, which pools the variances."""
+    df = f"double(n_{a} + n_{b} - 2)"
+    variance = f"((n_{a} - 1) * var_{a} + (n_{b} - 1) * var_{b}) / {df} * (1 / n_{a} + 1 / n_{b})"
+    return _t_statistic(a, b, variance, df)
 
 
-def rank_sum_p_value(u: Column, n_first: Column, n_second: Column, rank_spread: Column) -> Column:
-    """The two-sided Mann-Whitney p-value by normal approximation, with tie and continuity corrections.
+def rank_sum_z(a: str, b: str, u: str, rank_spread: str) -> Column:
+    """How many standard errors Mann-Whitney's `u` lies from its mean, with tie and continuity corrections.
 
     `rank_spread` is N^3 minus the sum of the cubed sizes of all groups of equal values, N being the number of values.
     """
-    n, pairs = (n_first + n_second).cast("double"), n_first.cast("double") * n_second
-    standard_error = F.sqrt(pairs / 12 * ratio(rank_spread, n * (n - 1)))
-    z = ratio(F.greatest(F.abs(u - pairs / 2) - 0.5, F.lit(0.0)), standard_error)
-    return F.when(_is_testable(n_first, n_second, standard_error), 2 * normal_tail(z))
+    pairs = f"double(n_{a}) * n_{b}"
+    variance = f"{pairs} / 12 * {rank_spread} / (n_{a} + n_{b}) / (n_{a} + n_{b} - 1)"
+    return _if_testable(f"greatest(abs({u} - {pairs} / 2) - 0.5, 0) / sqrt({variance})", a, b, variance)

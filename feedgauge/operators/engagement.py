@@ -6,7 +6,7 @@ shuffle is spread by id and a heavy date or segment never lands in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import (
@@ -72,8 +72,9 @@ def engagement_by_day(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def engagement_by_dimension(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The seven engagement metrics per `event_date`, for the whole feed and for each value of each dimension."""
     keys = ["event_date", *SEGMENT]
-    finest = by_dimension(_users_and_posts(feed, ["event_date", *dimensions]), dimensions, with_total=True)
-    return _engagement(finest.groupBy(*keys, "user_id", "post_id").agg(*sums(*FEED_COUNTERS)), keys)
+    finest = _users_and_posts(feed, ["event_date", *dimensions]).repartition("event_date", "user_id", "post_id")
+    copies = by_dimension(finest, dimensions, with_total=True)
+    return _engagement(copies.groupBy(*keys, "user_id", "post_id").agg(*sums(*FEED_COUNTERS)), keys)
 
 
 def _user_hours(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -81,19 +82,22 @@ def _user_hours(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
     return dated(feed).groupBy(*attributes, hour_time, "user_id").agg(F.count("*").alias("actions"))
 
 
-def _hourly(user_hours: DataFrame, by: Sequence[str]) -> DataFrame:
-    return user_hours.groupBy(*by, "hour_time").agg(*sums("actions"), F.count("*").alias("users"))
-
-
 def hourly_load(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`actions` and distinct `users` per segment and `hour_time`. Empty hours are absent."""
-    return _hourly(_user_hours(feed, by), by)
+    return _user_hours(feed, by).groupBy(*by, "hour_time").agg(*sums("actions"), F.count("*").alias("users"))
 
 
 def hourly_load_by_dimension(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The hourly load of the whole feed and of each value of each dimension."""
-    finest = by_dimension(_user_hours(feed, dimensions), dimensions, with_total=True)
-    return _hourly(finest.groupBy(*SEGMENT, "hour_time", "user_id").agg(*sums("actions")), SEGMENT)
+    """The hourly load of the whole feed and of each value of each dimension.
+
+    Most users show a single attribute set within an hour and are simply counted. Only the few others, who might be
+    counted twice in a segment, keep their ids for a distinct count.
+    """
+    several_sets = F.count("*").over(Window.partitionBy("user_id", "hour_time")) > 1
+    finest = _user_hours(feed, dimensions).withColumn("user_id", F.when(several_sets, F.col("user_id")))
+    users = F.count_if(F.isnull("user_id")) + F.count_distinct("user_id")
+    copies = by_dimension(finest, dimensions, with_total=True)
+    return copies.groupBy(*SEGMENT, "hour_time").agg(*sums("actions"), users.alias("users"))
 
 
 def with_empty_hours(load: DataFrame, by: Sequence[str], dates: DateRange = DateRange()) -> DataFrame:

@@ -70,10 +70,11 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str], with_total: bool =
     """One copy of each row per dimension, named by `dimension` and `dimension_value` in place of those columns.
 
     Values become text, and null becomes 'unknown'. `with_total` adds a copy for the segment 'all'. Since this
-    multiplies rows, aggregate to the finest grain needed first.
+    multiplies rows, aggregate to the finest grain needed first. Rows stay in their partitions, so copies of rows that
+    are partitioned by user can be grouped per user without another shuffle.
     """
     values = {name: F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)) for name in dimensions}
     if with_total:
         values[EVERYONE] = F.lit(EVERYONE)
-    others = [name for name in rows.columns if name not in dimensions]
-    return rows.withColumns(values).unpivot(others, list(values), *SEGMENT)
+    segments = [F.struct(F.lit(name).alias(SEGMENT[0]), value.alias(SEGMENT[1])) for name, value in values.items()]
+    return rows.select("*", F.inline(F.array(*segments))).drop(*dimensions)

@@ -1,6 +1,7 @@
 """Experiment units and their metrics. A unit is one user within one arm of one experiment."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,44 +26,45 @@ def in_arm(arm: str, value: str) -> Column:
     return F.when(F.col("arm") == arm, F.col(value))
 
 
+@dataclass(frozen=True)
 class Registry:
     """A table of experiments, each comparing `test_group` with `control_group` from `start_date` through `end_date`.
 
-    One small job finds the table's size, which decides whether it may be broadcast, and the dates and groups that it
-    covers, which narrow the scan of the log.
+    Its `size` decides whether it may be broadcast, and the `dates` and `groups` that it spans narrow the log's scan.
     """
 
-    def __init__(self, experiments: DataFrame) -> None:
-        self.experiments = experiments
+    experiments: DataFrame
+    size: int
+    dates: DateRange
+    groups: tuple[int | None, int | None]
+
+    @classmethod
+    def of(cls, experiments: DataFrame) -> "Registry":
+        """Measure a table of experiments."""
         groups = ("test_group", "control_group")
-        self._size, first, last, self._lowest_group, self._highest_group = experiments.agg(
+        size, first, last, lowest, highest = experiments.agg(
             F.count("*"), F.min("start_date"), F.max("end_date"), F.min(F.least(*groups)), F.max(F.greatest(*groups))
         ).first()
-        self._dates = DateRange(first, last)
+        return cls(experiments, size, DateRange(first, last), (lowest, highest))
 
     def narrow(self, feed: DataFrame) -> DataFrame:
         """The feed rows that can belong to an experiment, by filters that reach the scan."""
-        in_groups = F.col("exp_group").between(F.lit(self._lowest_group), F.lit(self._highest_group))
-        return filter_dates(feed, self._dates).where(in_groups)
+        return filter_dates(feed, self.dates).where(F.col("exp_group").between(*self.groups))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """One copy of each row, with `experiment_id` and `arm`, for every arm that its group and date fit."""
         groups = F.stack(F.lit(2), F.lit(TEST), "test_group", F.lit(CONTROL), "control_group")
         arms = self.experiments.select("experiment_id", "start_date", "end_date", groups.alias("arm", "exp_group"))
-        if self._size <= MAX_BROADCAST_EXPERIMENTS:
+        if self.size <= MAX_BROADCAST_EXPERIMENTS:
             candidates = rows.join(F.broadcast(arms), "exp_group")
         else:
             candidates = attach(rows, arms, ["exp_group"], spread_by="user_id", how="inner")
         running = F.col("event_date").between(F.col("start_date"), F.col("end_date"))
         return candidates.where(running).drop("exp_group", "start_date", "end_date")
 
-    def with_empty_experiments(self, results: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
-        """`results` with a row for every experiment and any given `metric`. Added rows have zero counts, and nulls."""
-        every = self.experiments.select(*EXPERIMENT)
-        if metrics:
-            every = every.withColumn("metric", F.explode(F.lit(list(metrics))))
-        counts = [name for name, data_type in results.dtypes if data_type == "bigint" and name not in EXPERIMENT]
-        return every.join(results, every.columns, "left").fillna(0, counts)
+    def with_blank_units(self, units: DataFrame) -> DataFrame:
+        """Add a unit of nulls to each experiment. No test counts it, but experiments without units keep their rows."""
+        return units.unionByName(self.experiments.select(*EXPERIMENT), allowMissingColumns=True)
 
 
 def unit_days(feed: DataFrame, registry: Registry, attributes: Sequence[str] = ()) -> DataFrame:

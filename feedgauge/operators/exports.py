@@ -11,6 +11,7 @@ from feedgauge.functions.calendar import utc_date
 from feedgauge.functions.text import is_decimal, parse, parse_date, parse_integer, parse_time, text_or_null
 
 LINE_END = r"\r?\n"
+LINES_PER_RUN = 1_000
 REQUIRED_COLUMNS = ("user_id", "time")
 UNREADABLE = "unreadable export"
 # The types that inference knows, narrowest first, each as one bit of a set. A column that fits none is a string.
@@ -23,11 +24,15 @@ def _with_header(exports: DataFrame) -> DataFrame:
 
 
 def _lines(headed: DataFrame, lines: Column) -> DataFrame:
-    """Line 1, and the later lines that are neither empty nor the header again, split into `fields`."""
+    """Line 1, and the later lines that are neither empty nor the header again, split into `fields`.
+
+    Checking a line costs far more than moving it, so lines are first dealt out in runs, which splits a huge export.
+    """
     numbered = headed.select("*", F.posexplode(lines).alias("line_no", "line")).drop("body")
     has_content = (F.col("line") != "") & (F.col("line") != F.col("header"))
-    kept = numbered.where((F.col("line_no") == 0) | has_content)
-    return kept.withColumns({"line_no": F.col("line_no") + 1, "fields": F.split("line", "\t")})
+    kept = numbered.where((F.col("line_no") == 0) | has_content).drop("header")
+    spread = kept.repartition("export_id", F.floor(F.col("line_no") / LINES_PER_RUN))
+    return spread.withColumns({"line_no": F.col("line_no") + 1, "fields": F.split("line", "\t")})
 
 
 def parse_exports(exports: DataFrame, schema: StructType) -> DataFrame:

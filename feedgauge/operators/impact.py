@@ -136,7 +136,7 @@ def impact_summary(effects: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     n_days, predicted, error = F.col("n_days"), F.col("predicted_avg"), F.col("standard_error")
     effect, margin = F.col("actual_avg") - predicted, Z_95 * error
-    return averages.withColumns(
+    return averages.withColumn("z", ratio(F.abs(effect), error)).withColumns(
         {
             "pred_low": predicted - margin,
             "pred_high": predicted + margin,
@@ -144,7 +144,7 @@ def impact_summary(effects: DataFrame, by: Sequence[str]) -> DataFrame:
             "effect_low": effect - margin,
             "effect_high": effect + margin,
             "rel_effect": ratio(effect, predicted),
-            "tail_prob": F.when(effect == 0, 0.5).when(error == 0, 0.0).otherwise(normal_tail(F.abs(effect) / error)),
+            "tail_prob": F.when(effect == 0, 0.5).when(error == 0, 0.0).otherwise(normal_tail("z")),
             "actual_total": n_days * F.col("actual_avg"),
             "predicted_total": n_days * predicted,
             "total_effect": n_days * effect,

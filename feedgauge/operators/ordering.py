@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.numbers import or_zero, sums
+from feedgauge.functions.numbers import sums
 from feedgauge.operators.joins import attach, join_null_safe, salt_of
 
 RANGES_PER_DOUBLING = 64
-_SMALLEST_EXPONENT = -1075
+_EXPONENTS_BELOW_ONE = 1075
 _EDGE_TOLERANCE = 1e-9
 
 
-def _value_range(value: Column) -> Column:
+def _value_range(value: str) -> Column:
     """Numbers narrow ranges of values, each about 1% wide, in ascending order. It needs no look at the data."""
-    magnitude = F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * RANGES_PER_DOUBLING)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    magnitude = f"floor((log2(abs({value})) + {_EXPONENTS_BELOW_ONE}) * {RANGES_PER_DOUBLING})"
+    return F.expr(f"CASE WHEN {value} > 0 THEN {magnitude} WHEN {value} < 0 THEN -{magnitude} ELSE 0 END")
 
 
 def running_totals(tally: DataFrame, by: Sequence[str], value: str, counters: Sequence[str]) -> DataFrame:
@@ -25,40 +25,40 @@ def running_totals(tally: DataFrame, by: Sequence[str], value: str, counters: Se
     `tally` has one row per group and distinct value. Each narrow range of values is summed by its own task, and only
     the ranges' totals meet in one place, where they become the offsets of the ranges.
     """
-    ranged = tally.withColumn("_range", _value_range(F.col(value)))
+    ranged = tally.withColumn("_range", _value_range(value)).repartition(*by, "_range")
     group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_values = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranges_in_order, values_in_order = group.orderBy("_range"), Window.partitionBy(*by, "_range").orderBy(value)
     offsets = (
         ranged.groupBy(*by, "_range")
         .agg(*sums(*counters))
         .select(
             *by,
             "_range",
-            *[or_zero(F.sum(name).over(earlier_ranges)).alias(f"{name}_below") for name in counters],
+            *[(F.sum(name).over(ranges_in_order) - F.col(name)).alias(f"_{name}_offset") for name in counters],
             *[F.sum(name).over(group).alias(f"{name}_total") for name in counters],
         )
     )
-    below = {f"{name}_below": F.col(f"{name}_below") + or_zero(F.sum(name).over(earlier_values)) for name in counters}
-    return join_null_safe(ranged, offsets, [*by, "_range"], "left").withColumns(below).drop("_range")
+    within = ranged.withColumns({f"_{name}_so_far": F.sum(name).over(values_in_order) for name in counters})
+    return join_null_safe(within, offsets, [*by, "_range"], "left").selectExpr(
+        *tally.columns,
+        *[f"_{name}_offset + _{name}_so_far - {name} AS {name}_below" for name in counters],
+        *[f"{name}_total" for name in counters],
+    )
 
 
-def value_at(place: Column, value: str, counter: str) -> Column:
-    """An aggregate over `running_totals`: the value at a zero-based place in ascending order, null if there is none."""
-    below = F.col(f"{counter}_below")
-    return F.max(F.when((below <= place) & (place < below + F.col(counter)), F.col(value)))
+def _value_at(place: str, value: str, counter: str) -> str:
+    return f"max(IF({place} - {counter}_below BETWEEN 0 AND {counter} - 1, {value}, NULL))"
 
 
 def exact_median(value: str, counter: str) -> Column:
     """An aggregate over `running_totals`: the middle value, or the mean of the middle two."""
-    total = F.col(f"{counter}_total")
-    return (value_at(F.floor((total - 1) / 2), value, counter) + value_at(F.floor(total / 2), value, counter)) / 2
+    lower, upper = f"({counter}_total - 1) DIV 2", f"{counter}_total DIV 2"
+    return F.expr(f"({_value_at(lower, value, counter)} + {_value_at(upper, value, counter)}) / 2")
 
 
 def exact_quantile(value: str, counter: str, p: float) -> Column:
     """An aggregate over `running_totals`: of n values the one at zero-based place floor(p * n), not interpolated."""
-    total = F.col(f"{counter}_total")
-    return value_at(F.least(F.floor(total * F.lit(p).cast("decimal(10, 9)")), total - 1), value, counter)
+    return F.expr(_value_at(f"least(floor({counter}_total * {p:.9f}), {counter}_total - 1)", value, counter))
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, spread_by: str) -> DataFrame:
@@ -66,7 +66,7 @@ def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 
     A group is split by a salt drawn from `spread_by`. Only the first `n` rows of each part meet in one task.
     """
-    part = Window.partitionBy(*by, "_salt")
+    part = Window.partitionBy("_salt", *by)
     group = Window.partitionBy(*by)
     leaders = (
         rows.withColumn("_salt", salt_of(spread_by))
@@ -93,29 +93,27 @@ def histogram(
     or else the values from least to greatest, or one unit if all are equal. An edge belongs to the upper bin, and
     values beyond the ends to the outer bins. `spread_by` names a column whose many values can split a large group.
     """
-    values = rows.where(F.col(value).isNotNull())
+    values = rows.dropna(subset=value)
     if bounds is None:
-        least, greatest = F.min(value), F.max(value)
-        span = F.when(greatest > least, greatest - least).otherwise(1.0)
-        spans = values.groupBy(*by).agg(least.alias("_low"), span.alias("_span"))
-        values = attach(values, spans, by, spread_by or value)
+        span = F.expr(f"coalesce(nullifzero(max({value}) - min({value})), 1) AS _span")
+        values = attach(values, values.groupBy(*by).agg(F.min(value).alias("_low"), span), by, spread_by or value)
     else:
         values = values.withColumns({"_low": F.lit(bounds[0]), "_span": F.lit(bounds[1] - bounds[0])})
 
-    low, span, bin_no = F.col("_low"), F.col("_span"), F.col("bin_no")
     keys = [*by, *series, "_low", "_span"]
-    position = F.floor(bins * (F.col(value) - low) / span + _EDGE_TOLERANCE)
-    counts = (
-        values.groupBy(*keys, F.greatest(F.least(position, F.lit(bins - 1)), F.lit(0)).cast("int").alias("bin_no"))
+    position = f"floor({bins} * ({value} - _low) / _span + {_EDGE_TOLERANCE})"
+    return (
+        values.groupBy(*keys, F.expr(f"int(greatest(0, least({position}, {bins - 1}))) AS bin_no"))
         .count()
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("_counts"))
-    )
-    return counts.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
-        *by,
-        *series,
-        "bin_no",
-        (low + bin_no * span / bins).alias("bin_low"),
-        (low + (bin_no + 1) * span / bins).alias("bin_high"),
-        or_zero(F.try_element_at("_counts", bin_no)).alias("n_values"),
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
+        .selectExpr(
+            *by,
+            *series,
+            "bin_no",
+            f"_low + bin_no * _span / {bins} AS bin_low",
+            f"_low + (bin_no + 1) * _span / {bins} AS bin_high",
+            "coalesce(try_element_at(_counts, bin_no), 0) AS n_values",
+        )
     )

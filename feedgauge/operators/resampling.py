@@ -18,7 +18,7 @@ from feedgauge.functions.numbers import ratio, sums
 from feedgauge.operators.experiments import ARM, ARMS, CONTROL, EXPERIMENT, TEST, in_arm
 from feedgauge.operators.ordering import first_rows, histogram
 from feedgauge.operators.series import ordered_points
-from feedgauge.operators.significance import ALPHA, pooled_moment_aggregates, ranked_values, welch_test
+from feedgauge.operators.significance import ALPHA, merged_arm_moments, ranked_values, with_welch_test
 from feedgauge.runtime import across_cores, ship_with_tasks
 
 SAMPLE_SIZE = 500
@@ -79,8 +79,8 @@ def subsample_tests(
     """
     size = subsample_size("test_total", "control_total", sample_size)
     shards = (
-        ranked_values(units, EXPERIMENT, value)
-        .groupBy(*EXPERIMENT, "test_total", "control_total", F.floor(F.col("distinct_below") / VALUES_PER_SHARD))
+        ranked_values(units.dropna(subset=value), EXPERIMENT, value)
+        .groupBy(*EXPERIMENT, "test_total", "control_total", F.floor(F.col("entries_below") / VALUES_PER_SHARD))
         .agg(ordered_points(value, *ARMS).alias("tally"), *[F.min(f"{a}_below").alias(f"{a}_below") for a in ARMS])
         .where(size >= 2)
     )
@@ -96,14 +96,9 @@ def subsample_tests(
         random_bits(seed, *EXPERIMENT, "first_replicate").alias("seed"),
     )
     moments = ", ".join(f"n_{arm} bigint, mean_{arm} double, var_{arm} double" for arm in ARMS)
-    test = welch_test()
-    return (
-        across_cores(blocks)
-        .mapInPandas(_draw_subsamples, f"experiment_id bigint, replicate int, {moments}")
-        .groupBy(*EXPERIMENT, "replicate")
-        .agg(*[part for arm in ARMS for part in pooled_moment_aggregates(arm)])
-        .withColumns({"sample_size": F.col("n_test").cast("int"), "t": test.t, "p_value": test.p_value})
-    )
+    parts = across_cores(blocks).mapInPandas(_draw_subsamples, f"experiment_id bigint, replicate int, {moments}")
+    samples = across_cores(parts, "replicate").groupBy(*EXPERIMENT, "replicate").agg(*merged_arm_moments())
+    return with_welch_test(samples.withColumn("sample_size", F.col("n_test").cast("int")))
 
 
 def false_positive_rate(tests: DataFrame, alpha: float = ALPHA) -> DataFrame:

@@ -1,6 +1,6 @@
 """Comparisons of a test arm with a control arm, for any number of experiments, metrics and segments at once.
 
-Observations are rows with an `arm` and a value column; null values are left out. `by` names the columns that tell
+Observations are rows with an `arm` and a value column; null values are not counted. `by` names the columns that tell
 one comparison from another. Every result is exact, and no arm is sorted in one task or compared pair by pair.
 """
 
@@ -9,109 +9,99 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions import statistics
+from feedgauge.functions.distributions import normal_tail, student_two_sided
 from feedgauge.functions.numbers import ratio
-from feedgauge.functions.statistics import Moments, TTest, moment_aggregates, rank_sum_p_value, student, welch
-from feedgauge.operators.experiments import ARM, ARMS, CONTROL, EXPERIMENT, TEST, in_arm
+from feedgauge.functions.statistics import TStatistic, student, welch
+from feedgauge.operators.experiments import ARM, ARMS, EXPERIMENT
 from feedgauge.operators.joins import attach
 from feedgauge.operators.ordering import exact_median, running_totals
 
 ALPHA = 0.05
+SIZES = ("n_test", "n_control")
+MEANS = ("mean_test", "mean_control")
+SCORECARD = (*SIZES, "mean_diff", "levene_p", "method", "t_test_p", "rank_p", "superiority")
+
+
+def _moments_of_arms(value: str, suffix: str = "") -> list[Column]:
+    return [part for arm in ARMS for part in statistics.moments(f"IF(arm = '{arm}', {value}, NULL)", arm + suffix)]
 
 
 def arm_moments(observations: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Size, mean and sample variance of both arms: `n_test`, `mean_test`, `var_test`, and the same for control."""
-    return observations.groupBy(*by).agg(*[part for arm in ARMS for part in moment_aggregates(in_arm(arm, value), arm)])
+    return observations.groupBy(*by).agg(*_moments_of_arms(value))
 
 
-def pooled_moment_aggregates(sample: str) -> list[Column]:
-    """Aggregates that merge the moments of a sample's disjoint parts into those of the whole, under the same names."""
-    part = Moments.named(sample)
-    n, total = F.sum(part.n), F.sum(part.n * part.mean)
-    within = F.coalesce(F.sum((part.n - 1) * part.variance), F.lit(0.0))
-    # The parts' means cannot vary by more than their range allows, which keeps rounding from inventing a variance.
-    most = n * (F.max(part.mean) - F.min(part.mean)) ** 2 / 4
-    between = F.least(F.abs(F.sum(part.n * part.mean**2) - ratio(total**2, n)), most)
-    return [
-        n.cast("bigint").alias(f"n_{sample}"),
-        ratio(total, n).alias(f"mean_{sample}"),
-        F.when(n > 1, ratio(within + between, n - 1)).alias(f"var_{sample}"),
-    ]
+def merged_arm_moments() -> list[Column]:
+    """Aggregates that merge the `arm_moments` of disjoint sets of observations."""
+    return [part for arm in ARMS for part in statistics.merged_moments(arm)]
 
 
-def welch_test() -> TTest:
-    """Welch's test of test minus control, over the columns of `arm_moments`."""
-    return welch(Moments.named(TEST), Moments.named(CONTROL))
+def with_welch_test(moments: DataFrame) -> DataFrame:
+    """Add Welch's `t` of test minus control, its `df` and the two-sided `p_value` to `arm_moments`."""
+    return moments.withColumns(welch(*ARMS)._asdict()).withColumn("p_value", student_two_sided("t", "df"))
 
 
-def student_test() -> TTest:
-    """Student's test of test minus control, over the columns of `arm_moments`."""
-    return student(Moments.named(TEST), Moments.named(CONTROL))
+def with_both_t_tests(moments: DataFrame) -> DataFrame:
+    """Two rows for each of `arm_moments`, with `t`, `df` and `p_value` by `method` 'welch' and 'student'."""
+    tests = F.stack(F.lit(2), F.lit("welch"), *welch(*ARMS), F.lit("student"), *student(*ARMS))
+    return moments.select("*", tests.alias("method", "t", "df")).withColumn("p_value", student_two_sided("t", "df"))
 
 
 def ranked_values(observations: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per distinct value with `running_totals` of its counts in `test` and `control`, and of `distinct`."""
-    counts = [F.count_if(F.col("arm") == arm).alias(arm) for arm in ARMS]
-    tally = observations.dropna(subset=value).groupBy(*by, value).agg(*counts).withColumn("distinct", F.lit(1))
-    return running_totals(tally, by, value, [*ARMS, "distinct"])
+    """One row per distinct value, with `running_totals` of its counts in `test` and `control`, and of `entries`."""
+    counts = [F.expr(f"count_if(arm = '{arm}' AND {value} IS NOT NULL) AS {arm}") for arm in ARMS]
+    tally = observations.groupBy(*by, value).agg(*counts).withColumn("entries", F.lit(1))
+    return running_totals(tally, by, value, [*ARMS, "entries"])
 
 
 def rank_summary(observations: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The arms' sizes and exact medians, and among all test-control pairs the test's `wins` and the `ties`."""
-    tied = (F.col(TEST) + F.col(CONTROL)).cast("double")
-    everyone = F.col("test_total") + F.col("control_total")
+    tied, everyone = "double(test + control)", "(test_total + control_total)"
     return (
         ranked_values(observations, by, value)
         .groupBy(*by)
         .agg(
             *[F.sum(arm).alias(f"n_{arm}") for arm in ARMS],
             *[exact_median(value, arm).alias(f"median_{arm}") for arm in ARMS],
-            F.sum(F.col(TEST) * F.col("control_below")).alias("wins"),
-            F.sum(F.col(TEST) * F.col(CONTROL)).alias("ties"),
-            F.sum(tied * (everyone - tied) * (everyone + tied)).alias("rank_spread"),
+            F.expr("sum(test * control_below) AS wins"),
+            F.expr("sum(test * control) AS ties"),
+            F.expr(f"sum({tied} * ({everyone} - {tied}) * ({everyone} + {tied})) AS rank_spread"),
         )
     )
 
 
 def with_rank_test(ranks: DataFrame) -> DataFrame:
     """Add Mann-Whitney's `u` and `rank_p` to a `rank_summary`, and `superiority`, the share of pairs that test wins."""
-    n_test, n_control, u = F.col("n_test"), F.col("n_control"), F.col("wins") + F.col("ties") / 2
-    return ranks.withColumns(
-        {
-            "u": u,
-            "superiority": ratio("wins", n_test.cast("double") * n_control),
-            "rank_p": rank_sum_p_value(u, n_test, n_control, F.col("rank_spread")),
-        }
+    return (
+        ranks.selectExpr("*", "wins + ties / 2 AS u", "try_divide(wins, double(n_test) * n_control) AS superiority")
+        .withColumn("rank_z", statistics.rank_sum_z(*ARMS, "u", "rank_spread"))
+        .withColumn("rank_p", 2 * normal_tail("rank_z"))
     )
 
 
+def _with_named_tests(moments: DataFrame, **tests: TStatistic) -> DataFrame:
+    parts = {f"{name}_{part}": value for name, test in tests.items() for part, value in test._asdict().items()}
+    p_values = {f"{name}_p": student_two_sided(f"{name}_t", f"{name}_df") for name in tests}
+    return moments.withColumns(parts).withColumns(p_values)
+
+
 def compare_arms(observations: DataFrame, by: Sequence[str], value: str, unit: str) -> DataFrame:
-    """All tests at once: `arm_moments`, the rank test, `welch_p`, `student_p`, `levene_w` and `levene_p`.
+    """All tests at once: `arm_moments`, `mean_diff`, the rank test, `welch_p`, `student_p`, `levene_w` and `levene_p`.
 
     Levene's test is Student's test on each value's distance from its own arm's median. `unit` names the column that
     identifies an observation within its arm.
     """
-    ranks = rank_summary(observations, by, value).drop("n_test", "n_control")
-    own_median = in_arm(TEST, "median_test").otherwise(F.col("median_control"))
-    centred = attach(observations.dropna(subset=value), ranks, by, spread_by=unit)
+    ranks = rank_summary(observations, by, value).drop(*SIZES)
     summary = (
-        centred.withColumn("distance", F.abs(F.col(value) - own_median))
-        .groupBy(*by)
-        .agg(
-            *[part for arm in ARMS for part in moment_aggregates(in_arm(arm, value), arm)],
-            *[part for arm in ARMS for part in moment_aggregates(in_arm(arm, "distance"), f"{arm}_distance")],
-            *[F.max(name).alias(name) for name in ranks.columns if name not in by],
-        )
-    )
-    levene = student(Moments.named("test_distance"), Moments.named("control_distance"))
-    return with_rank_test(summary).withColumns(
-        {
-            "mean_diff": F.col("mean_test") - F.col("mean_control"),
-            "welch_p": welch_test().p_value,
-            "student_p": student_test().p_value,
-            "levene_w": levene.t**2,
-            "levene_p": levene.p_value,
-        }
+        attach(observations, ranks, by, spread_by=unit)
+        .withColumn("distance", F.expr(f"abs({value} - IF(arm = 'test', median_test, median_control))"))
+        .groupBy(*ranks.columns)
+        .agg(*_moments_of_arms(value), *_moments_of_arms("distance", suffix="_distance"))
     )
+    levene = student("test_distance", "control_distance")
+    tested = _with_named_tests(with_rank_test(summary), welch=welch(*ARMS), student=student(*ARMS), levene=levene)
+    return tested.selectExpr("*", "mean_test - mean_control AS mean_diff", "levene_t * levene_t AS levene_w")
 
 
 def with_chosen_t_test(comparisons: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -160,7 +150,7 @@ def cumulative_ctr_moments(days: DataFrame) -> DataFrame:
     return (
         stretches.withColumn("event_date", F.explode(F.sequence("since", "last_date")))
         .groupBy(*EXPERIMENT, "event_date")
-        .agg(F.max("since").alias("since"), *[part for arm in ARMS for part in pooled_moment_aggregates(arm)])
+        .agg(F.max("since").alias("since"), *merged_arm_moments())
         .where(F.col("since") == F.col("event_date"))
         .drop("since")
     )

@@ -39,7 +39,7 @@ def rolling_users(sketches: DataFrame, spans: Mapping[str, int], by: Sequence[st
 
 
 def approximate_engagement(feed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact views and likes, and estimated users and posts, per `event_date` and segment. Only sketches are shuffled."""
+    """Exact views and likes, and estimated users and posts, per `event_date` and segment. No id is shuffled."""
 
     def posts_with(counter: str) -> Column:
         return F.hll_sketch_estimate(_sketch(F.when(F.col(counter) > 0, F.col("post_id"))))

@@ -11,10 +11,11 @@ from feedgauge.operators.experiments import ARM, EXPERIMENT, Registry
 from feedgauge.operators.ordering import histogram
 from feedgauge.operators.resampling import BOOTSTRAP_REPLICATES, SAMPLE_SIZE, SUBSAMPLES
 from feedgauge.operators.series import melt_metrics
+from feedgauge.operators.significance import SCORECARD, SIZES
 from feedgauge.plans import defaults
 from feedgauge.runtime import checkpoint, concurrently, output_folder
 from feedgauge.sources.inputs import parameter_table, read_feed
-from feedgauge.sources.tables import deliver
+from feedgauge.sources.tables import SnapshotTable
 
 PAIR = ("test_group", "control_group")
 COMPARISON = (*EXPERIMENT, "metric")
@@ -24,22 +25,22 @@ class _Study:
     """Pairs of test and control groups over the same dates, as a registry of their own."""
 
     def __init__(self, spark: SparkSession, location: str, dates: DateRange, pairs: Sequence[tuple[int, int]]) -> None:
-        if dates.first is None or dates.last is None:
-            raise ValueError("an experiment needs a first and a last date")
-        self._pairs = pairs
+        dates.require_both_ends()
+        self._spark, self._pairs = spark, pairs
         period = {"start_date": dates.first, "end_date": dates.last}
         rows = [
             {"experiment_id": number, "test_group": test, "control_group": control, **period}
             for number, (test, control) in enumerate(pairs)
         ]
-        self.registry = Registry(parameter_table(spark, rows))
-        self.units = experiments.user_metrics(read_feed(spark, location), self.registry)
+        groups = [group for pair in pairs for group in pair]
+        registry = Registry(parameter_table(spark, rows), len(rows), dates, (min(groups), max(groups)))
+        self.units = registry.with_blank_units(experiments.user_metrics(read_feed(spark, location), registry))
 
-    def by_groups(self, results: DataFrame) -> DataFrame:
-        """`results` with the numbers of the groups in place of the study's own experiment ids."""
+    def publish(self, results: DataFrame, path: str) -> DataFrame:
+        """Store `results` with the groups that each of the study's experiment ids stands for, and read them back."""
         groups = zip(PAIR, zip(*self._pairs, strict=True), strict=True)
-        named = [F.lit(list(numbers))[F.col("experiment_id")].alias(name) for name, numbers in groups]
-        return results.select(*named, "*").drop("experiment_id")
+        named = {name: F.get(F.lit(list(numbers)), F.col("experiment_id").cast("int")) for name, numbers in groups}
+        return SnapshotTable(self._spark, path).publish(results.withColumns(named))
 
 
 def _observations(rows: DataFrame, unit: str, *metrics: str) -> DataFrame:
@@ -82,26 +83,27 @@ def aa_split_check(
 
     It also writes `aa_p_value_histogram` and `aa_ctr_histogram`.
     """
-    study = _Study(spark, location, dates, [groups])
+    study, folder = _Study(spark, location, dates, [groups]), output_folder(spark, target)
     units = checkpoint(study.units)
-    tests = checkpoint(resampling.subsample_tests(units, "ctr", replicates, sample_size, seed))
-    moments = study.registry.with_empty_experiments(significance.arm_moments(units, EXPERIMENT, "ctr"))
-    overall = significance.welch_test()
-    summary = moments.join(resampling.false_positive_rate(tests), "experiment_id", "left").select(
+
+    def test_subsamples() -> DataFrame:
+        tests = checkpoint(resampling.subsample_tests(units, "ctr", replicates, sample_size, seed))
+        study.publish(resampling.p_value_histogram(tests), f"{folder}/aa_p_value_histogram")
+        return resampling.false_positive_rate(tests)
+
+    def test_everyone() -> DataFrame:
+        study.publish(_histograms(_observations(units, "user_id", "ctr")), f"{folder}/aa_ctr_histogram")
+        return checkpoint(significance.with_welch_test(significance.arm_moments(units, EXPERIMENT, "ctr")))
+
+    rate, overall = concurrently(spark, test_subsamples, test_everyone)
+    return overall.join(rate, "experiment_id", "left").select(
         F.col("n_test").alias("n_a"),
         F.col("n_control").alias("n_b"),
-        overall.t.alias("t"),
-        overall.p_value.alias("p_value"),
+        "t",
+        "p_value",
         resampling.subsample_size("n_test", "n_control", sample_size).alias("sample_size"),
         F.coalesce("false_positive_rate", F.lit(0.0)).alias("false_positive_rate"),
     )
-    return deliver(
-        spark,
-        output_folder(spark, target),
-        aa_summary=summary,
-        aa_p_value_histogram=study.by_groups(resampling.p_value_histogram(tests)),
-        aa_ctr_histogram=study.by_groups(_histograms(_observations(units, "user_id", "ctr"))),
-    )["aa_summary"]
 
 
 def ab_ctr_analysis(
@@ -114,30 +116,25 @@ def ab_ctr_analysis(
     seed: int = 0,
     target: str | None = None,
 ) -> DataFrame:
-    """Judge a change by four tests each on user CTR, smoothed CTR and bucket CTR; `groups` are test and control.
+    """Assess a change by four tests each on user CTR, smoothed CTR and bucket CTR; `groups` are test and control.
 
     It also writes `ab_bootstrap_draws`, and `ab_histograms` of the three metrics and of the draws' `global_ctr`.
     """
-    study = _Study(spark, location, dates, [groups])
+    study, folder = _Study(spark, location, dates, [groups]), output_folder(spark, target)
     units = checkpoint(experiments.with_derived_metrics(study.units))
-    buckets, draws = concurrently(
-        spark,
-        lambda: checkpoint(experiments.bucket_ctr(units)),
-        lambda: checkpoint(resampling.poisson_bootstrap(units, replicates, seed)),
-    )
-    observations = _observations(units, "user_id", "ctr", "smoothed_ctr").unionByName(
-        _observations(buckets, "bucket", "bucket_ctr")
-    )
-    results = significance.compare_arms(observations, COMPARISON, "value", unit="unit")
-    summary = study.registry.with_empty_experiments(results, ["ctr", "smoothed_ctr", "bucket_ctr"])
-    charted = observations.unionByName(_observations(draws, "replicate", "global_ctr"))
-    return deliver(
-        spark,
-        output_folder(spark, target),
-        ab_summary=summary.select("metric", "n_test", "n_control", "welch_p", "levene_p", "rank_p", "superiority"),
-        ab_bootstrap_draws=study.by_groups(draws),
-        ab_histograms=study.by_groups(_histograms(charted)),
-    )["ab_summary"]
+    buckets = checkpoint(_observations(experiments.bucket_ctr(units), "bucket", "bucket_ctr"))
+    observations = _observations(units, "user_id", "ctr", "smoothed_ctr").unionByName(buckets)
+
+    def test() -> DataFrame:
+        results = significance.compare_arms(observations, COMPARISON, "value", unit="unit")
+        return checkpoint(results.select("metric", *SIZES, "welch_p", "levene_p", "rank_p", "superiority"))
+
+    def chart() -> None:
+        draws = resampling.poisson_bootstrap(units.dropna(subset="arm"), replicates, seed)
+        draws = _observations(study.publish(draws, f"{folder}/ab_bootstrap_draws"), "replicate", "global_ctr")
+        study.publish(_histograms(observations.unionByName(draws)), f"{folder}/ab_histograms")
+
+    return concurrently(spark, test, chart)[0]
 
 
 def ab_linearized_analysis(
@@ -153,17 +150,17 @@ def ab_linearized_analysis(
     It also writes `linearized_sensitivity`, which tells whether linearizing lowered the p-value, and
     `linearized_histograms`.
     """
-    study, metrics = _Study(spark, location, dates, pairs), ("ctr", "linearized_likes")
-    observations = _observations(checkpoint(experiments.with_derived_metrics(study.units)), "user_id", *metrics)
-    results = significance.compare_arms(observations, COMPARISON, "value", unit="unit")
-    chosen = significance.with_chosen_t_test(study.registry.with_empty_experiments(results, metrics))
-    columns = ("metric", "n_test", "n_control", "mean_diff", "levene_p", "method", "t_test_p", "rank_p", "superiority")
-    folder = output_folder(spark, target)
-    scorecard = deliver(
-        spark,
-        folder,
-        linearized_scorecard=study.by_groups(chosen).select(*PAIR, *columns),
-        linearized_histograms=study.by_groups(_histograms(observations)),
-    )["linearized_scorecard"]
-    deliver(spark, folder, linearized_sensitivity=significance.sensitivity(scorecard, PAIR, "t_test_p"))
-    return scorecard
+    study, folder = _Study(spark, location, dates, pairs), output_folder(spark, target)
+    units = checkpoint(experiments.with_derived_metrics(study.units))
+    observations = _observations(units, "user_id", "ctr", "linearized_likes")
+
+    def score() -> DataFrame:
+        results = significance.with_chosen_t_test(significance.compare_arms(observations, COMPARISON, "value", "unit"))
+        scorecard = study.publish(results.select(*COMPARISON, *SCORECARD), f"{folder}/linearized_scorecard")
+        study.publish(significance.sensitivity(scorecard, EXPERIMENT, "t_test_p"), f"{folder}/linearized_sensitivity")
+        return scorecard.select(*PAIR, "metric", *SCORECARD)
+
+    def chart() -> None:
+        study.publish(_histograms(observations), f"{folder}/linearized_histograms")
+
+    return concurrently(spark, score, chart)[0]

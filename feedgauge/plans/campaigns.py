@@ -63,6 +63,8 @@ def campaign_impact_study(
     totals to the averages that are returned.
     """
     dates = {"baseline": baseline, "campaign": campaign, "followup": followup}
+    for span in dates.values():
+        span.require_both_ends()
     periods = parameter_table(
         spark, [{"period": name, "first_day": span.first, "last_day": span.last} for name, span in dates.items()]
     )
@@ -96,7 +98,7 @@ def campaign_mean_baseline_impact(spark: SparkSession, location: str) -> DataFra
         "rel_effect",
         "effect_low",
         "effect_high",
-        F.when(varies, flush_underflow(F.col("tail_prob"))).alias("tail_prob"),
+        F.when(varies, flush_underflow("tail_prob")).alias("tail_prob"),
     )
 
 

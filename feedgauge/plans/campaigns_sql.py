@@ -7,10 +7,10 @@ from feedgauge.plans.shared_sql import FEED, normal_tail
 
 def daily_values(*segment: str) -> str:
     """A subquery with the defined `value` of each engagement `metric` per segment and `event_date`."""
-    keys = ", ".join([*segment, "event_date"])
+    keys, values = ", ".join([*segment, "event_date"]), ", ".join(ENGAGEMENT_METRICS)
     return f"""(
     WITH {FEED}
-    FROM (SELECT {keys}, unnest({list(ENGAGEMENT_METRICS)}) AS metric, unnest([{", ".join(ENGAGEMENT_METRICS)}]) AS value
+    FROM (SELECT {keys}, unnest({list(ENGAGEMENT_METRICS)}) AS metric, unnest([{values}]) AS value
           FROM (SELECT {keys}, {ENGAGEMENT} FROM feed GROUP BY ALL))
     WHERE value IS NOT NULL)"""
 

@@ -13,21 +13,20 @@ from feedgauge.operators.experiments import ARM, BUCKETS, EXPERIMENT, SMOOTHING_
 from feedgauge.operators.ordering import first_rows, histogram
 from feedgauge.operators.resampling import BOOTSTRAP_REPLICATES, SAMPLE_SIZE, SUBSAMPLES
 from feedgauge.operators.series import melt_metrics
+from feedgauge.operators.significance import MEANS, SCORECARD, SIZES
 from feedgauge.runtime import checkpoint
 from feedgauge.sources.inputs import read_feed, read_table
 
-SIZES = ("n_test", "n_control")
-MEANS = ("mean_test", "mean_control")
 UNIT_METRICS = ("ctr", "smoothed_ctr", "linearized_likes")
 
 
 def _registry(spark: SparkSession, location: str) -> Registry:
-    return Registry(read_table(spark, location, "experiments"))
+    return Registry.of(read_table(spark, location, "experiments"))
 
 
-def _registry_and_units(spark: SparkSession, location: str) -> tuple[Registry, DataFrame]:
+def _units_of_every_experiment(spark: SparkSession, location: str) -> DataFrame:
     registry = _registry(spark, location)
-    return registry, experiments.user_metrics(read_feed(spark, location), registry)
+    return registry.with_blank_units(experiments.user_metrics(read_feed(spark, location), registry))
 
 
 def experiment_user_metrics(spark: SparkSession, location: str) -> DataFrame:
@@ -48,48 +47,32 @@ def experiment_arm_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def experiment_t_tests(spark: SparkSession, location: str) -> DataFrame:
     """Run Welch's and Student's t-test on user CTR."""
-    registry, units = _registry_and_units(spark, location)
-    moments = registry.with_empty_experiments(significance.arm_moments(units, EXPERIMENT, "ctr"))
-    welch, student = significance.welch_test(), significance.student_test()
-    results = [
-        F.when(F.col("method") == "welch", unequal).otherwise(pooled).alias(name)
-        for name, unequal, pooled in zip(welch._fields, welch, student, strict=True)
-    ]
-    by_method = moments.withColumn("method", F.explode(F.lit(["welch", "student"])))
-    return by_method.select(*EXPERIMENT, "method", *SIZES, *MEANS, *results)
+    moments = significance.arm_moments(_units_of_every_experiment(spark, location), EXPERIMENT, "ctr")
+    return significance.with_both_t_tests(moments).select(*EXPERIMENT, "method", *SIZES, *MEANS, "t", "df", "p_value")
 
 
 def experiment_variance_test(spark: SparkSession, location: str) -> DataFrame:
     """Check by the median-centred Levene test whether user CTR varies equally in both arms."""
-    registry, units = _registry_and_units(spark, location)
-    results = significance.compare_arms(checkpoint(units), EXPERIMENT, "ctr", unit="user_id").select(
-        *EXPERIMENT,
-        *SIZES,
-        "median_test",
-        "median_control",
-        F.col("levene_w").alias("w"),
-        F.col("levene_p").alias("p_value"),
+    units = checkpoint(_units_of_every_experiment(spark, location))
+    return significance.compare_arms(units, EXPERIMENT, "ctr", unit="user_id").selectExpr(
+        *EXPERIMENT, *SIZES, "median_test", "median_control", "levene_w AS w", "levene_p AS p_value"
     )
-    return registry.with_empty_experiments(results)
 
 
 def experiment_rank_test(spark: SparkSession, location: str) -> DataFrame:
     """Run the Mann-Whitney test on user CTR, and give the exact chance that a test user beats a control user."""
-    registry, units = _registry_and_units(spark, location)
-    ranks = registry.with_empty_experiments(significance.rank_summary(units, EXPERIMENT, "ctr"))
-    return significance.with_rank_test(ranks).select(
-        *EXPERIMENT, *SIZES, "wins", "ties", "u", "superiority", F.col("rank_p").alias("p_value")
+    ranks = significance.rank_summary(_units_of_every_experiment(spark, location), EXPERIMENT, "ctr")
+    return significance.with_rank_test(ranks).selectExpr(
+        *EXPERIMENT, *SIZES, "wins", "ties", "u", "superiority", "rank_p AS p_value"
     )
 
 
 def experiment_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Run every test on user CTR, smoothed CTR and linearized likes; a check of the variances picks the t-test."""
-    registry, units = _registry_and_units(spark, location)
-    observations = melt_metrics(checkpoint(experiments.with_derived_metrics(units)), [*ARM, "user_id"], UNIT_METRICS)
+    units = checkpoint(experiments.with_derived_metrics(_units_of_every_experiment(spark, location)))
+    observations = melt_metrics(units, [*ARM, "user_id"], UNIT_METRICS)
     results = significance.compare_arms(observations, [*EXPERIMENT, "metric"], "value", unit="user_id")
-    return significance.with_chosen_t_test(registry.with_empty_experiments(results, UNIT_METRICS)).select(
-        *EXPERIMENT, "metric", *SIZES, "mean_diff", "levene_p", "method", "t_test_p", "rank_p", "superiority"
-    )
+    return significance.with_chosen_t_test(results).select(*EXPERIMENT, "metric", *SCORECARD)
 
 
 def ctr_histogram(spark: SparkSession, location: str, *, bins: int = 50) -> DataFrame:
@@ -131,21 +114,17 @@ def bucket_ctr_metrics(spark: SparkSession, location: str, *, buckets: int = BUC
 
 def bucket_tests(spark: SparkSession, location: str, *, buckets: int = BUCKETS) -> DataFrame:
     """Compare the arms with hash buckets, not users, as the observations."""
-    registry, units = _registry_and_units(spark, location)
-    observations = checkpoint(experiments.bucket_ctr(units, buckets))
+    observations = checkpoint(experiments.bucket_ctr(_units_of_every_experiment(spark, location), buckets))
     results = significance.compare_arms(observations, EXPERIMENT, "bucket_ctr", unit="bucket")
-    return registry.with_empty_experiments(
-        results.select(*EXPERIMENT, *SIZES, "levene_p", "welch_p", "rank_p", "superiority")
-    )
+    return results.select(*EXPERIMENT, *SIZES, "levene_p", "welch_p", "rank_p", "superiority")
 
 
 def metric_sensitivity(spark: SparkSession, location: str) -> DataFrame:
     """Tell whether smoothed CTR and linearized likes give a smaller Welch p-value than raw CTR."""
-    registry, units = _registry_and_units(spark, location)
-    observations = melt_metrics(experiments.with_derived_metrics(units), ARM, UNIT_METRICS)
-    moments = significance.arm_moments(observations, [*EXPERIMENT, "metric"], "value")
-    tests = registry.with_empty_experiments(moments, UNIT_METRICS).withColumn("p", significance.welch_test().p_value)
-    return significance.sensitivity(tests.withColumn("p", flush_underflow(F.col("p"))), EXPERIMENT, "p")
+    units = experiments.with_derived_metrics(_units_of_every_experiment(spark, location))
+    moments = significance.arm_moments(melt_metrics(units, ARM, UNIT_METRICS), [*EXPERIMENT, "metric"], "value")
+    tests = significance.with_welch_test(moments).withColumn("p_value", flush_underflow("p_value"))
+    return significance.sensitivity(tests, EXPERIMENT, "p_value")
 
 
 def experiment_segment_effects(
@@ -154,21 +133,16 @@ def experiment_segment_effects(
     """Find whom a change helps or hurts, by Welch's test within each segment. P-values are not adjusted."""
     units = experiments.user_metrics_by_dimension(read_feed(spark, location), _registry(spark, location), dimensions)
     moments = significance.arm_moments(units, [*EXPERIMENT, *SEGMENT], "ctr")
-    return moments.where(F.least(*SIZES) > 0).select(
-        *EXPERIMENT,
-        *SEGMENT,
-        *SIZES,
-        snap_to_zero(F.col("mean_test") - F.col("mean_control"), 1e-12).alias("mean_diff"),
-        significance.welch_test().p_value.alias("p_value"),
-    )
+    tests = significance.with_welch_test(moments.where(F.least(*SIZES) > 0))
+    mean_diff = snap_to_zero(F.col("mean_test") - F.col("mean_control"), 1e-12)
+    return tests.select(*EXPERIMENT, *SEGMENT, *SIZES, mean_diff.alias("mean_diff"), "p_value")
 
 
 def experiment_daily_progress(spark: SparkSession, location: str) -> DataFrame:
     """Show how the arms' mean CTR and Welch's p-value developed day by day. P-values are not adjusted."""
     days = experiments.unit_days(read_feed(spark, location), _registry(spark, location))
-    return significance.cumulative_ctr_moments(days).select(
-        *EXPERIMENT, "event_date", *SIZES, *MEANS, significance.welch_test().p_value.alias("p_value")
-    )
+    tests = significance.with_welch_test(significance.cumulative_ctr_moments(days))
+    return tests.select(*EXPERIMENT, "event_date", *SIZES, *MEANS, "p_value")
 
 
 def arm_user_sample(spark: SparkSession, location: str, *, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
@@ -188,7 +162,7 @@ def aa_pvalue_histogram(
 ) -> DataFrame:
     """Check each experiment's split in the days before it began. A sound split gives a flat histogram of p-values."""
     before = {"start_date": F.date_sub("start_date", days_before), "end_date": F.date_sub("start_date", 1)}
-    registry = Registry(read_table(spark, location, "experiments").withColumns(before))
+    registry = Registry.of(read_table(spark, location, "experiments").withColumns(before))
     units = experiments.user_metrics(read_feed(spark, location), registry)
     counts = resampling.p_value_histogram(resampling.subsample_tests(units, "ctr", replicates, sample_size, seed))
     return counts.select(*EXPERIMENT, "bin_no", "sample_size", F.col("n_values").alias("n_tests"))

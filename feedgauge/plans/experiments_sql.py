@@ -1,6 +1,6 @@
 """The results of the jobs over all experiments in DuckDB SQL."""
 
-from feedgauge.plans.shared_sql import CTR, FEED, LIKES, VIEWS, all_tests, by_dimension, t_test
+from feedgauge.plans.shared_sql import BOTH_ARMS, CTR, FEED, LIKES, VIEWS, all_tests, by_dimension, t_test
 
 # The five primes of the XXH64 hash, in their order.
 _PRIMES = (
@@ -27,7 +27,7 @@ def with_units(registry: str = "experiments") -> str:
     """
     return f"""
 WITH {FEED},
-arms AS (SELECT *, unnest(['test', 'control']) AS arm, unnest([test_group, control_group]) AS exp_group FROM {registry}),
+arms AS (SELECT *, {BOTH_ARMS} FROM {registry}),
 arm_rows AS (FROM arms JOIN feed USING (exp_group) WHERE event_date BETWEEN start_date AND end_date),
 units AS (
     SELECT experiment_id, arm, user_id, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr FROM arm_rows GROUP BY ALL),

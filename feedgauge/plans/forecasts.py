@@ -35,8 +35,7 @@ FORECAST = ("predicted", "pred_low", "pred_high")
 
 def load_series(feed: DataFrame, dates: DateRange, dimensions: Sequence[str] = ()) -> DataFrame:
     """Gap-free hourly `actions` and `users` per `segment`: 'all', and one such as 'os=iOS' per dimension and value."""
-    if dates.first is None or dates.last is None:
-        raise ValueError("a load series needs a first and a last date")
+    dates.require_both_ends()
     feed = filter_dates(feed, dates)
     if dimensions:
         label = F.when(F.col("dimension") == EVERYONE, EVERYONE).otherwise(F.concat_ws("=", *SEGMENT))
@@ -87,7 +86,7 @@ def hourly_activity(
 def hourly_correlation(
     spark: SparkSession, location: str, *, dimensions: Sequence[str] = ("source", "os", "gender", "age")
 ) -> DataFrame:
-    """Measure how closely hourly actions follow hourly users in each segment, to judge users as a regressor."""
+    """Measure how closely hourly actions follow hourly users in each segment: are users a good regressor?"""
     return _load_correlation(engagement.hourly_load_by_dimension(read_feed(spark, location), dimensions), SEGMENT)
 
 

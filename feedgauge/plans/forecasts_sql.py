@@ -26,7 +26,8 @@ folded AS (
     FROM (SELECT *, actual - lag(actual) OVER (PARTITION BY segment ORDER BY hour_no) AS change FROM series)),
 training AS (FROM folded WHERE hour_no < train_hours),
 predictions AS (
-    SELECT f.segment, f.actual, unnest(['mean', 'seasonal_naive']) AS model, unnest([mean, last_day.actual]) AS predicted
+    SELECT f.segment, f.actual, unnest(['mean', 'seasonal_naive']) AS model,
+           unnest([mean, last_day.actual]) AS predicted
     FROM folded f
     JOIN (SELECT segment, train_hours, avg(actual) AS mean FROM training GROUP BY ALL) USING (segment, train_hours)
     JOIN series last_day ON last_day.segment = f.segment AND last_day.hour_no = train_hours - 24 + f.hour_no % 24
@@ -84,8 +85,9 @@ spans AS (SELECT source, os, min(hour_no) AS first_no, max(hour_no) AS last_no F
 folds AS (
     SELECT *, first_no + 336 + 24 * fold AS test_no FROM (SELECT *, unnest(range(28))::INT AS fold FROM spans)
     WHERE test_no + 719 <= last_no)
-SELECT f.source, f.os, fold, {_HOUR_TIME.format("first_no")} AS train_start, {_HOUR_TIME.format("test_no")} AS test_start,
-       {_HOUR_TIME.format("test_no + 719")} AS test_end, count(*) FILTER (hour_no < test_no) AS train_actions,
+SELECT f.source, f.os, fold, {_HOUR_TIME.format("first_no")} AS train_start,
+       {_HOUR_TIME.format("test_no")} AS test_start, {_HOUR_TIME.format("test_no + 719")} AS test_end,
+       count(*) FILTER (hour_no < test_no) AS train_actions,
        count(*) FILTER (hour_no BETWEEN test_no AND test_no + 719) AS test_actions
 FROM folds f JOIN hourly_rows r ON f.source IS NOT DISTINCT FROM r.source AND f.os IS NOT DISTINCT FROM r.os
 GROUP BY ALL"""

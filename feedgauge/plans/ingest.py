@@ -48,9 +48,11 @@ def event_logs_load(spark: SparkSession, location: str, *, target: str | None =
     Rows without user or time go to `rejected_<log>` with the reason. The target can then be the location of other
     jobs, which read only the dates they need from it. Nothing is written if a column is missing or mistyped.
     """
+    folder = output_folder(spark, target)
+    if folder.rstrip("/") == location.rstrip("/"):
+        raise ValueError("the target must not be the folder of the raw logs")
     for name in LOG_TABLES.values():
         check_schema(spark, location, name)
-    folder = output_folder(spark, target)
     accounts = concurrently(spark, *[partial(_load_log, spark, location, folder, log) for log in LOG_TABLES])
     return reduce(DataFrame.unionByName, accounts)
 

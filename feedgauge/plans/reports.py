@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import DAY, HOUR, DateRange, midnight
@@ -23,18 +23,14 @@ def report_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/daily_report", REPORT)
 
 
-def _on_dates(dates: list[str]) -> Column:
-    return F.col("event_date").isin([F.lit(day).cast("date") for day in dates])
-
-
 def load_missing_dates(table: PartitionedTable, facts: DataFrame) -> None:
     """Write the report of the dates that the table lacks. A date's folder appears whole, so none is left half done."""
-    table.replace_partitions(report.dimension_report(facts.where(~_on_dates(table.partitions()))))
+    table.replace_partitions(report.dimension_report(facts.where(~F.col("event_date").isin(table.partitions()))))
 
 
 def restate_dates(table: PartitionedTable, facts: DataFrame, dates: list[str]) -> DataFrame:
     """Bring some dates of the table in line with `facts`, and return the rows that this inserted or updated."""
-    fresh = report.dimension_report(facts.where(_on_dates(dates)))
+    fresh = report.dimension_report(facts.where(F.col("event_date").isin(dates)))
     changes = checkpoint(report.report_changes(table.read(dates), fresh))
     table.upsert(changes, report.REPORT_KEY)
     return changes

@@ -97,7 +97,7 @@ def campaign_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
 
 def experiment_retention(spark: SparkSession, location: str) -> DataFrame:
     """Give each arm's retention on days 1 to 7 after its users entered the experiment; any later activity counts."""
-    registry = Registry(read_table(spark, location, "experiments"))
+    registry = Registry.of(read_table(spark, location, "experiments"))
     entrants = retention.first_visits(registry.assign(retention.visits(read_feed(spark, location), ["exp_group"])), ARM)
     matrix = retention.cohort_retention(entrants, ARM, retention.FIRST_WEEK)
     cells = retention.with_empty_cells(matrix, ARM, through=retention.FIRST_WEEK).where(F.col("days") >= 1)

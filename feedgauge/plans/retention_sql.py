@@ -1,6 +1,6 @@
 """The retention and audience jobs' results in DuckDB SQL."""
 
-from feedgauge.plans.shared_sql import FEED, LOGS, by_dimension
+from feedgauge.plans.shared_sql import BOTH_ARMS, FEED, LOGS, by_dimension
 
 
 def _matrix(rows: str, segment: str) -> str:
@@ -62,7 +62,7 @@ EXPERIMENT_RETENTION = f"""
 WITH {FEED},
 entrants AS (
     SELECT experiment_id, arm, user_id, min(event_date) AS entered
-    FROM (SELECT *, unnest(['test', 'control']) AS arm, unnest([test_group, control_group]) AS exp_group FROM experiments)
+    FROM (SELECT *, {BOTH_ARMS} FROM experiments)
     JOIN feed USING (exp_group) WHERE event_date BETWEEN start_date AND end_date GROUP BY ALL)
 SELECT experiment_id, arm, days, count(*) AS arm_users, count(event_date) AS retained_users,
        count(event_date) / count(*) AS retention_rate

@@ -17,12 +17,13 @@ LOGS = f"{FEED}, messages AS ({_log('message_actions')})"
 VIEWS = "count(*) FILTER (action = 'view')"
 LIKES = "count(*) FILTER (action = 'like')"
 CTR = f"{LIKES} / nullif({VIEWS}, 0)"
+BOTH_ARMS = "unnest(['test', 'control']) AS arm, unnest([test_group, control_group]) AS exp_group"
 
 
 def by_dimension(table: str, *dimensions: str) -> str:
     """A subquery with the table's rows once per dimension; the dimension 'all' has a single value."""
     values = {name: "'all'" if name == "all" else f"coalesce({name}::VARCHAR, 'unknown')" for name in dimensions}
-    copies = [f"SELECT *, '{name}' AS dimension, {value} AS dimension_value FROM {table}" for name, value in values.items()]
+    copies = [f"SELECT *, '{name}' AS dimension, {values[name]} AS dimension_value FROM {table}" for name in values]
     return f"({' UNION ALL '.join(copies)})"
 
 
@@ -53,7 +54,8 @@ def t_test(observations: str, keys: str, pooled: bool = False) -> str:
         variance = f"((n_test - 1) * v_test + (n_control - 1) * v_control) / {df} * (1 / n_test + 1 / n_control)"
     else:
         variance = "(v_test / n_test + v_control / n_control)"
-        df = f"{variance} ** 2 / ((v_test / n_test) ** 2 / (n_test - 1) + (v_control / n_control) ** 2 / (n_control - 1))"
+        shares = "(v_test / n_test) ** 2 / (n_test - 1) + (v_control / n_control) ** 2 / (n_control - 1)"
+        df = f"{variance} ** 2 / ({shares})"
     return f"""(
     SELECT *, {student_two_sided("t", "df")} AS p_value FROM (
         SELECT *, least(n_test, n_control) >= 2 AND sqrt({variance}) >= 1e-12 AS testable,

@@ -14,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 

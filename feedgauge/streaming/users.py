@@ -17,9 +17,8 @@ from feedgauge.streaming.run import run_stream
 
 
 def _comparisons(units: DataFrame) -> DataFrame:
-    moments = significance.arm_moments(units.dropna(subset="ctr"), EXPERIMENT, "ctr")
-    p_value = significance.welch_test().p_value.alias("p_value")
-    return moments.select(*EXPERIMENT, "n_test", "n_control", "mean_test", "mean_control", p_value)
+    tests = significance.with_welch_test(significance.arm_moments(units.dropna(subset="ctr"), EXPERIMENT, "ctr"))
+    return tests.select(*EXPERIMENT, *significance.SIZES, *significance.MEANS, "p_value")
 
 
 def stream_experiment_monitor(
@@ -32,7 +31,7 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep each experiment's comparison of user CTR current in the table `experiment_monitor`."""
     folder = output_folder(spark, target)
-    registry = Registry(read_table(spark, location, "experiments"))
+    registry = Registry.of(read_table(spark, location, "experiments"))
     feed = registry.narrow(stream_table(spark, location, "feed_actions", files_per_batch))
     units = experiments.unit_totals(registry.assign(action_counts(dated(feed))))
     table = PartitionedTable(spark, f"{folder}/experiment_monitor", _comparisons(units).schema, EXPERIMENT)

@@ -80,7 +80,7 @@ def test_lasso_drops_a_useless_regressor_among_correlated_useful_ones():
     assert model["betas"] == pytest.approx({"first": 2, "second": -1, "useless": 0}, abs=0.03)
 
 
-@pytest.mark.parametrize("actions", [np.zeros(100), np.full(100, 0.7), np.arange(100.0) % 24], ids=["0", "flat", "daily"])
+@pytest.mark.parametrize("actions", [np.zeros(100), np.full(100, 0.7), np.arange(100.0) % 24])
 def test_a_perfect_fit_has_no_likelihood_and_no_uncertainty(spark, actions):
     series = series_of(spark, actions=actions, users=np.zeros(100))
     models = forecast.fit_models(series.limit(72), SERIES, VARIANTS)

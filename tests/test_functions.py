@@ -29,16 +29,16 @@ def test_buckets_follow_unsigned_xxh64(spark, buckets):
 
 def test_student_p_values_match_closed_forms_far_into_the_tail(spark):
     values = [0.0, 1e-9, 0.5, -1.0, 7.0, 1e6]
-    one_degree = evaluate(spark, student_two_sided(F.col("t"), F.lit(1.0)), t=values)
+    one_degree = evaluate(spark, student_two_sided("t", "df"), t=values, df=[1.0] * 6)
     assert one_degree == pytest.approx([2 * math.atan2(1, abs(t)) / math.pi for t in values], rel=1e-10, abs=0)
-    many_degrees = evaluate(spark, student_two_sided(F.col("t"), F.lit(1e9)), t=values)
+    many_degrees = evaluate(spark, student_two_sided("t", "df"), t=values, df=[1e9] * 6)
     assert many_degrees == pytest.approx([math.erfc(abs(t) / math.sqrt(2)) for t in values], rel=1e-5, abs=0)
 
 
 def test_normal_tail_keeps_its_precision(spark):
     values = [-1.0, 0.0, 1.96, 30.0, 1e9]
     expected = [math.erfc(z / math.sqrt(2)) / 2 for z in values]
-    assert evaluate(spark, normal_tail(F.col("z")), z=values) == pytest.approx(expected, rel=1e-10, abs=0)
+    assert evaluate(spark, normal_tail("z"), z=values) == pytest.approx(expected, rel=1e-10, abs=0)
 
 
 def test_percentages_take_halves_to_even(spark):

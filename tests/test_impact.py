@@ -39,7 +39,8 @@ def best_log_likelihood(values):
 def period_facts(location, learned, scored, *segment, periods="campaigns"):
     """What each series' learning and scored days look like, for the series that have enough of both."""
     statement = f"""
-    SELECT {", ".join(["campaign_id", *segment])}, metric, list(value ORDER BY event_date) FILTER ({learned}) AS learned,
+    SELECT {", ".join(["campaign_id", *segment])}, metric,
+           list(value ORDER BY event_date) FILTER ({learned}) AS learned,
            max(event_date) FILTER ({learned}) + 1 AS next_day,
            count(*) FILTER ({scored}) AS true_days, avg(value) FILTER ({scored}) AS true_avg
     FROM {periods} JOIN {daily_values(*segment)} ON {learned} OR {scored}
@@ -96,7 +97,8 @@ def test_the_error_of_an_average_follows_the_covariance_of_days_across_gaps(spar
     learned, ahead = np.array([3.0, 5, 4, 8, 7, 9, 8, 12, 10, 11]), np.array([1, 2, 6, 7, 20])
     values = dict(enumerate(learned)) | {9 + int(days): 10.0 for days in ahead}
     model = local_level.fit(learned)
-    covariance = model.level_uncertainty + model.level_var * np.minimum.outer(ahead, ahead) + model.noise_var * np.eye(5)
+    shared_steps = np.minimum.outer(ahead, ahead)
+    covariance = model.level_uncertainty + model.level_var * shared_steps + model.noise_var * np.eye(5)
     assert min(model.level_var, model.noise_var) > 0
     assert summarise(spark, [values], 10).loc[0, "standard_error"] == pytest.approx(np.sqrt(covariance.mean()))
 

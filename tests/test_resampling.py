@@ -33,7 +33,7 @@ def units_of(spark, test, control):
         for arm, counts in (("test", test), ("control", control))
         for user, (likes, views) in enumerate(counts)
     ]
-    return spark.createDataFrame(rows, "experiment_id long, arm string, user_id long, likes long, views long, ctr double")
+    return spark.createDataFrame(rows, ["experiment_id", "arm", "user_id", "likes", "views", "ctr"])
 
 
 def random_arm(seed, users, ctr=0.2):

@@ -26,7 +26,8 @@ def deliveries():
             name: [row for row in tables[name] if start < row["loaded_at"] <= end]
             for name in ("feed_actions", "message_actions")
         }
-        yield logs | {"log_exports": tables["log_exports"][number::3], "experiments": [] if number else tables["experiments"]}
+        experiments = tables["experiments"] if number == 0 else []
+        yield logs | {"log_exports": tables["log_exports"][number::3], "experiments": experiments}
         start = end
 
 
@@ -66,9 +67,8 @@ def test_resuming_and_replaying_neither_loses_nor_doubles_rows(spark_far_from_ut
         assert rows_of(queued, "metric", "ts") == rows_of(result, "metric", "ts")
     if job is stream_message_exports:
         account = result.toPandas()
-        stored, quarantined = (
-            spark_far_from_utc.read.parquet(f"{location}/{kind}_messages").count() for kind in ("exported", "quarantined")
-        )
+        stored = spark_far_from_utc.read.parquet(f"{location}/exported_messages").count()
+        quarantined = spark_far_from_utc.read.parquet(f"{location}/quarantined_messages").count()
         assert stored == account["good_lines"].sum()
         assert quarantined == account["bad_lines"].sum() + (~account["readable"]).sum()
 
