@@ -8,12 +8,12 @@ from feedgauge.functions.numbers import ratio
 # Message formats as their readers know them. The digest gives the date, DAU, views, likes and CTR; the alert gives
 # the metric, its current value and its deviation from the previous value.
 DIGEST_FORMAT = "Метрики за %s:\n\n-DAU: %d\n-Просмотры: %d\n-Лайки: %d\n-CTR: %s"
-ALERT_FORMAT = "Метрика %s\nТекущее значение %.2f\nОтклонение от предыдущего %s."
+ALERT_FORMAT = "Метрика %s\nТекущее значение %s\nОтклонение от предыдущего %s."
 UNDEFINED = "n/a"
 
 
-def _percent_text(percent: Column, decimals: int) -> Column:
-    return F.when(percent.isNotNull(), F.format_string(f"%.{decimals}f%%", percent)).otherwise(UNDEFINED)
+def _number_text(pattern: str, number: Column) -> Column:
+    return F.when(number.isNotNull(), F.format_string(pattern, number)).otherwise(UNDEFINED)
 
 
 def _two_decimals(value: Column) -> Column:
@@ -23,11 +23,11 @@ def _two_decimals(value: Column) -> Column:
 
 def digest_text(day: str, dau: str, views: str, likes: str) -> Column:
     """The daily digest for one row of KPIs."""
-    ctr = F.rint(ratio(F.col(likes) * 1000, views)) / 10
-    return F.format_string(DIGEST_FORMAT, F.date_format(day, "dd.MM.yyyy"), dau, views, likes, _percent_text(ctr, 1))
+    ctr = _number_text("%.1f%%", F.rint(ratio(F.col(likes) * 1000, views)) / 10)
+    return F.format_string(DIGEST_FORMAT, F.date_format(day, "dd.MM.yyyy"), dau, views, likes, ctr)
 
 
 def alert_text(metric: str, value: str, deviation: str) -> Column:
     """The alert for one metric; `deviation` is a share, such as 0.25 for a quarter."""
-    percent = _two_decimals(F.col(deviation) * 100)
-    return F.format_string(ALERT_FORMAT, metric, _two_decimals(F.col(value)), _percent_text(percent, 2))
+    percent = _number_text("%.2f%%", _two_decimals(F.col(deviation) * 100))
+    return F.format_string(ALERT_FORMAT, metric, _number_text("%.2f", _two_decimals(F.col(value))), percent)

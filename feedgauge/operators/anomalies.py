@@ -84,12 +84,17 @@ def is_spike() -> Column:
     return is_checked() & (F.col("value") - F.col("up") > ALERT_MARGIN)
 
 
+def message() -> Column:
+    """The text that reports a bucket's value and its `deviation`."""
+    return alert_text("metric", "value", "deviation")
+
+
 def flag_alerts(bands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `is_alert`, the `previous` value, the relative `deviation` from it, and for alerts the `message`."""
     return (
         bands.withColumns({"previous": F.lag("value").over(_in_order(by)), "is_alert": is_drop() | is_spike()})
         .withColumn("deviation", F.abs(1 - ratio("value", "previous")))
-        .withColumn("message", F.when(F.col("is_alert"), alert_text("metric", "value", "deviation")))
+        .withColumn("message", F.when(F.col("is_alert"), message()))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import utc_date
-from feedgauge.functions.numbers import or_zero, sums
+from feedgauge.functions.numbers import or_zero
 from feedgauge.operators.events import is_attributable
 
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -20,17 +20,17 @@ def rejected_events(events: DataFrame) -> DataFrame:
 def load_account(kept: DataFrame, rejected: DataFrame) -> DataFrame:
     """Kept, rejected, repeated and late rows and distinct users per `event_date`, which is null for rows without time.
 
-    A row repeats another if they differ in `loaded_at` at most.
+    A row repeats another if they differ in `loaded_at` at most. Finding those takes a shuffle of whole rows, so the
+    other counts, which shrink on the tasks that read the rows, are taken apart from it.
     """
     is_late = F.col("loaded_at") > F.col("time") + F.expr(LATE_AFTER)
-    events = kept.groupBy([name for name in kept.columns if name != "loaded_at"]).agg(
-        F.count("*").alias("kept_rows"), F.count_if(is_late).alias("late_rows")
-    )
-    kept_days = events.groupBy("event_date").agg(
-        *sums("kept_rows", "late_rows"),
-        F.sum(F.col("kept_rows") - 1).alias("repeated_rows"),
+    totals = kept.groupBy("event_date").agg(
+        F.count("*").alias("kept_rows"),
+        F.count_if(is_late).alias("late_rows"),
         F.count_distinct("user_id").alias("users"),
     )
-    rejected_rows = rejected.select(utc_date("time").alias("event_date"), F.lit(1).alias("rejected_rows"))
-    both = kept_days.unionByName(rejected_rows, allowMissingColumns=True)
-    return both.groupBy("event_date").agg(*[or_zero(F.sum(name)).alias(name) for name in ACCOUNT_COUNTERS])
+    copies = kept.groupBy([name for name in kept.columns if name != "loaded_at"]).count()
+    repeats = copies.where("count > 1").selectExpr("event_date", "count - 1 AS repeated_rows")
+    rejects = rejected.select(utc_date("time").alias("event_date"), F.lit(1).alias("rejected_rows"))
+    counts = totals.unionByName(repeats, allowMissingColumns=True).unionByName(rejects, allowMissingColumns=True)
+    return counts.groupBy("event_date").agg(*[or_zero(F.sum(name)).alias(name) for name in ACCOUNT_COUNTERS])

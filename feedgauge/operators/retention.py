@@ -71,9 +71,14 @@ def with_empty_cells(matrix: DataFrame, by: Sequence[str], through: date | int)
     return _matrix_columns(cells, by)
 
 
-def first_week_retention(members: DataFrame, by: Sequence[str], starts: DateRange = DateRange()) -> DataFrame:
-    """The cells of days 1 to 7 for the cohorts that start on the given dates."""
-    return cohort_retention(members.where(starts.contains("start_dt")), by, FIRST_WEEK).where(F.col("days") >= 1)
+def first_week_retention(
+    members: DataFrame, by: Sequence[str], starts: DateRange = DateRange(), dense_through: date | int | None = None
+) -> DataFrame:
+    """The cells of days 1 to 7 for the cohorts that start on the given dates, with empty ones if `dense_through`."""
+    cells = cohort_retention(members.where(starts.contains("start_dt")), by, FIRST_WEEK)
+    if dense_through is not None:
+        cells = with_empty_cells(cells, by, dense_through)
+    return cells.where(F.col("days").between(1, FIRST_WEEK))
 
 
 def weighted_retention(cells: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -34,12 +34,13 @@ def anomaly_alert_run(
     from_days: int = 10,
     to_days: int = 9,
     rule: BandRule = ALERT_RULE,
+    only_alerts: bool = True,
     outbox: str | None = None,
 ) -> DataFrame:
     """Check the latest quarter-hour of each metric against its band, and queue the alerts with their charts.
 
     The window runs from `from_days` until `to_days` before the run time; 1 and 0 watch the present. Every metric's
-    check is returned, but only real alerts are queued, and each only once.
+    check is returned, and queued too unless `only_alerts`. Nothing is queued twice.
     """
     logs = (read_feed(spark, location), read_messages(spark, location))
     series = _series(*(filter_whole_buckets(log, run_time, from_days, to_days) for log in logs))
@@ -50,8 +51,8 @@ def anomaly_alert_run(
         .agg(F.max_by(check, "ts").alias("check"), ordered_points("ts", "value", "low", "up").alias("chart"))
         .select("metric", "check.*", "chart")
     )
-    alerts = entries(latest.where("is_alert"), "alert", F.col("ts"), "metric", "message", "chart")
-    Outbox(spark, output_folder(spark, outbox)).add(alerts)
+    queued = latest.where("is_alert") if only_alerts else latest.withColumn("message", anomalies.message())
+    Outbox(spark, output_folder(spark, outbox)).add(entries(queued, "alert", F.col("ts"), "metric", "message", "chart"))
     return latest.drop("chart")
 
 

@@ -44,11 +44,13 @@ def daily_report_load(
     target: str | None = None,
     append: bool = False,
     include_receive_only: bool = False,
+    catalog_name: str | None = None,
 ) -> DataFrame:
     """Load yesterday's six counters by OS, gender and age into the report table, and return the whole table.
 
     An absent table starts from the rows of `stored_report`. Yesterday's rows are replaced, so the job is safe to
     rerun; `append` adds to them instead. Messages to users who sent none count only with `include_receive_only`.
+    With `catalog_name`, dashboards can query the table under that name.
     """
     table = report_table(spark, output_folder(spark, target))
     if not table.exists():
@@ -62,6 +64,8 @@ def daily_report_load(
         table.append(slices)
     else:
         table.replace_partition(yesterday.last.isoformat(), checkpoint(slices))
+    if catalog_name:
+        table.register(catalog_name)
     return table.read()
 
 

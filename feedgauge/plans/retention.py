@@ -34,13 +34,16 @@ def retention_by_source(
     run_date: date = defaults.RUN_DATE,
     lookback_days: int | None = defaults.LOOKBACK_DAYS,
     cohort_week: DateRange = defaults.COHORT_WEEK,
+    dense: bool = False,
 ) -> DataFrame:
     """Compare the first-week retention of traffic sources, to see whether paid users are worth as much as organic.
 
-    The percentage is weighted by cohort size. Days on which nobody of a cohort came back are left out, not zero.
+    The percentage is weighted by cohort size. Days on which nobody of a cohort came back are left out, unless
+    `dense` counts those up to the run date as zero.
     """
     members = _recent_cohorts(read_feed(spark, location), run_date, lookback_days)
-    return retention.weighted_retention(retention.first_week_retention(members, SOURCE, cohort_week), SOURCE)
+    cells = retention.first_week_retention(members, SOURCE, cohort_week, dense_through=run_date if dense else None)
+    return retention.weighted_retention(cells, SOURCE)
 
 
 def retention_cohort_week(
@@ -99,8 +102,7 @@ def experiment_retention(spark: SparkSession, location: str) -> DataFrame:
     """Give each arm's retention on days 1 to 7 after its users entered the experiment; any later activity counts."""
     registry = Registry.of(read_table(spark, location, "experiments"))
     entrants = retention.first_visits(registry.assign(retention.visits(read_feed(spark, location), ["exp_group"])), ARM)
-    matrix = retention.cohort_retention(entrants, ARM, retention.FIRST_WEEK)
-    cells = retention.with_empty_cells(matrix, ARM, through=retention.FIRST_WEEK).where(F.col("days") >= 1)
+    cells = retention.first_week_retention(entrants, ARM, dense_through=retention.FIRST_WEEK)
     return retention.retention_curve(cells, ARM, size_name="arm_users")
 
 

@@ -17,13 +17,23 @@ SESSION_SETTINGS = {
     # Recording the call site of every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Streaming state grows with the users, so it is kept off the heap unless the cluster says otherwise.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the cluster's own configuration decides where it runs."""
     builder = SparkSession.builder.appName("feedgauge").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in STATE_STORE_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

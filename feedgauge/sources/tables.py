@@ -68,6 +68,15 @@ class PartitionedTable:
             draft.append(rows)
             files.rename(self.spark, draft.path, self.path)
 
+    def register(self, name: str) -> None:
+        """Declare the table in the catalog unless it is there, and tell the catalog about new partitions."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION :path",
+            args={"name": name, "path": self.path},
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, whatever the table holds."""
         self._writer(rows).mode("append").parquet(self.path)

@@ -62,6 +62,8 @@ def closed_buckets(feed: DataFrame, messages: DataFrame, wait_minutes: int = WAI
     A quarter-hour closes `wait_minutes` after its end, by the clock of the loads: rows loaded later are dropped, and
     it is emitted as soon as either log has a row loaded later. State is kept for open quarter-hours only.
     """
+    if feed.sparkSession.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
+        raise ValueError("closing by the loads' clock needs the default watermark policy, 'min'")
     closes_after = F.make_dt_interval(secs=F.lit(QUARTER_HOUR + wait_minutes * MINUTE))
     closes_at = bucket_start("time", QUARTER_HOUR) + closes_after
     counted = is_attributable() & (F.col("loaded_at") <= closes_at)

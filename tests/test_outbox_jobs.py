@@ -29,6 +29,11 @@ def test_a_spike_is_queued_once_with_its_text_and_chart(spark, tmp_path):
     assert [point.value for point in entry.chart] == [10, 12, 11, 13, 50]
     assert (entry.chart[-1].low, entry.chart[-1].up) == (7.5, 16.5)
 
+    anomaly_alert_run(spark, location, only_alerts=False, outbox=outbox, **window)
+    queued = dict(rows_of(Outbox(spark, outbox).read(), "metric", "message"))
+    assert len(queued) == Outbox(spark, outbox).read().count() == 6
+    assert queued["messages"] == "Метрика messages\nТекущее значение n/a\nОтклонение от предыдущего n/a."
+
 
 def test_the_digest_and_its_four_charts_are_queued_once(spark, tmp_path):
     feed = [action(1, "2024-08-13"), action(1, "2024-08-13", "like"), action(2, "2024-08-07", "like")]

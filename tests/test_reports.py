@@ -40,6 +40,13 @@ def test_loading_a_day_again_changes_nothing_unless_it_is_appended(spark, one_da
     assert rows_of(reports.daily_report_load(spark, one_day, target=one_day, append=True)) == sorted(first * 2)
 
 
+def test_the_report_can_be_queried_by_name_after_each_load(spark, one_day):
+    write_tables(one_day, feed_actions=[action(1, "2024-08-14")])
+    for loads, day in enumerate([14, 15], start=1):
+        reports.daily_report_load(spark, one_day, run_date=date(2024, 8, day), target=one_day, catalog_name="report")
+        assert spark.sql("SELECT sum(views) FROM report WHERE dimension = 'os'").first()[0] == loads
+
+
 def test_a_day_without_events_still_replaces_its_stale_rows(spark, tmp_path):
     stored = [dict(zip(REPORT.names, (date(2024, 8, day), "os", "iOS", *[1] * 6), strict=True)) for day in (12, 13)]
     location = write_tables(tmp_path, feed_actions=[], message_actions=[], stored_report=stored)

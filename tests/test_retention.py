@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+from feedgauge.functions.calendar import DateRange
 from feedgauge.operators import retention
 from feedgauge.plans import retention_sql
 from feedgauge.plans.retention import cohort_table_upsert, retention_by_source, weekly_audience
@@ -13,11 +14,15 @@ def active_on(**days_by_user):
 
 def test_days_when_nobody_returned_count_only_once_they_are_filled_in(spark, tmp_path):
     feed = active_on(u1="01-01 01-02 01-03", u2="01-01 01-02", u3="01-02")
-    members = retention.assign_cohorts(read_feed(spark, write_tables(tmp_path, feed_actions=feed)), ["source"])
-    sparse = retention.cohort_retention(members, ["source"])
-    dense = retention.with_empty_cells(sparse, ["source"], through=2)
-    assert rows_of(retention.weighted_retention(sparse.where("days >= 1"), ["source"])) == [("ads", 3, 4, 75)]
-    assert rows_of(retention.weighted_retention(dense.where("days >= 1"), ["source"])) == [("ads", 3, 6, 50)]
+    location = write_tables(tmp_path, feed_actions=feed)
+    dates = {"run_date": date(2024, 1, 4), "cohort_week": DateRange(date(2024, 1, 1), date(2024, 1, 7))}
+    assert rows_of(retention_by_source(spark, location, **dates)) == [("ads", 3, 4, 75)]
+    # Up to the run date the first cohort, of two, has had three days to return, and the second, of one, has had two.
+    assert rows_of(retention_by_source(spark, location, dense=True, **dates)) == [("ads", 3, 8, 38)]
+
+    matrix = retention.cohort_retention(retention.assign_cohorts(read_feed(spark, location)))
+    two_days = retention.with_empty_cells(matrix, [], through=2).where("days >= 1")
+    assert rows_of(retention.weighted_retention(two_days, [])) == [(3, 6, 50)]
 
 
 def test_users_from_before_the_look_back_look_new_unless_all_history_is_used(spark, tmp_path):
