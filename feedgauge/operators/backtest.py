@@ -1,19 +1,19 @@
 """Hold-outs, expanding backtest folds, and the errors of forecasts.
 
-A fold is just one more key of a series, so the operators that fit and predict series serve backtests unchanged.
+A split is one row that holds a series' hours, in order, as the arrays `train` and `test`. A backtest simply has one
+split per fold, so the operators that fit and predict serve it unchanged, and no join is needed to score it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import epoch_seconds, instant
-from feedgauge.functions.numbers import ratio
-from feedgauge.operators.joins import join_null_safe
+from feedgauge.operators.series import ordered_points
+from feedgauge.runtime import across_cores
 
 SCORES = ("smape", "wmape", "mape", "mse", "mae", "rmsse")
 
@@ -27,36 +27,44 @@ class Folds:
     test_hours: int = 30 * 24
 
 
-class Split(NamedTuple):
-    """Training and test rows, and the `keys` that tell one training series from another."""
-
-    train: DataFrame
-    test: DataFrame
-    keys: Sequence[str]
-
-
 def is_training(cutoff: date) -> Column:
     """Whether an hour lies before the cutoff's midnight."""
     return F.col("hour_time") < instant(epoch_seconds(cutoff))
 
 
-def split_holdout(series: DataFrame, by: Sequence[str], cutoff: date) -> Split:
-    """Train before the cutoff and test from then on."""
-    return Split(series.where(is_training(cutoff)), series.where(~is_training(cutoff)), by)
+def train_on_all(series: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per series with all its hours as `train`, spread over the cores for fitting."""
+    values = [name for name in series.columns if name not in (*by, "hour_time")]
+    return across_cores(series, *by).groupBy(*by).agg(ordered_points("hour_time", *values).alias("train"))
 
 
-def split_folds(series: DataFrame, by: Sequence[str], folds: Folds = Folds()) -> Split:
-    """One copy of each hour for every `fold` that uses it. Only folds whose test hours are all there exist."""
-    whole = Window.partitionBy(*by)
-    last_fold = F.floor((F.count("*").over(whole) - folds.first_hours - folds.test_hours) / folds.step_hours)
-    copies = (
-        series.withColumns({"_hour_no": F.row_number().over(whole.orderBy("hour_time")), "fold": last_fold.cast("int")})
-        .where(F.col("fold") >= 0)
-        .withColumn("fold", F.explode(F.sequence(F.lit(0), "fold")))
+def split_holdout(series: DataFrame, by: Sequence[str], cutoff: date) -> DataFrame:
+    """One split per series, which trains before the cutoff's midnight and tests from then on."""
+    start = instant(epoch_seconds(cutoff))
+    return train_on_all(series, by).withColumns(
+        {
+            "train": F.filter("train", lambda hour: hour.hour_time < start),
+            "test": F.filter("train", lambda hour: hour.hour_time >= start),
+        }
     )
-    ahead = F.col("_hour_no") - folds.first_hours - F.col("fold") * folds.step_hours
-    train, test = copies.where(ahead < 1), copies.where(ahead.between(1, folds.test_hours))
-    return Split(train.drop("_hour_no"), test.drop("_hour_no"), [*by, "fold"])
+
+
+def split_folds(series: DataFrame, by: Sequence[str], folds: Folds = Folds()) -> DataFrame:
+    """One split per series and `fold`. Only folds whose test hours are all there exist."""
+    last_fold = f"int(floor((size(train) - {folds.first_hours + folds.test_hours}) / {folds.step_hours}))"
+    train_hours = f"{folds.first_hours} + fold * {folds.step_hours}"
+    splits = (
+        train_on_all(series, by)
+        .where(f"{last_fold} >= 0")
+        .selectExpr("*", f"explode(sequence(0, {last_fold})) AS fold")
+        .selectExpr(
+            *by,
+            "fold",
+            f"slice(train, 1, {train_hours}) AS train",
+            f"slice(train, {train_hours} + 1, {folds.test_hours}) AS test",
+        )
+    )
+    return across_cores(splits, *by, "fold")
 
 
 def fold_layout(series: DataFrame, by: Sequence[str], folds: Folds = Folds(), response: str = "actions") -> DataFrame:
@@ -84,24 +92,23 @@ def fold_layout(series: DataFrame, by: Sequence[str], folds: Folds = Folds(), re
 
 
 def error_scores(predictions: DataFrame, by: Sequence[str], response: str = "actions") -> DataFrame:
-    """`n_predictions`, sMAPE (0 to 2), wMAPE, MAPE, MSE and MAE per series and `variant`, pooled over any folds."""
-    actual, miss = F.abs(response), F.abs(F.col(response) - F.col("predicted"))
-    return predictions.groupBy(*by, "variant").agg(
-        F.count(miss).alias("n_predictions"),
-        F.avg(F.when(miss == 0, 0.0).otherwise(ratio(2 * miss, actual + F.abs("predicted")))).alias("smape"),
-        ratio(F.sum(miss), F.sum(actual)).alias("wmape"),
-        F.avg(ratio(miss, actual)).alias("mape"),
-        F.avg(miss * miss).alias("mse"),
-        F.avg(miss).alias("mae"),
-    )
-
-
-def scaled_scores(predictions: DataFrame, split: Split, by: Sequence[str], response: str = "actions") -> DataFrame:
-    """`error_scores` and `rmsse`: the root of the MSE over the mean squared hourly change in training."""
-    change = F.col(response) - F.lag(response).over(Window.partitionBy(*split.keys).orderBy("hour_time"))
-    scale = split.train.withColumn("_change", change).groupBy(*by).agg(F.avg(F.col("_change") ** 2).alias("_scale"))
-    scores = join_null_safe(error_scores(predictions, by, response), scale, by, "left")
-    return scores.withColumn("rmsse", F.sqrt(ratio("mse", "_scale"))).drop("_scale")
+    """`n_predictions` and the six `SCORES` per series and `variant`, pooled over any folds.
+
+    sMAPE runs from 0 to 2. RMSSE is the root of the MSE over the mean squared hourly change in training.
+    `baseline_mae` is the MAE that predicting the training mean would have had.
+    """
+    miss = f"abs({response} - predicted)"
+    scores = {
+        "n_predictions": f"count({miss})",
+        "smape": f"avg(IF({miss} = 0, 0, 2 * {miss} / (abs({response}) + abs(predicted))))",
+        "wmape": f"try_divide(sum({miss}), sum(abs({response})))",
+        "mape": f"avg(try_divide({miss}, abs({response})))",
+        "mse": f"avg({miss} * {miss})",
+        "mae": f"avg({miss})",
+        "rmsse": f"sqrt(try_divide(avg({miss} * {miss}) * sum(n_hours - 1), sum(squared_changes)))",
+        "baseline_mae": f"avg(abs({response} - train_mean))",
+    }
+    return predictions.groupBy(*by, "variant").agg(*[F.expr(f"{score} AS {name}") for name, score in scores.items()])
 
 
 def model_rank(by: Sequence[str], score: str) -> Column:

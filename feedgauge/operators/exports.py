@@ -23,16 +23,27 @@ def _with_header(exports: DataFrame) -> DataFrame:
     return headed.withColumn("names", F.split("header", "\t"))
 
 
+def _body_lines() -> Column:
+    return F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def _lines(headed: DataFrame, lines: Column) -> DataFrame:
     """Line 1, and the later lines that are neither empty nor the header again, split into `fields`.
 
     Checking a line costs far more than moving it, so lines are first dealt out in runs, which splits a huge export.
     """
-    numbered = headed.select("*", F.posexplode(lines).alias("line_no", "line")).drop("body")
-    has_content = (F.col("line") != "") & (F.col("line") != F.col("header"))
-    kept = numbered.where((F.col("line_no") == 0) | has_content).drop("header")
-    spread = kept.repartition("export_id", F.floor(F.col("line_no") / LINES_PER_RUN))
-    return spread.withColumns({"line_no": F.col("line_no") + 1, "fields": F.split("line", "\t")})
+    runs = (
+        headed.withColumn("_lines", lines)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("_lines"), F.lit(LINES_PER_RUN))))
+        .withColumn("_lines", F.slice("_lines", "_start", LINES_PER_RUN))
+        .drop("body")
+        .repartition("export_id", "_start")
+    )
+    return (
+        runs.select("*", F.posexplode("_lines").alias("_place", "line"))
+        .withColumns({"line_no": F.col("_start") + F.col("_place"), "fields": F.split("line", "\t")})
+        .where("line_no = 1 OR line NOT IN ('', header)")
+    )
 
 
 def parse_exports(exports: DataFrame, schema: StructType) -> DataFrame:
@@ -52,7 +63,7 @@ def parse_exports(exports: DataFrame, schema: StructType) -> DataFrame:
         F.size("names").alias("width"),
         *[position.alias(f"{name}_position") for name, position in positions.items()],
     )
-    lines = _lines(headed, F.when(F.col("readable"), F.split("body", LINE_END)).otherwise(F.array("body")))
+    lines = _lines(headed, F.when(F.col("readable"), _body_lines()).otherwise(F.array("body")))
     texts = lines.withColumns({f"{name}_text": text_or_null(F.get("fields", f"{name}_position")) for name in positions})
     typed = texts.withColumns({field.name: parse(F.col(f"{field.name}_text"), field.dataType) for field in schema})
 
@@ -108,7 +119,7 @@ def infer_types(exports: DataFrame) -> DataFrame:
     Only exports whose header names `user_id` are looked at, and only lines with as many fields as their header.
     """
     headed = _with_header(exports).where(F.array_contains("names", "user_id"))
-    lines = _lines(headed.select("export_id", "body", "header", "names"), F.split("body", LINE_END))
+    lines = _lines(headed.select("export_id", "body", "header", "names"), _body_lines())
     fields = lines.where(F.size("fields") == F.size("names")).select(
         "export_id", "names", "line_no", F.posexplode("fields").alias("place", "field")
     )

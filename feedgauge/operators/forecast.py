@@ -1,10 +1,10 @@
 """Seasonal models of hourly series, fitted for many series at once and kept as rows of a model table.
 
-A series has one row for every `hour_time`, without gaps, since the season goes by position. `by` names at least one
-column that tells the series apart. A model's row holds all that forecasts need, and they are column arithmetic.
+Models are fitted to splits (see `backtest`): one row per series or fold, with its hours in the arrays `train` and
+`test`. Training hours have no gaps, since the season goes by position. A model's row holds all that forecasts need,
+and making them is column arithmetic.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,13 +12,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import HOUR, bucket_number
+from feedgauge.functions.calendar import HOUR
 from feedgauge.functions.hashing import random_bits
 from feedgauge.models import damped_trend, regression
 from feedgauge.models.damped_trend import DAMPING, Variant
 from feedgauge.operators.joins import join_null_safe
-from feedgauge.operators.series import ordered_points
-from feedgauge.runtime import across_cores, ship_with_tasks
+from feedgauge.runtime import ship_with_tasks
 
 SEASON = 24
 INTERVAL = (0.05, 0.95)
@@ -27,25 +26,30 @@ _MODEL = (
     "struct<variant string, level double, slope double, trend double, season array<double>, "
     "betas map<string, double>, weights array<double>, error_quantiles array<double>, train_rmse double, n_params int>"
 )
+_STATE = ("level", "slope", "trend", "season", "betas", "weights", "error_quantiles", "margins")
 
 ship_with_tasks(damped_trend.__name__, regression.__name__)
 
 
-def _gather(series: DataFrame, by: Sequence[str], response: str, *others: str) -> DataFrame:
-    return series.groupBy(*by).agg(
-        ordered_points("hour_time", response, *others).alias("points"),
-        F.count("*").cast("int").alias("n_hours"),
-        F.max("hour_time").alias("trained_until"),
-        F.avg(response).alias("train_mean"),
+def _with_training_facts(splits: DataFrame, response: str) -> DataFrame:
+    """Add `n_hours`, `trained_until`, `train_mean` and `squared_changes`, the sum of the squared hourly changes."""
+    values = f"train.{response}"
+    changes = f"zip_with({values}, slice({values}, 2, size(train)), (a, b) -> coalesce(b - a, 0))"
+    return splits.selectExpr(
+        "*",
+        "size(train) AS n_hours",
+        "array_max(train.hour_time) AS trained_until",
+        f"aggregate({values}, 0D, (total, value) -> total + value) / size(train) AS train_mean",
+        f"aggregate({changes}, 0D, (total, change) -> total + pow(change, 2)) AS squared_changes",
     )
 
 
 def fit_models(
-    series: DataFrame, by: Sequence[str], variants: Sequence[Variant], response: str = "actions", season: int = SEASON
+    splits: DataFrame, variants: Sequence[Variant], response: str = "actions", season: int = SEASON
 ) -> DataFrame:
-    """A damped local trend model per series and variant, with its fit: `train_rmse`, `log_lik` and `bic`.
+    """A damped local trend model per split and variant, with its fit: `train_rmse`, `log_lik` and `bic`.
 
-    The last two are null for a perfect fit. Series shorter than two seasons get no model.
+    The last two are null for a perfect fit. Splits with less than two seasons of training get no model.
     """
     regressors = sorted({name for variant in variants for name in variant.regressors})
 
@@ -56,102 +60,110 @@ def fit_models(
             for values, *others in zip(*columns, strict=True)
         )
 
-    gathered = _gather(across_cores(series, *by), by, response, *regressors).where(F.col("n_hours") >= 2 * season)
-    arrays = [F.col("points")[name].cast("array<double>") for name in (response, *regressors)]
-    n = F.col("n_hours")
+    arrays = [F.col(f"train.{name}").cast("array<double>") for name in (response, *regressors)]
     return (
-        gathered.select(*by, "n_hours", "trained_until", "train_mean", F.inline(fit(*arrays)))
-        .withColumn("log_lik", -n / 2 * (F.log(2 * math.pi * F.col("train_rmse") ** 2) + 1))
-        .withColumn("bic", F.col("n_params") * F.log(n) - 2 * F.col("log_lik"))
+        _with_training_facts(splits.where(F.size("train") >= 2 * season), response)
+        .select("*", F.inline(fit(*arrays)))
+        .drop("train")
+        .withColumn("log_lik", F.expr("-n_hours / 2 * (ln(2 * pi() * pow(nullifzero(train_rmse), 2)) + 1)"))
+        .withColumn("bic", F.expr("n_params * ln(n_hours) - 2 * log_lik"))
     )
 
 
-def baseline_models(series: DataFrame, by: Sequence[str], response: str = "actions", season: int = SEASON) -> DataFrame:
+def baseline_models(splits: DataFrame, response: str = "actions", season: int = SEASON) -> DataFrame:
     """The two models that a fit has to beat: variant 'mean', and 'seasonal_naive', which repeats the last season."""
-    cycles = F.stack(
-        F.lit(2),
-        F.lit("mean"),
-        F.array("train_mean"),
-        F.lit("seasonal_naive"),
-        F.slice(F.col("points")[response].cast("array<double>"), -season, season),
-    )
-    return _gather(series, by, response).select(
-        *by,
-        "trained_until",
-        cycles.alias("variant", "season"),
-        *[F.lit(0.0).alias(name) for name in ("level", "slope", "trend")],
-        F.create_map().cast("map<string, double>").alias("betas"),
+    last_season = f"CAST(slice(train.{response}, -{season}, {season}) AS ARRAY<DOUBLE>)"
+    return (
+        _with_training_facts(splits.where(F.size("train") >= season), response)
+        .selectExpr(
+            "*",
+            f"stack(2, 'mean', array(train_mean), 'seasonal_naive', {last_season}) AS (variant, season)",
+            *[f"0D AS {name}" for name in ("level", "slope", "trend")],
+            "CAST(map() AS MAP<STRING, DOUBLE>) AS betas",
+        )
+        .drop("train")
     )
 
 
-def with_intervals(models: DataFrame, by: Sequence[str], hours: int, seed: int = 0) -> DataFrame:
-    """Let `predict` give the 5th and 95th predictive percentiles up to `hours` ahead.
+def with_intervals(models: DataFrame, by: Sequence[str], hours: int | None = None, seed: int = 0) -> DataFrame:
+    """Have forecasts come with `pred_low` and `pred_high`, for a split's test hours or up to `hours` ahead.
 
-    They come from simulated futures whose one-step errors are drawn from those seen in training.
+    These are the 5th and 95th percentiles of simulated futures whose one-step errors are drawn from those in training.
     """
 
+    def margins_of(model: dict) -> tuple[np.ndarray, np.ndarray]:
+        errors = model["error_quantiles"] - model["error_quantiles"].mean()
+        drawn = np.random.default_rng(model["seed"]).choice(errors, (model["hours"], INTERVAL_DRAWS))
+        deviations = damped_trend.simulate_deviations(drawn, len(model["season"]), model["weights"])
+        below, above = np.sort(deviations)[:, [int(p * INTERVAL_DRAWS) for p in INTERVAL]].T
+        return np.minimum(below, 0), np.maximum(above, 0)
+
     @F.pandas_udf("below array<double>, above array<double>")
-    def margins(seeds: pd.Series, errors: pd.Series, periods: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        rows = []
-        for model_seed, seen, period, model_weights in zip(seeds, errors, periods, weights, strict=True):
-            drawn = np.random.default_rng(model_seed).choice(seen - seen.mean(), (hours, INTERVAL_DRAWS))
-            deviations = damped_trend.simulate_deviations(drawn, period, model_weights)
-            below, above = np.quantile(np.sort(deviations), INTERVAL, axis=1)
-            rows.append((np.minimum(below, 0), np.maximum(above, 0)))
-        return pd.DataFrame(rows, columns=["below", "above"])
-
-    model_seed = random_bits(seed, *by, "variant")
-    return models.withColumn("margins", margins(model_seed, "error_quantiles", F.size("season"), "weights"))
-
-
-def _forecast(steps: DataFrame, keep: Sequence[str], regressors: Sequence[str], floor: float | None) -> DataFrame:
-    ahead, betas = F.col("horizon"), F.col("betas")
-    damped_steps = DAMPING * (1 - F.pow(F.lit(DAMPING), ahead)) / (1 - DAMPING)
-    seasonal = F.get("season", F.try_mod(ahead - 1, F.size("season")))
-    effects = [F.try_element_at(betas, F.lit(name)) * F.col(name) for name in regressors]
-    point = F.col("level") + F.col("trend") * ahead + F.col("slope") * damped_steps + seasonal
-    point = sum((F.coalesce(effect, F.lit(0.0)) for effect in effects), point)
-    known = sum((effect.isNotNull().cast("int") for effect in effects), F.lit(0))
-    point = F.when(known == F.size(betas), point).otherwise(F.raise_error("a forecast hour lacks a model's regressor"))
-
-    outputs = {"predicted": F.col("point")}
-    if "margins" in steps.columns:
-        outputs["pred_low"] = F.col("point") + F.get("margins.below", ahead - 1)
-        outputs["pred_high"] = F.col("point") + F.get("margins.above", ahead - 1)
+    def margins(batch: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(map(margins_of, batch.to_dict("records")), columns=["below", "above"])
+
+    reach, own_seed = F.size("test") if hours is None else F.lit(hours), random_bits(seed, *by, "variant")
+    inputs = F.struct("error_quantiles", "season", "weights", reach.alias("hours"), own_seed.alias("seed"))
+    return models.withColumn("margins", margins(inputs))
+
+
+def _forecast(model_hours: DataFrame, regressors: Sequence[str], floor: float | None) -> DataFrame:
+    """From one row per model and hour: the model's state gives way to `horizon` and the forecast."""
+    effects = [f"try_element_at(betas, '{name}') * {name}" for name in regressors]
+    terms = [
+        "level + trend * horizon",
+        f"slope * {DAMPING / (1 - DAMPING)}D * (1 - pow({DAMPING}, horizon))",
+        "season[(horizon - 1) % size(season)]",
+        *[f"coalesce({effect}, 0)" for effect in effects],
+    ]
+    known = " + ".join(["0", *[f"int({effect} IS NOT NULL)" for effect in effects]])
+    point = f"IF({known} = size(betas), {' + '.join(terms)}, raise_error('an hour to forecast lacks a regressor'))"
+
+    outputs = {"predicted": "_point"}
+    if "margins" in model_hours.columns:
+        outputs["pred_low"] = "_point + get(margins.below, horizon - 1)"
+        outputs["pred_high"] = "_point + get(margins.above, horizon - 1)"
     if floor is not None:
-        outputs = {name: F.when(value < floor, floor).otherwise(value) for name, value in outputs.items()}
-    named = [value.alias(name) for name, value in outputs.items()]
-    return steps.withColumn("point", point).select(*keep, "variant", "horizon", *named)
+        outputs = {name: f"IF({value} < {floor}D, {floor}D, {value})" for name, value in outputs.items()}
+    return (
+        model_hours.selectExpr("*", f"int((unix_seconds(hour_time) - unix_seconds(trained_until)) / {HOUR}) AS horizon")
+        .where("horizon >= 1")
+        .selectExpr("*", f"{point} AS _point")
+        .selectExpr("*", *[f"{value} AS {name}" for name, value in outputs.items()])
+        .drop("_point", "test", *_STATE)
+    )
+
+
+def predict_test_hours(models: DataFrame, regressors: Sequence[str] = (), floor: float | None = 0.0) -> DataFrame:
+    """Each model's own test hours, with `horizon` and `predicted`, which is at least `floor`.
+
+    Of an hour, only its time and the named `regressors` enter the forecast.
+    """
+    return _forecast(models.select("*", F.inline("test")), regressors, floor)
 
 
 def predict(
     models: DataFrame, future: DataFrame, by: Sequence[str], regressors: Sequence[str] = (), floor: float | None = 0.0
 ) -> DataFrame:
-    """Each later hour of `future` with every model's `variant`, `horizon` and `predicted`, at least `floor`.
-
-    Of `future`, only `hour_time` and the named `regressors` enter a forecast; its other columns are passed along.
-    """
-    horizon = (bucket_number("hour_time", HOUR) - bucket_number("trained_until", HOUR)).cast("int")
-    steps = join_null_safe(future, models, by).withColumn("horizon", horizon).where(F.col("horizon") >= 1)
-    return _forecast(steps, future.columns, regressors, floor)
+    """Forecasts by stored models for any later hours: `future` has one row per series and `hour_time`."""
+    return _forecast(join_null_safe(future, models, by), regressors, floor)
 
 
-def predict_ahead(models: DataFrame, by: Sequence[str], hours: int, floor: float | None = 0.0) -> DataFrame:
+def predict_ahead(models: DataFrame, hours: int, floor: float | None = 0.0) -> DataFrame:
     """Forecasts of the `hours` that follow the training of models without regressors."""
-    steps = models.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(hours))))
-    hour_time = F.timestamp_seconds(F.unix_seconds("trained_until") + F.col("horizon") * HOUR)
-    return _forecast(steps.withColumn("hour_time", hour_time), [*by, "hour_time"], (), floor)
+    coming = f"sequence(trained_until + INTERVAL 1 HOUR, trained_until + INTERVAL {hours} HOUR, INTERVAL 1 HOUR)"
+    return _forecast(models.selectExpr("*", f"explode({coming}) AS hour_time"), (), floor)
 
 
 def one_step_forecasts(
-    series: DataFrame,
+    splits: DataFrame,
     by: Sequence[str],
     weights: tuple[float, float, float],
     damping: float = DAMPING,
     response: str = "actions",
     season: int = SEASON,
 ) -> DataFrame:
-    """`actual`, `fitted` and the updated `level` of each hour after the first season, without fitting anything.
+    """`actual`, `fitted` and the updated `level` of each training hour after the first season, without any fit.
 
     `weights` are the shares of each error that go into the level, the slope and the season.
     """
@@ -161,8 +173,7 @@ def one_step_forecasts(
         paths = [damped_trend.smooth(values, season, weights, damping) for values in all_values]
         return pd.DataFrame(paths, columns=["fitted", "level"])
 
-    gathered = _gather(across_cores(series, *by), by, response)
-    paths = gathered.withColumn("path", smooth(F.col("points")[response].cast("array<double>")))
-    later = F.slice("points", season + 1, F.col("n_hours")).alias("point")
+    paths = splits.withColumn("path", smooth(F.col(f"train.{response}").cast("array<double>")))
+    later = F.slice("train", season + 1, F.size("train")).alias("hour")
     steps = paths.select(*by, F.inline(F.arrays_zip(later, "path.fitted", "path.level")))
-    return steps.select(*by, "point.hour_time", F.col("point")[response].alias("actual"), "fitted", "level")
+    return steps.select(*by, "hour.hour_time", F.col(f"hour.{response}").alias("actual"), "fitted", "level")

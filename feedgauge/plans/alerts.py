@@ -13,7 +13,7 @@ from feedgauge.operators.engagement import INTRADAY_METRICS, intraday
 from feedgauge.operators.events import filter_whole_buckets
 from feedgauge.operators.series import melt_metrics, ordered_points
 from feedgauge.plans import defaults
-from feedgauge.runtime import checkpoint, output_folder
+from feedgauge.runtime import across_cores, checkpoint, output_folder
 from feedgauge.sources.inputs import read_feed, read_messages
 from feedgauge.sources.outbox import Outbox, entries
 
@@ -23,7 +23,7 @@ def _series(feed: DataFrame, messages: DataFrame, by: Sequence[str] = ()) -> Dat
 
 
 def _history(spark: SparkSession, location: str, by: Sequence[str] = ()) -> DataFrame:
-    return _series(read_feed(spark, location), read_messages(spark, location), by)
+    return across_cores(_series(read_feed(spark, location), read_messages(spark, location), by), *by, "metric")
 
 
 def anomaly_alert_run(

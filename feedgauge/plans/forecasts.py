@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import HOUR, DateRange, epoch_seconds, instant
+from feedgauge.functions.calendar import DateRange, epoch_seconds, instant
 from feedgauge.functions.numbers import sums
 from feedgauge.models.damped_trend import DAMPING, Variant
 from feedgauge.models.regression import Prior
 from feedgauge.operators import backtest, engagement, forecast
-from feedgauge.operators.backtest import SCORES, Folds, Split
+from feedgauge.operators.backtest import SCORES, Folds
 from feedgauge.operators.events import EVERYONE, SEGMENT, filter_dates
 from feedgauge.operators.series import correlation
 from feedgauge.plans import defaults
-from feedgauge.runtime import checkpoint, output_folder
+from feedgauge.runtime import across_cores, checkpoint, output_folder
 from feedgauge.sources.inputs import parameter_table, read_feed
 from feedgauge.sources.tables import SnapshotTable, deliver
 
@@ -44,25 +44,23 @@ def load_series(feed: DataFrame, dates: DateRange, dimensions: Sequence[str] = (
         load = engagement.hourly_load(feed).withColumn("segment", F.lit(EVERYONE))
     # An empty first hour gives the whole feed a series even if it has no rows.
     nothing = {"segment": EVERYONE, "hour_time": instant(epoch_seconds(dates.first)), "actions": 0, "users": 0}
-    load = load.unionByName(parameter_table(feed.sparkSession, [nothing])).repartition(*SERIES)
+    load = across_cores(load.unionByName(parameter_table(feed.sparkSession, [nothing])), *SERIES)
     return engagement.with_empty_hours(load.groupBy(*SERIES, "hour_time").agg(*sums("actions", "users")), SERIES, dates)
 
 
-def _stored_series(spark: SparkSession, location: str, dates: DateRange, dimensions: Sequence[str]) -> DataFrame:
-    return checkpoint(load_series(read_feed(spark, location), dates, dimensions))
+def _holdout_predictions(series: DataFrame, cutoff: date, seed: int) -> DataFrame:
+    models = forecast.fit_models(backtest.split_holdout(series, SERIES, cutoff), VARIANTS)
+    return forecast.predict_test_hours(forecast.with_intervals(models, SERIES, seed=seed), USERS)
 
 
-def _holdout_hours(dates: DateRange, cutoff: date) -> int:
-    return max((dates.seconds()[1] - epoch_seconds(cutoff)) // HOUR, 1)
+def _backtest_predictions(series: DataFrame, folds: Folds) -> DataFrame:
+    models = forecast.fit_models(backtest.split_folds(series, SERIES, folds), BACKTESTED_VARIANTS)
+    return forecast.predict_test_hours(models, USERS)
 
 
-def _baseline_predictions(split: Split) -> DataFrame:
-    return forecast.predict(forecast.baseline_models(split.train, split.keys), split.test, split.keys)
-
-
-def _refitted_predictions(split: Split) -> DataFrame:
-    models = forecast.fit_models(split.train, split.keys, BACKTESTED_VARIANTS)
-    return forecast.predict(models, split.test, split.keys, USERS)
+def _baseline_scores(splits: DataFrame) -> DataFrame:
+    scores = backtest.error_scores(forecast.predict_test_hours(forecast.baseline_models(splits)), SERIES)
+    return scores.withColumnRenamed("variant", "model")
 
 
 def _load_correlation(load: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -104,31 +102,29 @@ def activity_forecast_study(
 
     It also writes `load_correlation`, `holdout_predictions` and `backtest_scores`.
     """
-    series = _stored_series(spark, location, dates, dimensions=())
-    holdout, refits = backtest.split_holdout(series, SERIES, cutoff), backtest.split_folds(series, SERIES, folds)
-    models = forecast.fit_models(holdout.train, SERIES, VARIANTS)
-    models = checkpoint(forecast.with_intervals(models, SERIES, _holdout_hours(dates, cutoff), seed))
+    series = checkpoint(load_series(read_feed(spark, location), dates))
     written = deliver(
         spark,
         output_folder(spark, target),
         load_correlation=_load_correlation(series, SERIES),
-        holdout_predictions=forecast.predict(models, holdout.test, SERIES, USERS),
-        backtest_scores=backtest.scaled_scores(_refitted_predictions(refits), refits, SERIES),
-    )
-    keys = [*SERIES, "variant"]
-    scores = models.join(backtest.scaled_scores(written["holdout_predictions"], holdout, SERIES), keys).join(
-        written["backtest_scores"].select(*keys, F.col("smape").alias("backtest_smape")), keys, "left"
+        holdout_predictions=_holdout_predictions(series, cutoff, seed),
+        backtest_scores=backtest.error_scores(_backtest_predictions(series, folds), SERIES),
     )
+    backtested = written["backtest_scores"].selectExpr(*SERIES, "variant", "smape AS backtest_smape")
     chosen = (backtest.model_rank(SERIES, "backtest_smape") == 1) & F.col("backtest_smape").isNotNull()
-    return scores.select(
-        "variant",
-        F.col("n_hours").alias("train_hours"),
-        F.col("n_predictions").cast("int").alias("test_hours"),
-        "bic",
-        "rmsse",
-        "smape",
-        "backtest_smape",
-        chosen.alias("chosen"),
+    return (
+        backtest.error_scores(written["holdout_predictions"], [*SERIES, "n_hours", "bic"])
+        .join(backtested, [*SERIES, "variant"], "left")
+        .select(
+            "variant",
+            F.col("n_hours").alias("train_hours"),
+            F.col("n_predictions").cast("int").alias("test_hours"),
+            "bic",
+            "rmsse",
+            "smape",
+            "backtest_smape",
+            chosen.alias("chosen"),
+        )
     )
 
 
@@ -147,7 +143,7 @@ def forecast_model_fit(
     """
     train = load_series(read_feed(spark, location), dates, dimensions).where(backtest.is_training(cutoff))
     table = SnapshotTable(spark, f"{output_folder(spark, target)}/load_models")
-    return table.publish(forecast.fit_models(train, SERIES, VARIANTS)).select(
+    return table.publish(forecast.fit_models(backtest.train_on_all(train, SERIES), VARIANTS)).select(
         *SERIES,
         "variant",
         "n_hours",
@@ -170,10 +166,7 @@ def forecast_holdout(
     seed: int = 0,
 ) -> DataFrame:
     """Forecast the hours after the cutoff by five models per segment, with intervals; regressors are as observed."""
-    split = backtest.split_holdout(_stored_series(spark, location, dates, dimensions), SERIES, cutoff)
-    models = forecast.fit_models(split.train, SERIES, VARIANTS)
-    models = forecast.with_intervals(models, SERIES, _holdout_hours(dates, cutoff), seed)
-    predictions = forecast.predict(models, split.test, SERIES, USERS)
+    predictions = _holdout_predictions(load_series(read_feed(spark, location), dates, dimensions), cutoff, seed)
     return predictions.select(*SERIES, "variant", "hour_time", F.col("actions").alias("actual"), *FORECAST)
 
 
@@ -187,9 +180,9 @@ def forecast_month_ahead(
     seed: int = 0,
 ) -> DataFrame:
     """Forecast each segment's load for the hours after `dates`. Future users are unknown, so nothing is regressed."""
-    series = load_series(read_feed(spark, location), dates, dimensions)
-    models = forecast.with_intervals(forecast.fit_models(series, SERIES, [NO_REGRESSOR]), SERIES, hours, seed)
-    return forecast.predict_ahead(models, SERIES, hours).select(*SERIES, "hour_time", "horizon", *FORECAST)
+    series = backtest.train_on_all(load_series(read_feed(spark, location), dates, dimensions), SERIES)
+    models = forecast.with_intervals(forecast.fit_models(series, [NO_REGRESSOR]), SERIES, hours, seed)
+    return forecast.predict_ahead(models, hours).select(*SERIES, "hour_time", "horizon", *FORECAST)
 
 
 def damped_trend_smoothing(
@@ -203,7 +196,7 @@ def damped_trend_smoothing(
 ) -> DataFrame:
     """Follow each segment's load with one-step forecasts under given weights of level, slope and season."""
     series = load_series(read_feed(spark, location), dates, dimensions)
-    return forecast.one_step_forecasts(series, SERIES, weights, damping)
+    return forecast.one_step_forecasts(backtest.train_on_all(series, SERIES), SERIES, weights, damping)
 
 
 def forecast_baseline_scores(
@@ -215,9 +208,8 @@ def forecast_baseline_scores(
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> DataFrame:
     """Score the mean and the repeated last day on the hold-out: the marks that a fitted model has to beat."""
-    split = backtest.split_holdout(_stored_series(spark, location, dates, dimensions), SERIES, cutoff)
-    scores = backtest.scaled_scores(_baseline_predictions(split), split, SERIES)
-    return scores.select(*SERIES, F.col("variant").alias("model"), "rmsse", "smape")
+    series = load_series(read_feed(spark, location), dates, dimensions)
+    return _baseline_scores(backtest.split_holdout(series, SERIES, cutoff)).select(*SERIES, "model", "rmsse", "smape")
 
 
 def backtest_folds(
@@ -237,10 +229,8 @@ def backtest_predictions(
     spark: SparkSession, location: str, *, dates: DateRange = defaults.LOAD_DATES, folds: Folds = Folds()
 ) -> DataFrame:
     """Refit three models of the whole feed's load on every fold, and keep all their forecasts."""
-    split = backtest.split_folds(_stored_series(spark, location, dates, dimensions=()), SERIES, folds)
-    return _refitted_predictions(split).select(
-        "variant", "fold", "hour_time", "horizon", F.col("actions").alias("actual"), "users", "predicted"
-    )
+    predictions = _backtest_predictions(load_series(read_feed(spark, location), dates), folds)
+    return predictions.selectExpr("variant", "fold", "hour_time", "horizon", "actions AS actual", "users", "predicted")
 
 
 def backtest_baseline_scores(
@@ -252,9 +242,8 @@ def backtest_baseline_scores(
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> DataFrame:
     """Give six backtest errors of the mean and of the repeated last day, per segment."""
-    split = backtest.split_folds(_stored_series(spark, location, dates, dimensions), SERIES, folds)
-    scores = backtest.scaled_scores(_baseline_predictions(split), split, SERIES)
-    return scores.select(*SERIES, F.col("variant").alias("model"), *SCORES)
+    series = load_series(read_feed(spark, location), dates, dimensions)
+    return _baseline_scores(backtest.split_folds(series, SERIES, folds)).select(*SERIES, "model", *SCORES)
 
 
 def backtest_model_scores(
@@ -266,8 +255,8 @@ def backtest_model_scores(
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> DataFrame:
     """Give the same six backtest errors for the three refitted models, to be read beside those of the baselines."""
-    split = backtest.split_folds(_stored_series(spark, location, dates, dimensions), SERIES, folds)
-    return backtest.scaled_scores(_refitted_predictions(split), split, SERIES).select(*SERIES, "variant", *SCORES)
+    predictions = _backtest_predictions(load_series(read_feed(spark, location), dates, dimensions), folds)
+    return backtest.error_scores(predictions, SERIES).select(*SERIES, "variant", *SCORES)
 
 
 def backtest_model_selection(
@@ -279,10 +268,6 @@ def backtest_model_selection(
     dimensions: Sequence[str] = DIMENSIONS,
 ) -> DataFrame:
     """Rank three models per segment by their backtest sMAPE, beside the error of predicting the training mean."""
-    split = backtest.split_folds(_stored_series(spark, location, dates, dimensions), SERIES, folds)
-    is_baseline = F.col("variant") == "mean"
-    predictions = _refitted_predictions(split).unionByName(_baseline_predictions(split).where(is_baseline))
-    baseline_mae = F.max(F.when(is_baseline, F.col("mae"))).over(Window.partitionBy(*SERIES))
-    scores = backtest.error_scores(predictions, SERIES).withColumn("baseline_mae", baseline_mae).where(~is_baseline)
-    rank = backtest.model_rank(SERIES, "smape").alias("model_rank")
-    return scores.select(*SERIES, "variant", "n_predictions", "baseline_mae", "mae", "smape", rank)
+    predictions = _backtest_predictions(load_series(read_feed(spark, location), dates, dimensions), folds)
+    ranked = backtest.error_scores(predictions, SERIES).withColumn("model_rank", backtest.model_rank(SERIES, "smape"))
+    return ranked.select(*SERIES, "variant", "n_predictions", "baseline_mae", "mae", "smape", "model_rank")

@@ -45,6 +45,10 @@ class PartitionedTable:
         """The stored values of the first partition column, as text."""
         return files.partition_values(self.spark, self.path, self.partition_by[0])
 
+    def has_partition(self, *values: str) -> bool:
+        """Whether there is a folder for these values of the leading partition columns."""
+        return files.exists(self.spark, self._folder(*values))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The values of the first partition column in `rows`, as text: one per folder that they would touch."""
         values = rows.select(self.partition_by[0]).distinct().select(F.col(self.partition_by[0]).cast("string"))
@@ -89,7 +93,7 @@ class PartitionedTable:
         """Make `rows`, which should be materialised, all that one partition holds, even if there are none."""
         if not rows.isEmpty():
             self.replace_partitions(rows)
-        elif value in self.partitions():
+        elif self.has_partition(value):
             rows.drop(*self.partition_by).write.mode("overwrite").parquet(self._folder(value))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -107,8 +111,8 @@ class PartitionedTable:
             rows = kept.unionByName(rows.select(self.schema.names))
         self.replace_partitions(rows)
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.partition_by[0]}={value}"
+    def _folder(self, *values: str) -> str:
+        return "/".join([self.path, *map("{}={}".format, self.partition_by, values)])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(self.schema.names)

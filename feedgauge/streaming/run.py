@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedgauge.runtime import checkpoint
 from feedgauge.sources.tables import PartitionedTable
 
 
@@ -56,9 +55,9 @@ class PartialSums(BatchTable):
 
     def add(self, batch_sums: DataFrame, batch_id: int) -> list[str]:
         """Store the sums of a batch, and return the dates that they touch."""
-        batch_sums = checkpoint(batch_sums)
         self.write(batch_sums, batch_id)
-        return self._table.partitions_of(batch_sums)
+        table = self._table
+        return [day for day in table.partitions() if table.has_partition(day, str(batch_id))]
 
     def on(self, dates: list[str]) -> DataFrame:
         """The sums of all batches on some dates, with their `batch_id`."""

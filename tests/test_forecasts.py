@@ -10,7 +10,7 @@ from feedgauge.models import damped_trend
 from feedgauge.models.damped_trend import Variant
 from feedgauge.models.regression import Prior
 from feedgauge.operators import backtest, forecast
-from feedgauge.operators.backtest import Folds
+from feedgauge.operators.backtest import Folds, train_on_all
 from feedgauge.plans import defaults, forecasts, forecasts_sql
 from feedgauge.plans.forecasts import SERIES, USERS, VARIANTS
 from feedgauge.plans.shared_sql import FEED
@@ -49,7 +49,7 @@ def test_a_planted_trend_season_and_coefficient_are_recovered(spark):
     truth = 200 + 0.05 * HOURS + DAILY_CYCLE + 3 * users
     series = series_of(spark, actions=truth + random.normal(0, 2, len(HOURS)), users=users)
     # Training stops in the middle of a day, so the season has to be picked up at the right hour.
-    models = forecast.fit_models(series.limit(500), SERIES, [Variant("regressor", USERS)])
+    models = forecast.fit_models(train_on_all(series.limit(500), SERIES), [Variant("regressor", USERS)])
     assert models.first().betas["users"] == pytest.approx(3, abs=0.05)
     predicted = [value for _, value in rows_of(forecast.predict(models, series, SERIES, USERS), "horizon", "predicted")]
     assert rms(predicted - truth[500:]) < 1
@@ -83,7 +83,7 @@ def test_lasso_drops_a_useless_regressor_among_correlated_useful_ones():
 @pytest.mark.parametrize("actions", [np.zeros(100), np.full(100, 0.7), np.arange(100.0) % 24])
 def test_a_perfect_fit_has_no_likelihood_and_no_uncertainty(spark, actions):
     series = series_of(spark, actions=actions, users=np.zeros(100))
-    models = forecast.fit_models(series.limit(72), SERIES, VARIANTS)
+    models = forecast.fit_models(train_on_all(series.limit(72), SERIES), VARIANTS)
     assert set(rows_of(models, "train_rmse", "log_lik", "bic")) == {(0.0, None, None)}
     predictions = forecast.predict(forecast.with_intervals(models, SERIES, 28), series, SERIES, USERS).toPandas()
     for column in forecasts.FORECAST:
@@ -93,19 +93,19 @@ def test_a_perfect_fit_has_no_likelihood_and_no_uncertainty(spark, actions):
 def test_a_missing_regressor_is_an_error_rather_than_zero(spark):
     series = series_of(spark, actions=DAILY_CYCLE[:72] + HOURS[:72] % 5, users=HOURS[:72] % 5)
     with pytest.raises(SparkRuntimeException, match="regressor"):
-        forecast.predict_ahead(forecast.fit_models(series, SERIES, VARIANTS), SERIES, 3).collect()
+        forecast.predict_ahead(forecast.fit_models(train_on_all(series, SERIES), VARIANTS), 3).collect()
 
 
 def test_a_series_shorter_than_two_seasons_has_no_model_and_no_folds(spark):
     series = series_of(spark, actions=HOURS[:47], users=HOURS[:47])
-    assert forecast.fit_models(series, SERIES, VARIANTS).isEmpty()
-    assert backtest.split_folds(series, SERIES, Folds(24, 24, 24)).train.isEmpty()
+    assert forecast.fit_models(train_on_all(series, SERIES), VARIANTS).isEmpty()
+    assert backtest.split_folds(series, SERIES, Folds(24, 24, 24)).isEmpty()
 
 
 def test_later_actions_never_influence_a_fold(spark):
     def predictions(actions):
-        split = backtest.split_folds(series_of(spark, actions=actions, users=users), SERIES, Folds(96, 24, 48))
-        rows = forecast.predict(forecast.fit_models(split.train, split.keys, VARIANTS), split.test, split.keys, USERS)
+        splits = backtest.split_folds(series_of(spark, actions=actions, users=users), SERIES, Folds(96, 24, 48))
+        rows = forecast.predict_test_hours(forecast.fit_models(splits, VARIANTS), USERS)
         return rows.toPandas().set_index(["fold", "variant", "horizon"]).sort_index()["predicted"]
 
     actions, users = np.random.default_rng(4).poisson(50, (2, 200))
@@ -116,9 +116,9 @@ def test_later_actions_never_influence_a_fold(spark):
 
 
 def test_scores_on_a_worked_example(spark):
-    series = series_of(spark, actions=[1, 2, 4, 5, 6], predicted=[0, 0, 0, 4.0, 8.0], variant=["guess"] * 5)
-    split = backtest.Split(series.where("actions < 5"), series.where("actions >= 5"), SERIES)
-    scores = backtest.scaled_scores(split.test, split, SERIES).first()
+    splits = backtest.split_folds(series_of(spark, actions=[1, 2, 4, 5, 6]), SERIES, Folds(3, 1, 2))
+    hours = forecast.predict_test_hours(forecast.baseline_models(splits, season=1))
+    scores = backtest.error_scores(hours.withColumn("predicted", hours["horizon"] * 4.0), SERIES).first()
     expected = {"mse": 2.5, "mae": 1.5, "rmsse": 1, "smape": 0.253968, "wmape": 3 / 11, "mape": (1 / 5 + 2 / 6) / 2}
     assert {name: scores[name] for name in expected} == pytest.approx(expected, abs=1e-6)
 

@@ -60,6 +60,15 @@ def test_exports_are_added_once_and_their_faults_are_quarantined(spark, tmp_path
     ]
 
 
+def test_an_export_of_many_lines_is_read_whole_and_numbered_throughout(spark, tmp_path):
+    lines = ["user_id\ttime", *(f"{line_no}\t2024-06-01 10:00:00" for line_no in range(2, 3_001)), "1.5\t2024-06-01"]
+    location = write_tables(tmp_path, log_exports=[export(1, "\n".join(lines))])
+    numbered = rows_of(ingest.feed_exports_ingest(spark, location), "line_no", "user_id")
+    assert numbered == [(line_no, line_no) for line_no in range(2, 3_001)]
+    types = rows_of(ingest.export_type_inference(spark, location), "inferred_type", "n_values")
+    assert types == [("double", 3_000), ("timestamp", 3_000)]
+
+
 def test_tab_separated_files_are_read_with_inferred_types(spark_far_from_utc, tmp_path):
     (tmp_path / "rows.tsv").write_text('user_id\tos\ttime\n5000000000\t"iOS\t2024-06-01 10:00:00\n2\t\\N\t\\N\n')
     assert rows_of(read_tsv(spark_far_from_utc, str(tmp_path))) == [
@@ -73,8 +82,9 @@ def test_tables_can_come_from_the_catalog(spark, awkward):
     assert_same_rows(weekly_audience(spark, "catalog:global_temp"), weekly_audience(spark, awkward))
 
 
-def test_a_database_query_is_read_in_parallel_and_in_full(spark, awkward):
+def test_a_database_query_is_read_in_parallel_and_in_full(spark, awkward, tmp_path):
     # Spark bundles Derby, which runs inside the test's own JVM and opens no port.
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     url = f"jdbc:derby:memory:logs{uuid.uuid4().hex}"
     feed = read_feed(spark, awkward).select("user_id", "action").dropna(subset="action").toDF("USER_ID", "ACTION")
     feed.write.option("createTableColumnTypes", "ACTION VARCHAR(20)").jdbc(f"{url};create=true", "feed_actions")
