@@ -34,7 +34,8 @@ def parse_value(text: str, hint: object, separator: str = ",") -> object:
         first, last = (date.fromisoformat(end) if end else None for end in text.split(".."))
         return DateRange(first, last)
     if dataclasses.is_dataclass(hint):
-        return hint(*parse_value(text, tuple[*(field.type for field in dataclasses.fields(hint))], separator))
+        field_types = tuple(field.type for field in dataclasses.fields(hint))
+        return hint(*parse_value(text, tuple[field_types], separator))
     return hint.fromisoformat(text) if hint in (date, datetime) else hint(text)
 
 

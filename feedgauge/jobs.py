@@ -10,7 +10,7 @@ from feedgauge.plans import ab_studies, alerts, campaigns, experiments, forecast
 from feedgauge.streaming import exports, intraday, users
 from feedgauge.streaming import reports as streaming_reports
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 BATCH_MODULES = (retention, experiments, ab_studies, reports, metrics, alerts, campaigns, forecasts, ingest)
 STREAMING_MODULES = (intraday, streaming_reports, users, exports)

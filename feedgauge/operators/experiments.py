@@ -10,7 +10,7 @@ from feedgauge.functions.calendar import DateRange
 from feedgauge.functions.hashing import user_bucket
 from feedgauge.functions.numbers import ratio, snap_to_zero, sums
 from feedgauge.operators.events import SEGMENT, action_counts, by_dimension, dated, filter_dates
-from feedgauge.operators.joins import attach
+from feedgauge.operators.joins import attach, join_null_safe
 from feedgauge.operators.ordering import exact_quantile, running_totals
 
 TEST, CONTROL = ARMS = ("test", "control")
@@ -51,16 +51,17 @@ class Registry:
         """The feed rows that can belong to an experiment, by filters that reach the scan."""
         return filter_dates(feed, self.dates).where(F.col("exp_group").between(*self.groups))
 
-    def assign(self, rows: DataFrame) -> DataFrame:
+    def assign(self, rows: DataFrame, keep_unassigned: bool = False) -> DataFrame:
         """One copy of each row, with `experiment_id` and `arm`, for every arm that its group and date fit."""
         groups = F.stack(F.lit(2), F.lit(TEST), "test_group", F.lit(CONTROL), "control_group")
         arms = self.experiments.select("experiment_id", "start_date", "end_date", groups.alias("arm", "exp_group"))
+        running = F.col("event_date").between(F.col("start_date"), F.col("end_date"))
+        how = "left" if keep_unassigned else "inner"
         if self.size <= MAX_BROADCAST_EXPERIMENTS:
-            candidates = rows.join(F.broadcast(arms), "exp_group")
+            assigned = join_null_safe(rows, F.broadcast(arms), ["exp_group"], how, condition=running)
         else:
-            candidates = attach(rows, arms, ["exp_group"], spread_by="user_id", how="inner")
-        running = F.col("event_date").between(F.col("start_date"), F.col("end_date"))
-        return candidates.where(running).drop("exp_group", "start_date", "end_date")
+            assigned = attach(rows, arms, ["exp_group"], "user_id", how, condition=running)
+        return assigned.drop("exp_group", "start_date", "end_date")
 
     def with_blank_units(self, units: DataFrame) -> DataFrame:
         """Add a unit of nulls to each experiment. No test counts it, but experiments without units keep their rows."""

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left equi-join in which null keys match each other. The keys appear once."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """An inner or left join on equal keys, and on any further `condition`. Null keys match, and keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    if condition is not None:
+        matches &= condition
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -20,14 +24,22 @@ def salt_of(column: str) -> Column:
     return F.pmod(F.xxhash64(column), SALTS).cast("int")
 
 
-def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    condition: Column | None = None,
+) -> DataFrame:
     """Join the few rows that `summary` has per group to the many that `rows` has, without a task per group.
 
     Nothing is forced into a broadcast: Spark broadcasts the summary if it measures it as small. Otherwise the join
     is shuffled on the keys and a salt drawn from `spread_by`, which splits a hot group over `SALTS` tasks.
     """
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_null_safe(rows.withColumn("_salt", salt_of(spread_by)), copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", salt_of(spread_by))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def join_periods(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:

@@ -18,22 +18,25 @@ from feedgauge.operators.series import fill_gaps
 FIRST_WEEK = 7
 
 
-def visits(events: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """One row per user, attribute set and active date, with all the user's active dates as `active_days`."""
-    user_days = dated(events).select("user_id", *attributes, "event_date").distinct()
-    return user_days.withColumn("active_days", F.collect_set("event_date").over(Window.partitionBy("user_id")))
+def user_days(events: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """One row per user, attribute set and active `event_date`, partitioned by user."""
+    return dated(events).select("user_id", *attributes, "event_date").distinct().repartition("user_id")
 
 
-def first_visits(user_visits: DataFrame, by: Sequence[str], day: str = "event_date") -> DataFrame:
-    """Cohort members: each user's earliest visit in each segment, with its `day` as `start_dt`."""
-    place = F.row_number().over(Window.partitionBy("user_id", *by).orderBy(day))
-    first = user_visits.withColumn("_place", place).where(F.col("_place") == 1)
-    return first.select("user_id", *by, F.col(day).alias("start_dt"), "active_days")
+def cohort_members(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per user and segment: `start_dt`, the first date in that segment, and `active_days` in any segment."""
+    is_first = F.row_number().over(Window.partitionBy("user_id", *by).orderBy("event_date")) == 1
+    return (
+        days.withColumn("start", F.when(is_first, F.struct(*by, F.col("event_date").alias("start_dt"))))
+        .groupBy("user_id")
+        .agg(F.collect_list("start").alias("starts"), F.collect_set("event_date").alias("active_days"))
+        .select("user_id", F.inline("starts"), "active_days")
+    )
 
 
 def assign_cohorts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per user and segment: `start_dt`, the first date in that segment, and `active_days` in any segment."""
-    return first_visits(visits(events, by), by)
+    """The `cohort_members` of a log, whose segments are the combinations of its `by` columns."""
+    return cohort_members(user_days(events, by), by)
 
 
 def _matrix_columns(cells: DataFrame, by: Sequence[str]) -> DataFrame:

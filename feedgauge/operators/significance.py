@@ -96,8 +96,12 @@ def compare_arms(observations: DataFrame, by: Sequence[str], value: str, unit: s
     summary = (
         attach(observations, ranks, by, spread_by=unit)
         .withColumn("distance", F.expr(f"abs({value} - IF(arm = 'test', median_test, median_control))"))
-        .groupBy(*ranks.columns)
-        .agg(*_moments_of_arms(value), *_moments_of_arms("distance", suffix="_distance"))
+        .groupBy(*by)
+        .agg(
+            *_moments_of_arms(value),
+            *_moments_of_arms("distance", suffix="_distance"),
+            *[F.max(name).alias(name) for name in ranks.columns if name not in by],
+        )
     )
     levene = student("test_distance", "control_distance")
     tested = _with_named_tests(with_rank_test(summary), welch=welch(*ARMS), student=student(*ARMS), levene=levene)

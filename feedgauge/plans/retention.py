@@ -76,8 +76,8 @@ def retention_by_segment(
     spark: SparkSession, location: str, *, dimensions: Sequence[str] = ("os", "gender", "age")
 ) -> DataFrame:
     """Give the weighted first-week retention of every cohort week, for each value of each dimension."""
-    finest = by_dimension(retention.assign_cohorts(read_feed(spark, location), dimensions), dimensions)
-    cells = retention.first_week_retention(retention.first_visits(finest, SEGMENT, day="start_dt"), SEGMENT)
+    days = by_dimension(retention.user_days(read_feed(spark, location), dimensions), dimensions)
+    cells = retention.first_week_retention(retention.cohort_members(days, SEGMENT), SEGMENT)
     by_week = cells.withColumn("cohort_week", week_start("start_dt"))
     return retention.weighted_retention(by_week, [*SEGMENT, "cohort_week"])
 
@@ -101,7 +101,8 @@ def campaign_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
 def experiment_retention(spark: SparkSession, location: str) -> DataFrame:
     """Give each arm's retention on days 1 to 7 after its users entered the experiment; any later activity counts."""
     registry = Registry.of(read_table(spark, location, "experiments"))
-    entrants = retention.first_visits(registry.assign(retention.visits(read_feed(spark, location), ["exp_group"])), ARM)
+    days = registry.assign(retention.user_days(read_feed(spark, location), ["exp_group"]), keep_unassigned=True)
+    entrants = retention.cohort_members(days, ARM).dropna(subset="arm")
     cells = retention.first_week_retention(entrants, ARM, dense_through=retention.FIRST_WEEK)
     return retention.retention_curve(cells, ARM, size_name="arm_users")
 

@@ -10,7 +10,9 @@ from tests.awkward_tables import write_awkward_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

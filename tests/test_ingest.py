@@ -9,6 +9,8 @@ from feedgauge.plans.metrics import daily_digest
 from feedgauge.plans.retention import weekly_audience
 from feedgauge.sources.inputs import SchemaError, read_feed, read_table, read_tsv
 from feedgauge.sources.tables import SnapshotTable
+from feedgauge.streaming import results_sql
+from feedgauge.streaming.users import stream_cohort_retention
 from tests.support import action, assert_same_rows, at, rows_of, run_sql, write_tables
 
 
@@ -25,6 +27,7 @@ def test_loaded_logs_lose_no_row_survive_a_rerun_and_serve_other_jobs(spark, awk
     stored = read_feed(spark, target).drop("event_date").unionByName(rejected.drop("reason"))
     assert_same_rows(stored, read_feed(spark, awkward))
     assert_same_rows(daily_digest(spark, target), run_sql(awkward, metrics_sql.DAILY_DIGEST))
+    assert_same_rows(stream_cohort_retention(spark, target), run_sql(awkward, results_sql.FIRST_WEEK_RETENTION))
 
 
 @pytest.mark.parametrize(

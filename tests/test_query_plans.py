@@ -48,7 +48,7 @@ def test_the_feed_is_scanned_once_and_nothing_is_forced_through_one_task(session
     plan = executed_plan(JOBS[name](session, awkward), capsys)
     assert len(re.findall("FileScan.*feed_actions", plan)) == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"exp_group"}
+    assert set(re.findall(r"BroadcastHashJoin [^#]*?(\w+)#", plan)) <= {"exp_group"}
 
 
 def test_dates_and_groups_reach_the_scan_which_reads_only_the_needed_columns(session, awkward, capsys):
