@@ -12,9 +12,10 @@ ACCOUNT_COUNTERS = ("kept_rows", "rejected_rows", "repeated_rows", "late_rows",
 
 
 def rejected_events(events: DataFrame) -> DataFrame:
-    """The rows that no metric can use, each with its `reason`."""
+    """The rows that no metric can use, each with its `reason`, and its `event_date` if it has a time."""
     missing = [F.when(F.col(name).isNull(), name) for name in ("user_id", "time")]
-    return events.where(~is_attributable()).withColumn("reason", F.concat(F.lit("no_"), F.concat_ws("_or_", *missing)))
+    reason = F.concat(F.lit("no_"), F.concat_ws("_or_", *missing))
+    return events.where(~is_attributable()).withColumns({"reason": reason, "event_date": utc_date("time")})
 
 
 def load_account(kept: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -31,6 +32,6 @@ def load_account(kept: DataFrame, rejected: DataFrame) -> DataFrame:
     )
     copies = kept.groupBy([name for name in kept.columns if name != "loaded_at"]).count()
     repeats = copies.where("count > 1").selectExpr("event_date", "count - 1 AS repeated_rows")
-    rejects = rejected.select(utc_date("time").alias("event_date"), F.lit(1).alias("rejected_rows"))
+    rejects = rejected.select("event_date", F.lit(1).alias("rejected_rows"))
     counts = totals.unionByName(repeats, allowMissingColumns=True).unionByName(rejects, allowMissingColumns=True)
     return counts.groupBy("event_date").agg(*[or_zero(F.sum(name)).alias(name) for name in ACCOUNT_COUNTERS])

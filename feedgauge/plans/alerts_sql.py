@@ -1,5 +1,6 @@
 """The alert jobs' results in DuckDB SQL."""
 
+from feedgauge.functions.messages import ALERT_FORMAT
 from feedgauge.plans.metrics_sql import intraday
 from feedgauge.plans.shared_sql import LOGS
 
@@ -29,8 +30,8 @@ def _two_decimals(value: str) -> str:
 LATEST_ALERT_CHECKS = f"""
 WITH {LOGS}
 SELECT metric, ts, value, previous, low, up, is_alert, deviation,
-       CASE WHEN is_alert THEN concat_ws(chr(10), 'Метрика ' || metric, 'Текущее значение ' || {_two_decimals("value")},
-           'Отклонение от предыдущего ' || coalesce({_two_decimals("100 * deviation")} || '%', 'n/a') || '.')
+       CASE WHEN is_alert THEN printf('{ALERT_FORMAT}', metric, {_two_decimals("value")},
+                                      coalesce({_two_decimals("100 * deviation")} || '%', 'n/a'))
        END AS message
 FROM {checks(intraday(condition="time >= '2024-08-04 23:00:00' AND time < '2024-08-05 23:00:00'"))}
 QUALIFY ts = max(ts) OVER ()"""

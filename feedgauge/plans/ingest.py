@@ -1,18 +1,20 @@
 """Jobs that bring data in: the raw logs, tab-separated exports, and warehouse queries."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgauge.functions.calendar import DateRange, epoch_seconds, instant
 from feedgauge.operators import exports, quality
-from feedgauge.operators.events import dated
+from feedgauge.operators.events import dated, filter_dates
 from feedgauge.runtime import checkpoint, concurrently, output_folder
 from feedgauge.sources import warehouse
 from feedgauge.sources.inputs import check_schema, read_table, table_path
 from feedgauge.sources.schemas import FEED_LINE, INPUT_TABLES
-from feedgauge.sources.tables import PartitionedTable, SnapshotTable
+from feedgauge.sources.tables import PartitionedTable
 
 LOG_TABLES = {"feed": "feed_actions", "messages": "message_actions"}
 LINE_KEY = ("export_id", "line_no")
@@ -32,39 +34,53 @@ GROUP BY user_id
 """
 
 
-def _load_log(spark: SparkSession, location: str, folder: str, log_name: str) -> DataFrame:
+def _load_log(spark: SparkSession, location: str, dates: DateRange, folder: str, log_name: str) -> DataFrame:
     name = LOG_TABLES[log_name]
-    events = read_table(spark, location, name).select(INPUT_TABLES[name].names)
-    kept = dated(events)
-    table = PartitionedTable(spark, table_path(folder, name), kept.schema, large=True)
-    table.replace_partitions(kept)
-    rejected = SnapshotTable(spark, f"{folder}/rejected_{name}").publish(quality.rejected_events(events))
-    return quality.load_account(table.read(), rejected).select(F.lit(log_name).alias("log_name"), "*")
+    events = filter_dates(read_table(spark, location, name), dates).select(INPUT_TABLES[name].names)
 
+    def store(rows: DataFrame, path: str) -> DataFrame:
+        table = PartitionedTable(spark, path, rows.schema, large=True)
+        table.replace_partitions(rows)
+        return filter_dates(table.read(), dates)
 
-def event_logs_load(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+    kept, rejected = concurrently(
+        spark,
+        partial(store, dated(events), table_path(folder, name)),
+        partial(store, quality.rejected_events(events), f"{folder}/rejected_{name}"),
+    )
+    return quality.load_account(kept, rejected).select(F.lit(log_name).alias("log_name"), "*")
+
+
+def event_logs_load(
+    spark: SparkSession, location: str, *, dates: DateRange = DateRange(), target: str | None = None
+) -> DataFrame:
     """Validate both raw logs, store them by event date, and account for kept, rejected, repeated and late rows.
 
     Rows without user or time go to `rejected_<log>` with the reason. The target can then be the location of other
-    jobs, which read only the dates they need from it. Nothing is written if a column is missing or mistyped.
+    jobs, which read only the dates they need from it. Nothing is written if a column is missing or mistyped. Given
+    `dates`, only the rows whose time falls on them are loaded again.
     """
     folder = output_folder(spark, target)
     if folder.rstrip("/") == location.rstrip("/"):
         raise ValueError("the target must not be the folder of the raw logs")
     for name in LOG_TABLES.values():
         check_schema(spark, location, name)
-    accounts = concurrently(spark, *[partial(_load_log, spark, location, folder, log) for log in LOG_TABLES])
+    accounts = concurrently(spark, *[partial(_load_log, spark, location, dates, folder, log) for log in LOG_TABLES])
     return reduce(DataFrame.unionByName, accounts)
 
 
-def feed_exports_ingest(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def feed_exports_ingest(
+    spark: SparkSession, location: str, *, exported_since: datetime | None = None, target: str | None = None
+) -> DataFrame:
     """Add the good lines of the feed's exports to the table `exported_feed` as typed rows, and return that table.
 
     Bad lines and unreadable exports go to `quarantined_feed` with the reason. Lines that are stored already are
-    skipped, so exports may be delivered again.
+    skipped, so runs may overlap; `exported_since` saves reading older exports again.
     """
     folder = output_folder(spark, target)
     feed_exports = read_table(spark, location, "log_exports").where(F.col("log_name") == "feed")
+    if exported_since is not None:
+        feed_exports = feed_exports.where(F.col("exported_at") >= instant(epoch_seconds(exported_since)))
     parsed = checkpoint(exports.parse_exports(feed_exports, FEED_LINE))
     good, bad = exports.good_lines(parsed), exports.quarantined_lines(parsed)
     table = PartitionedTable(spark, f"{folder}/exported_feed", good.schema, large=True)

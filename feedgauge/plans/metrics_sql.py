@@ -1,5 +1,6 @@
 """The metric tables and digests in DuckDB SQL."""
 
+from feedgauge.functions.messages import DIGEST_FORMAT
 from feedgauge.plans.shared_sql import CTR, FEED, LIKES, LOGS, VIEWS, by_dimension
 
 QUARTER_HOUR = "time_bucket(INTERVAL 15 MINUTE, time)"
@@ -8,10 +9,8 @@ ENGAGEMENT = f"""{LIKES} AS likes, {VIEWS} AS views, count(DISTINCT user_id) AS
     count(DISTINCT post_id) FILTER (action = 'view') AS viewed_posts,
     count(DISTINCT post_id) FILTER (action = 'like') AS liked_posts"""
 _KPIS = f"count(DISTINCT user_id) AS dau, {VIEWS} AS views, {LIKES} AS likes, {CTR} AS ctr"
-_DIGEST = """concat_ws(chr(10),
-    'Метрики за ' || strftime(event_date, '%d.%m.%Y') || ':', '', '-DAU: ' || dau, '-Просмотры: ' || views,
-    '-Лайки: ' || likes,
-    '-CTR: ' || coalesce(printf('%.1f%%', round_even(1000 * likes / nullif(views, 0), 0) / 10), 'n/a'))"""
+_CTR_TEXT = "coalesce(printf('%.1f%%', round_even(1000 * likes / nullif(views, 0), 0) / 10), 'n/a')"
+_DIGEST = f"printf('{DIGEST_FORMAT}', strftime(event_date, '%d.%m.%Y'), dau, views, likes, {_CTR_TEXT})"
 
 
 def intraday(*segment: str, condition: str = "true") -> str:

@@ -1,5 +1,6 @@
 """Jobs that build and maintain the table `daily_report`, and the per-user rows behind it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def report_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/daily_report", REPORT)
 
 
+def _facts(spark: SparkSession, location: str, dates: DateRange, keep: Sequence[str] = ()) -> DataFrame:
+    feed, messages = read_feed(spark, location), read_messages(spark, location)
+    return report.report_facts(filter_dates(feed, dates), filter_dates(messages, dates), keep)
+
+
 def load_missing_dates(table: PartitionedTable, facts: DataFrame) -> None:
     """Write the report of the dates that the table lacks. A date's folder appears whole, so none is left half done."""
     table.replace_partitions(report.dimension_report(facts.where(~F.col("event_date").isin(table.partitions()))))
@@ -56,10 +62,7 @@ def daily_report_load(
     if not table.exists():
         table.create(read_table(spark, location, "stored_report"))
     yesterday = DateRange.days_before(run_date, 1)
-    facts = report.report_facts(
-        filter_dates(read_feed(spark, location), yesterday), filter_dates(read_messages(spark, location), yesterday)
-    )
-    slices = report.dimension_report(facts, include_receive_only)
+    slices = report.dimension_report(_facts(spark, location, yesterday), include_receive_only)
     if append:
         table.append(slices)
     else:
@@ -69,21 +72,36 @@ def daily_report_load(
     return table.read()
 
 
-def daily_report_backfill(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
-    """Build the report for every date in the logs that the table does not hold yet, and return the whole table."""
-    table = report_table(spark, output_folder(spark, target))
-    load_missing_dates(table, report.report_facts(read_feed(spark, location), read_messages(spark, location)))
+def daily_report_backfill(
+    spark: SparkSession,
+    location: str,
+    *,
+    dates: DateRange = DateRange(),
+    rebuild: bool = False,
+    target: str | None = None,
+) -> DataFrame:
+    """Build the report for every date in the logs at once, and return the whole table.
+
+    Dates that the table holds already are skipped unless `rebuild` is set, so a stopped backfill can just be rerun.
+    """
+    table, facts = report_table(spark, output_folder(spark, target)), _facts(spark, location, dates)
+    if rebuild:
+        table.replace_partitions(report.dimension_report(facts))
+    else:
+        load_missing_dates(table, facts)
     return table.read()
 
 
-def daily_report_late_restatement(spark: SparkSession, location: str, *, target: str | None = None) -> DataFrame:
+def daily_report_late_restatement(
+    spark: SparkSession, location: str, *, dates: DateRange = DateRange(), target: str | None = None
+) -> DataFrame:
     """Correct the report for events that were loaded after their date's nightly run, and list the rows that change.
 
     Dates that the table lacks are first written as their nightly run would have seen them. Dates without late
-    events are then left alone.
+    events are then left alone. A nightly run need only look at the `dates` that can still get late events.
     """
     table = report_table(spark, output_folder(spark, target))
-    facts = report.report_facts(read_feed(spark, location), read_messages(spark, location), keep=["loaded_at"])
+    facts = _facts(spark, location, dates, keep=["loaded_at"])
     late = F.col("loaded_at") > F.timestamp_seconds(F.unix_seconds(midnight("event_date")) + NIGHTLY_RUN_DELAY)
     facts = checkpoint(report.summed_facts(facts.withColumn("late", late).drop("loaded_at")))
     load_missing_dates(table, facts.where(~F.col("late")))

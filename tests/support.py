@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from feedgauge.jobs import JOBS
 from feedgauge.sources.schemas import INPUT_TABLES
 
 
@@ -57,6 +59,17 @@ def run_sql(location, statement):
         return pa.table(connection.sql(statement))
 
 
+def run_ahead(request, spark, location):
+    """For a fixture: start the jobs that its selected tests name, a few at a time, and yield their futures by name.
+
+    On small tables a job mostly waits for its many short stages, so running several at once saves minutes.
+    """
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda job: job(spark, location).toArrow(), JOBS[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def _plain_type(arrow_type):
     """The type without its time zone or nullability."""
     if pa.types.is_list(arrow_type):

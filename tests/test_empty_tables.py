@@ -4,7 +4,7 @@ import pytest
 
 from feedgauge.jobs import JOBS
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_ahead, run_sql, write_tables
 from tests.test_jobs_against_sql import STATEMENTS
 
 # The whole feed's load is a series of zeros, and the A/A check still reports its empty groups.
@@ -26,10 +26,15 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    yield from run_ahead(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_without_events(spark, empty, name):
-    result = JOBS[name](spark, empty)
+def test_without_events(on_empty, empty, name):
+    result = on_empty[name].result()
     if name in STATEMENTS:
         assert_same_rows(result, run_sql(empty, STATEMENTS[name]))
     else:
-        assert result.toArrow().num_rows == ROWS_WITHOUT_EVENTS.get(name, 0)
+        assert result.num_rows == ROWS_WITHOUT_EVENTS.get(name, 0)

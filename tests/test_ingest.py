@@ -1,14 +1,14 @@
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedgauge.functions.calendar import DateRange
 from feedgauge.plans import ingest, ingest_sql, metrics_sql
 from feedgauge.plans.metrics import daily_digest
 from feedgauge.plans.retention import weekly_audience
 from feedgauge.sources.inputs import SchemaError, read_feed, read_table, read_tsv
-from feedgauge.sources.tables import SnapshotTable
 from feedgauge.streaming import results_sql
 from feedgauge.streaming.users import stream_cohort_retention
 from tests.support import action, assert_same_rows, at, rows_of, run_sql, write_tables
@@ -21,10 +21,13 @@ def export(export_id, body):
 def test_loaded_logs_lose_no_row_survive_a_rerun_and_serve_other_jobs(spark, awkward, tmp_path):
     target = str(tmp_path)
     for _ in range(2):
-        ingest.event_logs_load(spark, awkward, target=target)
-    rejected = SnapshotTable(spark, f"{target}/rejected_feed_actions").read()
+        whole = rows_of(ingest.event_logs_load(spark, awkward, target=target))
+    day = date(2024, 8, 13)
+    again = rows_of(ingest.event_logs_load(spark, awkward, dates=DateRange(day, day), target=target))
+    assert again == [row for row in whole if row[1] == day]
+    rejected = spark.read.parquet(f"{target}/rejected_feed_actions")
     assert rows_of(rejected.select("reason").distinct()) == [("no_time",), ("no_user_id",), ("no_user_id_or_time",)]
-    stored = read_feed(spark, target).drop("event_date").unionByName(rejected.drop("reason"))
+    stored = read_feed(spark, target).unionByName(rejected.drop("reason")).drop("event_date")
     assert_same_rows(stored, read_feed(spark, awkward))
     assert_same_rows(daily_digest(spark, target), run_sql(awkward, metrics_sql.DAILY_DIGEST))
     assert_same_rows(stream_cohort_retention(spark, target), run_sql(awkward, results_sql.FIRST_WEEK_RETENTION))
@@ -45,6 +48,16 @@ def test_a_log_with_a_wrong_column_fails_before_anything_is_written(spark, awkwa
     assert not (tmp_path / "out").exists()
 
 
+def test_raw_logs_are_not_overwritten_by_their_own_load(spark, awkward):
+    with pytest.raises(ValueError, match="target"):
+        ingest.event_logs_load(spark, awkward, target=f"{awkward}/")
+
+
+def test_older_exports_can_be_skipped(spark, awkward):
+    rows = ingest.feed_exports_ingest(spark, awkward, exported_since=datetime(2024, 6, 3))
+    assert {export_id % 3 for (export_id,) in rows_of(rows, "export_id")} == {2}
+
+
 def test_exports_are_added_once_and_their_faults_are_quarantined(spark, tmp_path):
     # The broken lines and the error text are made up for this test.
     lines = ["time\tuser_id\tage", "2024-06-01 10:00:00\t1\t\\N", "", "2024-02-30 10:00:00\t2\t3", "\t2\t3", "cut off"]

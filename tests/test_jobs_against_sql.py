@@ -2,7 +2,6 @@
 
 import pytest
 
-from feedgauge.jobs import JOBS
 from feedgauge.plans import (
     ab_studies_sql,
     alerts_sql,
@@ -15,7 +14,7 @@ from feedgauge.plans import (
     retention_sql,
 )
 from feedgauge.streaming import results_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_ahead, run_sql
 
 STATEMENTS = {
     "retention_by_source": retention_sql.RETENTION_BY_SOURCE,
@@ -84,11 +83,21 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample):
+    yield from run_ahead(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark_far_from_utc, awkward):
+    yield from run_ahead(request, spark_far_from_utc, awkward)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, sample, name):
-    assert_same_rows(JOBS[name](spark, sample), run_sql(sample, STATEMENTS[name]))
+def test_on_the_sample_tables(on_sample, sample, name):
+    assert_same_rows(on_sample[name].result(), run_sql(sample, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_in_another_time_zone(spark_far_from_utc, awkward, name):
-    assert_same_rows(JOBS[name](spark_far_from_utc, awkward), run_sql(awkward, STATEMENTS[name]))
+def test_on_awkward_rows_in_another_time_zone(on_awkward, awkward, name):
+    assert_same_rows(on_awkward[name].result(), run_sql(awkward, STATEMENTS[name]))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from feedgauge.functions.calendar import DateRange
 from feedgauge.plans import reports, reports_sql
 from feedgauge.sources.inputs import read_table
 from feedgauge.sources.schemas import REPORT
@@ -65,6 +66,14 @@ def test_backfill_finishes_the_dates_that_a_stopped_run_left_out(spark, awkward,
     assert files_of(tmp_path, "2024-07-01") == finished
 
 
+def test_backfill_rebuilds_stored_dates_on_request(spark, one_day):
+    reports.daily_report_backfill(spark, one_day, target=one_day)
+    write_tables(one_day, feed_actions=[action(2, "2024-08-13"), action(2, "2024-08-14")])
+    dates = DateRange(last=date(2024, 8, 13))
+    table = reports.daily_report_backfill(spark, one_day, dates=dates, rebuild=True, target=one_day)
+    assert rows_of(table, "event_date", "views") == [(date(2024, 8, 13), 2)] * 3
+
+
 def test_restatement_ends_at_the_final_version_and_repeating_it_changes_nothing(spark, awkward, tmp_path):
     assert not reports.daily_report_late_restatement(spark, awkward, target=str(tmp_path)).isEmpty()
     assert reports.daily_report_late_restatement(spark, awkward, target=str(tmp_path)).isEmpty()
