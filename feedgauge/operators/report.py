@@ -6,7 +6,7 @@ summed, so batch and streaming jobs share them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import or_zero, sums
@@ -18,10 +18,13 @@ REPORT_KEY = ("event_date", *SEGMENT)
 
 
 def report_facts(feed: DataFrame, messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """What the report needs of both logs, in one table. Feed rows have null `messages`, and need no user."""
-    shared = ["event_date", *DIMENSIONS, *keep]
-    feed_rows = action_counts(dated(feed)).select(*shared, "views", "likes")
-    message_rows = message_counts(dated(messages)).select(*shared, "user_id", "receiver_id", "messages")
+    """What the report needs of both logs, in one table. Feed rows are those with null `messages`.
+
+    The report needs no users of the feed. They become zeros, by which Spark groups much faster than by nulls.
+    """
+    shared, ids = ["event_date", *DIMENSIONS, *keep], ["user_id", "receiver_id"]
+    feed_rows = action_counts(dated(feed)).select(*shared, *[F.lit(0).alias(name) for name in ids], "views", "likes")
+    message_rows = message_counts(dated(messages)).select(*shared, *ids, "messages")
     return feed_rows.unionByName(message_rows, allowMissingColumns=True)
 
 
@@ -31,50 +34,23 @@ def summed_facts(facts: DataFrame) -> DataFrame:
     return facts.groupBy([name for name in facts.columns if name not in counters]).agg(*sums(*counters))
 
 
-def message_degrees(counts: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-    """Messages and distinct contacts, sent and received, per `event_date`, user and attribute set.
+def message_degrees(counts: DataFrame, attributes: Sequence[str] = (), include_receive_only: bool = False) -> DataFrame:
+    """Messages and distinct contacts, sent and received, per `event_date`, sender and attribute set.
 
-    Attributes describe the sender, so what a user received stands under null attributes. Each message is listed at
-    both of its ends and summed per pair of users first, which spreads an account that everybody writes to.
+    Each attribute set under which a user sent is credited with all that the user received that day. Users who only
+    received are left out, unless `include_receive_only` lists them with null attributes. Both sides are summed per
+    pair of users first, which spreads an account that everybody writes to.
     """
 
-    def end(user: str, contact: str, sends: bool) -> Column:
-        return F.struct(
-            F.col(user).alias("user_id"),
-            F.col(contact).alias("contact_id"),
-            F.col("messages").alias("sent") if sends else F.lit(0).alias("sent"),
-            F.lit(0).alias("received") if sends else F.col("messages").alias("received"),
-            *[F.col(name) if sends else F.lit(None).alias(name) for name in attributes],
+    def side(name: str, keys: Sequence[Column | str], contact: str) -> DataFrame:
+        return counts.groupBy("event_date", *keys).agg(
+            F.sum("messages").alias(f"messages_{name}"), F.count_distinct(contact).alias(f"users_{name}")
         )
 
-    keys = ["event_date", "user_id", *attributes]
-    both_ends = F.array(end("user_id", "receiver_id", sends=True), end("receiver_id", "user_id", sends=False))
-    ends = counts.select("event_date", F.inline(both_ends)).dropna(subset="user_id")
-    pairs = ends.groupBy(*keys, "contact_id").agg(*sums("sent", "received"))
-    return pairs.groupBy(*keys).agg(
-        F.sum("sent").alias("messages_sent"),
-        F.count(F.when(F.col("sent") > 0, F.col("contact_id"))).alias("users_sent"),
-        F.sum("received").alias("messages_received"),
-        F.count_if(F.col("received") > 0).alias("users_received"),
-    )
-
-
-def sender_profiles(counts: DataFrame, include_receive_only: bool = False) -> DataFrame:
-    """The four message counters of each attribute set under which a user sent on a date.
-
-    Each such profile is credited with all that its user received that day. Users who only received are left out,
-    unless `include_receive_only` gives them a profile with null attributes.
-    """
-    user_day = Window.partitionBy("event_date", "user_id")
-    profiles = message_degrees(counts, DIMENSIONS).withColumns(
-        {
-            "messages_received": F.sum("messages_received").over(user_day),
-            "users_received": F.sum("users_received").over(user_day),
-            "_only_received": F.sum("messages_sent").over(user_day) == 0,
-        }
-    )
-    sent = F.col("messages_sent") > 0
-    return profiles.where(sent | F.col("_only_received") if include_receive_only else sent).drop("_only_received")
+    sent = side("sent", ["user_id", *attributes], contact="receiver_id")
+    received = side("received", [F.col("receiver_id").alias("user_id")], contact="user_id").dropna(subset="user_id")
+    both = sent.join(received, ["event_date", "user_id"], "full" if include_receive_only else "left")
+    return both.fillna(0, [name for name in both.columns if name in COUNTERS])
 
 
 def activity_totals(
@@ -82,7 +58,7 @@ def activity_totals(
 ) -> DataFrame:
     """The six counters per key, zero where a log has nothing. Null keys match each other across the logs."""
     both = feed_counts.select(*keys, "views", "likes").unionByName(
-        sender_profiles(messenger_counts, include_receive_only), allowMissingColumns=True
+        message_degrees(messenger_counts, DIMENSIONS, include_receive_only), allowMissingColumns=True
     )
     return both.groupBy(*keys).agg(*[or_zero(F.sum(name)).alias(name) for name in COUNTERS])
 

@@ -134,4 +134,4 @@ def user_activity_daily(spark: SparkSession, location: str, *, include_receive_o
 
 def user_messages_daily(spark: SparkSession, location: str) -> DataFrame:
     """Count each user's messages and distinct contacts per day, sent and received, also for those who only receive."""
-    return report.message_degrees(message_counts(dated(read_messages(spark, location))))
+    return report.message_degrees(message_counts(dated(read_messages(spark, location))), include_receive_only=True)

@@ -1,5 +1,6 @@
 """Quarter-hour metrics and alerts from the live logs."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,17 @@ from feedgauge.sources.outbox import Outbox, entries
 from feedgauge.sources.tables import PartitionedTable, no_rows
 from feedgauge.streaming.run import BatchHistory, BatchTable, PartialSums, run_stream
 
-WAIT_MINUTES = 60
+
+@dataclass(frozen=True)
+class Closing:
+    """When a quarter-hour is final, by the clock of the loads.
+
+    Rows count if they were loaded within `wait_minutes` of its end. Loads must arrive in order across both logs; if
+    one log's files can trail the other's, `lag_minutes` holds the result back that much longer.
+    """
+
+    wait_minutes: int = 60
+    lag_minutes: int = 0
 
 
 def _user_buckets(counts: DataFrame) -> DataFrame:
@@ -56,15 +67,15 @@ def stream_feed_intraday(
     return table.read()
 
 
-def closed_buckets(feed: DataFrame, messages: DataFrame, wait_minutes: int = WAIT_MINUTES) -> DataFrame:
+def closed_buckets(feed: DataFrame, messages: DataFrame, closing: Closing = Closing()) -> DataFrame:
     """A stream of quarter-hours `ts` with the six intraday metrics, each emitted once, when it has closed.
 
-    A quarter-hour closes `wait_minutes` after its end, by the clock of the loads: rows loaded later are dropped, and
-    it is emitted as soon as either log has a row loaded later. State is kept for open quarter-hours only.
+    Rows loaded after their quarter-hour closes are dropped, and the first load of either log after that time has it
+    emitted. State is kept for open quarter-hours only.
     """
     if feed.sparkSession.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
         raise ValueError("closing by the loads' clock needs the default watermark policy, 'min'")
-    closes_after = F.make_dt_interval(secs=F.lit(QUARTER_HOUR + wait_minutes * MINUTE))
+    closes_after = F.make_dt_interval(secs=F.lit(QUARTER_HOUR + closing.wait_minutes * MINUTE))
     closes_at = bucket_start("time", QUARTER_HOUR) + closes_after
     counted = is_attributable() & (F.col("loaded_at") <= closes_at)
     counts = engagement.app_counts(feed, messages, ["user_id", "time", "loaded_at"])
@@ -75,29 +86,29 @@ def closed_buckets(feed: DataFrame, messages: DataFrame, wait_minutes: int = WAI
         *[F.when(counted, F.col(name)).alias(name) for name in ("user_id", "views", "likes", "messages")],
     )
     loads = counts.select(F.col("loaded_at").alias("due"))
-    rows, loads = (part.withWatermark("due", "1 millisecond") for part in (rows, loads))
+    rows, loads = (part.withWatermark("due", f"{closing.lag_minutes} minutes 1 millisecond") for part in (rows, loads))
     buckets = engagement.app_metrics(rows.unionByName(loads, allowMissingColumns=True), ["due"])
     with_rows = buckets.dropna(how="all", subset=INTRADAY_METRICS)
     return with_rows.select((F.col("due") - closes_after).alias("ts"), *INTRADAY_METRICS)
 
 
-def _closed_buckets_at(spark: SparkSession, location: str, wait_minutes: int) -> DataFrame:
+def _closed_buckets_at(spark: SparkSession, location: str, closing: Closing) -> DataFrame:
     """Each batch takes all that has arrived in both logs, so that one log's clock cannot outrun the other's rows."""
     feed, messages = (stream_table(spark, location, name) for name in ("feed_actions", "message_actions"))
-    return closed_buckets(feed, messages, wait_minutes)
+    return closed_buckets(feed, messages, closing)
 
 
 def stream_intraday_closed(
     spark: SparkSession,
     location: str,
     *,
-    wait_minutes: int = WAIT_MINUTES,
+    closing: Closing = Closing(),
     target: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Append each quarter-hour's feed and messenger metrics to `closed_intraday` once, after a wait for late events."""
     folder = output_folder(spark, target)
-    buckets, path = _closed_buckets_at(spark, location, wait_minutes), f"{folder}/closed_intraday"
+    buckets, path = _closed_buckets_at(spark, location, closing), f"{folder}/closed_intraday"
     run_stream(buckets.writeStream.format("parquet").option("path", path), folder, "closed_intraday", every)
     return spark.read.schema(buckets.schema).parquet(path)
 
@@ -114,7 +125,7 @@ def stream_alerts(
     spark: SparkSession,
     location: str,
     *,
-    wait_minutes: int = WAIT_MINUTES,
+    closing: Closing = Closing(),
     rule: BandRule = ALERT_RULE,
     target: str | None = None,
     outbox: str | None = None,
@@ -126,7 +137,7 @@ def stream_alerts(
     named, it is the table `outbox` in the target.
     """
     folder = output_folder(spark, target)
-    buckets = _closed_buckets_at(spark, location, wait_minutes)
+    buckets = _closed_buckets_at(spark, location, closing)
     none_yet = no_rows(spark, buckets.schema)
     history = BatchHistory(spark, f"{folder}/alert_history", buckets.schema)
     table = BatchTable(spark, f"{folder}/alerts", _alerts(none_yet, none_yet, rule).schema)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedgauge.jobs import JOBS, STREAMING_MODULES, jobs_in
 from feedgauge.sources.outbox import Outbox
 from feedgauge.streaming.exports import stream_message_exports
-from feedgauge.streaming.intraday import stream_alerts, stream_intraday_closed
+from feedgauge.streaming.intraday import Closing, stream_alerts, stream_intraday_closed
 from feedgauge.streaming.users import stream_cohort_retention
 from tests.awkward_tables import awkward_tables
 from tests.support import action, assert_same_rows, at, message, rows_of, run_sql, write_tables
@@ -98,6 +98,15 @@ def test_only_a_later_load_closes_a_quarter_hour(spark, tmp_path):
     assert published_after([action(4, "2024-06-01 10:05", loaded_at="2024-06-01 11:20")]) == closed
 
 
+def test_a_log_that_is_delivered_behind_the_other_loses_nothing_within_the_lag(spark, tmp_path):
+    location = write_tables(tmp_path, feed_actions=[action(1, "2024-06-01 11:19")], message_actions=[])
+    stream_intraday_closed(spark, location, closing=Closing(lag_minutes=10), target=location)
+    on_time = message(1, 2, "2024-06-01 10:00", loaded_at="2024-06-01 11:15")
+    write_tables(tmp_path, feed_actions=[action(1, "2024-06-01 11:29")], message_actions=[on_time])
+    published = stream_intraday_closed(spark, location, closing=Closing(lag_minutes=10), target=location)
+    assert rows_of(published, "ts", "messages") == [(datetime(2024, 6, 1, 10), 1)]
+
+
 def test_a_cohort_that_a_late_event_empties_leaves_no_row(spark, tmp_path):
     location = write_tables(tmp_path, feed_actions=[action(1, "2024-06-20"), action(1, "2024-06-21")])
     assert stream_cohort_retention(spark, location, target=location).count() == 2
