@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 SALTS = 64
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, which Spark might take for small from its files' size."""
+    return rows.hint("merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
 ) -> DataFrame:
@@ -34,12 +39,12 @@ def attach(
 ) -> DataFrame:
     """Join the few rows that `summary` has per group to the many that `rows` has, without a task per group.
 
-    Nothing is forced into a broadcast: Spark broadcasts the summary if it measures it as small. Otherwise the join
-    is shuffled on the keys and a salt drawn from `spread_by`, which splits a hot group over `SALTS` tasks.
+    There may be any number of groups, so nothing is broadcast. The join is shuffled on the keys and a salt drawn from
+    `spread_by`, which splits a hot group over `SALTS` tasks, and each task looks up its share of the summary.
     """
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("_salt", salt_of(spread_by))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how, condition).drop("_salt")
+    return join_null_safe(salted, copies.hint("shuffle_hash"), [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def join_periods(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import sums
-from feedgauge.operators.joins import attach, join_null_safe, salt_of
+from feedgauge.operators.joins import attach, join_null_safe, never_broadcast, salt_of
 
 RANGES_PER_DOUBLING = 64
 _EXPONENTS_BELOW_ONE = 1075
@@ -39,7 +39,7 @@ def running_totals(tally: DataFrame, by: Sequence[str], value: str, counters: Se
         )
     )
     within = ranged.withColumns({f"_{name}_so_far": F.sum(name).over(values_in_order) for name in counters})
-    return join_null_safe(within, offsets, [*by, "_range"], "left").selectExpr(
+    return join_null_safe(within, never_broadcast(offsets), [*by, "_range"], "left").selectExpr(
         *tally.columns,
         *[f"_{name}_offset + _{name}_so_far - {name} AS {name}_below" for name in counters],
         *[f"{name}_total" for name in counters],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import or_zero, sums
 from feedgauge.operators.events import SEGMENT, action_counts, by_dimension, dated, message_counts
+from feedgauge.operators.joins import never_broadcast
 
 DIMENSIONS = ("os", "gender", "age")
 COUNTERS = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
@@ -49,7 +50,7 @@ def message_degrees(counts: DataFrame, attributes: Sequence[str] = (), include_r
 
     sent = side("sent", ["user_id", *attributes], contact="receiver_id")
     received = side("received", [F.col("receiver_id").alias("user_id")], contact="user_id").dropna(subset="user_id")
-    both = sent.join(received, ["event_date", "user_id"], "full" if include_receive_only else "left")
+    both = sent.join(never_broadcast(received), ["event_date", "user_id"], "full" if include_receive_only else "left")
     return both.fillna(0, [name for name in both.columns if name in COUNTERS])
 
 

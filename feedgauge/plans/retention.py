@@ -12,7 +12,7 @@ from feedgauge.operators import audience, retention
 from feedgauge.operators.events import SEGMENT, by_dimension, filter_dates
 from feedgauge.operators.experiments import ARM, Registry
 from feedgauge.operators.impact import campaign_periods
-from feedgauge.operators.joins import attach, join_periods
+from feedgauge.operators.joins import attach, join_periods, never_broadcast
 from feedgauge.plans import defaults
 from feedgauge.runtime import output_folder
 from feedgauge.sources.inputs import read_feed, read_messages, read_table
@@ -162,4 +162,4 @@ def lapsed_users(spark: SparkSession, location: str, *, run_date: date = default
     messaging = audience.active_weeks(read_messages(spark, location)).select(
         "user_id", F.col("week_dt").alias("gone_week"), F.lit(True).alias("still_messaging")
     )
-    return lapses.join(messaging, ["user_id", "gone_week"], "left").fillna({"still_messaging": False})
+    return lapses.join(never_broadcast(messaging), ["user_id", "gone_week"], "left").fillna({"still_messaging": False})

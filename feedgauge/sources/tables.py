@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.operators.joins import join_null_safe
+from feedgauge.operators.joins import join_null_safe, never_broadcast
 from feedgauge.runtime import across_cores, concurrently
 from feedgauge.sources import files
 
@@ -99,7 +99,8 @@ class PartitionedTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys are not stored yet. `rows` is read twice, so it should be materialised."""
         if self.exists():
-            rows = join_null_safe(rows, self.read(self.partitions_of(rows)).select(*keys), keys, "left_anti")
+            stored_keys = self.read(self.partitions_of(rows)).select(*keys)
+            rows = join_null_safe(rows, never_broadcast(stored_keys), keys, "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -107,7 +108,7 @@ class PartitionedTable:
         if self.exists():
             stored = self.read(self.partitions_of(rows))
             touched = join_null_safe(stored, rows.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
-            kept = join_null_safe(touched, rows.select(*keys), keys, "left_anti")
+            kept = join_null_safe(touched, never_broadcast(rows.select(*keys)), keys, "left_anti")
             rows = kept.unionByName(rows.select(self.schema.names))
         self.replace_partitions(rows)
 

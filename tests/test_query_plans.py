@@ -51,6 +51,11 @@ def test_the_feed_is_scanned_once_and_nothing_is_forced_through_one_task(session
     assert set(re.findall(r"BroadcastHashJoin [^#]*?(\w+)#", plan)) <= {"exp_group"}
 
 
+@pytest.mark.parametrize("name", ["lapsed_users", "user_activity_daily", "cohort_table_upsert"])
+def test_tables_of_users_are_not_broadcast_even_if_their_files_are_small(spark, awkward, capsys, name):
+    assert "Broadcast" not in executed_plan(JOBS[name](spark, awkward), capsys)
+
+
 def test_dates_and_groups_reach_the_scan_which_reads_only_the_needed_columns(session, awkward, capsys):
     plan = executed_plan(JOBS["aa_subsample_tests"](session, awkward), capsys)
     (scan,) = re.findall("FileScan.*feed_actions.*", plan)
@@ -67,7 +72,6 @@ def test_a_log_stored_by_date_is_pruned_by_date(session, awkward, tmp_path, caps
 
 def test_attaching_a_summary_spreads_a_hot_group(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(40_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")))
     joined = attach(rows, rows.groupBy("key").count(), ["key"], spread_by="id").where("count > 0")
