@@ -70,6 +70,11 @@ def instant(seconds: int) -> Column:
     return F.timestamp_seconds(F.lit(seconds))
 
 
+def add_seconds(time: Column | str, seconds: Column | int) -> Column:
+    """The instant some seconds later. Adding an interval would follow the session's clocks across their changes."""
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * 1_000_000)
+
+
 def bucket_number(time: Column | str, seconds: int) -> Column:
     """How many whole buckets of `seconds` lie between 1970 and `time`."""
     return F.floor(F.unix_seconds(time) / seconds)

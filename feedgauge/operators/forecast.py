@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import HOUR
+from feedgauge.functions.calendar import HOUR, add_seconds
 from feedgauge.functions.hashing import random_bits
 from feedgauge.models import damped_trend, regression
 from feedgauge.models.damped_trend import DAMPING, Variant
@@ -151,8 +151,9 @@ def predict(
 
 def predict_ahead(models: DataFrame, hours: int, floor: float | None = 0.0) -> DataFrame:
     """Forecasts of the `hours` that follow the training of models without regressors."""
-    coming = f"sequence(trained_until + INTERVAL 1 HOUR, trained_until + INTERVAL {hours} HOUR, INTERVAL 1 HOUR)"
-    return _forecast(models.selectExpr("*", f"explode({coming}) AS hour_time"), (), floor)
+    steps = models.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(hours))))
+    coming = steps.withColumn("hour_time", add_seconds("trained_until", F.col("_step") * HOUR))
+    return _forecast(coming.drop("_step"), (), floor)
 
 
 def one_step_forecasts(

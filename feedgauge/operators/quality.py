@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import utc_date
+from feedgauge.functions.calendar import HOUR, add_seconds, utc_date
 from feedgauge.functions.numbers import or_zero
 from feedgauge.operators.events import is_attributable
 
-LATE_AFTER = "INTERVAL 1 HOUR"
+LATE_AFTER = HOUR
 ACCOUNT_COUNTERS = ("kept_rows", "rejected_rows", "repeated_rows", "late_rows", "users")
 
 
@@ -24,7 +24,7 @@ def load_account(kept: DataFrame, rejected: DataFrame) -> DataFrame:
     A row repeats another if they differ in `loaded_at` at most. Finding those takes a shuffle of whole rows, so the
     other counts, which shrink on the tasks that read the rows, are taken apart from it.
     """
-    is_late = F.col("loaded_at") > F.col("time") + F.expr(LATE_AFTER)
+    is_late = F.col("loaded_at") > add_seconds("time", LATE_AFTER)
     totals = kept.groupBy("event_date").agg(
         F.count("*").alias("kept_rows"),
         F.count_if(is_late).alias("late_rows"),

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import DAY, HOUR, DateRange, midnight
+from feedgauge.functions.calendar import DAY, HOUR, DateRange, add_seconds, midnight
 from feedgauge.operators import report
 from feedgauge.operators.events import action_counts, dated, filter_dates, message_counts
 from feedgauge.plans import defaults
@@ -102,7 +102,7 @@ def daily_report_late_restatement(
     """
     table = report_table(spark, output_folder(spark, target))
     facts = _facts(spark, location, dates, keep=["loaded_at"])
-    late = F.col("loaded_at") > F.timestamp_seconds(F.unix_seconds(midnight("event_date")) + NIGHTLY_RUN_DELAY)
+    late = F.col("loaded_at") > add_seconds(midnight("event_date"), NIGHTLY_RUN_DELAY)
     facts = checkpoint(report.summed_facts(facts.withColumn("late", late).drop("loaded_at")))
     load_missing_dates(table, facts.where(~F.col("late")))
     return restate_dates(table, facts, table.partitions_of(facts.where("late")))

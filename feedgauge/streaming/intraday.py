@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import MINUTE, QUARTER_HOUR, bucket_start
+from feedgauge.functions.calendar import MINUTE, QUARTER_HOUR, add_seconds, bucket_start
 from feedgauge.functions.numbers import sums
 from feedgauge.operators import anomalies, engagement
 from feedgauge.operators.anomalies import ALERT_RULE, BandRule
@@ -75,8 +75,8 @@ def closed_buckets(feed: DataFrame, messages: DataFrame, closing: Closing = Clos
     """
     if feed.sparkSession.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
         raise ValueError("closing by the loads' clock needs the default watermark policy, 'min'")
-    closes_after = F.make_dt_interval(secs=F.lit(QUARTER_HOUR + closing.wait_minutes * MINUTE))
-    closes_at = bucket_start("time", QUARTER_HOUR) + closes_after
+    closes_after = QUARTER_HOUR + closing.wait_minutes * MINUTE
+    closes_at = add_seconds(bucket_start("time", QUARTER_HOUR), closes_after)
     counted = is_attributable() & (F.col("loaded_at") <= closes_at)
     counts = engagement.app_counts(feed, messages, ["user_id", "time", "loaded_at"])
     # Spark follows the slower of two watermarks. That of the rows never trails the loads, so the loads' own decides,
@@ -89,7 +89,7 @@ def closed_buckets(feed: DataFrame, messages: DataFrame, closing: Closing = Clos
     rows, loads = (part.withWatermark("due", f"{closing.lag_minutes} minutes 1 millisecond") for part in (rows, loads))
     buckets = engagement.app_metrics(rows.unionByName(loads, allowMissingColumns=True), ["due"])
     with_rows = buckets.dropna(how="all", subset=INTRADAY_METRICS)
-    return with_rows.select((F.col("due") - closes_after).alias("ts"), *INTRADAY_METRICS)
+    return with_rows.select(add_seconds("due", -closes_after).alias("ts"), *INTRADAY_METRICS)
 
 
 def _closed_buckets_at(spark: SparkSession, location: str, closing: Closing) -> DataFrame:

@@ -96,6 +96,12 @@ def test_a_missing_regressor_is_an_error_rather_than_zero(spark):
         forecast.predict_ahead(forecast.fit_models(train_on_all(series, SERIES), VARIANTS), 3).collect()
 
 
+def test_forecasts_run_hour_by_hour_across_a_change_of_the_session_clocks(spark_far_from_utc):
+    series = train_on_all(series_of(spark_far_from_utc, actions=HOURS[:48]), SERIES)
+    hours = forecast.predict_ahead(forecast.baseline_models(series), 120 * 24).where("variant = 'mean'")
+    assert rows_of(hours, "horizon") == [(horizon,) for horizon in range(1, 120 * 24 + 1)]
+
+
 def test_a_series_shorter_than_two_seasons_has_no_model_and_no_folds(spark):
     series = series_of(spark, actions=HOURS[:47], users=HOURS[:47])
     assert forecast.fit_models(train_on_all(series, SERIES), VARIANTS).isEmpty()
