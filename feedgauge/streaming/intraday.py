@@ -17,7 +17,7 @@ from feedgauge.runtime import checkpoint, concurrently, output_folder
 from feedgauge.sources.inputs import stream_table
 from feedgauge.sources.outbox import Outbox, entries
 from feedgauge.sources.tables import PartitionedTable, no_rows
-from feedgauge.streaming.run import BatchHistory, BatchTable, PartialSums, run_stream
+from feedgauge.streaming.run import BatchTable, Handover, PartialSums, run_stream
 
 
 @dataclass(frozen=True)
@@ -139,20 +139,18 @@ def stream_alerts(
     folder = output_folder(spark, target)
     buckets = _closed_buckets_at(spark, location, closing)
     none_yet = no_rows(spark, buckets.schema)
-    history = BatchHistory(spark, f"{folder}/alert_history", buckets.schema)
+    history = Handover(spark, f"{folder}/alert_history", buckets.schema)
     table = BatchTable(spark, f"{folder}/alerts", _alerts(none_yet, none_yet, rule).schema)
     queue = Outbox(spark, outbox or f"{folder}/outbox")
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        closed = checkpoint(batch)
+        preceding, closed = history.left_for(batch_id), checkpoint(batch)
+        history.leave(preceding.unionByName(closed).orderBy(F.desc("ts")).limit(rule.lookback), batch_id)
         if closed.isEmpty():
             return
-        preceding = history.left_for(batch_id)
         alerts = checkpoint(_alerts(preceding, closed, rule))
-        newest = preceding.unionByName(closed).orderBy(F.desc("ts")).limit(rule.lookback)
         concurrently(
             spark,
-            partial(history.write, newest, batch_id),
             partial(table.write, alerts, batch_id),
             partial(queue.add, entries(alerts, "alert", F.col("ts"), "metric", "message")),
         )

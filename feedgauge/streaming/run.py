@@ -35,15 +35,6 @@ class BatchTable:
         return self._table.read()
 
 
-class BatchHistory(BatchTable):
-    """What each batch leaves behind for the next one."""
-
-    def left_for(self, batch_id: int) -> DataFrame:
-        """The rows of the latest earlier batch that wrote any."""
-        earlier = sorted((stored for stored in self._table.partitions() if int(stored) < batch_id), key=int)
-        return self._table.read(earlier[-1:]).drop("batch_id")
-
-
 class PartialSums(BatchTable):
     """Each batch's sums by event date, for results that must take in events however late they are.
 
@@ -62,3 +53,21 @@ class PartialSums(BatchTable):
     def on(self, dates: list[str]) -> DataFrame:
         """The sums of all batches on some dates, with their `batch_id`."""
         return self._table.read(dates)
+
+
+class Handover:
+    """The few rows that each batch leaves for the next.
+
+    Batches take turns at two partitions, so a replayed batch still finds what its predecessor left.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._table = PartitionedTable(spark, path, StructType([*schema, StructField("turn", LongType())]), ("turn",))
+
+    def left_for(self, batch_id: int) -> DataFrame:
+        """What the batch before this one left."""
+        return self._table.read([str((batch_id - 1) % 2)]).drop("turn")
+
+    def leave(self, rows: DataFrame, batch_id: int) -> None:
+        """Leave rows for the next batch. Once a batch has left any, every later one must."""
+        self._table.replace_partitions(rows.withColumn("turn", F.lit(batch_id % 2)))

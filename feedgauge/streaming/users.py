@@ -12,7 +12,7 @@ from feedgauge.operators.events import action_counts, dated
 from feedgauge.operators.experiments import EXPERIMENT, Registry
 from feedgauge.runtime import output_folder
 from feedgauge.sources.inputs import read_table, stream_table
-from feedgauge.sources.tables import PartitionedTable, SnapshotTable, no_rows
+from feedgauge.sources.tables import PartitionedTable
 from feedgauge.streaming.run import run_stream
 
 
@@ -44,8 +44,9 @@ def stream_experiment_monitor(
 
 
 def _first_week_cells(members: DataFrame) -> DataFrame:
-    cells = retention.cohort_retention(members, max_days=retention.FIRST_WEEK)
-    return cells.select("start_dt", "days", "cohort_size", "retained_users", "retention_rate")
+    """All cells share one `span`. Replacing that partition replaces them all, so emptied cells leave no row behind."""
+    cells = retention.cohort_retention(members, max_days=retention.FIRST_WEEK).withColumn("span", F.lit("first_week"))
+    return cells.select("start_dt", "days", "cohort_size", "retained_users", "retention_rate", "span")
 
 
 def stream_cohort_retention(
@@ -63,10 +64,11 @@ def stream_cohort_retention(
         .groupBy("user_id")
         .agg(F.min("event_date").alias("start_dt"), F.collect_set("event_date").alias("active_days"))
     )
-    table = SnapshotTable(spark, f"{folder}/cohort_retention")
+    schema = _first_week_cells(members).schema
+    table = PartitionedTable(spark, f"{folder}/cohort_retention", schema, partition_by=("span",))
 
-    def publish(all_members: DataFrame, _batch_id: int) -> None:
-        table.publish(_first_week_cells(all_members))
+    def update(all_members: DataFrame, _batch_id: int) -> None:
+        table.replace_partitions(_first_week_cells(all_members))
 
-    run_stream(members.writeStream.outputMode("complete").foreachBatch(publish), folder, "cohort_retention", every)
-    return table.read() if table.exists() else _first_week_cells(no_rows(spark, members.schema))
+    run_stream(members.writeStream.outputMode("complete").foreachBatch(update), folder, "cohort_retention", every)
+    return table.read().drop("span")
