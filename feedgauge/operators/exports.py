@@ -76,8 +76,8 @@ def parse_exports(exports: DataFrame, schema: StructType) -> DataFrame:
         reason = reason.when(F.col(f"{name}_text").isNull(), f"no {name}")
     for name in schema.names:
         reason = reason.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"bad {name}")
-    judged = typed.withColumn("reason", reason).withColumn("text", F.when(F.col("reason").isNotNull(), F.col("line")))
-    return judged.select("export_id", "export_date", "line_no", *schema.names, "reason", "text")
+    checked, text = typed.withColumn("reason", reason), F.when(F.col("reason").isNotNull(), F.col("line"))
+    return checked.select("export_id", "export_date", "line_no", *schema.names, "reason", text.alias("text"))
 
 
 def _is_good() -> Column:
