@@ -9,6 +9,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark takes `path` for, with its scheme, for readers and writers other than Spark's."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, resolved = _resolve(spark, path)
@@ -21,6 +27,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(resolved).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.mkdirs(resolved):
+        raise OSError(f"could not create {path}")
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values in the names of the `column=value` folders directly under `path`, if that exists."""
     file_system, resolved = _resolve(spark, path)

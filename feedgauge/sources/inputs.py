@@ -30,6 +30,12 @@ def _catalog_name(location: str, name: str) -> str | None:
     return f"{location.removeprefix(CATALOG_PREFIX)}.{name}" if location.startswith(CATALOG_PREFIX) else None
 
 
+def read_as_stored(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table with the columns and types that it has in storage."""
+    in_catalog = _catalog_name(location, name)
+    return spark.table(in_catalog) if in_catalog else spark.read.parquet(table_path(location, name))
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     if in_catalog := _catalog_name(location, name):
@@ -65,9 +71,7 @@ def stream_table(spark: SparkSession, location: str, name: str, files_per_batch:
 
 def check_schema(spark: SparkSession, location: str, name: str) -> None:
     """Raise `SchemaError` unless the stored table has every declared column, each under its declared type."""
-    in_catalog = _catalog_name(location, name)
-    stored = spark.table(in_catalog) if in_catalog else spark.read.parquet(table_path(location, name))
-    found = dict(stored.dtypes)
+    found = dict(read_as_stored(spark, location, name).dtypes)
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
         for field in INPUT_TABLES[name]
