@@ -30,9 +30,10 @@ def report_facts(feed: DataFrame, messages: DataFrame, keep: Sequence[str] = ())
 
 
 def summed_facts(facts: DataFrame) -> DataFrame:
-    """The same facts in as few rows as possible."""
+    """The same facts in as few rows as possible, each with the latest `loaded_at` of those that it stands for."""
     counters = ("views", "likes", "messages")
-    return facts.groupBy([name for name in facts.columns if name not in counters]).agg(*sums(*counters))
+    keys = facts.drop(*counters, "loaded_at").columns
+    return facts.groupBy(keys).agg(*sums(*counters), F.max("loaded_at").alias("loaded_at"))
 
 
 def message_degrees(counts: DataFrame, attributes: Sequence[str] = (), include_receive_only: bool = False) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.calendar import DAY, HOUR, DateRange, add_seconds, midnight
@@ -29,9 +29,39 @@ def _facts(spark: SparkSession, location: str, dates: DateRange, keep: Sequence[
     return report.report_facts(filter_dates(feed, dates), filter_dates(messages, dates), keep)
 
 
-def load_missing_dates(table: PartitionedTable, facts: DataFrame) -> None:
-    """Write the report of the dates that the table lacks. A date's folder appears whole, so none is left half done."""
-    table.replace_partitions(report.dimension_report(facts.where(~F.col("event_date").isin(table.partitions()))))
+def _nightly_run() -> Column:
+    return add_seconds(midnight("event_date"), NIGHTLY_RUN_DELAY)
+
+
+def load_unfinished_dates(
+    table: PartitionedTable, facts: DataFrame, only: Column | None = None, rebuild: bool = False
+) -> None:
+    """Write the dates that the table lacks or that were still filling, from all `facts` or `only` some of them.
+
+    A date's folder appears whole, so none is left half done. A date counts as still filling if no load after its
+    nightly run had arrived when it was written. Such dates are listed beside the table, and listed first, so that a
+    stop cannot leave one looking finished. `rebuild` writes finished dates too.
+    """
+    listing = SnapshotTable(table.spark, f"{table.path}_filling_dates")
+    listed = set(table.partitions_of(listing.read())) if listing.exists() else set()
+    pending = facts if rebuild else facts.where(~F.col("event_date").isin(set(table.partitions()) - listed))
+
+    def write_listing(dates: set[str]) -> None:
+        listing.publish(table.spark.tvf.explode(F.lit(sorted(dates)).cast("array<date>")).toDF("event_date"))
+
+    times = F.unix_micros(F.max("loaded_at")).alias("last_load"), F.unix_micros(_nightly_run()).alias("nightly_run")
+    dates = pending.groupBy("event_date").agg(*times).collect()
+    now = max((day.last_load for day in dates), default=0)
+    filling = {str(day.event_date) for day in dates if now <= day.nightly_run}
+    finished = listed.intersection(str(day.event_date) for day in dates) - filling
+    if filling - listed:
+        write_listing(listed | filling)
+    counted, stored = pending if only is None else pending.where(only), [] if rebuild else table.partitions()
+    table.replace_partitions(report.dimension_report(counted.where(~F.col("event_date").isin(stored))))
+    if reopened := listed.intersection(stored):
+        restate_dates(table, counted, sorted(reopened))
+    if finished:
+        write_listing((listed | filling) - finished)
 
 
 def restate_dates(table: PartitionedTable, facts: DataFrame, dates: list[str]) -> DataFrame:
@@ -82,13 +112,12 @@ def daily_report_backfill(
 ) -> DataFrame:
     """Build the report for every date in the logs at once, and return the whole table.
 
-    Dates that the table holds already are skipped unless `rebuild` is set, so a stopped backfill can just be rerun.
+    Finished dates that the table holds are skipped unless `rebuild` is set, so a stopped backfill can just be rerun.
+    Dates that were written before the time of their nightly run are brought up to date.
     """
-    table, facts = report_table(spark, output_folder(spark, target)), _facts(spark, location, dates)
-    if rebuild:
-        table.replace_partitions(report.dimension_report(facts))
-    else:
-        load_missing_dates(table, facts)
+    table = report_table(spark, output_folder(spark, target))
+    facts = _facts(spark, location, dates, keep=["loaded_at"])
+    load_unfinished_dates(table, facts, rebuild=rebuild)
     return table.read()
 
 
@@ -97,14 +126,13 @@ def daily_report_late_restatement(
 ) -> DataFrame:
     """Correct the report for events that were loaded after their date's nightly run, and list the rows that change.
 
-    Dates that the table lacks are first written as their nightly run would have seen them. Dates without late
-    events are then left alone. A nightly run need only look at the `dates` that can still get late events.
+    Dates that the table lacks or got while they were filling are first written as their nightly run would see them.
+    Dates without late events are then left alone. A nightly run need only look at the `dates` that can still get any.
     """
     table = report_table(spark, output_folder(spark, target))
     facts = _facts(spark, location, dates, keep=["loaded_at"])
-    late = F.col("loaded_at") > add_seconds(midnight("event_date"), NIGHTLY_RUN_DELAY)
-    facts = checkpoint(report.summed_facts(facts.withColumn("late", late).drop("loaded_at")))
-    load_missing_dates(table, facts.where(~F.col("late")))
+    facts = checkpoint(report.summed_facts(facts.withColumn("late", F.col("loaded_at") > _nightly_run())))
+    load_unfinished_dates(table, facts, only=~F.col("late"))
     return restate_dates(table, facts, table.partitions_of(facts.where("late")))
 
 

@@ -5,16 +5,26 @@ A location is a folder that holds each table as `<name>.parquet`, be that a file
 `time`, keeps that column, and jobs then read only the dates they need.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from feedgauge.sources import files
 from feedgauge.sources.schemas import INPUT_TABLES
 
 CATALOG_PREFIX = "catalog:"
+_EXTREME_VALUES = {
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807",
+    "string": "'\U0010ffff'",
+    "date": "DATE '9999-12-31'",
+    "timestamp": "TIMESTAMP '9999-12-31 00:00:00Z'",
+}
 
 
 class SchemaError(ValueError):
@@ -69,16 +79,44 @@ def stream_table(spark: SparkSession, location: str, name: str, files_per_batch:
     return reader.schema(INPUT_TABLES[name]).parquet(path)
 
 
-def check_schema(spark: SparkSession, location: str, name: str) -> None:
-    """Raise `SchemaError` unless the stored table has every declared column, each under its declared type."""
-    found = dict(read_as_stored(spark, location, name).dtypes)
+def _check_columns(stored: DataFrame, name: str, place: str) -> None:
+    found = dict(stored.dtypes)
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
         for field in INPUT_TABLES[name]
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:
-        raise SchemaError(f"{name}: {'; '.join(problems)}")
+        raise SchemaError(f"{place}: {'; '.join(problems)}")
+
+
+def _files_that_may_lack_columns(spark: SparkSession, path: str, schema: StructType) -> Iterator[str]:
+    """An absent column reads as its default, here an extreme value. Statistics let the scan skip the sound files."""
+    defaults = {field.name: _EXTREME_VALUES[field.dataType.simpleString()] for field in schema}
+    fields = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": defaults[f.name]}) for f in schema]
+    rows = spark.read.schema(StructType(fields)).parquet(path)
+    suspects = [rows.where(f"`{name}` = {value}").select("_metadata.file_path") for name, value in defaults.items()]
+    return (unquote(row.file_path) for row in reduce(DataFrame.union, suspects).distinct().collect())
+
+
+def check_schema(spark: SparkSession, location: str, name: str) -> None:
+    """Raise `SchemaError` unless every file of the table has every declared column, each under its declared type.
+
+    The executors read all footers, and only files that they suspect are opened here.
+    """
+    if in_catalog := _catalog_name(location, name):
+        _check_columns(spark.table(in_catalog), name, in_catalog)
+        return
+    path = table_path(location, name)
+    try:
+        _check_columns(spark.read.parquet(path, mergeSchema=True), name, path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaError(f"{path}: its files hold a column under different types") from error
+    if files.is_folder(spark, path):
+        for file in _files_that_may_lack_columns(spark, path, INPUT_TABLES[name]):
+            _check_columns(spark.read.option("basePath", path).parquet(file), name, file)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Results of SQL queries as tables, read in parallel."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from feedgauge.sources.inputs import read_table
 
 LOGS = ("feed_actions", "message_actions")
+_LOG_NAME = re.compile(rf"\{{({'|'.join(LOGS)})\}}")
 
 
 def query_logs(spark: SparkSession, location: str, query: str) -> DataFrame:
     """Run Spark SQL over the logs at `location`, which the query names as {feed_actions} and {message_actions}."""
-    return spark.sql(query, **{name: read_table(spark, location, name) for name in LOGS if f"{{{name}}}" in query})
+    logs = {name: read_table(spark, location, name) for name in set(_LOG_NAME.findall(query))}
+    if not logs:
+        return spark.sql(query)
+    other_braces_escaped = _LOG_NAME.sub(r"\1", query.replace("{", "{{").replace("}", "}}"))
+    return spark.sql(other_braces_escaped, **logs)
 
 
 def query_database(
@@ -28,7 +34,7 @@ def query_database(
     Its bounds are asked for first and only place the cuts: rows beyond them and nulls are read too. `options` go to
     the JDBC source, such as the user and the fetch size.
     """
-    statement = query.format(**{name: name for name in LOGS})
+    statement = _LOG_NAME.sub(r"\1", query)
 
     def load(subquery: str, **split: object) -> DataFrame:
         reader = spark.read.format("jdbc").options(**(options or {}))

@@ -1,6 +1,7 @@
 import uuid
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,30 @@ def test_a_log_with_a_wrong_column_fails_before_anything_is_written(spark, awkwa
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("column", ["user_id", "action", "time", "age"])
+def test_a_column_that_only_a_later_file_lacks_fails_the_load(spark, tmp_path, column):
+    location = write_tables(tmp_path / "raw logs", feed_actions=[action(1, "2024-06-01")], message_actions=[])
+    pq.write_table(read_feed(spark, location).drop(column).toArrow(), f"{location}/feed_actions.parquet/z.parquet")
+    with pytest.raises(SchemaError, match=f"z.parquet: {column} is missing"):
+        ingest.event_logs_load(spark, location)
+
+
+def test_a_narrower_type_in_a_later_file_fails_but_nulls_and_extreme_values_pass(spark, tmp_path):
+    location = write_tables(tmp_path, feed_actions=[action(1, "2024-06-01", None, age=1 - 2**31)], message_actions=[])
+    assert rows_of(ingest.event_logs_load(spark, location), "kept_rows") == [(1,)]
+    narrower = read_feed(spark, location).withColumn("user_id", F.lit(1))
+    pq.write_table(narrower.toArrow(), f"{location}/feed_actions.parquet/z.parquet")
+    with pytest.raises(SchemaError, match="different types"):
+        ingest.event_logs_load(spark, location)
+
+
+def test_braces_in_a_query_are_left_alone(spark, tmp_path):
+    location = write_tables(tmp_path, feed_actions=[action(1, "2024-06-01"), action(2, "2024-06-01", os="Android")])
+    query = "SELECT user_id, '{{a}} {} {b' FROM {feed_actions} WHERE os RLIKE '^[a-zA-Z]{3}$'"
+    assert rows_of(ingest.warehouse_query_read(spark, location, query=query)) == [(1, "{{a}} {} {b")]
+    assert rows_of(ingest.warehouse_query_read(spark, location, query="SELECT '{0}'")) == [("{0}",)]
+
+
 def test_raw_logs_are_not_overwritten_by_their_own_load(spark, awkward):
     with pytest.raises(ValueError, match="target"):
         ingest.event_logs_load(spark, awkward, target=f"{awkward}/")

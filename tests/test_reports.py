@@ -94,6 +94,21 @@ def test_restatement_leaves_dates_without_late_events_untouched(spark, one_day):
     assert files_of(one_day, "2024-08-13") == untouched
 
 
+@pytest.mark.parametrize("job", [reports.daily_report_backfill, reports.daily_report_late_restatement])
+def test_a_date_that_was_written_while_it_was_filling_is_completed(spark, tmp_path, job):
+    def views_after(time):
+        location = write_tables(tmp_path, feed_actions=[action(1, time)], message_actions=[])
+        job(spark, location, target=location)
+        return rows_of(reports.report_table(spark, location).read(["2024-08-13"]).where("dimension = 'os'"), "views")
+
+    assert views_after("2024-08-13 10:00") == [(1,)]
+    assert views_after("2024-08-13 20:00") == [(2,)]
+    complete = files_of(tmp_path, "2024-08-13")
+    assert views_after("2024-08-15 10:00") == [(2,)]
+    assert files_of(tmp_path, "2024-08-13") == complete
+    assert rows_of(SnapshotTable(spark, f"{tmp_path}/daily_report_filling_dates").read()) == [(date(2024, 8, 15),)]
+
+
 def test_repaired_and_removed_rows_make_up_the_stored_report(spark, awkward, tmp_path):
     reports.stored_report_repair(spark, awkward, target=str(tmp_path))
     repaired = PartitionedTable(spark, f"{tmp_path}/repaired_report", REPORT).read()
