@@ -28,6 +28,12 @@ def student_two_sided(t: str, df: str) -> Column:
     return F.expr(f"CASE WHEN abs({t}) < 1 THEN 1 - {centre} WHEN abs({t}) >= 1 THEN {tails} END")
 
 
+def chi_square_tail(statistic: str, df: str) -> Column:
+    """The probability that chi-square with `df` degrees of freedom exceeds `statistic`."""
+    tail = _special("Gamma", "regularizedGammaQ", f"{df} / 2, {statistic} / 2")
+    return F.expr(f"CASE WHEN {statistic} IS NOT NULL THEN {tail} END")
+
+
 def flush_underflow(probability: str) -> Column:
     """Zero for probabilities so small that they have lost their precision."""
     return F.expr(f"IF({probability} < {SMALLEST_PROBABILITY}, 0, {probability})")

@@ -10,13 +10,12 @@ from feedgauge.functions.calendar import DateRange
 from feedgauge.functions.hashing import user_bucket
 from feedgauge.functions.numbers import ratio, snap_to_zero, sums
 from feedgauge.operators.events import SEGMENT, action_counts, by_dimension, dated, filter_dates
-from feedgauge.operators.joins import attach, join_null_safe
+from feedgauge.operators.joins import attach
 from feedgauge.operators.ordering import exact_quantile, running_totals
 
 TEST, CONTROL = ARMS = ("test", "control")
 EXPERIMENT = ("experiment_id",)
 ARM = ("experiment_id", "arm")
-MAX_BROADCAST_EXPERIMENTS = 100_000
 SMOOTHING_VIEWS = 5
 BUCKETS = 50
 
@@ -30,7 +29,8 @@ def in_arm(arm: str, value: str) -> Column:
 class Registry:
     """A table of experiments, each comparing `test_group` with `control_group` from `start_date` through `end_date`.
 
-    Its `size` decides whether it may be broadcast, and the `dates` and `groups` that it spans narrow the log's scan.
+    Its `size` decides whether it and its summaries may be broadcast, and the `dates` and `groups` that it spans narrow
+    the log's scan.
     """
 
     experiments: DataFrame
@@ -57,10 +57,7 @@ class Registry:
         arms = self.experiments.select("experiment_id", "start_date", "end_date", groups.alias("arm", "exp_group"))
         running = F.col("event_date").between(F.col("start_date"), F.col("end_date"))
         how = "left" if keep_unassigned else "inner"
-        if self.size <= MAX_BROADCAST_EXPERIMENTS:
-            assigned = join_null_safe(rows, F.broadcast(arms), ["exp_group"], how, condition=running)
-        else:
-            assigned = attach(rows, arms, ["exp_group"], "user_id", how, condition=running)
+        assigned = attach(rows, arms, ["exp_group"], "user_id", how, running, max_rows=len(ARMS) * self.size)
         return assigned.drop("exp_group", "start_date", "end_date")
 
     def with_blank_units(self, units: DataFrame) -> DataFrame:
@@ -96,6 +93,14 @@ def user_metrics_by_dimension(feed: DataFrame, registry: Registry, dimensions: S
     return unit_totals(by_dimension(finest, dimensions), SEGMENT)
 
 
+def first_attributes(feed: DataFrame, registry: Registry, dimensions: Sequence[str]) -> DataFrame:
+    """Each unit's `dimension_value` in each `dimension`, from its earliest row; of tied rows, the least text counts."""
+    rows = dated(registry.narrow(feed)).groupBy("user_id", "exp_group", "event_date", *dimensions)
+    earliest = registry.assign(rows.agg(F.min("time").alias("time")).repartition("user_id"))
+    first = F.min(F.struct("time", "dimension_value"))["dimension_value"].alias("dimension_value")
+    return by_dimension(earliest, dimensions).groupBy(*ARM, "user_id", "dimension").agg(first)
+
+
 def arm_summary(units: DataFrame) -> DataFrame:
     """Each arm's size, totals, pooled and mean CTR, and its units without views or with a user in the other arm too."""
     shared = F.count("*").over(Window.partitionBy("experiment_id", "user_id")) > 1
@@ -113,11 +118,14 @@ def arm_summary(units: DataFrame) -> DataFrame:
     )
 
 
-def with_derived_metrics(units: DataFrame, smoothing_views: float = SMOOTHING_VIEWS) -> DataFrame:
+def with_derived_metrics(
+    units: DataFrame, smoothing_views: float = SMOOTHING_VIEWS, max_groups: int | None = None
+) -> DataFrame:
     """Add the pooled `arm_ctr` and `control_ctr`, and two metrics that are less noisy than a user's own CTR.
 
     `smoothed_ctr` gives each unit `smoothing_views` further views at its own arm's CTR. `linearized_likes` is the
-    number of likes beyond what the unit's views would earn at the control's CTR.
+    number of likes beyond what the unit's views would earn at the control's CTR. `max_groups` is a known bound on the
+    number of experiments, which can save a shuffle of the units.
     """
     pooled = units.groupBy(*EXPERIMENT).agg(
         *[ratio(F.sum(in_arm(arm, "likes")), F.sum(in_arm(arm, "views"))).alias(f"{arm}_ctr") for arm in ARMS]
@@ -129,7 +137,7 @@ def with_derived_metrics(units: DataFrame, smoothing_views: float = SMOOTHING_VI
         "smoothed_ctr": ratio(likes + smoothing_views * arm_ctr, views + smoothing_views),
         "linearized_likes": snap_to_zero(likes - F.col("control_ctr") * views, 1e-9),
     }
-    return attach(units, pooled, EXPERIMENT, spread_by="user_id").withColumns(metrics).drop("test_ctr")
+    return attach(units, pooled, EXPERIMENT, "user_id", max_rows=max_groups).withColumns(metrics).drop("test_ctr")
 
 
 def _bucket_ctr() -> Column:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 64
+from feedgauge.runtime import shuffle_partitions
+
+MAX_BROADCAST_ROWS = 200_000
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -24,9 +26,9 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salt_of(column: str) -> Column:
-    """One of `SALTS` numbers, which depends only on the column's value and so survives retries."""
-    return F.pmod(F.xxhash64(column), SALTS).cast("int")
+def salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add `_salt`, one number per shuffle partition. It depends only on `spread_by`, and so survives retries."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)).cast("int"))
 
 
 def attach(
@@ -36,15 +38,19 @@ def attach(
     spread_by: str,
     how: str = "left",
     condition: Column | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join the few rows that `summary` has per group to the many that `rows` has, without a task per group.
 
-    There may be any number of groups, so nothing is broadcast. The join is shuffled on the keys and a salt drawn from
-    `spread_by`, which splits a hot group over `SALTS` tasks, and each task looks up its share of the summary.
+    If `max_rows`, a bound on the summary that the caller has checked, is small, the summary is broadcast and `rows`
+    stay where they are. Otherwise the join is shuffled on the keys and a salt drawn from `spread_by`, which splits a
+    hot group over all tasks, and each task looks up its share of the summary.
     """
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", salt_of(spread_by))
-    return join_null_safe(salted, copies.hint("shuffle_hash"), [*keys, "_salt"], how, condition).drop("_salt")
+    if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(summary), keys, how, condition)
+    salts = F.sequence(F.lit(0), F.lit(shuffle_partitions(rows.sparkSession) - 1))
+    copies = summary.withColumn("_salt", F.explode(salts)).hint("shuffle_hash")
+    return join_null_safe(salted(rows, spread_by), copies, [*keys, "_salt"], how, condition).drop("_salt")
 
 
 def join_periods(rows: DataFrame, periods: DataFrame, day: str) -> DataFrame:

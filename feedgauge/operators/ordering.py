@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.numbers import sums
-from feedgauge.operators.joins import attach, join_null_safe, never_broadcast, salt_of
+from feedgauge.operators.joins import attach, join_null_safe, never_broadcast, salted
 
 RANGES_PER_DOUBLING = 64
 _EXPONENTS_BELOW_ONE = 1075
@@ -62,20 +62,19 @@ def exact_quantile(value: str, counter: str, p: float) -> Column:
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, spread_by: str) -> DataFrame:
-    """The first `n` rows of each group, numbered by `row_no` from 1, with the group's size as `group_rows`.
+    """The first `n` rows of each group, numbered by `row_no` from 1.
 
-    A group is split by a salt drawn from `spread_by`. Only the first `n` rows of each part meet in one task.
+    For `n` up to a thousand, Spark has each task shuffle only its own first `n`. Beyond that, a salt drawn from
+    `spread_by` splits a group, and only the first `n` rows of each part meet in one task.
     """
-    part = Window.partitionBy("_salt", *by)
-    group = Window.partitionBy(*by)
-    leaders = (
-        rows.withColumn("_salt", salt_of(spread_by))
-        .withColumns({"row_no": F.row_number().over(part.orderBy(*order)), "group_rows": F.count("*").over(part)})
-        .where(F.col("row_no") <= n)
-    )
-    group_rows = F.sum(F.when(F.col("row_no") == 1, F.col("group_rows"))).over(group)
-    ranked = leaders.withColumns({"group_rows": group_rows, "row_no": F.row_number().over(group.orderBy(*order))})
-    return ranked.where(F.col("row_no") <= n).drop("_salt")
+
+    def leaders(candidates: DataFrame, *keys: str) -> DataFrame:
+        row_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return candidates.withColumn("row_no", row_no).where(F.col("row_no") <= n)
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leaders(salted(rows, spread_by), "_salt", *by).drop("_salt")
+    return leaders(rows, *by)
 
 
 def histogram(
@@ -86,17 +85,20 @@ def histogram(
     bins: int = 50,
     bounds: tuple[float, float] | None = None,
     spread_by: str | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Count the non-null values in equal bins: `bin_no`, `bin_low`, `bin_high` and `n_values`, empty bins included.
 
     There is one histogram per `by` and `series`, and those with the same `by` share their bins. These span `bounds`,
     or else the values from least to greatest, or one unit if all are equal. An edge belongs to the upper bin, and
-    values beyond the ends to the outer bins. `spread_by` names a column whose many values can split a large group.
+    values beyond the ends to the outer bins. `spread_by` names a column whose many values can split a large group,
+    and `max_groups` is a known bound on the combinations of `by`.
     """
     values = rows.dropna(subset=value)
     if bounds is None:
         span = F.expr(f"coalesce(nullifzero(max({value}) - min({value})), 1) AS _span")
-        values = attach(values, values.groupBy(*by).agg(F.min(value).alias("_low"), span), by, spread_by or value)
+        extents = values.groupBy(*by).agg(F.min(value).alias("_low"), span)
+        values = attach(values, extents, by, spread_by or value, max_rows=max_groups)
     else:
         values = values.withColumns({"_low": F.lit(bounds[0]), "_span": F.lit(bounds[1] - bounds[0])})
 

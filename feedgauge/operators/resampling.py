@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.hashing import random_bits
 from feedgauge.functions.numbers import ratio, sums
 from feedgauge.operators.experiments import ARM, ARMS, CONTROL, EXPERIMENT, TEST, in_arm
+from feedgauge.operators.joins import join_null_safe
 from feedgauge.operators.ordering import first_rows, histogram
 from feedgauge.operators.series import ordered_points
 from feedgauge.operators.significance import ALPHA, merged_arm_moments, ranked_values, with_welch_test
@@ -34,7 +35,9 @@ def sample_units(units: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> Da
     """`size` units of each arm, drawn uniformly without replacement, with `draw_no` and the arm's `arm_units`."""
     shuffled = units.withColumn("_lot", random_bits(seed, *ARM, "user_id"))
     drawn = first_rows(shuffled, ARM, ["_lot", "user_id"], size, spread_by="user_id")
-    return drawn.drop("_lot").withColumnsRenamed({"row_no": "draw_no", "group_rows": "arm_units"})
+    # Counting by the columns that the sample needs lets both share one scan and shuffle of the log.
+    sizes = units.groupBy(*ARM).agg(F.expr("count(likes, views) AS arm_units"))
+    return join_null_safe(drawn, sizes, ARM).drop("_lot").withColumnRenamed("row_no", "draw_no")
 
 
 def _shard_moments(values: np.ndarray, edges: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:

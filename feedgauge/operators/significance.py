@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions import statistics
-from feedgauge.functions.distributions import normal_tail, student_two_sided
-from feedgauge.functions.numbers import ratio
+from feedgauge.functions.distributions import chi_square_tail, flush_underflow, normal_tail, student_two_sided
+from feedgauge.functions.numbers import ratio, snap_to_zero
 from feedgauge.functions.statistics import TStatistic, student, welch
 from feedgauge.operators.experiments import ARM, ARMS, EXPERIMENT
 from feedgauge.operators.joins import attach
@@ -80,21 +80,40 @@ def with_rank_test(ranks: DataFrame) -> DataFrame:
     )
 
 
+def chi_square_test(observations: DataFrame, by: Sequence[str], category: str) -> DataFrame:
+    """The arms' sizes, their `n_values` of a category, and Pearson's `chi2` and `p_value` for an equal mix of those.
+
+    The test is null if an arm is empty or there are fewer than two values.
+    """
+    counts = [F.expr(f"count_if(arm = '{arm}' AND {category} IS NOT NULL) AS {arm}") for arm in ARMS]
+    sizes = {f"n_{arm}": F.sum(arm).over(Window.partitionBy(*by)) for arm in ARMS}
+    cells = observations.groupBy(*by, category).agg(*counts).withColumns(sizes)
+    gap = F.expr("pow(double(test) * n_control - double(control) * n_test, 2)")
+    chi2 = snap_to_zero(F.sum(ratio(gap, F.expr("double(n_test) * n_control * (test + control)"))), 1e-12)
+    tested = cells.groupBy(*by, *SIZES).agg(
+        F.count(category).alias("n_values"), F.when(F.count(category) >= 2, chi2).alias("chi2")
+    )
+    tested = tested.withColumn("p_value", chi_square_tail("chi2", "(n_values - 1)"))
+    return tested.withColumn("p_value", flush_underflow("p_value"))
+
+
 def _with_named_tests(moments: DataFrame, **tests: TStatistic) -> DataFrame:
     parts = {f"{name}_{part}": value for name, test in tests.items() for part, value in test._asdict().items()}
     p_values = {f"{name}_p": student_two_sided(f"{name}_t", f"{name}_df") for name in tests}
     return moments.withColumns(parts).withColumns(p_values)
 
 
-def compare_arms(observations: DataFrame, by: Sequence[str], value: str, unit: str) -> DataFrame:
+def compare_arms(
+    observations: DataFrame, by: Sequence[str], value: str, unit: str, max_groups: int | None = None
+) -> DataFrame:
     """All tests at once: `arm_moments`, `mean_diff`, the rank test, `welch_p`, `student_p`, `levene_w` and `levene_p`.
 
     Levene's test is Student's test on each value's distance from its own arm's median. `unit` names the column that
-    identifies an observation within its arm.
+    identifies an observation within its arm, and `max_groups` is a known bound on the number of comparisons.
     """
     ranks = rank_summary(observations, by, value).drop(*SIZES)
     summary = (
-        attach(observations, ranks, by, spread_by=unit)
+        attach(observations, ranks, by, spread_by=unit, max_rows=max_groups)
         .withColumn("distance", F.expr(f"abs({value} - IF(arm = 'test', median_test, median_control))"))
         .groupBy(*by)
         .agg(

@@ -19,6 +19,7 @@ from feedgauge.sources.tables import SnapshotTable
 
 PAIR = ("test_group", "control_group")
 COMPARISON = (*EXPERIMENT, "metric")
+METRICS = ("ctr", "smoothed_ctr", "linearized_likes", "bucket_ctr", "global_ctr")
 
 
 class _Study:
@@ -26,7 +27,7 @@ class _Study:
 
     def __init__(self, spark: SparkSession, location: str, dates: DateRange, pairs: Sequence[tuple[int, int]]) -> None:
         dates.require_both_ends()
-        self._spark, self._pairs = spark, pairs
+        self._spark, self._pairs, self._max_comparisons = spark, pairs, len(pairs) * len(METRICS)
         period = {"start_date": dates.first, "end_date": dates.last}
         rows = [
             {"experiment_id": number, "test_group": test, "control_group": control, **period}
@@ -36,6 +37,18 @@ class _Study:
         registry = Registry(parameter_table(spark, rows), len(rows), dates, (min(groups), max(groups)))
         self.units = registry.with_blank_units(experiments.user_metrics(read_feed(spark, location), registry))
 
+    def with_derived_metrics(self) -> DataFrame:
+        """The units with their smoothed and linearized metrics, computed once."""
+        return checkpoint(experiments.with_derived_metrics(self.units, max_groups=len(self._pairs)))
+
+    def compare(self, observations: DataFrame) -> DataFrame:
+        """All tests, for each pair and metric."""
+        return significance.compare_arms(observations, COMPARISON, "value", "unit", self._max_comparisons)
+
+    def histograms(self, observations: DataFrame) -> DataFrame:
+        """Both arms' histograms, for each pair and metric."""
+        return histogram(observations, "value", COMPARISON, ["arm"], spread_by="unit", max_groups=self._max_comparisons)
+
     def publish(self, results: DataFrame, path: str) -> DataFrame:
         """Store `results` with the groups that each of the study's experiment ids stands for, and read them back."""
         groups = zip(PAIR, zip(*self._pairs, strict=True), strict=True)
@@ -47,10 +60,6 @@ def _observations(rows: DataFrame, unit: str, *metrics: str) -> DataFrame:
     return melt_metrics(rows.withColumn("unit", F.col(unit).cast("bigint")), [*ARM, "unit"], metrics)
 
 
-def _histograms(observations: DataFrame) -> DataFrame:
-    return histogram(observations, "value", COMPARISON, series=["arm"], spread_by="unit")
-
-
 def aa_subsample_tests(
     spark: SparkSession,
     location: str,
@@ -92,7 +101,7 @@ def aa_split_check(
         return resampling.false_positive_rate(tests)
 
     def test_everyone() -> DataFrame:
-        study.publish(_histograms(_observations(units, "user_id", "ctr")), f"{folder}/aa_ctr_histogram")
+        study.publish(study.histograms(_observations(units, "user_id", "ctr")), f"{folder}/aa_ctr_histogram")
         return checkpoint(significance.with_welch_test(significance.arm_moments(units, EXPERIMENT, "ctr")))
 
     rate, overall = concurrently(spark, test_subsamples, test_everyone)
@@ -121,18 +130,18 @@ def ab_ctr_analysis(
     It also writes `ab_bootstrap_draws`, and `ab_histograms` of the three metrics and of the draws' `global_ctr`.
     """
     study, folder = _Study(spark, location, dates, [groups]), output_folder(spark, target)
-    units = checkpoint(experiments.with_derived_metrics(study.units))
+    units = study.with_derived_metrics()
     buckets = checkpoint(_observations(experiments.bucket_ctr(units), "bucket", "bucket_ctr"))
     observations = _observations(units, "user_id", "ctr", "smoothed_ctr").unionByName(buckets)
 
     def test() -> DataFrame:
-        results = significance.compare_arms(observations, COMPARISON, "value", unit="unit")
+        results = study.compare(observations)
         return checkpoint(results.select("metric", *SIZES, "welch_p", "levene_p", "rank_p", "superiority"))
 
     def chart() -> None:
         draws = resampling.poisson_bootstrap(units.dropna(subset="arm"), replicates, seed)
         draws = _observations(study.publish(draws, f"{folder}/ab_bootstrap_draws"), "replicate", "global_ctr")
-        study.publish(_histograms(observations.unionByName(draws)), f"{folder}/ab_histograms")
+        study.publish(study.histograms(observations.unionByName(draws)), f"{folder}/ab_histograms")
 
     return concurrently(spark, test, chart)[0]
 
@@ -151,16 +160,16 @@ def ab_linearized_analysis(
     `linearized_histograms`.
     """
     study, folder = _Study(spark, location, dates, pairs), output_folder(spark, target)
-    units = checkpoint(experiments.with_derived_metrics(study.units))
+    units = study.with_derived_metrics()
     observations = _observations(units, "user_id", "ctr", "linearized_likes")
 
     def score() -> DataFrame:
-        results = significance.with_chosen_t_test(significance.compare_arms(observations, COMPARISON, "value", "unit"))
+        results = significance.with_chosen_t_test(study.compare(observations))
         scorecard = study.publish(results.select(*COMPARISON, *SCORECARD), f"{folder}/linearized_scorecard")
         study.publish(significance.sensitivity(scorecard, EXPERIMENT, "t_test_p"), f"{folder}/linearized_sensitivity")
         return scorecard.select(*PAIR, "metric", *SCORECARD)
 
     def chart() -> None:
-        study.publish(_histograms(observations), f"{folder}/linearized_histograms")
+        study.publish(study.histograms(observations), f"{folder}/linearized_histograms")
 
     return concurrently(spark, score, chart)[0]

@@ -24,14 +24,16 @@ def _registry(spark: SparkSession, location: str) -> Registry:
     return Registry.of(read_table(spark, location, "experiments"))
 
 
-def _units_of_every_experiment(spark: SparkSession, location: str) -> DataFrame:
+def _units(spark: SparkSession, location: str, with_blanks: bool = False) -> tuple[DataFrame, int]:
+    """All units, optionally with a blank one per experiment, and the number of experiments."""
     registry = _registry(spark, location)
-    return registry.with_blank_units(experiments.user_metrics(read_feed(spark, location), registry))
+    units = experiments.user_metrics(read_feed(spark, location), registry)
+    return registry.with_blank_units(units) if with_blanks else units, registry.size
 
 
 def experiment_user_metrics(spark: SparkSession, location: str) -> DataFrame:
     """Give the likes, views and CTR of every user in every arm."""
-    return experiments.user_metrics(read_feed(spark, location), _registry(spark, location))
+    return _units(spark, location)[0]
 
 
 def experiment_units_preview(spark: SparkSession, location: str, *, rows: int = 5) -> DataFrame:
@@ -45,23 +47,36 @@ def experiment_arm_summary(spark: SparkSession, location: str) -> DataFrame:
     return experiments.arm_summary(experiment_user_metrics(spark, location))
 
 
+def experiment_balance_check(
+    spark: SparkSession, location: str, *, dimensions: Sequence[str] = ("source", "os", "gender", "age")
+) -> DataFrame:
+    """Check the splitter on who was assigned: do an experiment's arms differ in their mix of each dimension?"""
+    registry = _registry(spark, location)
+    units = experiments.first_attributes(read_feed(spark, location), registry, dimensions)
+    blanks = registry.experiments.select(*EXPERIMENT, F.explode(F.lit(list(dimensions))).alias("dimension"))
+    units = units.unionByName(blanks, allowMissingColumns=True)
+    return significance.chi_square_test(units, [*EXPERIMENT, "dimension"], "dimension_value")
+
+
 def experiment_t_tests(spark: SparkSession, location: str) -> DataFrame:
     """Run Welch's and Student's t-test on user CTR."""
-    moments = significance.arm_moments(_units_of_every_experiment(spark, location), EXPERIMENT, "ctr")
+    units, _ = _units(spark, location, with_blanks=True)
+    moments = significance.arm_moments(units, EXPERIMENT, "ctr")
     return significance.with_both_t_tests(moments).select(*EXPERIMENT, "method", *SIZES, *MEANS, "t", "df", "p_value")
 
 
 def experiment_variance_test(spark: SparkSession, location: str) -> DataFrame:
     """Check by the median-centred Levene test whether user CTR varies equally in both arms."""
-    units = checkpoint(_units_of_every_experiment(spark, location))
-    return significance.compare_arms(units, EXPERIMENT, "ctr", unit="user_id").selectExpr(
+    units, size = _units(spark, location, with_blanks=True)
+    return significance.compare_arms(checkpoint(units), EXPERIMENT, "ctr", "user_id", max_groups=size).selectExpr(
         *EXPERIMENT, *SIZES, "median_test", "median_control", "levene_w AS w", "levene_p AS p_value"
     )
 
 
 def experiment_rank_test(spark: SparkSession, location: str) -> DataFrame:
     """Run the Mann-Whitney test on user CTR, and give the exact chance that a test user beats a control user."""
-    ranks = significance.rank_summary(_units_of_every_experiment(spark, location), EXPERIMENT, "ctr")
+    units, _ = _units(spark, location, with_blanks=True)
+    ranks = significance.rank_summary(units, EXPERIMENT, "ctr")
     return significance.with_rank_test(ranks).selectExpr(
         *EXPERIMENT, *SIZES, "wins", "ties", "u", "superiority", "rank_p AS p_value"
     )
@@ -69,16 +84,18 @@ def experiment_rank_test(spark: SparkSession, location: str) -> DataFrame:
 
 def experiment_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Run every test on user CTR, smoothed CTR and linearized likes; a check of the variances picks the t-test."""
-    units = checkpoint(experiments.with_derived_metrics(_units_of_every_experiment(spark, location)))
+    units, size = _units(spark, location, with_blanks=True)
+    units = checkpoint(experiments.with_derived_metrics(units, max_groups=size))
     observations = melt_metrics(units, [*ARM, "user_id"], UNIT_METRICS)
-    results = significance.compare_arms(observations, [*EXPERIMENT, "metric"], "value", unit="user_id")
+    comparisons = size * len(UNIT_METRICS)
+    results = significance.compare_arms(observations, [*EXPERIMENT, "metric"], "value", "user_id", comparisons)
     return significance.with_chosen_t_test(results).select(*EXPERIMENT, "metric", *SCORECARD)
 
 
 def ctr_histogram(spark: SparkSession, location: str, *, bins: int = 50) -> DataFrame:
     """Count each arm's users by CTR, on bins that the arms of an experiment share."""
-    units = checkpoint(experiment_user_metrics(spark, location))
-    counts = histogram(units, "ctr", EXPERIMENT, series=["arm"], bins=bins, spread_by="user_id")
+    units, size = _units(spark, location)
+    counts = histogram(checkpoint(units), "ctr", EXPERIMENT, ["arm"], bins, spread_by="user_id", max_groups=size)
     return counts.withColumnRenamed("n_values", "n_units")
 
 
@@ -96,13 +113,15 @@ def approx_ctr_quantiles(spark: SparkSession, location: str, *, accuracy: int =
 
 def smoothed_user_ctr(spark: SparkSession, location: str, *, smoothing_views: float = SMOOTHING_VIEWS) -> DataFrame:
     """Shrink each user's CTR towards that of their arm, so that users with few views add less noise."""
-    units = experiments.with_derived_metrics(experiment_user_metrics(spark, location), smoothing_views)
+    units, size = _units(spark, location)
+    units = experiments.with_derived_metrics(units, smoothing_views, max_groups=size)
     return units.select(*ARM, "user_id", "ctr", "arm_ctr", "smoothed_ctr")
 
 
 def linearized_user_likes(spark: SparkSession, location: str) -> DataFrame:
     """Turn the ratio CTR into a sum per user: the likes beyond what the control's CTR would give."""
-    units = experiments.with_derived_metrics(experiment_user_metrics(spark, location))
+    units, size = _units(spark, location)
+    units = experiments.with_derived_metrics(units, max_groups=size)
     return units.select(*ARM, "user_id", "likes", "views", "ctr", "control_ctr", "linearized_likes")
 
 
@@ -114,14 +133,16 @@ def bucket_ctr_metrics(spark: SparkSession, location: str, *, buckets: int = BUC
 
 def bucket_tests(spark: SparkSession, location: str, *, buckets: int = BUCKETS) -> DataFrame:
     """Compare the arms with hash buckets, not users, as the observations."""
-    observations = checkpoint(experiments.bucket_ctr(_units_of_every_experiment(spark, location), buckets))
-    results = significance.compare_arms(observations, EXPERIMENT, "bucket_ctr", unit="bucket")
+    units, size = _units(spark, location, with_blanks=True)
+    observations = checkpoint(experiments.bucket_ctr(units, buckets))
+    results = significance.compare_arms(observations, EXPERIMENT, "bucket_ctr", "bucket", max_groups=size)
     return results.select(*EXPERIMENT, *SIZES, "levene_p", "welch_p", "rank_p", "superiority")
 
 
 def metric_sensitivity(spark: SparkSession, location: str) -> DataFrame:
     """Tell whether smoothed CTR and linearized likes give a smaller Welch p-value than raw CTR."""
-    units = experiments.with_derived_metrics(_units_of_every_experiment(spark, location))
+    units, size = _units(spark, location, with_blanks=True)
+    units = experiments.with_derived_metrics(units, max_groups=size)
     moments = significance.arm_moments(melt_metrics(units, ARM, UNIT_METRICS), [*EXPERIMENT, "metric"], "value")
     tests = significance.with_welch_test(moments).withColumn("p_value", flush_underflow("p_value"))
     return significance.sensitivity(tests, EXPERIMENT, "p_value")

@@ -1,6 +1,6 @@
 """The results of the jobs over all experiments in DuckDB SQL."""
 
-from feedgauge.plans.shared_sql import BOTH_ARMS, CTR, FEED, LIKES, VIEWS, all_tests, by_dimension, t_test
+from feedgauge.plans.shared_sql import BOTH_ARMS, CTR, FEED, LIKES, VIEWS, all_tests, by_dimension, normal_tail, t_test
 
 # The five primes of the XXH64 hash, in their order.
 _PRIMES = (
@@ -142,3 +142,26 @@ standings AS (
     WHERE arm_rows.event_date <= look.event_date GROUP BY ALL)
 SELECT experiment_id, event_date, n_test, n_control, mean_test, mean_control, p_value
 FROM {t_test("standings", "experiment_id, event_date")}"""
+
+# For whole degrees of freedom, the chi-square tail is a finite sum, plus a normal tail if they are odd.
+EXPERIMENT_BALANCE = f"""{with_units()},
+firsts AS (
+    SELECT * FROM {by_dimension("arm_rows", "source", "os", "gender", "age")}
+    QUALIFY row_number() OVER (PARTITION BY experiment_id, arm, user_id, dimension ORDER BY time, dimension_value) = 1),
+cells AS (
+    SELECT *, sum(a) OVER mix AS n_a, sum(b) OVER mix AS n_b, nullif((a + b) * n_a / (n_a + n_b), 0) AS expected_a,
+           nullif((a + b) * n_b / (n_a + n_b), 0) AS expected_b
+    FROM (SELECT experiment_id, dimension, count(*) FILTER (arm = 'test') AS a, count(*) FILTER (arm = 'control') AS b
+          FROM firsts GROUP BY experiment_id, dimension, dimension_value)
+    WINDOW mix AS (PARTITION BY experiment_id, dimension)),
+tests AS (
+    SELECT experiment_id, dimension, coalesce(sum(a), 0)::BIGINT AS n_test, coalesce(sum(b), 0)::BIGINT AS n_control,
+           count(a) AS n_values,
+           CASE WHEN count(a) > 1 THEN sum((a - expected_a) ** 2 / expected_a + (b - expected_b) ** 2 / expected_b)
+           END AS chi2
+    FROM (SELECT experiment_id, unnest(['source', 'os', 'gender', 'age']) AS dimension FROM experiments)
+    LEFT JOIN cells USING (experiment_id, dimension) GROUP BY ALL)
+SELECT *, CASE WHEN chi2 = 0 THEN 1 WHEN chi2 > 0 THEN (n_values - 1) % 2 * 2 * {normal_tail("sqrt(chi2)")} + coalesce(
+    list_sum([exp(k / 2 * ln(chi2 / 2) - chi2 / 2 - lgamma(k / 2 + 1)) FOR k IN range(n_values - 3, -1, -2)]), 0)
+    END AS p_value
+FROM tests"""

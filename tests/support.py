@@ -38,6 +38,12 @@ def message(user_id, receiver_id, time, **fields):
     return _event(user_id, time, {"receiver_id": receiver_id, **fields})
 
 
+def experiment(experiment_id=1, first="2024-06-01", last="2024-06-07"):
+    """An experiment that tests group 2 against group 1."""
+    dates = {"start_date": at(first).date(), "end_date": at(last).date()}
+    return {"experiment_id": experiment_id, "test_group": 2, "control_group": 1, **dates}
+
+
 def write_tables(folder, **tables):
     """Add one file of rows to each named input table in a folder, and return the folder as a location."""
     for name, rows in tables.items():

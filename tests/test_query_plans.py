@@ -17,6 +17,7 @@ SINGLE_PLAN_JOBS = [
     "experiment_retention",
     "weekly_audience_by_product",
     "experiment_rank_test",
+    "experiment_balance_check",
     "metric_sensitivity",
     "bucket_ctr_metrics",
     "experiment_daily_progress",
@@ -48,7 +49,7 @@ def test_the_feed_is_scanned_once_and_nothing_is_forced_through_one_task(session
     plan = executed_plan(JOBS[name](session, awkward), capsys)
     assert len(re.findall("FileScan.*feed_actions", plan)) == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
-    assert set(re.findall(r"BroadcastHashJoin [^#]*?(\w+)#", plan)) <= {"exp_group"}
+    assert set(re.findall(r"BroadcastHashJoin [^#]*?(\w+)#", plan)) <= {"exp_group", "experiment_id"}
 
 
 @pytest.mark.parametrize("name", ["lapsed_users", "user_activity_daily", "cohort_table_upsert"])
@@ -73,8 +74,27 @@ def test_a_log_stored_by_date_is_pruned_by_date(session, awkward, tmp_path, caps
 def test_attaching_a_summary_spreads_a_hot_group(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(40_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")))
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    rows = session.range(40_000).withColumn("key", F.when(F.col("id") % 100 == 0, F.col("id")))
     joined = attach(rows, rows.groupBy("key").count(), ["key"], spread_by="id").where("count > 0")
     sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000
-    assert max(sizes) < 10_000
+    assert max(sizes) < 1_500
+    assert sum(size > 100 for size in sizes) > 100
+
+
+@pytest.mark.parametrize(
+    "name", ["smoothed_user_ctr", "linearized_user_likes", "ctr_histogram", "experiment_scorecard", "bucket_tests"]
+)
+def test_units_are_not_shuffled_to_meet_the_summaries_of_a_small_registry(session, awkward, capsys, name):
+    assert "_salt" not in executed_plan(JOBS[name](session, awkward), capsys)
+
+
+def test_a_sample_is_cut_down_before_it_is_shuffled(session, awkward, capsys):
+    assert re.search("WindowGroupLimit.*500, Partial", executed_plan(JOBS["arm_user_sample"](session, awkward), capsys))
+
+
+@pytest.mark.parametrize("name", ["retention_by_source", "retention_cohort_week", "experiment_retention"])
+def test_retention_scans_are_bounded_at_both_ends(session, awkward, capsys, name):
+    (scan,) = re.findall("FileScan.*feed_actions.*", executed_plan(JOBS[name](session, awkward), capsys))
+    assert "GreaterThanOrEqual(time," in scan and "LessThan(time," in scan

@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.operators import experiments, significance
+from feedgauge.operators import joins, significance
 from feedgauge.operators.ordering import exact_quantile, first_rows, histogram, running_totals
 from feedgauge.plans import experiments_sql
 from feedgauge.plans.ab_studies import ab_ctr_analysis, ab_linearized_analysis
-from feedgauge.plans.experiments import experiment_user_metrics
+from feedgauge.plans.experiments import ctr_histogram, experiment_scorecard, experiment_user_metrics
 from feedgauge.sources.tables import SnapshotTable
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -80,20 +80,21 @@ def test_histogram_edges_go_up_and_the_maximum_goes_to_the_last_bin(spark):
     }
 
 
-def test_first_rows_know_the_size_of_their_whole_group(spark):
-    rows = observations(spark, large=(range(1000), []), small=([5], []))
-    first = first_rows(rows, ["case"], [F.desc("value")], 2, spread_by="unit")
-    assert rows_of(first, "case", "row_no", "value", "group_rows") == [
-        ("large", 1, 999, 1000),
-        ("large", 2, 998, 1000),
-        ("small", 1, 5, 1),
-    ]
+@pytest.mark.parametrize("n", [2, 1200])
+def test_first_rows_of_large_and_small_groups(spark, n):
+    rows = observations(spark, large=(range(3000), []), small=([5], []))
+    first = rows_of(first_rows(rows, ["case"], [F.desc("value")], n, spread_by="unit"), "case", "row_no", "value")
+    assert first == [*[("large", row_no, 3000 - row_no) for row_no in range(1, n + 1)], ("small", 1, 5)]
 
 
-def test_a_registry_too_large_to_broadcast_gives_the_same_units(spark_far_from_utc, awkward, monkeypatch):
-    monkeypatch.setattr(experiments, "MAX_BROADCAST_EXPERIMENTS", 2)
-    units = experiment_user_metrics(spark_far_from_utc, awkward)
-    assert_same_rows(units, run_sql(awkward, experiments_sql.EXPERIMENT_USER_METRICS))
+def test_a_registry_too_large_to_broadcast_gives_the_same_results(spark_far_from_utc, awkward, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    for job, statement in [
+        (experiment_user_metrics, experiments_sql.EXPERIMENT_USER_METRICS),
+        (experiment_scorecard, experiments_sql.EXPERIMENT_SCORECARD),
+        (ctr_histogram, experiments_sql.CTR_HISTOGRAM),
+    ]:
+        assert_same_rows(job(spark_far_from_utc, awkward), run_sql(awkward, statement))
 
 
 def test_ctr_study_delivers_draws_and_histograms(spark, sample, tmp_path):
