@@ -55,13 +55,17 @@ def cohort_retention(members: DataFrame, by: Sequence[str] = (), max_days: int |
     """The retention matrix: one cell per cohort and date on which a member was active.
 
     `days` is negative for activity in another segment before the start. With `max_days`, only days 0 through that
-    one are counted. Every member is active on day 0, so that cell gives the cohort's size.
+    one are counted.
     """
     active = members.withColumn("action_dt", F.explode("active_days"))
     active = active.withColumn("days", F.datediff("action_dt", "start_dt"))
     if max_days is not None:
         active = active.where(F.col("days").between(0, max_days))
-    cells = active.groupBy(*by, "start_dt", "days").agg(F.count("*").alias("retained_users"))
+    return with_cohort_sizes(active.groupBy(*by, "start_dt", "days").agg(F.count("*").alias("retained_users")), by)
+
+
+def with_cohort_sizes(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The matrix from its cells' `retained_users`. Every member is active on day 0, so that cell gives the size."""
     size = F.max(F.when(F.col("days") == 0, F.col("retained_users"))).over(Window.partitionBy(*by, "start_dt"))
     return _matrix_columns(cells.withColumn("cohort_size", size), by)
 
@@ -100,13 +104,11 @@ def retention_curve(cells: DataFrame, by: Sequence[str], size_name: str = "users
     )
 
 
-def activity_spans(events: DataFrame, by: Sequence[str], known: DataFrame | None = None) -> DataFrame:
-    """Each user's first and last active date per segment, `start_dt` and `last_dt`, widening any `known` spans.
-
-    Least and greatest dates depend neither on the order of loads nor on their repetition.
-    """
-    day = F.col("event_date")
-    spans = dated(events).select("user_id", *by, day.alias("start_dt"), day.alias("last_dt"))
-    if known is not None:
-        spans = spans.unionByName(known.select(spans.columns))
+def merged_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One span per user and segment that encloses all given. Neither their order nor repeats matter."""
     return spans.groupBy("user_id", *by).agg(F.min("start_dt").alias("start_dt"), F.max("last_dt").alias("last_dt"))
+
+
+def activity_spans(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each user's first and last active date per segment, `start_dt` and `last_dt`."""
+    return merged_spans(dated(events).withColumns(dict.fromkeys(["start_dt", "last_dt"], F.col("event_date"))), by)

@@ -12,19 +12,24 @@ from feedgauge.operators import audience, retention
 from feedgauge.operators.events import SEGMENT, by_dimension, filter_dates
 from feedgauge.operators.experiments import ARM, Registry
 from feedgauge.operators.impact import campaign_periods
-from feedgauge.operators.joins import attach, join_periods, never_broadcast
+from feedgauge.operators.joins import join_periods, never_broadcast
 from feedgauge.plans import defaults
 from feedgauge.runtime import output_folder
+from feedgauge.sources.cohorts import CohortTable
 from feedgauge.sources.inputs import read_feed, read_messages, read_table
-from feedgauge.sources.tables import SnapshotTable
 
 SOURCE = ("source",)
 
 
-def _recent_cohorts(feed: DataFrame, run_date: date, lookback_days: int | None) -> DataFrame:
+def _week_after(day: date | None) -> date | None:
+    """The last date that matters to the first week of users who start by `day`."""
+    return None if day is None else day + min(timedelta(retention.FIRST_WEEK), date.max - day)
+
+
+def _recent_cohorts(feed: DataFrame, run_date: date, lookback_days: int | None, starts: DateRange) -> DataFrame:
     """Users start on their first date within the look-back, so those who were active before it look new."""
     since = None if lookback_days is None else run_date - timedelta(lookback_days)
-    return retention.assign_cohorts(filter_dates(feed, DateRange(first=since)), SOURCE)
+    return retention.assign_cohorts(filter_dates(feed, DateRange(since, _week_after(starts.last))), SOURCE)
 
 
 def retention_by_source(
@@ -41,7 +46,7 @@ def retention_by_source(
     The percentage is weighted by cohort size. Days on which nobody of a cohort came back are left out, unless
     `dense` counts those up to the run date as zero.
     """
-    members = _recent_cohorts(read_feed(spark, location), run_date, lookback_days)
+    members = _recent_cohorts(read_feed(spark, location), run_date, lookback_days, cohort_week)
     cells = retention.first_week_retention(members, SOURCE, cohort_week, dense_through=run_date if dense else None)
     return retention.weighted_retention(cells, SOURCE)
 
@@ -56,7 +61,7 @@ def retention_cohort_week(
     cohort_week: DateRange = defaults.COHORT_WEEK,
 ) -> DataFrame:
     """Show the day 1 to 7 retention of each daily cohort of one week, for the given sources."""
-    members = _recent_cohorts(read_feed(spark, location), run_date, lookback_days)
+    members = _recent_cohorts(read_feed(spark, location), run_date, lookback_days, cohort_week)
     return retention.first_week_retention(members.where(F.col("source").isin(*sources)), SOURCE, cohort_week)
 
 
@@ -84,11 +89,13 @@ def retention_by_segment(
 
 def campaign_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """Compare the first-week retention of the users who arrived before, during and after each campaign."""
-    members = retention.assign_cohorts(read_feed(spark, location), SOURCE)
+    periods = campaign_periods(read_table(spark, location, "campaigns"))
+    dates = DateRange(last=_week_after(periods.agg(F.max("last_day")).first()[0]))
+    members = retention.assign_cohorts(filter_dates(read_feed(spark, location), dates), SOURCE)
     cells = retention.cohort_retention(members, SOURCE, retention.FIRST_WEEK)
     is_start, users = F.col("days") == 0, F.col("retained_users")
     return (
-        join_periods(cells, campaign_periods(read_table(spark, location, "campaigns")), "start_dt")
+        join_periods(cells, periods, "start_dt")
         .groupBy("campaign_id", "period", *SOURCE)
         .agg(
             F.sum(F.when(is_start, users)).alias("new_users"),
@@ -101,23 +108,13 @@ def campaign_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
 def experiment_retention(spark: SparkSession, location: str) -> DataFrame:
     """Give each arm's retention on days 1 to 7 after its users entered the experiment; any later activity counts."""
     registry = Registry.of(read_table(spark, location, "experiments"))
-    days = registry.assign(retention.user_days(read_feed(spark, location), ["exp_group"]), keep_unassigned=True)
+    feed = filter_dates(read_feed(spark, location), DateRange(registry.dates.first, _week_after(registry.dates.last)))
+    days = registry.assign(retention.user_days(feed, ["exp_group"]), keep_unassigned=True)
     entrants = retention.cohort_members(days, ARM).dropna(subset="arm")
     cells = retention.first_week_retention(entrants, ARM, dense_through=retention.FIRST_WEEK)
     return retention.retention_curve(cells, ARM, size_name="arm_users")
 
 
-def merge_into_cohort_table(table: SnapshotTable, load: DataFrame) -> None:
-    """Insert a feed load's new user and source pairs, and widen the dates of known ones. Repeating it is harmless."""
-    table.publish(retention.activity_spans(load, SOURCE, known=table.read() if table.exists() else None))
-
-
-def read_cohort_table(table: SnapshotTable) -> DataFrame:
-    """The cohort table with `cohort_size`, which is counted on reading since one late row can change it for many."""
-    members, cohort = table.read(), [*SOURCE, "start_dt"]
-    return attach(members, members.groupBy(cohort).agg(F.count("*").alias("cohort_size")), cohort, spread_by="user_id")
-
-
 def cohort_table_upsert(
     spark: SparkSession,
     location: str,
@@ -129,12 +126,12 @@ def cohort_table_upsert(
 
     The rows loaded since `loaded_since` are merged in. An absent table is first filled from those loaded earlier.
     """
-    table = SnapshotTable(spark, f"{output_folder(spark, target)}/cohorts")
+    table = CohortTable(spark, f"{output_folder(spark, target)}/cohorts", SOURCE)
     feed, is_new = read_feed(spark, location), F.col("loaded_at") >= instant(epoch_seconds(loaded_since))
     if not table.exists():
-        merge_into_cohort_table(table, feed.where(~is_new))
-    merge_into_cohort_table(table, feed.where(is_new))
-    return read_cohort_table(table)
+        table.merge(feed.where(~is_new))
+    table.merge(feed.where(is_new))
+    return table.read()
 
 
 def weekly_audience(

@@ -59,7 +59,7 @@ class PartitionedTable:
         if partitions is None:
             folders = [self.path] if self.exists() else []
         else:
-            folders = [self._folder(value) for value in sorted(set(partitions).intersection(self.partitions()))]
+            folders = [self._folder(value) for value in sorted(set(partitions)) if self.has_partition(value)]
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -131,16 +131,21 @@ class SnapshotTable:
     spark: SparkSession
     path: str
 
+    def version(self) -> int | None:
+        """The number of the newest complete version, if there is one."""
+        newest_first = sorted(self._versions(), reverse=True)
+        return next((n for n in newest_first if files.exists(self.spark, f"{self.path}/version={n}/_SUCCESS")), None)
+
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return self._current() is not None
+        return self.version() is not None
 
     def read(self) -> DataFrame:
         """The current content."""
-        folder = self._current()
-        if folder is None:
+        version = self.version()
+        if version is None:
             raise FileNotFoundError(f"no complete version under {self.path}")
-        return self.spark.read.parquet(folder)
+        return self.spark.read.parquet(f"{self.path}/version={version}")
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them as read back."""
@@ -151,10 +156,6 @@ class SnapshotTable:
     def _versions(self) -> list[int]:
         return [int(value) for value in files.partition_values(self.spark, self.path, "version")]
 
-    def _current(self) -> str | None:
-        folders = (f"{self.path}/version={version}" for version in sorted(self._versions(), reverse=True))
-        return next((folder for folder in folders if files.exists(self.spark, f"{folder}/_SUCCESS")), None)
-
 
 def deliver(spark: SparkSession, folder: str, **results: DataFrame) -> dict[str, DataFrame]:
     """Publish a study's results side by side, each as a snapshot table of its name, and return them as read back."""

@@ -1,9 +1,12 @@
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
+
 from feedgauge.functions.calendar import DateRange
 from feedgauge.operators import retention
 from feedgauge.plans import retention_sql
 from feedgauge.plans.retention import cohort_table_upsert, retention_by_source, weekly_audience
+from feedgauge.sources.cohorts import CohortTable
 from feedgauge.sources.inputs import read_feed
 from tests.support import action, assert_same_rows, rows_of, run_sql, write_tables
 
@@ -58,3 +61,17 @@ def test_a_late_row_moves_its_user_to_an_earlier_cohort(spark, tmp_path):
         (1, None, date(2024, 7, 30), date(2024, 7, 30), 1),
         (2, None, date(2024, 7, 28), date(2024, 7, 30), 1),
     ]
+
+
+def test_a_load_writes_only_the_pairs_that_it_changes_until_they_are_many(spark, tmp_path):
+    table = CohortTable(spark, f"{tmp_path}/cohorts", ["source"])
+
+    def rows_stored_after(day, users):
+        table.merge(read_feed(spark, write_tables(tmp_path / day, feed_actions=[action(user, day) for user in users])))
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("cohorts/*/*.parquet"))
+
+    assert rows_stored_after("2024-07-01", range(100)) == 100
+    assert rows_stored_after("2024-07-03", [7]) == 101
+    assert rows_stored_after("2024-07-02", [7]) == 101
+    assert rows_stored_after("2024-06-30", range(60)) == 101 + 60 + 100
+    assert rows_of(table.read().where("user_id = 7")) == [(7, "ads", date(2024, 6, 30), date(2024, 7, 3), 60)]
