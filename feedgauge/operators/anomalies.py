@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedgauge.functions.calendar import QUARTER_HOUR, add_seconds
 from feedgauge.functions.messages import alert_text
 from feedgauge.functions.numbers import interpolated_quantile, ratio, snap_to_zero
+from feedgauge.operators.series import ordered_points
 
 ALERT_MARGIN = 1e-9
 _ZERO_TOLERANCE = 1e-12
@@ -98,6 +100,15 @@ def flag_alerts(bands: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def alert_charts(alerts: DataFrame, series: DataFrame, buckets: int, rule: BandRule = ALERT_RULE) -> DataFrame:
+    """Each alert's `chart`: its metric over the quarter-hours that end with it, with bands drawn from those alone."""
+    steps_back = alerts.select("metric", F.col("ts").alias("alert_ts"), F.explode(F.lit(list(range(buckets)))))
+    shown = steps_back.select("metric", "alert_ts", add_seconds("alert_ts", -F.col("col") * QUARTER_HOUR).alias("ts"))
+    points = centred_bands(shown.join(series.select("metric", "ts", "value"), ["metric", "ts"]), rule, ["alert_ts"])
+    charts = points.groupBy("metric", "alert_ts").agg(ordered_points("ts", "value", "low", "up").alias("chart"))
+    return charts.withColumnRenamed("alert_ts", "ts")
+
+
 def sweep_rules(
     series: DataFrame, multipliers: Sequence[float], windows: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:

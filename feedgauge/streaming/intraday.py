@@ -1,43 +1,26 @@
 """Quarter-hour metrics and alerts from the live logs."""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import MINUTE, QUARTER_HOUR, add_seconds, bucket_start
-from feedgauge.functions.numbers import sums
+from feedgauge.functions.calendar import DAY, QUARTER_HOUR, bucket_start, utc_date
+from feedgauge.functions.numbers import ratio
 from feedgauge.operators import anomalies, engagement
 from feedgauge.operators.anomalies import ALERT_RULE, BandRule
-from feedgauge.operators.engagement import INTRADAY_METRICS
-from feedgauge.operators.events import action_counts, dated, is_attributable
+from feedgauge.operators.engagement import FEED_COUNTERS, INTRADAY_METRICS
+from feedgauge.operators.events import action_counts, dated
 from feedgauge.operators.series import melt_metrics
 from feedgauge.runtime import checkpoint, concurrently, output_folder
 from feedgauge.sources.inputs import stream_table
 from feedgauge.sources.outbox import Outbox, entries
 from feedgauge.sources.tables import PartitionedTable, no_rows
-from feedgauge.streaming.run import BatchTable, Handover, PartialSums, run_stream
+from feedgauge.streaming.closing import CLOSED_BUCKETS, Closing, run_on_closed_buckets
+from feedgauge.streaming.run import BatchTable, Handover, RunningSums, changed_keys, run_stream, with_running_totals
 
-
-@dataclass(frozen=True)
-class Closing:
-    """When a quarter-hour is final, by the clock of the loads.
-
-    Rows count if they were loaded within `wait_minutes` of its end. Loads must arrive in order across both logs; if
-    one log's files can trail the other's, `lag_minutes` holds the result back that much longer.
-    """
-
-    wait_minutes: int = 60
-    lag_minutes: int = 0
-
-
-def _user_buckets(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("event_date", "ts", "user_id").agg(*sums("views", "likes"))
-
-
-def _feed_buckets(counts: DataFrame) -> DataFrame:
-    return engagement.with_time_labels(engagement.feed_kpis(counts, ["ts"], "feed_users"))
+CHART_BUCKETS = DAY // QUARTER_HOUR
+_USER_BUCKET = ("ts", "user_id")
 
 
 def stream_feed_intraday(
@@ -48,56 +31,29 @@ def stream_feed_intraday(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the table `feed_intraday` of quarter-hour feed metrics current, correcting it however late events arrive."""
+    """Keep the table `feed_intraday` of quarter-hour feed metrics current, correcting it however late events arrive.
+
+    A batch adds its views and likes, and those users whose total in a quarter-hour comes from this batch alone.
+    """
     folder = output_folder(spark, target)
     feed = action_counts(dated(stream_table(spark, location, "feed_actions", files_per_batch)))
-    counts = feed.select("event_date", bucket_start("time", QUARTER_HOUR).alias("ts"), "user_id", "views", "likes")
-    partial_sums = PartialSums(spark, f"{folder}/feed_intraday_sums", _user_buckets(counts).schema)
-    table = PartitionedTable(spark, f"{folder}/feed_intraday", _feed_buckets(counts).schema)
+    counts = feed.withColumn("ts", bucket_start("time", QUARTER_HOUR))
+    running_sums = RunningSums(spark, f"{folder}/feed_intraday_sums", ["event_date", "ts"])
+    schema = engagement.with_time_labels(engagement.feed_kpis(counts, ["ts"], "feed_users")).schema
+    table = PartitionedTable(spark, f"{folder}/feed_intraday", schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        dates = partial_sums.add(_user_buckets(batch), batch_id)
-        known = partial_sums.on(dates)
-        changed = known.where(F.col("batch_id") == batch_id).select("ts").distinct()
-        # Whatever is not kept is recounted, which also restores a date that a stopped write left missing.
-        kept = table.read(dates).join(changed, "ts", "left_anti")
-        table.replace_partitions(kept.unionByName(_feed_buckets(known.join(kept.select("ts"), "ts", "left_anti"))))
-
-    run_stream(counts.writeStream.foreachBatch(upsert), folder, "feed_intraday", every)
+        is_new = (F.col("actions") == F.col("actions_total")).cast("int").alias("feed_users")
+        users = changed_keys(batch, _USER_BUCKET, FEED_COUNTERS).withColumn("event_date", utc_date("ts"))
+        totals = running_sums.add(users.select("event_date", "ts", is_new, "views", "likes"), batch_id)
+        metrics = totals.drop("event_date").withColumn("ctr", ratio("likes", "views"))
+        table.replace_partitions(engagement.with_time_labels(metrics))
+
+    updates = with_running_totals(counts, _USER_BUCKET, FEED_COUNTERS).writeStream.outputMode("update")
+    run_stream(updates.foreachBatch(upsert), folder, "feed_intraday", every)
     return table.read()
 
 
-def closed_buckets(feed: DataFrame, messages: DataFrame, closing: Closing = Closing()) -> DataFrame:
-    """A stream of quarter-hours `ts` with the six intraday metrics, each emitted once, when it has closed.
-
-    Rows loaded after their quarter-hour closes are dropped, and the first load of either log after that time has it
-    emitted. State is kept for open quarter-hours only.
-    """
-    if feed.sparkSession.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
-        raise ValueError("closing by the loads' clock needs the default watermark policy, 'min'")
-    closes_after = QUARTER_HOUR + closing.wait_minutes * MINUTE
-    closes_at = add_seconds(bucket_start("time", QUARTER_HOUR), closes_after)
-    counted = is_attributable() & (F.col("loaded_at") <= closes_at)
-    counts = engagement.app_counts(feed, messages, ["user_id", "time", "loaded_at"])
-    # Spark follows the slower of two watermarks. That of the rows never trails the loads, so the loads' own decides,
-    # and a client whose clock runs ahead cannot close a quarter-hour early. Rows that do not count only keep time.
-    rows = counts.select(
-        F.greatest(closes_at, "loaded_at").alias("due"),
-        *[F.when(counted, F.col(name)).alias(name) for name in ("user_id", "views", "likes", "messages")],
-    )
-    loads = counts.select(F.col("loaded_at").alias("due"))
-    rows, loads = (part.withWatermark("due", f"{closing.lag_minutes} minutes 1 millisecond") for part in (rows, loads))
-    buckets = engagement.app_metrics(rows.unionByName(loads, allowMissingColumns=True), ["due"])
-    with_rows = buckets.dropna(how="all", subset=INTRADAY_METRICS)
-    return with_rows.select(add_seconds("due", -closes_after).alias("ts"), *INTRADAY_METRICS)
-
-
-def _closed_buckets_at(spark: SparkSession, location: str, closing: Closing) -> DataFrame:
-    """Each batch takes all that has arrived in both logs, so that one log's clock cannot outrun the other's rows."""
-    feed, messages = (stream_table(spark, location, name) for name in ("feed_actions", "message_actions"))
-    return closed_buckets(feed, messages, closing)
-
-
 def stream_intraday_closed(
     spark: SparkSession,
     location: str,
@@ -106,19 +62,29 @@ def stream_intraday_closed(
     target: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append each quarter-hour's feed and messenger metrics to `closed_intraday` once, after a wait for late events."""
+    """Append each quarter-hour's feed and messenger metrics to `closed_intraday` once, after a wait for late events.
+
+    Rows that were loaded in time but delivered after their quarter-hour was published go to `closed_intraday_missed`.
+    """
     folder = output_folder(spark, target)
-    buckets, path = _closed_buckets_at(spark, location, closing), f"{folder}/closed_intraday"
-    run_stream(buckets.writeStream.format("parquet").option("path", path), folder, "closed_intraday", every)
-    return spark.read.schema(buckets.schema).parquet(path)
+    with_date = partial(DataFrame.withColumn, colName="event_date", col=utc_date("ts"))
+    table = PartitionedTable(spark, f"{folder}/closed_intraday", with_date(no_rows(spark, CLOSED_BUCKETS)).schema)
+
+    def append(closed: DataFrame, _batch_id: int) -> None:
+        if not closed.isEmpty():
+            table.append_new(with_date(closed), ["ts"])
+
+    run_on_closed_buckets(spark, location, closing, append, folder, "closed_intraday", every)
+    return table.read().drop("event_date")
 
 
 def _alerts(preceding: DataFrame, closed: DataFrame, rule: BandRule) -> DataFrame:
-    """The alerts of the newly `closed` buckets, whose bands reach back into the `preceding` ones."""
+    """The alerts of the newly `closed` buckets, whose bands and charts reach back into the `preceding` ones."""
     buckets = preceding.withColumn("is_new", F.lit(False)).unionByName(closed.withColumn("is_new", F.lit(True)))
-    bands = anomalies.trailing_bands(melt_metrics(buckets, ["ts", "is_new"], INTRADAY_METRICS), rule)
-    alerts = anomalies.flag_alerts(bands).where(F.col("is_alert") & F.col("is_new"))
-    return alerts.select("metric", "ts", "value", "low", "up", "deviation", "message")
+    series = melt_metrics(buckets, ["ts", "is_new"], INTRADAY_METRICS)
+    alerts = anomalies.flag_alerts(anomalies.trailing_bands(series, rule)).where(F.col("is_alert") & F.col("is_new"))
+    charted = alerts.join(anomalies.alert_charts(alerts, series, CHART_BUCKETS, rule), ["metric", "ts"])
+    return charted.select("metric", "ts", "value", "low", "up", "deviation", "message", "chart")
 
 
 def stream_alerts(
@@ -131,29 +97,46 @@ def stream_alerts(
     outbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Check each quarter-hour as it closes, queue the alerts in the outbox, and keep them in the table `alerts`.
+    """Check each quarter-hour as it closes, queue the alerts with their charts, and keep them in the table `alerts`.
 
-    Every batch leaves the newest buckets in `alert_history`, for the bands of the next. Unless another outbox is
-    named, it is the table `outbox` in the target.
+    Every batch leaves the newest buckets in `alert_history`, for the bands and charts of the next. Unless another
+    outbox is named, it is the table `outbox` in the target. Rows that came too late to be checked, though they were
+    loaded in time, go to `alerts_missed`.
     """
     folder = output_folder(spark, target)
-    buckets = _closed_buckets_at(spark, location, closing)
-    none_yet = no_rows(spark, buckets.schema)
-    history = Handover(spark, f"{folder}/alert_history", buckets.schema)
-    table = BatchTable(spark, f"{folder}/alerts", _alerts(none_yet, none_yet, rule).schema)
+    none_yet = no_rows(spark, CLOSED_BUCKETS)
+    history = Handover(spark, f"{folder}/alert_history", CLOSED_BUCKETS)
+    table = BatchTable(spark, f"{folder}/alerts", _alerts(none_yet, none_yet, rule).drop("chart").schema)
     queue = Outbox(spark, outbox or f"{folder}/outbox")
 
-    def check(batch: DataFrame, batch_id: int) -> None:
-        preceding, closed = history.left_for(batch_id), checkpoint(batch)
-        history.leave(preceding.unionByName(closed).orderBy(F.desc("ts")).limit(rule.lookback), batch_id)
+    def check(closed: DataFrame, batch_id: int) -> None:
+        preceding = history.left_for(batch_id)
+        newest_first = preceding.unionByName(closed).orderBy(F.desc("ts"))
+        history.leave(newest_first.limit(max(rule.lookback, CHART_BUCKETS)), batch_id)
         if closed.isEmpty():
             return
         alerts = checkpoint(_alerts(preceding, closed, rule))
         concurrently(
             spark,
             partial(table.write, alerts, batch_id),
-            partial(queue.add, entries(alerts, "alert", F.col("ts"), "metric", "message")),
+            partial(queue.add, entries(alerts, "alert", F.col("ts"), "metric", "message", "chart")),
         )
 
-    run_stream(buckets.writeStream.foreachBatch(check), folder, "alerts", every)
+    run_on_closed_buckets(spark, location, closing, check, folder, "alerts", every)
     return table.read().drop("message", "batch_id")
+
+
+def stream_alert_charts(
+    spark: SparkSession,
+    location: str,
+    *,
+    closing: Closing = Closing(),
+    rule: BandRule = ALERT_RULE,
+    target: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Run the alert stream, and list the points of the queued charts: each alert's last 24 hours with their bands."""
+    folder = output_folder(spark, target)
+    stream_alerts(spark, location, closing=closing, rule=rule, target=folder, every=every)
+    queued = Outbox(spark, f"{folder}/outbox").read().where(F.col("kind") == "alert")
+    return queued.select("metric", F.col("ts").alias("alert_ts"), F.inline("chart"))

@@ -1,12 +1,82 @@
-"""The daily report, kept current from both event streams."""
+"""The daily report, kept current from both event streams.
+
+Views and likes simply add up. The message counters also depend on what a day has seen before, so Spark keeps totals
+under four kinds of key, and a key is new when its total comes from the current batch alone:
+
+- a 'profile' is a sender with an attribute set, and a 'contact' is a profile with a receiver;
+- an 'inbox' is a receiver, and a 'sender' is an inbox with one user who wrote to it.
+
+An inbox also lists the profiles under which its user sent, since each of those is credited with all that it received.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedgauge.operators import report
+from feedgauge.functions.numbers import or_zero, sums
+from feedgauge.operators.events import action_counts, by_dimension, dated, message_counts
+from feedgauge.operators.report import COUNTERS, DIMENSIONS, REPORT_KEY
 from feedgauge.plans.reports import report_table
-from feedgauge.runtime import output_folder
+from feedgauge.runtime import checkpoint, output_folder
 from feedgauge.sources.inputs import stream_table
-from feedgauge.streaming.run import PartialSums, run_stream
+from feedgauge.streaming.run import RunningSums, changed_keys, run_stream, with_running_totals
+
+_STATE_KEY = ("kind", "event_date", "user_id", "other_id", *DIMENSIONS)
+_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+
+
+def _message_state(messages: DataFrame) -> DataFrame:
+    """The messages under each kind of key, `with_running_totals`."""
+    sent = message_counts(dated(messages)).select("event_date", "user_id", "receiver_id", *DIMENSIONS, "messages")
+    addressed = sent.dropna(subset="receiver_id")
+    received = addressed.selectExpr("event_date", "receiver_id AS user_id", "user_id AS other_id", "messages")
+    first_letters = received.drop("messages").dropDuplicates().selectExpr("event_date", "user_id", "1 AS senders")
+    own_profiles = sent.select("event_date", "user_id", F.struct(*DIMENSIONS).alias("profile"))
+    by_kind = {
+        "profile": sent.drop("receiver_id"),
+        "contact": addressed.withColumnRenamed("receiver_id", "other_id"),
+        "inbox": received.drop("other_id"),
+        "sender": received,
+    }
+    return with_running_totals(
+        _stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items()),
+        _STATE_KEY,
+        ["messages"],
+        state_only=_stack([first_letters, own_profiles]).withColumn("kind", F.lit("inbox")),
+        aggregates=[F.sum("senders").alias("senders_total"), F.collect_set("profile").alias("profiles")],
+    )
+
+
+def _received_changes(keys: DataFrame) -> DataFrame:
+    """A known profile gains what its user received in this batch, and a new one all that its user has received."""
+    by_user = keys.where("kind IN ('profile', 'inbox', 'sender')").groupBy("event_date", "user_id")
+    users = by_user.agg(
+        F.expr("max(IF(kind = 'inbox', struct(profiles, messages, messages_total, senders_total), NULL)) AS inbox"),
+        F.expr("count_if(kind = 'sender' AND is_new) AS new_senders"),
+        F.collect_list(F.when(F.expr("kind = 'profile' AND is_new"), F.struct(*DIMENSIONS))).alias("new_profiles"),
+    )
+    return users.withColumn("profile", F.explode("inbox.profiles")).selectExpr(
+        "event_date",
+        "profile.*",
+        "IF(array_contains(new_profiles, profile), inbox.messages_total, inbox.messages) AS messages_received",
+        "IF(array_contains(new_profiles, profile), inbox.senders_total, new_senders) AS users_received",
+    )
+
+
+def _report_changes(batch: DataFrame) -> DataFrame:
+    keys = checkpoint(changed_keys(batch, _STATE_KEY, ["views", "likes", "messages"]))
+    keys = keys.withColumn("is_new", F.col("messages") == F.col("messages_total"))
+    own_doing = keys.where("kind IN ('feed', 'profile', 'contact')").selectExpr(
+        "event_date",
+        *DIMENSIONS,
+        "views",
+        "likes",
+        "IF(kind = 'profile', messages, 0) AS messages_sent",
+        "int(kind = 'contact' AND is_new) AS users_sent",
+    )
+    finest = _stack([own_doing, _received_changes(keys)]).groupBy("event_date", *DIMENSIONS).agg(*sums(*COUNTERS))
+    return by_dimension(finest.withColumns({name: or_zero(name) for name in COUNTERS}), DIMENSIONS)
 
 
 def stream_daily_report(
@@ -17,20 +87,16 @@ def stream_daily_report(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the table `daily_report` current, however late events arrive.
-
-    Each batch rebuilds the dates that it touches from their stored sums, so it does not matter whether a user's sent
-    or received messages come first.
-    """
+    """Keep the table `daily_report` current, however late events arrive and whether users first send or receive."""
     folder = output_folder(spark, target)
-    logs = (stream_table(spark, location, name, files_per_batch) for name in ("feed_actions", "message_actions"))
-    facts = report.report_facts(*logs)
-    partial_sums = PartialSums(spark, f"{folder}/daily_report_sums", report.summed_facts(facts).schema)
-    table = report_table(spark, folder)
+    feed = stream_table(spark, location, "feed_actions", files_per_batch)
+    messages = stream_table(spark, location, "message_actions", files_per_batch)
+    feed_counts = action_counts(dated(feed)).selectExpr("'feed' AS kind", "event_date", *DIMENSIONS, "views", "likes")
+    running_sums, table = RunningSums(spark, f"{folder}/daily_report_sums", REPORT_KEY), report_table(spark, folder)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        dates = partial_sums.add(report.summed_facts(batch), batch_id)
-        table.replace_partitions(report.dimension_report(partial_sums.on(dates)))
+        table.replace_partitions(running_sums.add(_report_changes(batch), batch_id))
 
-    run_stream(facts.writeStream.foreachBatch(upsert), folder, "daily_report", every)
+    updates = _stack([_message_state(messages), feed_counts]).writeStream.outputMode("update")
+    run_stream(updates.foreachBatch(upsert), folder, "daily_report", every)
     return table.read()

@@ -18,6 +18,15 @@ CLOSED_INTRADAY = f"WITH {LOGS} SELECT * FROM {_CLOSED}"
 
 CLOSED_BUCKET_ALERTS = f"WITH {LOGS} SELECT metric, ts, value, low, up, deviation FROM {checks(_CLOSED)} WHERE is_alert"
 
+CLOSED_BUCKET_ALERT_CHARTS = f"""
+WITH {LOGS}, closed AS MATERIALIZED {_CLOSED},
+alerts AS MATERIALIZED (SELECT metric, ts AS alert_ts FROM {checks("closed")} WHERE is_alert),
+shown AS (
+    SELECT * FROM (SELECT DISTINCT alert_ts FROM alerts)
+    JOIN closed ON ts > alert_ts - INTERVAL 24 HOUR AND ts <= alert_ts)
+SELECT metric, alert_ts, ts, value, low, up
+FROM {checks("shown", "alert_ts", frame="3 PRECEDING AND CURRENT ROW")} JOIN alerts USING (metric, alert_ts)"""
+
 EXPERIMENT_MONITOR = f"""
 SELECT * EXCLUDE (method, t, df) FROM ({EXPERIMENT_T_TESTS}) WHERE method = 'welch' AND n_test + n_control > 0"""
 

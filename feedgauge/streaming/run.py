@@ -1,10 +1,14 @@
 """What the streaming jobs share: running a query, and tables that take each batch exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from feedgauge.functions.numbers import or_zero, sums
+from feedgauge.runtime import checkpoint
 from feedgauge.sources.tables import PartitionedTable
 
 
@@ -35,24 +39,57 @@ class BatchTable:
         return self._table.read()
 
 
-class PartialSums(BatchTable):
-    """Each batch's sums by event date, for results that must take in events however late they are.
+class RunningSums:
+    """A small table of counters by key, to which each batch adds its changes exactly once.
 
-    Streaming state would have to hold all history for that. Here old dates rest in storage until an event touches them.
+    The first key partitions the table, and a batch reads and writes only the partitions that it changes. Each has two
+    folders that take turns, so the sums before a batch outlast any stop during it, and folders do not pile up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        super().__init__(spark, path, schema, by_date=True)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self._spark, self._path, self._keys = spark, path, keys
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's changes, which are read once, and return all sums of the partitions that they touch."""
+        partition, counters = self._keys[0], changes.drop(*self._keys).columns
+        changes = checkpoint(changes.groupBy(*self._keys).agg(*sums(*counters)))
+        schema = StructType([*changes.schema, StructField("batch_id", LongType()), StructField("turn", LongType())])
+        table = PartitionedTable(self._spark, self._path, schema, (partition, "turn"))
+
+        earlier = table.read(table.partitions_of(changes)).where(F.col("batch_id") < batch_id)
+        own_partition = Window.partitionBy(partition)
+        before = earlier.withColumn("latest", F.max("batch_id").over(own_partition)).where("batch_id = latest")
+        after = checkpoint(
+            before.unionByName(changes, allowMissingColumns=True)
+            .withColumn("turn", 1 - or_zero(F.max("turn").over(own_partition)))
+            .groupBy(*self._keys, "turn")
+            .agg(*sums(*counters))
+        )
+        table.replace_partitions(after.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        return after.drop("turn")
+
+
+def with_running_totals(
+    counts: DataFrame,
+    keys: Sequence[str],
+    counters: Sequence[str],
+    state_only: DataFrame | None = None,
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """A stream for update mode that brings each batch's `counts`, and the new totals of just the keys that it touches.
+
+    Spark keeps the totals, named `<counter>_total`, as keyed state. It sums a batch within its tasks first, so a hot
+    key is harmless. Further `aggregates` can be kept too, and `state_only` rows feed those without being passed on.
+    """
+    tracked = counts if state_only is None else counts.unionByName(state_only, allowMissingColumns=True)
+    totals = tracked.groupBy(*keys).agg(*[F.sum(name).alias(f"{name}_total") for name in counters], *aggregates)
+    return totals.unionByName(counts.select(*keys, *counters), allowMissingColumns=True)
 
-    def add(self, batch_sums: DataFrame, batch_id: int) -> list[str]:
-        """Store the sums of a batch, and return the dates that they touch."""
-        self.write(batch_sums, batch_id)
-        table = self._table
-        return [day for day in table.partitions() if table.has_partition(day, str(batch_id))]
 
-    def on(self, dates: list[str]) -> DataFrame:
-        """The sums of all batches on some dates, with their `batch_id`."""
-        return self._table.read(dates)
+def changed_keys(batch: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
+    """From a batch `with_running_totals`: one row per key, with the batch's own sums beside the new totals."""
+    totals = [F.any_value(name, True).alias(name) for name in batch.drop(*keys, *counters).columns]
+    return batch.groupBy(*keys).agg(*sums(*counters), *totals)
 
 
 class Handover:

@@ -1,23 +1,53 @@
 """Results that rest on running state per user: experiment comparisons and cohort retention.
 
-Spark keeps the state, partitioned by user, and hands all of it to each batch. The batch reduces it where it lies,
-so only a few sums per task are shuffled, and a replayed batch writes the same result again.
+Spark keeps the state, and a batch sees only the users that it changes. Each of them withdraws an old contribution
+from a small table of sums and adds a new one, so a batch costs what it holds, however many users came before.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
+from feedgauge.functions.numbers import or_zero, ratio
 from feedgauge.operators import experiments, retention, significance
 from feedgauge.operators.events import action_counts, dated
-from feedgauge.operators.experiments import EXPERIMENT, Registry
-from feedgauge.runtime import output_folder
+from feedgauge.operators.experiments import ARM, ARMS, EXPERIMENT, Registry, in_arm
+from feedgauge.operators.retention import FIRST_WEEK
+from feedgauge.runtime import output_folder, ship_with_tasks
 from feedgauge.sources.inputs import read_table, stream_table
 from feedgauge.sources.tables import PartitionedTable
-from feedgauge.streaming.run import run_stream
+from feedgauge.streaming.run import RunningSums, changed_keys, run_stream, with_running_totals
+
+ship_with_tasks(__name__)
+
+_UNIT, _UNIT_COUNTERS = (*ARM, "user_id"), ("likes", "views")
+# Decimal sums let a contribution be withdrawn exactly, so that no error builds up over the batches.
+_EXACT = "decimal(38, 20)"
+_ROUNDING_VARIANCE = 1e-15
+
 
+def _moment_changes(units: DataFrame) -> DataFrame:
+    """What changed units do to their arm's count of CTR values, their sum and their sum of squares."""
+    now = ratio("likes_total", "views_total")
+    before = ratio(F.col("likes_total") - F.col("likes"), F.col("views_total") - F.col("views"))
+    signed = units.select(*ARM, F.stack(F.lit(2), F.lit(1), now, F.lit(-1), before).alias("n", "ctr")).dropna()
+    return signed.selectExpr(*ARM, "n", f"CAST(n * ctr AS {_EXACT}) total", f"CAST(n * ctr * ctr AS {_EXACT}) squares")
 
-def _comparisons(units: DataFrame) -> DataFrame:
-    tests = significance.with_welch_test(significance.arm_moments(units.dropna(subset="ctr"), EXPERIMENT, "ctr"))
+
+def _moments(arm: str) -> list[Column]:
+    n, total, squares = (F.max(in_arm(arm, name)).cast("double") for name in ("n", "total", "squares"))
+    mean = ratio(total, n)
+    spread = ratio(squares, n) - mean * mean
+    variance = F.when(spread > _ROUNDING_VARIANCE * mean * mean + 1e-20, ratio(spread * n, n - 1)).otherwise(0.0)
+    return [or_zero(n).alias(f"n_{arm}"), mean.alias(f"mean_{arm}"), variance.alias(f"var_{arm}")]
+
+
+def _comparisons(moments: DataFrame) -> DataFrame:
+    tests = significance.with_welch_test(moments)
     return tests.select(*EXPERIMENT, *significance.SIZES, *significance.MEANS, "p_value")
 
 
@@ -33,20 +63,49 @@ def stream_experiment_monitor(
     folder = output_folder(spark, target)
     registry = Registry.of(read_table(spark, location, "experiments"))
     feed = registry.narrow(stream_table(spark, location, "feed_actions", files_per_batch))
-    units = experiments.unit_totals(registry.assign(action_counts(dated(feed))))
-    table = PartitionedTable(spark, f"{folder}/experiment_monitor", _comparisons(units).schema, EXPERIMENT)
+    counts = registry.assign(action_counts(dated(feed)))
+    running_sums = RunningSums(spark, f"{folder}/experiment_monitor_sums", ARM)
+    schema = _comparisons(significance.arm_moments(experiments.unit_totals(counts), EXPERIMENT, "ctr")).schema
+    table = PartitionedTable(spark, f"{folder}/experiment_monitor", schema, EXPERIMENT)
 
-    def upsert(all_units: DataFrame, _batch_id: int) -> None:
-        table.replace_partitions(_comparisons(all_units))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        arms = running_sums.add(_moment_changes(changed_keys(batch, _UNIT, _UNIT_COUNTERS)), batch_id)
+        table.replace_partitions(_comparisons(arms.groupBy(*EXPERIMENT).agg(*_moments(ARMS[0]), *_moments(ARMS[1]))))
 
-    run_stream(units.writeStream.outputMode("complete").foreachBatch(upsert), folder, "experiment_monitor", every)
+    updates = with_running_totals(counts, _UNIT, _UNIT_COUNTERS).writeStream.outputMode("update")
+    run_stream(updates.foreachBatch(upsert), folder, "experiment_monitor", every)
     return table.read()
 
 
-def _first_week_cells(members: DataFrame) -> DataFrame:
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Custom state has no partial aggregation, so this thins out a very busy account's rows before the shuffle."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _first_week(start: int, mask: int) -> set[tuple[int, int]]:
+    return {(start, days) for days in range(FIRST_WEEK + 1) if mask >> days & 1}
+
+
+def _follow_user(_user: tuple, activity: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The cells that a user enters and leaves. A start only moves back, so days after the first week never matter."""
+    before = _first_week(*state.get) if state.exists else set()
+    active = {start + days for start, days in before}.union(*(rows["day"].tolist() for rows in activity))
+    start = min(active)
+    state.update((start, sum(1 << (day - start) for day in active if day <= start + FIRST_WEEK)))
+    after = _first_week(*state.get)
+    if before != after:
+        changes = [(*cell, 1 if cell in after else -1) for cell in before ^ after]
+        yield pd.DataFrame(changes, columns=["start", "days", "retained_users"])
+
+
+def _first_week_table(matrix: DataFrame) -> DataFrame:
     """All cells share one `span`. Replacing that partition replaces them all, so emptied cells leave no row behind."""
-    cells = retention.cohort_retention(members, max_days=retention.FIRST_WEEK).withColumn("span", F.lit("first_week"))
-    return cells.select("start_dt", "days", "cohort_size", "retained_users", "retention_rate", "span")
+    return matrix.select("start_dt", "days", "cohort_size", "retained_users", "retention_rate", _span())
+
+
+def _span() -> Column:
+    return F.lit("first_week").alias("span")
 
 
 def stream_cohort_retention(
@@ -57,18 +116,28 @@ def stream_cohort_retention(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the table `cohort_retention` of days 0 to 7 current; a late event can move its user to an earlier cohort."""
+    """Keep the table `cohort_retention` of days 0 to 7 current; a late event can move its user to an earlier cohort.
+
+    A user's state is the start date and a mask of eight days.
+    """
     folder = output_folder(spark, target)
-    members = (
-        dated(stream_table(spark, location, "feed_actions", files_per_batch))
+    feed = dated(stream_table(spark, location, "feed_actions", files_per_batch))
+    days = feed.select("user_id", F.unix_date("event_date").alias("day"))
+    cell_changes = (
+        days.mapInArrow(_without_repeats, days.schema)
         .groupBy("user_id")
-        .agg(F.min("event_date").alias("start_dt"), F.collect_set("event_date").alias("active_days"))
+        .applyInPandasWithState(
+            _follow_user, "start int, days int, retained_users int", "start int, mask int", "update", "NoTimeout"
+        )
+        .select(_span(), F.date_from_unix_date("start").alias("start_dt"), "days", "retained_users")
     )
-    schema = _first_week_cells(members).schema
+    running_sums = RunningSums(spark, f"{folder}/cohort_retention_sums", ["span", "start_dt", "days"])
+    schema = _first_week_table(retention.cohort_retention(retention.assign_cohorts(feed))).schema
     table = PartitionedTable(spark, f"{folder}/cohort_retention", schema, partition_by=("span",))
 
-    def update(all_members: DataFrame, _batch_id: int) -> None:
-        table.replace_partitions(_first_week_cells(all_members))
+    def update(changes: DataFrame, batch_id: int) -> None:
+        cells = running_sums.add(changes, batch_id).where("retained_users > 0")
+        table.replace_partitions(_first_week_table(retention.with_cohort_sizes(cells)))
 
-    run_stream(members.writeStream.outputMode("complete").foreachBatch(update), folder, "cohort_retention", every)
+    run_stream(cell_changes.writeStream.outputMode("update").foreachBatch(update), folder, "cohort_retention", every)
     return table.read().drop("span")

@@ -32,6 +32,7 @@ STATEMENTS = {
     "experiment_user_metrics": experiments_sql.EXPERIMENT_USER_METRICS,
     "experiment_units_preview": experiments_sql.EXPERIMENT_UNITS_PREVIEW,
     "experiment_arm_summary": experiments_sql.EXPERIMENT_ARM_SUMMARY,
+    "experiment_balance_check": experiments_sql.EXPERIMENT_BALANCE,
     "experiment_t_tests": experiments_sql.EXPERIMENT_T_TESTS,
     "experiment_variance_test": experiments_sql.EXPERIMENT_VARIANCE_TEST,
     "experiment_rank_test": experiments_sql.EXPERIMENT_RANK_TEST,
@@ -76,6 +77,7 @@ STATEMENTS = {
     "stream_feed_intraday": results_sql.FEED_INTRADAY,
     "stream_intraday_closed": results_sql.CLOSED_INTRADAY,
     "stream_alerts": results_sql.CLOSED_BUCKET_ALERTS,
+    "stream_alert_charts": results_sql.CLOSED_BUCKET_ALERT_CHARTS,
     "stream_daily_report": reports_sql.DAILY_REPORT,
     "stream_experiment_monitor": results_sql.EXPERIMENT_MONITOR,
     "stream_cohort_retention": results_sql.FIRST_WEEK_RETENTION,

@@ -1,21 +1,26 @@
 """Streams end at the batch result, however the input is cut into batches and wherever they were stopped."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedgauge.jobs import JOBS, STREAMING_MODULES, jobs_in
 from feedgauge.sources.outbox import Outbox
+from feedgauge.streaming import closing, run
+from feedgauge.streaming.closing import Closing
 from feedgauge.streaming.exports import stream_message_exports
-from feedgauge.streaming.intraday import Closing, stream_alerts, stream_intraday_closed
-from feedgauge.streaming.users import stream_cohort_retention
+from feedgauge.streaming.intraday import stream_alert_charts, stream_alerts, stream_intraday_closed
+from feedgauge.streaming.reports import stream_daily_report
+from feedgauge.streaming.users import stream_cohort_retention, stream_experiment_monitor
 from tests.awkward_tables import awkward_tables
-from tests.support import action, assert_same_rows, at, message, rows_of, run_sql, write_tables
+from tests.support import action, assert_same_rows, at, experiment, message, rows_of, run_sql, write_tables
 from tests.test_jobs_against_sql import STATEMENTS
 
 LOAD_ENDS = [at("2024-07-01 00:00:30"), at("2024-08-05 23:15"), at("2030-01-01")]
+NEVER_TOO_LATE = ["stream_feed_intraday", "stream_daily_report", "stream_experiment_monitor", "stream_cohort_retention"]
 
 
 def deliveries():
@@ -44,12 +49,12 @@ def stop_before_commit(monkeypatch):
 
         return register(writer, handle_then_fail)
 
-    def run(job, spark, location):
+    def run_and_stop(job, spark, location):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(DataStreamWriter, "foreachBatch", register_failing)
             job(spark, location, target=location)
 
-    return run
+    return run_and_stop
 
 
 @pytest.mark.parametrize("name", jobs_in(*STREAMING_MODULES))
@@ -57,7 +62,7 @@ def test_resuming_and_replaying_neither_loses_nor_doubles_rows(spark_far_from_ut
     job = JOBS[name]
     for number, tables in enumerate(deliveries()):
         location = write_tables(tmp_path, **tables)
-        if number == 1 and job is not stream_intraday_closed:
+        if number == 1:
             stop_before_commit(job, spark_far_from_utc, location)
         result = job(spark_far_from_utc, location, target=location)
         assert_same_rows(result, run_sql(location, STATEMENTS[name]))
@@ -73,9 +78,7 @@ def test_resuming_and_replaying_neither_loses_nor_doubles_rows(spark_far_from_ut
         assert quarantined == account["bad_lines"].sum() + (~account["readable"]).sum()
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_feed_intraday", "stream_daily_report", "stream_experiment_monitor", "stream_cohort_retention"]
-)
+@pytest.mark.parametrize("name", NEVER_TOO_LATE)
 def test_the_order_of_rows_does_not_matter_where_nothing_is_too_late(spark_far_from_utc, tmp_path, name):
     tables = awkward_tables(seed=1)
     location = write_tables(tmp_path, experiments=tables["experiments"])
@@ -112,3 +115,84 @@ def test_a_cohort_that_a_late_event_empties_leaves_no_row(spark, tmp_path):
     assert stream_cohort_retention(spark, location, target=location).count() == 2
     write_tables(tmp_path, feed_actions=[action(1, "2024-06-01", loaded_at="2024-06-22")])
     assert rows_of(stream_cohort_retention(spark, location, target=location)) == [(date(2024, 6, 1), 0, 1, 1, 1.0)]
+
+
+@pytest.mark.parametrize("name", NEVER_TOO_LATE)
+def test_a_batch_costs_the_same_however_many_came_before(spark_far_from_utc, tmp_path, monkeypatch, name):
+    location = write_tables(tmp_path / "logs", experiments=[experiment()])
+    for load in range(6):
+        users = range(10 * load, 10 * load + 10)
+        write_tables(
+            location,
+            feed_actions=[action(user, "2024-06-01 10:00", exp_group=1 + user % 2) for user in users],
+            message_actions=[message(user, user ^ 1, "2024-06-01 10:00") for user in users],
+        )
+    register, costs = DataStreamWriter.foreachBatch, []
+
+    def register_measured(writer, handle):
+        def handle_and_measure(batch, batch_id):
+            handle(batch, batch_id)
+            stored = list(tmp_path.glob("results/**/*.parquet"))
+            costs.append((batch.count(), len(stored), sum(pq.read_metadata(file).num_rows for file in stored)))
+
+        return register(writer, handle_and_measure)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_measured)
+    result = JOBS[name](spark_far_from_utc, location, files_per_batch=1, target=f"{tmp_path}/results")
+    assert_same_rows(result, run_sql(location, STATEMENTS[name]))
+    assert len(costs) == 6 and len(set(costs[1:])) == 1
+
+
+def test_each_profile_is_credited_with_all_that_its_user_received_whatever_came_first(spark, tmp_path):
+    def received_after(*messages):
+        location = write_tables(tmp_path, feed_actions=[], message_actions=messages)
+        report = stream_daily_report(spark, location, target=location).where("dimension = 'os'")
+        return rows_of(report, "dimension_value", "messages_received", "users_received")
+
+    day = "2024-06-01"
+    assert received_after(message(2, 1, day), message(2, 1, day)) == [("iOS", 0, 0)]
+    assert received_after(message(1, None, day, os=None)) == [("iOS", 0, 0), ("unknown", 2, 1)]
+    later = [message(2, 1, day), message(3, 1, day), message(1, 9, day, os="Android")]
+    assert received_after(*later) == [("Android", 4, 2), ("iOS", 0, 0), ("unknown", 4, 2)]
+
+
+def test_arms_that_become_constant_have_no_test_despite_their_past(spark, tmp_path):
+    def acting(kind, users):
+        return [action(user, "2024-06-01", kind, exp_group=1 + user % 2) for user in users]
+
+    feed = acting("view", range(14)) * 3 + acting("like", range(5))
+    location = write_tables(tmp_path, experiments=[experiment()], feed_actions=feed)
+    assert stream_experiment_monitor(spark, location, target=location).first().p_value > 0.1
+    write_tables(tmp_path, feed_actions=acting("like", range(5, 14)))
+    third = pytest.approx(1 / 3)
+    assert rows_of(stream_experiment_monitor(spark, location, target=location)) == [(1, 7, 7, third, third, None)]
+
+
+@pytest.mark.parametrize(("every", "counted", "missed"), [("1 minute", 2, []), (None, 1, [(2,)])])
+def test_a_trailing_log_is_awaited_or_else_its_rows_are_kept(spark, tmp_path, monkeypatch, every, counted, missed):
+    # Each call stands for one trigger of the stream that stays up.
+    monkeypatch.setattr(closing, "run_stream", lambda *arguments: run.run_stream(*arguments[:-1], None))
+    feed = [action(1, "2024-06-01 10:00"), action(1, "2024-06-01 15:00")]
+    location = write_tables(tmp_path, feed_actions=feed, message_actions=[message(1, 2, "2024-06-01 10:00")])
+    stream_intraday_closed(spark, location, target=location, every=every)
+
+    trailing = [message(2, 1, "2024-06-01 10:10"), message(3, 1, "2024-06-01 14:00")]
+    write_tables(tmp_path, feed_actions=[action(1, "2024-06-01 15:05")], message_actions=trailing)
+    published = stream_intraday_closed(spark, location, target=location, every=every)
+    assert rows_of(published, "ts", "messages") == [(datetime(2024, 6, 1, 10), counted)]
+    kept = [pq.read_table(file).to_pylist() for file in tmp_path.glob("closed_intraday_missed/*/*.parquet")]
+    assert [(row["user_id"],) for rows in kept for row in rows] == missed
+
+
+def test_an_alert_comes_with_its_last_day_which_later_buckets_leave_alone(spark, tmp_path):
+    def deliver(buckets):
+        times = [at("2024-06-01") + bucket * timedelta(minutes=15) for bucket in buckets]
+        location = write_tables(tmp_path, feed_actions=[], message_actions=[message(1, 2, time) for time in times])
+        return rows_of(stream_alert_charts(spark, location, target=location))
+
+    assert deliver(bucket for bucket in range(100) if bucket != 50) == []
+    chart = deliver([100, 100, *range(101, 106)])
+    assert {point[:2] for point in chart} == {("messages", datetime(2024, 6, 2, 1))}
+    assert chart[0][2] == datetime(2024, 6, 1, 1, 15)
+    assert [point[3:] for point in chart] == [(1, 1, 1)] * 94 + [(2, 1, 1)]
+    assert deliver(range(106, 120)) == chart
