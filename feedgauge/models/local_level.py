@@ -1,49 +1,102 @@
 """The local level model: a hidden level that follows a random walk, observed with noise."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
+# With fewer, the next day's interval could span over eight typical daily changes, and would say nothing.
+MIN_DEGREES_OF_FREEDOM = 4
+
+
+class Variances(NamedTuple):
+    """The most likely variances of the level's daily step and of the noise."""
+
+    level_var: float
+    noise_var: float
+    log_lik: float | None
+
 
 class LocalLevel(NamedTuple):
-    """A fitted model, with the level after the last value and the variance of that estimate."""
+    """What forecasts need: the last level, the variance of that estimate, and the two variances.
+
+    Standardised errors follow Student's t with `df` degrees of freedom, and 95% of them lie within `critical`.
+    """
 
     level: float
     level_uncertainty: float
     level_var: float
     noise_var: float
-    log_lik: float | None
+    df: float
+    critical: float
+
 
+def _mixes(changes: np.ndarray, low: float = 0.0, high: float = 1.0) -> np.ndarray:
+    """Mixes from pure noise at 0 to a pure walk at 1, dense enough to tell competing peaks of the likelihood apart."""
+    return np.linspace(low, high, 20 * int(np.sqrt(len(changes)) + 1))
 
-def _most_likely_variances(changes: np.ndarray) -> tuple[float, float, float]:
-    """The changes' covariance is tridiagonal, so a sine transform makes them independent and the likelihood cheap.
 
-    The overall scale has a closed form. What remains is the mix of walk and noise, which is searched on a grid that
-    is dense enough to tell competing peaks apart, and then twice more around the best point.
+def _profile(changes: np.ndarray, mixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each mix, the two variances at their most likely scale, and that likelihood.
+
+    The changes' covariance is tridiagonal, so a sine transform makes them independent and the likelihood cheap.
     """
     n = len(changes)
     power = np.fft.rfft(np.append(0.0, changes), 2 * (n + 1)).imag[1:-1] ** 2 * 2 / (n + 1)
     noise_shape = 2 - 2 * np.cos(np.pi * np.arange(1, n + 1) / (n + 1))
-    low, high = 0.0, 1.0
+    level_share, noise_share = mixes**4, 1 - mixes**2
+    variances = level_share[:, None] + noise_share[:, None] * noise_shape
+    scale = (power / variances).mean(axis=1)
+    log_lik = -(n * (np.log(2 * np.pi * scale) + 1) + np.log(variances).sum(axis=1)) / 2
+    return scale * level_share, scale * noise_share, log_lik
+
+
+def most_likely_variances(values: np.ndarray) -> Variances:
+    """The maximum-likelihood fit, from a grid of all mixes and two finer ones around the best."""
+    changes = np.diff(values)
+    if not changes.any():
+        return Variances(0.0, 0.0, None)
+    mixes = _mixes(changes)
     for _ in range(3):
-        mixes = np.linspace(low, high, 20 * int(np.sqrt(n) + 1))
-        level_share, noise_share = mixes**4, 1 - mixes**2
-        variances = level_share[:, None] + noise_share[:, None] * noise_shape
-        scale = (power / variances).mean(axis=1)
-        log_lik = -(n * (np.log(2 * np.pi * scale) + 1) + np.log(variances).sum(axis=1)) / 2
+        level_var, noise_var, log_lik = _profile(changes, mixes)
         best = log_lik.argmax()
-        low, high = mixes[max(best - 1, 0)], mixes[min(best + 1, len(mixes) - 1)]
-    return scale[best] * level_share[best], scale[best] * noise_share[best], log_lik[best]
+        mixes = _mixes(changes, mixes[max(best - 1, 0)], mixes[min(best + 1, len(mixes) - 1)])
+    return Variances(level_var[best], noise_var[best], log_lik[best])
+
+
+def student_critical(df: int, coverage: float = 0.95) -> float:
+    """The two-sided quantile of Student's t. With t = sqrt(df) tan(a), the density of a is a power of its cosine."""
+
+    def area(angle: float) -> float:
+        total = angle if df % 2 else math.sin(angle)
+        for power in range(3 - df % 2, df, 2):
+            total = (math.cos(angle) ** (power - 1) * math.sin(angle) + (power - 1) * total) / power
+        return total
+
+    wanted, angle = coverage * area(math.pi / 2), 0.0
+    while (step := (wanted - area(angle)) / math.cos(angle) ** (df - 1)) > 1e-14:
+        angle += step
+    return math.sqrt(df) * math.tan(angle)
 
 
 def fit(values: np.ndarray) -> LocalLevel:
-    """Fit both variances by maximum likelihood, and follow the level through the values with a Kalman filter."""
+    """Follow the level with a Kalman filter under every mix, and average over the mixes by their likelihood.
+
+    A few days cannot tell a walk from noise, and the single best mix, often no walk at all, would give intervals that
+    are far too narrow. All shares of noise are equally likely beforehand. Student's t allows for the uncertain scale.
+    """
     changes = np.diff(values)
+    df = max(len(changes), MIN_DEGREES_OF_FREEDOM)
     if not changes.any():
-        return LocalLevel(values[-1], 0.0, 0.0, 0.0, None)
-    level_var, noise_var, log_lik = _most_likely_variances(changes)
+        return LocalLevel(values[-1], 0.0, 0.0, 0.0, df, student_critical(df))
+    mixes = _mixes(changes)
+    level_var, noise_var, log_lik = _profile(changes, mixes)
     level, uncertainty = values[0], noise_var
     for value in values[1:]:
         gain = (uncertainty + level_var) / (uncertainty + level_var + noise_var)
         level, uncertainty = level + gain * (value - level), gain * noise_var
-    return LocalLevel(np.clip(level, values.min(), values.max()), uncertainty, level_var, noise_var, log_lik)
+    weights = mixes * np.exp(log_lik - log_lik.max())
+    weights /= weights.sum()
+    mean_level = np.clip(weights @ level, values.min(), values.max())
+    variances = np.array([uncertainty + (level - mean_level) ** 2, level_var, noise_var]) @ weights
+    return LocalLevel(mean_level, *variances, df, student_critical(df))

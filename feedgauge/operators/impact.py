@@ -4,13 +4,13 @@ Any number of campaigns, segments and metrics are studied in one job. `by` names
 series from another; a series has an `event_date` and a `value` per day.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.distributions import normal_tail
+from feedgauge.functions.distributions import normal_tail, student_two_sided
 from feedgauge.functions.numbers import or_zero, ratio
 from feedgauge.models import local_level
 from feedgauge.operators.joins import join_periods
@@ -18,8 +18,9 @@ from feedgauge.runtime import across_cores, ship_with_tasks
 
 Z_95 = 1.959964
 MIN_LEARNING_DAYS = 3
+MODEL_FACTS = ("n_learned", "df", "critical")
 
-ship_with_tasks(__name__, local_level.__name__)
+ship_with_tasks(local_level.__name__)
 
 
 def campaign_periods(campaigns: DataFrame) -> DataFrame:
@@ -66,21 +67,29 @@ def _gather(days: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFram
     )
 
 
-def _fit_levels(series: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([local_level.fit(values) for values in series], columns=local_level.LocalLevel._fields)
+def _fit_each(days: DataFrame, by: Sequence[str], fit: Callable, fields: Sequence[str]) -> DataFrame:
+    @F.pandas_udf(", ".join(f"{name} double" for name in fields))
+    def fit_all(series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([fit(values) for values in series], columns=fields)
 
-
-def fit_local_level(days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A random walk plus noise for each series with at least three learning days; gaps between them are ignored."""
     learned = F.sort_array(F.collect_list(F.when(F.col("learning"), F.struct("event_date", "value"))))
     series = _gather(across_cores(days, *by), by, learned["value"].alias("values"))
-    fit = F.pandas_udf(_fit_levels, ", ".join(f"{name} double" for name in local_level.LocalLevel._fields))
-    fitted = series.where(F.col("n_learned") >= MIN_LEARNING_DAYS).withColumn("model", fit("values"))
+    fitted = series.where(F.col("n_learned") >= MIN_LEARNING_DAYS).withColumn("model", fit_all("values"))
     return fitted.select("*", "model.*").drop("model", "values")
 
 
+def fit_local_level(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A random walk plus noise for each series with at least three learning days; gaps between them are ignored."""
+    return _fit_each(days, by, local_level.fit, local_level.LocalLevel._fields)
+
+
+def most_likely_variances(days: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same series' `level_var` and `noise_var` by maximum likelihood, with that `log_lik`."""
+    return _fit_each(days, by, local_level.most_likely_variances, local_level.Variances._fields)
+
+
 def fit_constant_level(days: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A level that never moves, the learning days' mean, for each series with at least two of them."""
+    """A level that never moves, the learning days' mean, with normal errors, for series with two or more of them."""
     learned = F.when(F.col("learning"), F.col("value"))
     return _gather(
         days,
@@ -89,6 +98,8 @@ def fit_constant_level(days: DataFrame, by: Sequence[str]) -> DataFrame:
         ratio(F.var_samp(learned), F.count(learned)).alias("level_uncertainty"),
         F.lit(0.0).alias("level_var"),
         F.var_samp(learned).alias("noise_var"),
+        F.lit(None).cast("double").alias("df"),
+        F.lit(Z_95).alias("critical"),
     ).where(F.col("n_learned") >= 2)
 
 
@@ -102,14 +113,14 @@ def counterfactual(models: DataFrame, by: Sequence[str]) -> DataFrame:
     days_ahead, n_days = F.datediff("event_date", "learned_until"), F.count("*").over(in_order)
     earlier_days_ahead = or_zero(F.sum(days_ahead).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     level, uncertainty, walk, noise = (F.col(n) for n in ("level", "level_uncertainty", "level_var", "noise_var"))
-    margin = Z_95 * F.sqrt(uncertainty + days_ahead * walk + noise)
+    margin = F.col("critical") * F.sqrt(uncertainty + days_ahead * walk + noise)
     total_variance = n_days**2 * uncertainty + F.sum("shared_steps").over(in_order) * walk + n_days * noise
     return (
         models.select("*", F.inline("scored"))
         .withColumn("shared_steps", days_ahead + 2 * earlier_days_ahead)
         .select(
             *by,
-            "n_learned",
+            *MODEL_FACTS,
             "event_date",
             F.col("value").alias("actual"),
             level.alias("predicted"),
@@ -128,14 +139,15 @@ def impact_summary(effects: DataFrame, by: Sequence[str]) -> DataFrame:
     `pred_low` and `pred_high` bound the predicted average, `effect_low` and `effect_high` the average effect, and
     `total_effect_low` and `total_effect_high` the total one. `tail_prob` is the one-sided chance of so large an effect.
     """
-    averages = effects.groupBy(*by, "n_learned").agg(
+    averages = effects.groupBy(*by, *MODEL_FACTS).agg(
         F.count("*").cast("int").alias("n_days"),
         _mean(F.col("actual")).alias("actual_avg"),
         F.max("predicted").alias("predicted_avg"),
         (F.max("cumulative_error") / F.count("*")).alias("standard_error"),
     )
     n_days, predicted, error = F.col("n_days"), F.col("predicted_avg"), F.col("standard_error")
-    effect, margin = F.col("actual_avg") - predicted, Z_95 * error
+    effect, margin = F.col("actual_avg") - predicted, F.col("critical") * error
+    tail = F.when(F.col("df").isNull(), normal_tail("z")).otherwise(student_two_sided("z", "df") / 2)
     return averages.withColumn("z", ratio(F.abs(effect), error)).withColumns(
         {
             "pred_low": predicted - margin,
@@ -144,7 +156,7 @@ def impact_summary(effects: DataFrame, by: Sequence[str]) -> DataFrame:
             "effect_low": effect - margin,
             "effect_high": effect + margin,
             "rel_effect": ratio(effect, predicted),
-            "tail_prob": F.when(effect == 0, 0.5).when(error == 0, 0.0).otherwise(normal_tail("z")),
+            "tail_prob": F.when(effect == 0, 0.5).when(error == 0, 0.0).otherwise(tail),
             "actual_total": n_days * F.col("actual_avg"),
             "predicted_total": n_days * predicted,
             "total_effect": n_days * effect,

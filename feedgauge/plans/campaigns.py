@@ -80,7 +80,7 @@ def campaign_impact_study(
 def campaign_counterfactual(spark: SparkSession, location: str) -> DataFrame:
     """Predict day by day what each metric would have been without each campaign."""
     models = impact.fit_local_level(_campaign_days(spark, location, LIFT), CAMPAIGN_METRIC)
-    return impact.counterfactual(models, CAMPAIGN_METRIC).drop("n_learned", "cumulative_error")
+    return impact.counterfactual(models, CAMPAIGN_METRIC).drop(*impact.MODEL_FACTS, "cumulative_error")
 
 
 def campaign_mean_baseline_impact(spark: SparkSession, location: str) -> DataFrame:
@@ -131,5 +131,5 @@ def campaign_persistence(spark: SparkSession, location: str) -> DataFrame:
 def local_level_fit(spark: SparkSession, location: str, *, by: Sequence[str] = ("source", "os")) -> DataFrame:
     """Fit the impact model's two variances to each segment's daily metrics, to tell lasting drift from daily noise."""
     days = _daily_series(read_feed(spark, location), by).withColumn("learning", F.lit(True))
-    models = impact.fit_local_level(days, [*by, "metric"])
+    models = impact.most_likely_variances(days, [*by, "metric"])
     return models.select(*by, "metric", F.col("n_learned").alias("n_days"), "level_var", "noise_var", "log_lik")

@@ -77,10 +77,32 @@ def summarise(spark, series, learning_days):
 @settings(deadline=None, max_examples=150, derandomize=True, database=None)
 @given(st.lists(st.integers(0, 30), min_size=3, max_size=40).filter(lambda values: len(set(values)) > 1))
 def test_fit_reaches_the_greatest_likelihood(values):
-    model = local_level.fit(np.array(values, dtype=float))
+    model = local_level.most_likely_variances(np.array(values, dtype=float))
     assert model.log_lik == pytest.approx(log_likelihood(values, model.level_var, model.noise_var))
     assert model.log_lik >= best_log_likelihood(values) - 0.002
-    assert min(values) <= model.level <= max(values)
+
+
+@settings(deadline=None, max_examples=500, derandomize=True, database=None)
+@given(st.lists(st.integers(-5, 9), min_size=2, max_size=12).filter(any))
+def test_the_next_day_lies_within_the_range_and_a_few_typical_changes(changes):
+    values = np.cumsum([0.0, *changes])
+    model = local_level.fit(values)
+    width = 2 * model.critical * np.sqrt(model.level_uncertainty + model.level_var + model.noise_var)
+    assert values.min() <= model.level <= values.max()
+    assert 1 <= width / np.sqrt(np.square(changes).mean()) <= 8
+
+
+def test_critical_values_match_the_published_table():
+    critical = [local_level.student_critical(df) for df in (1, 2, 5, 6, 20, 120)]
+    assert critical == pytest.approx([12.706, 4.303, 2.571, 2.447, 2.086, 1.980], abs=5e-4)
+
+
+@pytest.mark.parametrize(("learning_days", "scored_days"), [(7, 7), (7, 14), (21, 7)])
+def test_short_baselines_rarely_find_an_effect_where_there_is_none(spark, learning_days, scored_days):
+    random, shape = np.random.default_rng(1), (600, learning_days + scored_days)
+    paths = 100 + random.normal(0, 0.5, shape).cumsum(axis=1) + random.normal(0, 1, shape)
+    summary = summarise(spark, [dict(enumerate(path)) for path in paths], learning_days)
+    assert 0.01 <= (summary["tail_prob"] < 0.025).mean() <= 0.08
 
 
 def test_intervals_cover_untouched_series_and_a_planted_lift_is_found(spark):
