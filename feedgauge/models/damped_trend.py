@@ -1,6 +1,7 @@
 """The damped local trend model: a linear trend and regressors, plus a smoothed level, damped slope and season."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -8,19 +9,15 @@ import numpy as np
 from feedgauge.models.regression import Prior, most_probable
 
 DAMPING = 0.8
-# Candidate weights of level, slope and season. The level's stay moderate: forecasts reach weeks ahead, and must not
-# hang on the last few hours of training.
-WEIGHT_GRID = np.array(
-    [
-        (level, level * slope_share, season)
-        for level in (0.002, 0.005, 0.01, 0.025, 0.05, 0.1, 0.2)
-        for slope_share in (0.0, 0.1)
-        for season in (0.0, 0.05, 0.2)
-    ]
-)
+# Weights are searched as three shares: the level's weight, the slope's as a share of that, and the season's as a share
+# of the rest. The unit cube is their whole usual range. These are the first candidates, and the moves from the best.
+_FIRST_SHARES = np.array(list(product((0, 0.01, 0.04, 0.1, 0.2, 0.35, 0.55, 0.8, 1), (0, 0.2, 1), (0, 0.1, 0.4, 1))))
+_MOVES = np.array(list(product((0, -1, 1), repeat=3)))
+_STEP_SIZES = (0.3, 0.15, 0.07, 0.03)
+_AXIS_SCALES = np.array([0.25, 1, 0.6])
 # The linear trend's prior deviation, per season and as a share of the series' mean: a tenth in thirty days.
 TREND_DEVIATION = 0.1 / 30
-ERROR_QUANTILES = (np.arange(100) + 0.5) / 100
+_ORIGIN_OFFSETS = (-1, 0, 1)
 _NEGLIGIBLE = 1e-9
 
 
@@ -51,21 +48,30 @@ class Smoother:
         self.season.append(self.season.pop(0) + season_weight * error)
 
 
-def _smooth_columns(columns: np.ndarray, period: int) -> tuple[np.ndarray, Smoother]:
-    """The one-step errors by step, candidate weights and column, and the final states.
+class _Candidates:
+    """The one-step errors and final states of some columns under each of several sets of weights.
 
     Each column starts from its own mean season. A column of ones is added that starts from nothing, so that its
     errors show what a different first level would do.
     """
-    first_season = [np.append(columns[step::period].mean(axis=0), 0) for step in range(period)]
-    columns = np.column_stack([columns, np.ones(len(columns))])
-    errors = np.repeat(columns[:, None], len(WEIGHT_GRID), axis=1)
-    smoother = Smoother(0.0, first_season, np.repeat(WEIGHT_GRID.T[:, :, None], columns.shape[1], axis=2))
-    for error in errors:
-        error -= smoother.forecast()
-        smoother.advance(error)
-    errors[:, :, np.abs(errors[:, 0]).max(axis=0) <= _NEGLIGIBLE * np.abs(columns).max(axis=0)] = 0
-    return errors, smoother
+
+    def __init__(self, columns: np.ndarray, period: int, shares: np.ndarray) -> None:
+        level, slope, season = shares.T
+        self.shares, self.weights = shares, np.column_stack([level, level * slope, (1 - level) * season])
+        first_season = [np.append(columns[step::period].mean(axis=0), 0) for step in range(period)]
+        columns = np.column_stack([columns, np.ones(len(columns))])
+        self.errors = errors = np.repeat(columns[:, None], len(shares), axis=1)
+        self.states = Smoother(0.0, first_season, np.repeat(self.weights.T[:, :, None], columns.shape[1], axis=2))
+        for error in errors:
+            error -= self.states.forecast()
+            self.states.advance(error)
+        # In a few corners of the range, the error of a wrong first level grows instead of dying away.
+        self.is_stable = np.abs(errors[period:, :, -1]).max(axis=0) <= 1
+        errors[:, :, np.abs(errors[:, 0]).max(axis=0) <= _NEGLIGIBLE * np.abs(columns).max(axis=0)] = 0
+
+        products = errors.transpose(1, 2, 0) @ errors.transpose(1, 0, 2)
+        self.first_levels = products[:, -1] / products[:, -1:, -1]
+        self.products = products - products[:, :, -1:] * self.first_levels[:, None]
 
 
 def fit(
@@ -74,38 +80,47 @@ def fit(
     """The most probable model of each variant, with its state after the last value. It needs two full seasons.
 
     For given weights, one-step errors are linear in the data. So the response, time and every regressor are smoothed
-    once under all candidate weights, and each variant is then a small regression among their errors.
+    under many candidate weights at once, and each variant is then a small regression among their errors. Candidates
+    first span the whole range, and then close in on each variant's best.
     """
     n, size = len(values), np.abs(values).mean() or 1.0
-    errors, states = _smooth_columns(np.column_stack([values, np.arange(1 - n, 1), *regressors.values()]), period)
-    products = errors.transpose(1, 2, 0) @ errors.transpose(1, 0, 2)
-    first_levels = products[:, -1] / products[:, -1:, -1]
-    products -= products[:, :, -1:] * first_levels[:, None]
+    columns = np.column_stack([values, np.arange(1 - n, 1), *regressors.values()])
     trend_prior = Prior("normal", scale=TREND_DEVIATION * size / period)
 
-    def model_of(variant: Variant) -> dict[str, object]:
+    def solve(variant: Variant, tried: _Candidates, among: np.ndarray) -> dict[str, object]:
         used = [0, 1, *[2 + list(regressors).index(name) for name in variant.regressors]]
         priors = [trend_prior] + [variant.prior] * len(variant.regressors)
-        best, coefficients = most_probable(products[:, used][:, :, used], n, priors)
-        mix = np.zeros(errors.shape[2])
+        among = among[tried.is_stable[among]]
+        place, coefficients, converged = most_probable(tried.products[np.ix_(among, used, used)], n, priors)
+        best, mix = among[place], np.zeros(tried.errors.shape[2])
         mix[used] = np.append(1, -coefficients)
-        mix[-1] = -first_levels[best] @ mix
-        residuals = errors[:, best] @ mix
+        mix[-1] = -tried.first_levels[best] @ mix
+        residuals = tried.errors[:, best] @ mix
         rmse = np.sqrt(np.square(residuals).mean())
         return {
             "variant": variant.name,
-            "level": states.level[best] @ mix - mix[-1],
-            "slope": states.slope[best] @ mix,
+            "level": tried.states.level[best] @ mix - mix[-1],
+            "slope": tried.states.slope[best] @ mix,
             "trend": coefficients[0],
-            "season": np.array(states.season)[:, best] @ mix,
+            "season": np.array(tried.states.season)[:, best] @ mix,
             "betas": dict(zip(variant.regressors, coefficients[1:], strict=True)),
-            "weights": WEIGHT_GRID[best],
-            "error_quantiles": np.sort(residuals)[(ERROR_QUANTILES * n).astype(int)],
+            "shares": tried.shares[best],
+            "weights": tried.weights[best],
+            "residuals": residuals,
             "train_rmse": rmse if rmse > _NEGLIGIBLE * size else 0.0,
-            "n_params": WEIGHT_GRID.shape[1] + period + 2 + np.count_nonzero(coefficients[1:]),
+            "n_params": tried.weights.shape[1] + period + 2 + np.count_nonzero(coefficients[1:]),
+            "converged": converged,
         }
 
-    return [model_of(variant) for variant in variants]
+    tried = _Candidates(columns, period, _FIRST_SHARES)
+    models = [solve(variant, tried, np.arange(len(_FIRST_SHARES))) for variant in variants]
+    for step in _STEP_SIZES:
+        # Moves are made on square roots, which are finer where small weights matter.
+        nearby = [(np.sqrt(model["shares"]) + step * _AXIS_SCALES * _MOVES).clip(0, 1) ** 2 for model in models]
+        tried = _Candidates(columns, period, np.concatenate(nearby))
+        own_moves = np.arange(len(tried.shares)).reshape(len(variants), -1)
+        models = [solve(variant, tried, own) for variant, own in zip(variants, own_moves, strict=True)]
+    return models
 
 
 def smooth(values: np.ndarray, period: int, weights: Sequence[float], damping: float) -> tuple[list, list]:
@@ -120,11 +135,25 @@ def smooth(values: np.ndarray, period: int, weights: Sequence[float], damping: f
     return fitted, levels
 
 
-def simulate_deviations(errors: np.ndarray, period: int, weights: Sequence[float]) -> np.ndarray:
-    """How far future paths stray from the point forecast, given each path's one-step errors as a column."""
-    smoother = Smoother(0.0, np.zeros(period), weights)
-    deviations = np.empty_like(errors)
-    for step, error in enumerate(errors):
+def replayed_deviations(
+    residuals: np.ndarray, period: int, weights: Sequence[float], shape: tuple[int, int], seed: int
+) -> np.ndarray:
+    """How far the future strays from the point forecast, by step and path.
+
+    Each path replays the training errors in their order from a random origin, and starts over when they run out. So it
+    is an error that the model made over that many steps, in which spikes fade and quiet hours stay quiet; independent
+    draws would turn every spike into a lasting shift. Origins resemble the end of training: they lie near the same
+    time of day, and are the half of those whose level was nearest to the last.
+    """
+    steps, paths = shape
+    errors = residuals[len(residuals) % period :]
+    errors = errors - errors.mean()
+    same_time = (np.arange(0, len(errors), period)[:, None] + _ORIGIN_OFFSETS).ravel()
+    level_gaps = np.abs(errors.cumsum().take(same_time - 1, mode="wrap"))
+    origins = np.random.default_rng(seed).choice(same_time[level_gaps <= np.median(level_gaps)], paths)
+    smoother, deviations = Smoother(0.0, np.zeros(period), weights), np.empty(shape)
+    for step in range(steps):
+        error = errors.take(origins + step, mode="wrap")
         deviations[step] = smoother.forecast() + error
         smoother.advance(error)
     return deviations

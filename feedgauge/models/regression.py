@@ -5,7 +5,7 @@ from typing import Literal, NamedTuple
 
 import numpy as np
 
-_MAX_SWEEPS = 200
+_MAX_SWEEPS = 2_000
 
 
 def _divide(numerator: np.ndarray, denominator: np.ndarray, otherwise: float = 0.0) -> np.ndarray:
@@ -41,8 +41,8 @@ class Prior(NamedTuple):
         return np.abs(coefficient) / self.scale if self.kind == "lasso" else 0.0
 
 
-def most_probable(products: np.ndarray, n: int, priors: Sequence[Prior]) -> tuple[int, np.ndarray]:
-    """The candidate and the coefficients with the greatest posterior density, found by coordinate descent.
+def most_probable(products: np.ndarray, n: int, priors: Sequence[Prior]) -> tuple[int, np.ndarray, bool]:
+    """The candidate and the coefficients with the greatest posterior density, and whether their descent converged.
 
     `products` holds, per candidate, the cross products over `n` rows of the response and one column for each prior.
     """
@@ -58,8 +58,9 @@ def most_probable(products: np.ndarray, n: int, priors: Sequence[Prior]) -> tupl
             spread = products[:, column, column]
             estimate = _divide(spread * loadings[:, column] - (products[:, column] * loadings).sum(axis=1), spread)
             loadings[:, column] = prior.shrink(estimate, _divide(error_variance(), spread, np.inf))
-        if (np.abs(loadings - before) <= 1e-8 * np.abs(loadings) + 1e-14).all():
+        settled = (np.abs(loadings - before) <= 1e-8 * np.abs(loadings) + 1e-14).all(axis=1)
+        if settled.all():
             break
     coefficients = loadings[:, 1:]
     best = np.argmin(n / 2 * np.log(error_variance()) + sum(map(Prior.cost, priors, coefficients.T)))
-    return best, coefficients[best]
+    return best, coefficients[best], bool(settled[best])

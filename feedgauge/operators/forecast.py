@@ -23,19 +23,20 @@ SEASON = 24
 INTERVAL = (0.05, 0.95)
 INTERVAL_DRAWS = 1_000
 _MODEL = (
-    "struct<variant string, level double, slope double, trend double, season array<double>, "
-    "betas map<string, double>, weights array<double>, error_quantiles array<double>, train_rmse double, n_params int>"
+    "struct<variant string, level double, slope double, trend double, season array<double>, betas map<string, double>, "
+    "weights array<double>, residuals array<double>, train_rmse double, n_params int, converged boolean>"
 )
-_STATE = ("level", "slope", "trend", "season", "betas", "weights", "error_quantiles", "margins")
+_STATE = ("level", "slope", "trend", "season", "betas", "weights", "residuals", "margins")
 
 ship_with_tasks(damped_trend.__name__, regression.__name__)
 
 
-def _with_training_facts(splits: DataFrame, response: str) -> DataFrame:
+def _with_training_facts(splits: DataFrame, response: str, min_hours: int) -> DataFrame:
     """Add `n_hours`, `trained_until`, `train_mean` and `squared_changes`, the sum of the squared hourly changes."""
     values = f"train.{response}"
+    too_short = f"concat('a series has ', size(train), ' training hours, but its model needs {min_hours}')"
     changes = f"zip_with({values}, slice({values}, 2, size(train)), (a, b) -> coalesce(b - a, 0))"
-    return splits.selectExpr(
+    return splits.where(f"assert_true(size(train) >= {min_hours}, {too_short}) IS NULL").selectExpr(
         "*",
         "size(train) AS n_hours",
         "array_max(train.hour_time) AS trained_until",
@@ -49,7 +50,8 @@ def fit_models(
 ) -> DataFrame:
     """A damped local trend model per split and variant, with its fit: `train_rmse`, `log_lik` and `bic`.
 
-    The last two are null for a perfect fit. Splits with less than two seasons of training get no model.
+    The last two are null for a perfect fit, and `converged` tells whether the coefficients settled. A split with less
+    than two seasons of training is an error.
     """
     regressors = sorted({name for variant in variants for name in variant.regressors})
 
@@ -62,7 +64,7 @@ def fit_models(
 
     arrays = [F.col(f"train.{name}").cast("array<double>") for name in (response, *regressors)]
     return (
-        _with_training_facts(splits.where(F.size("train") >= 2 * season), response)
+        _with_training_facts(splits, response, min_hours=2 * season)
         .select("*", F.inline(fit(*arrays)))
         .drop("train")
         .withColumn("log_lik", F.expr("-n_hours / 2 * (ln(2 * pi() * pow(nullifzero(train_rmse), 2)) + 1)"))
@@ -74,7 +76,7 @@ def baseline_models(splits: DataFrame, response: str = "actions", season: int =
     """The two models that a fit has to beat: variant 'mean', and 'seasonal_naive', which repeats the last season."""
     last_season = f"CAST(slice(train.{response}, -{season}, {season}) AS ARRAY<DOUBLE>)"
     return (
-        _with_training_facts(splits.where(F.size("train") >= season), response)
+        _with_training_facts(splits, response, min_hours=season)
         .selectExpr(
             "*",
             f"stack(2, 'mean', array(train_mean), 'seasonal_naive', {last_season}) AS (variant, season)",
@@ -88,14 +90,13 @@ def baseline_models(splits: DataFrame, response: str = "actions", season: int =
 def with_intervals(models: DataFrame, by: Sequence[str], hours: int | None = None, seed: int = 0) -> DataFrame:
     """Have forecasts come with `pred_low` and `pred_high`, for a split's test hours or up to `hours` ahead.
 
-    These are the 5th and 95th percentiles of simulated futures whose one-step errors are drawn from those in training.
+    These are the 5th and 95th percentiles of the errors that the model made over as many hours during training.
     """
 
     def margins_of(model: dict) -> tuple[np.ndarray, np.ndarray]:
-        errors = model["error_quantiles"] - model["error_quantiles"].mean()
-        drawn = np.random.default_rng(model["seed"]).choice(errors, (model["hours"], INTERVAL_DRAWS))
-        deviations = damped_trend.simulate_deviations(drawn, len(model["season"]), model["weights"])
-        below, above = np.sort(deviations)[:, [int(p * INTERVAL_DRAWS) for p in INTERVAL]].T
+        period, shape = len(model["season"]), (model["hours"], INTERVAL_DRAWS)
+        paths = damped_trend.replayed_deviations(model["residuals"], period, model["weights"], shape, model["seed"])
+        below, above = np.sort(paths)[:, [int(p * INTERVAL_DRAWS) for p in INTERVAL]].T
         return np.minimum(below, 0), np.maximum(above, 0)
 
     @F.pandas_udf("below array<double>, above array<double>")
@@ -103,7 +104,7 @@ def with_intervals(models: DataFrame, by: Sequence[str], hours: int | None = Non
         return pd.DataFrame(map(margins_of, batch.to_dict("records")), columns=["below", "above"])
 
     reach, own_seed = F.size("test") if hours is None else F.lit(hours), random_bits(seed, *by, "variant")
-    inputs = F.struct("error_quantiles", "season", "weights", reach.alias("hours"), own_seed.alias("seed"))
+    inputs = F.struct("residuals", "season", "weights", reach.alias("hours"), own_seed.alias("seed"))
     return models.withColumn("margins", margins(inputs))
 
 
@@ -146,7 +147,8 @@ def predict(
     models: DataFrame, future: DataFrame, by: Sequence[str], regressors: Sequence[str] = (), floor: float | None = 0.0
 ) -> DataFrame:
     """Forecasts by stored models for any later hours: `future` has one row per series and `hour_time`."""
-    return _forecast(join_null_safe(future, models, by), regressors, floor)
+    hours = future.groupBy(*by).agg(F.collect_list(F.struct(*future.drop(*by).columns)).alias("test"))
+    return predict_test_hours(join_null_safe(models.drop("test"), hours, by), regressors, floor)
 
 
 def predict_ahead(models: DataFrame, hours: int, floor: float | None = 0.0) -> DataFrame:

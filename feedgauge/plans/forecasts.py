@@ -1,12 +1,12 @@
 """Forecasts of the feed's hourly load, for capacity planning, and the tests that choose among the models."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.calendar import DateRange, epoch_seconds, instant
+from feedgauge.functions.calendar import HOUR, DateRange, add_seconds, epoch_seconds, instant, utc_date
 from feedgauge.functions.numbers import sums
 from feedgauge.models.damped_trend import DAMPING, Variant
 from feedgauge.models.regression import Prior
@@ -33,8 +33,13 @@ SERIES = ("segment",)
 FORECAST = ("predicted", "pred_low", "pred_high")
 
 
-def load_series(feed: DataFrame, dates: DateRange, dimensions: Sequence[str] = ()) -> DataFrame:
-    """Gap-free hourly `actions` and `users` per `segment`: 'all', and one such as 'os=iOS' per dimension and value."""
+def load_series(
+    feed: DataFrame, dates: DateRange, dimensions: Sequence[str] = (), expected: DataFrame | None = None
+) -> DataFrame:
+    """Gap-free hourly `actions` and `users` per `segment`: 'all', and one such as 'os=iOS' per dimension and value.
+
+    The `expected` segments, by default just 'all', have a series even if they have no rows.
+    """
     dates.require_both_ends()
     feed = filter_dates(feed, dates)
     if dimensions:
@@ -42,9 +47,10 @@ def load_series(feed: DataFrame, dates: DateRange, dimensions: Sequence[str] = (
         load = engagement.hourly_load_by_dimension(feed, dimensions).withColumn("segment", label).drop(*SEGMENT)
     else:
         load = engagement.hourly_load(feed).withColumn("segment", F.lit(EVERYONE))
-    # An empty first hour gives the whole feed a series even if it has no rows.
-    nothing = {"segment": EVERYONE, "hour_time": instant(epoch_seconds(dates.first)), "actions": 0, "users": 0}
-    load = across_cores(load.unionByName(parameter_table(feed.sparkSession, [nothing])), *SERIES)
+    if expected is None:
+        expected = parameter_table(feed.sparkSession, [{"segment": EVERYONE}])
+    empty_hour = {"hour_time": instant(epoch_seconds(dates.first)), "actions": F.lit(0), "users": F.lit(0)}
+    load = across_cores(load.unionByName(expected.select(*SERIES).withColumns(empty_hour)), *SERIES)
     return engagement.with_empty_hours(load.groupBy(*SERIES, "hour_time").agg(*sums("actions", "users")), SERIES, dates)
 
 
@@ -139,7 +145,7 @@ def forecast_model_fit(
 ) -> DataFrame:
     """Fit five models per segment on the hours before the cutoff, store them, and report how well they fit.
 
-    They replace the content of the table `load_models`, whose rows `forecast.predict` takes as they are.
+    They replace the content of the table `load_models`, from which `forecast_with_models` forecasts.
     """
     train = load_series(read_feed(spark, location), dates, dimensions).where(backtest.is_training(cutoff))
     table = SnapshotTable(spark, f"{output_folder(spark, target)}/load_models")
@@ -156,6 +162,51 @@ def forecast_model_fit(
     )
 
 
+def forecast_with_models(
+    spark: SparkSession,
+    location: str,
+    *,
+    models: str,
+    run_date: date = defaults.RUN_DATE,
+    seed: int = 0,
+    target: str | None = None,
+) -> DataFrame:
+    """Forecast from the model table at the path `models`, for every hour from their training's end through yesterday.
+
+    Nothing is fitted, and only those hours of the feed are read. The forecasts replace the table `load_forecasts`.
+    """
+    stored = SnapshotTable(spark, models).read()
+    dimension = F.when(F.col("segment") != EVERYONE, F.substring_index("segment", "=", 1))
+    first_hour = add_seconds("trained_until", HOUR)
+    first_day, dimensions = stored.agg(F.min(utc_date(first_hour)), F.collect_set(dimension)).first()
+    if first_day is None or first_day >= run_date:
+        raise ValueError(f"the models at {models} leave no hour before {run_date} to forecast")
+    dates = DateRange(first_day, run_date - timedelta(1))
+    observed = load_series(read_feed(spark, location), dates, sorted(dimensions), expected=stored)
+    banded = forecast.with_intervals(across_cores(stored, *SERIES), SERIES, 24 * (run_date - first_day).days, seed)
+    forecasts = forecast.predict(banded, observed, SERIES, USERS).select(
+        *SERIES, "variant", "hour_time", "horizon", "users", F.col("actions").alias("actual"), *FORECAST
+    )
+    return SnapshotTable(spark, f"{output_folder(spark, target)}/load_forecasts").publish(forecasts)
+
+
+def forecast_from_stored_models(
+    spark: SparkSession,
+    location: str,
+    *,
+    dates: DateRange = defaults.LOAD_DATES,
+    cutoff: date = defaults.HOLDOUT_START,
+    run_date: date = defaults.RUN_DATE,
+    seed: int = 0,
+    target: str | None = None,
+) -> DataFrame:
+    """Set forecasting up: store the models by `forecast_model_fit`, then run `forecast_with_models` on that table."""
+    folder = output_folder(spark, target)
+    forecast_model_fit(spark, location, dates=dates, cutoff=cutoff, target=folder)
+    models = f"{folder}/load_models"
+    return forecast_with_models(spark, location, models=models, run_date=run_date, seed=seed, target=folder)
+
+
 def forecast_holdout(
     spark: SparkSession,
     location: str,

@@ -32,10 +32,22 @@ def spark_far_from_utc(spark):
     return session
 
 
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample():
     """The folder of a realistic set of tables, with about a hundred thousand feed rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample():
+    """The same with ten times the users, which makes several segments busy."""
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

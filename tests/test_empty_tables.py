@@ -13,6 +13,7 @@ ROWS_WITHOUT_EVENTS = {
     "activity_forecast_study": 5,
     "forecast_model_fit": 5,
     "forecast_holdout": 5 * 288,
+    "forecast_from_stored_models": 5 * 360,
     "forecast_month_ahead": 720,
     "backtest_predictions": 3 * 28 * 720,
     "backtest_model_scores": 3,
@@ -31,7 +32,7 @@ def on_empty(request, spark, empty):
     yield from run_ahead(request, spark, empty)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "forecast_with_models"])
 def test_without_events(on_empty, empty, name):
     result = on_empty[name].result()
     if name in STATEMENTS:

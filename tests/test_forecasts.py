@@ -6,11 +6,13 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from feedgauge.models import damped_trend
+from feedgauge.functions.calendar import DateRange
+from feedgauge.models import damped_trend, regression
 from feedgauge.models.damped_trend import Variant
 from feedgauge.models.regression import Prior
 from feedgauge.operators import backtest, forecast
 from feedgauge.operators.backtest import Folds, train_on_all
+from feedgauge.operators.events import filter_dates
 from feedgauge.plans import defaults, forecasts, forecasts_sql
 from feedgauge.plans.forecasts import SERIES, USERS, VARIANTS
 from feedgauge.plans.shared_sql import FEED
@@ -102,12 +104,69 @@ def test_forecasts_run_hour_by_hour_across_a_change_of_the_session_clocks(spark_
     assert rows_of(hours, "horizon") == [(horizon,) for horizon in range(1, 120 * 24 + 1)]
 
 
-def test_a_series_shorter_than_two_seasons_has_no_model_and_no_folds(spark):
+def test_a_series_too_short_for_its_model_is_an_error_and_has_no_folds(spark):
     series = series_of(spark, actions=HOURS[:47], users=HOURS[:47])
-    assert forecast.fit_models(train_on_all(series, SERIES), VARIANTS).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="47 training hours, but its model needs 48"):
+        forecast.fit_models(train_on_all(series, SERIES), VARIANTS).collect()
+    with pytest.raises(SparkRuntimeException, match="23 training hours, but its model needs 24"):
+        forecast.baseline_models(train_on_all(series.limit(23), SERIES)).collect()
     assert backtest.split_folds(series, SERIES, Folds(24, 24, 24)).isEmpty()
 
 
+@pytest.mark.parametrize("weights", [(0.05, 0, 0), (0.6, 0, 0), (0.95, 0, 0), (0.4, 0.2, 0), (0.2, 0, 0.4)])
+def test_planted_weights_are_recovered_from_anywhere_in_their_range(weights):
+    process, actions = damped_trend.Smoother(1000.0, DAILY_CYCLE[:24], weights), []
+    for error in np.random.default_rng(5).normal(0, 5, 3000):
+        actions.append(process.forecast() + error)
+        process.advance(error)
+    assert fits(np.array(actions), VARIANTS[:1])["no_regressor"]["weights"] == pytest.approx(weights, abs=0.06)
+
+
+def test_coefficients_that_did_not_settle_are_reported(monkeypatch):
+    users = HOURS + np.random.default_rng(6).normal(0, 5, len(HOURS))
+    actions = 3 * users + np.random.default_rng(7).normal(0, 5, len(HOURS))
+    assert fits(actions, users=users)["regressor"]["converged"]
+    monkeypatch.setattr(regression, "_MAX_SWEEPS", 1)
+    assert not fits(actions, users=users)["regressor"]["converged"]
+
+
+def test_busy_segments_beat_their_mean_within_bands_that_say_something(spark, large_sample):
+    load = true_load(large_sample)
+    means = load[:TRAIN_HOURS].mean().loc[lambda mean: mean >= 50]
+    held_out = forecasts.forecast_holdout(spark, large_sample).toPandas().query("segment in @means.index")
+    inside = held_out["actual"].between(held_out["pred_low"], held_out["pred_high"])
+    assert len(means) >= 5 and 0.85 <= inside.mean() <= 0.96
+    for (segment, _), rows in held_out.groupby(["segment", "variant"]):
+        assert rms(rows["actual"] - rows["predicted"]) < 0.9 * rms(rows["actual"] - means[segment])
+        assert inside[rows.index].mean() >= 0.8
+
+    ahead = forecasts.forecast_month_ahead(spark, large_sample).toPandas().query("segment in @means.index")
+    assert (ahead["pred_low"] > 0).mean() > 0.95
+    days_after = DateRange(date(2024, 8, 11), date(2024, 8, 14))
+    followed = forecasts.load_series(read_feed(spark, large_sample), days_after, forecasts.DIMENSIONS).toPandas()
+    for segment, rows in ahead.merge(followed).groupby("segment"):
+        assert rms(rows["actions"] - rows["predicted"]) < rms(rows["actions"] - load[segment].mean())
+
+    backtested = forecasts.backtest_model_selection(spark, large_sample).toPandas().query("segment in @means.index")
+    assert (backtested["mae"] < 0.9 * backtested["baseline_mae"]).all()
+
+
+def test_a_later_session_forecasts_from_stored_models_without_the_training_hours(spark, sample, tmp_path, monkeypatch):
+    first = forecasts.forecast_from_stored_models(spark, sample, target=str(tmp_path)).toArrow()
+    assert first.num_rows == 5 * 360 * true_load(sample).shape[1]
+    model_files = set(tmp_path.glob("load_models/*/*"))
+
+    recent = filter_dates(read_feed(spark, sample), DateRange(defaults.HOLDOUT_START))
+    recent.write.parquet(f"{tmp_path}/feed_actions.parquet")
+    monkeypatch.delattr(forecast, "fit_models")
+    options = {"models": f"{tmp_path}/load_models", "target": str(tmp_path)}
+    assert_same_rows(forecasts.forecast_with_models(spark.newSession(), str(tmp_path), **options), first)
+    assert_same_rows(SnapshotTable(spark, f"{tmp_path}/load_forecasts").read(), first)
+    assert set(tmp_path.glob("load_models/*/*")) == model_files
+    with pytest.raises(FileNotFoundError):
+        forecasts.forecast_with_models(spark, sample, models=f"{tmp_path}/absent")
+
+
 def test_later_actions_never_influence_a_fold(spark):
     def predictions(actions):
         splits = backtest.split_folds(series_of(spark, actions=actions, users=users), SERIES, Folds(96, 24, 48))
