@@ -6,10 +6,10 @@ import inspect
 import types
 import typing
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from feedgauge.functions.calendar import DateRange
-from feedgauge.jobs import JOBS, Job
+from feedgauge.jobs import JOBS, SCHEDULED_JOBS, Job
 from feedgauge.runtime import build_session
 from feedgauge.sources.tables import SnapshotTable
 
@@ -45,7 +45,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
     reading = {"action": argparse.BooleanOptionalAction} if parameter.annotation is bool else {"type": value}
     flag = f"--{parameter.name.replace('_', '-')}"
-    parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+    if parameter.default is parameter.empty:
+        parser.add_argument(flag, required=True, **reading)
+    else:
+        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
@@ -55,24 +58,26 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Job) -> None:
     )
     parser.add_argument("location", help="the folder of the input tables, or catalog:DATABASE")
     parser.add_argument("--result", help="publish the result as a table at this path, instead of showing its head")
+    now = datetime.now(UTC).replace(microsecond=0)
+    present = {"run_date": now.date(), "run_time": now} if job in SCHEDULED_JOBS else {}
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            _add_option(parser, parameter)
+            _add_option(parser, parameter.replace(default=present.get(parameter.name, parameter.default)))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="feedgauge", description="Run one product analytics job.")
+    parser = argparse.ArgumentParser(prog="feedgauge", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_path = jobs[options.pop("job")], options.pop("result")
     spark = build_session()
     result = job(spark, **options)
     if result_path:

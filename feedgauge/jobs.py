@@ -6,13 +6,24 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from feedgauge.plans import ab_studies, alerts, campaigns, experiments, forecasts, ingest, metrics, reports, retention
+from feedgauge.plans import (
+    ab_studies,
+    alerts,
+    campaigns,
+    experiments,
+    forecasts,
+    ingest,
+    metrics,
+    reports,
+    retention,
+    schedule,
+)
 from feedgauge.streaming import exports, intraday, users
 from feedgauge.streaming import reports as streaming_reports
 
 Job = Callable[..., DataFrame]
 
-BATCH_MODULES = (retention, experiments, ab_studies, reports, metrics, alerts, campaigns, forecasts, ingest)
+BATCH_MODULES = (retention, experiments, ab_studies, reports, metrics, alerts, campaigns, forecasts, ingest, schedule)
 STREAMING_MODULES = (intraday, streaming_reports, users, exports)
 
 
@@ -30,3 +41,12 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 JOBS = jobs_in(*BATCH_MODULES, *STREAMING_MODULES)
+# Jobs that a scheduler starts again and again. From the command line, they run for the present unless told otherwise.
+SCHEDULED_JOBS = (
+    reports.daily_report_load,
+    metrics.daily_digest,
+    metrics.segment_digests,
+    alerts.anomaly_alert_run,
+    forecasts.forecast_with_models,
+    schedule.scheduled_jobs_today,
+)

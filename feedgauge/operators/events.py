@@ -24,8 +24,11 @@ def dated(events: DataFrame) -> DataFrame:
     return events if "event_date" in events.columns else events.withColumn("event_date", utc_date("time"))
 
 
-def _between(events: DataFrame, start: int | None, end: int | None) -> DataFrame:
-    """Compares raw columns with literals, so that the scan skips row groups and, if there are any, date folders."""
+def filter_seconds(events: DataFrame, start: int | None, end: int | None) -> DataFrame:
+    """The rows whose `time` is from `start` until before `end`, in epoch seconds.
+
+    Raw columns are compared with literals, so that the scan skips row groups and, if there are any, date folders.
+    """
     stored_by_date = "event_date" in events.columns
     if start is not None:
         events = events.where(F.col("time") >= instant(start))
@@ -40,13 +43,13 @@ def _between(events: DataFrame, start: int | None, end: int | None) -> DataFrame
 
 def filter_dates(events: DataFrame, dates: DateRange) -> DataFrame:
     """The rows whose `time` falls on one of the dates."""
-    return _between(events, *dates.seconds())
+    return filter_seconds(events, *dates.seconds())
 
 
 def filter_whole_buckets(events: DataFrame, run_time: datetime, from_days: int, to_days: int) -> DataFrame:
     """The rows from `from_days` until `to_days` before `run_time`, with both ends floored to a quarter-hour."""
     now = epoch_seconds(run_time) // QUARTER_HOUR * QUARTER_HOUR
-    return _between(events, now - from_days * DAY, now - to_days * DAY)
+    return filter_seconds(events, now - from_days * DAY, now - to_days * DAY)
 
 
 def action_counts(feed: DataFrame) -> DataFrame:

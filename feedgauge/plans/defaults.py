@@ -1,4 +1,4 @@
-"""The dates and groups that jobs use unless they are given others. A scheduler passes its own run date or time."""
+"""The dates and groups that jobs use unless they are given others. The command line gives scheduled jobs today."""
 
 from datetime import date, datetime
 
