@@ -1,6 +1,7 @@
 """The corpus jobs: each applies one operator to the whole table `documents` at a location."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,7 @@ from feedgauge.sources.inputs import read_as_stored
 FOLDS = 4
 HELD_OUT_FOLD = 2
 
-
-def read_documents(spark: SparkSession, location: str) -> DataFrame:
-    """The corpus: `doc_id`, `text`, and whatever else it stores."""
-    return read_as_stored(spark, location, "documents")
+read_documents = partial(read_as_stored, name="documents")
 
 
 def held_out() -> Column:

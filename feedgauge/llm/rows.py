@@ -4,11 +4,11 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.llm.words import SLICE_BYTES, slices
-from feedgauge.operators.joins import never_broadcast
+from feedgauge.operators.joins import never_broadcast, salted
 
 
 def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
@@ -28,11 +28,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_hash.alias("text_hash"))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def per_text(
     function: Callable[..., Mapping[str, pa.Array | np.ndarray]],
     fields: str,
@@ -64,9 +59,9 @@ def join_spread(rows: DataFrame, summary: DataFrame, key: str, spread_by: str, h
     A salt drawn from `spread_by` deals the rows of a key over all tasks, and a summary row is copied only to the salts
     under which its key occurs.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows.sparkSession)))
-    copies = salted.select(key, "_salt").distinct().join(never_broadcast(summary), key)
-    return salted.join(never_broadcast(copies), [key, "_salt"], how).drop("_salt")
+    dealt = salted(rows, spread_by)
+    copies = dealt.select(key, "_salt").distinct().join(never_broadcast(summary), key)
+    return dealt.join(never_broadcast(copies), [key, "_salt"], how).drop("_salt")
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -24,11 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm.rows import shuffle_partitions
 from feedgauge.llm.tokens import encodable, encode_batches, share_vocabulary
 from feedgauge.llm.words import lists_by_row
 from feedgauge.operators.ordering import running_totals
-from feedgauge.runtime import checkpoint, ship_with_tasks
+from feedgauge.runtime import checkpoint, ship_with_tasks, shuffle_partitions
 from feedgauge.sources.files import full_uri
 from feedgauge.sources.tables import SnapshotTable
 

@@ -11,7 +11,7 @@ from feedgauge.llm import jobs, jobs_sql
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents_table, prose, with_columns, write_corpus
 from tests.support import assert_same_rows
 
-JOBS = {name: job for name, job in jobs_in(jobs).items() if job is not jobs.read_documents}
+JOBS = jobs_in(jobs)
 STATEMENTS = {
     "substring_dedup": jobs_sql.WORDS_LEFT_BY_REPEATS,
     "benchmark_decontamination": jobs_sql.BENCHMARK_HITS,
