@@ -1,11 +1,13 @@
 """Search of a training corpus for passages of benchmarks.
 
 Each task cuts its documents into shards of a few megabytes, builds an FM-index per shard and searches it for all
-benchmark windows. The corpus is never shuffled. The benchmark goes to the tasks in blocks of a bounded size.
+benchmark windows. The benchmark goes to the tasks in blocks of a bounded size. If it fits one, as some two million
+words do, the corpus is never shuffled; otherwise it is shuffled once, to meet the hits of the other blocks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.fm_index import FmIndex
-from feedgauge.llm.rows import per_text, with_fields
+from feedgauge.llm.rows import document_key, per_text, spare_name, with_fields
 from feedgauge.llm.words import ALPHANUMERIC, Words, covered, lists_by_row, ranges
 from feedgauge.operators.joins import never_broadcast
 from feedgauge.operators.ordering import running_totals
@@ -107,6 +109,20 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield dealt.where(F.col("block") == row.block).toArrow()
 
 
+def _with_findings(docs: DataFrame, blocks: Iterator[Phrases]) -> DataFrame:
+    """Add the unmerged `hit_spans` and `item_ids` of some blocks. Each is a scan of its own, which stores only hits."""
+    nothing = {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+    key = spare_name(docs, "key")
+    texts = docs.select(document_key().alias(key), "text").withColumns(nothing)
+    hits = [checkpoint(_search_block(texts, block).where("n_hit > 0").select(key, *nothing)) for block in blocks]
+    if not hits:
+        return docs.withColumns(nothing)
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in nothing]
+    found = reduce(DataFrame.union, hits).distinct().groupBy(key).agg(*gathered)
+    joined = docs.drop(*nothing).withColumn(key, document_key()).join(never_broadcast(found), key, "left")
+    return joined.withColumns({name: F.coalesce(name, empty) for name, empty in nothing.items()}).drop(key)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -115,15 +131,13 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Words are runs of ASCII letters, digits and non-ASCII characters, with A to
     Z in lower case. A window is `window` consecutive words of an item, or all if it has fewer. Spans are merged,
     half-open ranges of word numbers from 0. Item ids are distinct and sorted as text; an item with a null id hits words
-    but is not listed. Null texts have no words. Each block of the benchmark after the first costs a checkpoint of the
-    documents.
+    but is not listed. Null texts have no words.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    searched = docs.withColumns({"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        searched = _search_block(checkpoint(searched) if number else searched, Phrases.of(items, window))
-    return searched
+    blocks = (Phrases.of(items, window) for items in _blocks(benchmark, block_bytes))
+    first = next(blocks)
+    return _search_block(_with_findings(docs, blocks), first)
 
 
 def cut_contamination(found: DataFrame) -> DataFrame:
