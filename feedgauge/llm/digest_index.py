@@ -10,9 +10,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.llm.rows import document_key, id_and_text, join_spread, keep_documents, shuffle_partitions
+from feedgauge.llm.rows import document_key, id_and_text, join_spread, keep_documents
 from feedgauge.operators.joins import never_broadcast
-from feedgauge.runtime import checkpoint
+from feedgauge.runtime import checkpoint, shuffle_partitions
 from feedgauge.sources import files
 
 
@@ -72,7 +72,9 @@ class DigestIndex:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
         columns = document_key(), digest, F.monotonically_increasing_id()
         rows = checkpoint(id_and_text(docs).select(*columns).toDF("key", "digest", "row_no"))
-        groups = rows.groupBy("digest").agg(F.max(F.struct("key", "row_no")).alias("best"), F.count("*").alias("n"))
+        # Without this checkpoint, Spark may move the anti-join before the aggregate, and all copies would meet in it.
+        best = F.max(F.struct("key", "row_no")).alias("best")
+        groups = checkpoint(rows.groupBy("digest").agg(best, F.count("*").alias("n")))
         self.unseen(groups.select("digest", "best.key.doc_id")).write.insertInto(self.table)
         indexed = groups.repartition(self.buckets, "digest").join(never_broadcast(self.read()), "digest")
         return rows, indexed.selectExpr(
