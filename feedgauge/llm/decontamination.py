@@ -131,7 +131,8 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. Words are runs of ASCII letters, digits and non-ASCII characters, with A to
     Z in lower case. A window is `window` consecutive words of an item, or all if it has fewer. Spans are merged,
     half-open ranges of word numbers from 0. Item ids are distinct and sorted as text; an item with a null id hits words
-    but is not listed. Null texts have no words.
+    but is not listed. Null texts have no words, and an empty benchmark hits nothing. Every row stays, repeated or not,
+    and columns of those names are replaced.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -52,7 +52,8 @@ class DigestIndex:
 
         Texts are equal if they are identical, and null is empty. If an earlier load had the text, its document stays.
         Otherwise that with the greatest id does, where null ids come last. `group_size` counts the text's rows in
-        this load. Of rows that repeat both the id and the text, only one is `kept`.
+        this load. Of rows that repeat both the id and the text, only one is `kept`. Other columns are ignored, and an
+        empty load changes nothing.
         """
         rows, groups = self._add(docs)
         return join_spread(rows, groups.drop("key"), "digest", "row_no").select(

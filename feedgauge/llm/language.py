@@ -173,7 +173,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """Add `lang_pred`, its cosine `score` from 0 to 1, and `n_trigrams`. Only `text` is read, and nothing is shuffled.
 
     A text that is null or has no letter gets `und` and 0, as does every text if no language was learned. Of languages
-    that tie, the first by name wins.
+    that tie, the first by name wins. Every row stays, repeated or not, and columns of those names are replaced.
     """
     return with_fields(docs, _prediction(profiles))
 

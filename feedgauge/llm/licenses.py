@@ -141,7 +141,8 @@ def scan_licenses(docs: DataFrame, known: Mapping[str, str] = SENTENCES, rules:
     """Add `sentence_ids` in the order of the text, the sorted `licenses` that they spell, and `terms`.
 
     `terms` is the most restrictive of `TERMS` among the licences. It is `unknown` if there are legal sentences that
-    fit no rule, and `none` if there are no legal sentences, as in a null or empty text. Nothing is shuffled.
+    fit no rule, and `none` if there are no legal sentences, as in a null or empty text. Nothing is shuffled. Every row
+    stays, repeated or not, and columns of those names are replaced.
     """
     text = F.col("text").cast("string")
     sentences = F.split(F.when(text.rlike(LEGAL_TERMS), text).otherwise(""), _SENTENCE_END)

@@ -66,7 +66,7 @@ def pack_sequences(
 
     Each piece gives one row: `n_tokens` tokens of `doc_id` from `token_start` lie at `bin_offset` in the sequence
     `bin_id` of length `bin_capacity`. Every token is placed once. Repeated rows are all placed, and told apart by
-    `copy_no` from 0. A row with a null or no positive length has nothing to place.
+    `copy_no` from 0. A row with a null or no positive length has nothing to place. Other columns are ignored.
 
     Pieces are dealt by hash into groups of about `pieces_per_group`, which are packed independently. Ties go by id,
     so the plan depends neither on the order nor on the partitioning of the rows.

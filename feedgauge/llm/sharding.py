@@ -44,7 +44,7 @@ def assign_shards(
     """Add `shard`, from 0, by hashing `keys` to a slot of the broadcast table. Nothing is shuffled.
 
     Rows with equal keys, null ones included, share a shard. Keep `table_size` fixed between runs, and at least a
-    hundred times the number of shards for shares within 1%.
+    hundred times the number of shards for shares within 1%. Every row stays, and an existing `shard` is replaced.
     """
     slot = spare_name(docs, "slot")
     owners = F.from_json(F.lit(json.dumps(lookup_table(shards, table_size))), "array<int>")

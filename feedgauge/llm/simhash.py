@@ -56,7 +56,8 @@ def group_near_copies(
 
     Words are separated by ASCII white space, with A to Z in lower case. A shingle is `shingle_words` words joined by
     spaces, or all words if there are fewer, and counts as often as it occurs. A text without words, null too, has the
-    fingerprint zero and links like any other. `component_id` is null only if all ids of a group are.
+    fingerprint zero and links like any other. `component_id` is null only if all ids of a group are. Repeated rows each
+    get a result, other columns are ignored, and an empty table gives no rows.
     """
     rows = checkpoint(_grouped(docs, shingle_words, max_differing_bits))
     leaders = rows.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))

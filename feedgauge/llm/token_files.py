@@ -92,7 +92,8 @@ def write_token_files(
 
     The manifest has each `file` within the folder, its `n_documents`, `n_sequences` and `n_tokens`, and as `start` the
     number of tokens before it. Ids take 16 bits if the vocabulary allows. A null or empty text is just the end id.
-    Null ids come first, and rows with one id follow each other in the order of a hash of their texts.
+    Null ids come first, and rows with one id follow each other in the order of a hash of their texts. Other columns are
+    ignored, and an empty table gives no files and an empty manifest.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")

@@ -121,7 +121,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
 
     A passage is a half-open range of word numbers from 0. Words are runs of ASCII letters, digits and non-ASCII
     characters. A text without a telling word, null and empty ones too, has no evidence and gets the lowest score.
-    Only `text` is read, and nothing is shuffled.
+    Only `text` is read, and nothing is shuffled. Every row stays, and columns of those names are replaced.
     """
     return with_fields(docs, per_text(lambda texts: scan_texts(texts, model, significance), _RESULT_FIELDS))
 

@@ -28,7 +28,7 @@ ODD_TEXTS = [
     " \t\r\n ",
     "12 345 !!! ---",
     "x",
-    "Straße İSTANBUL ǅ     漢字 😀\x00 tail",
+    "Straße İSTANBUL ǅ \u00a0 \u2003 漢字 😀\x00 tail",
     "again " * 300,
     "a b " * 150,
     "y" * 70_000,

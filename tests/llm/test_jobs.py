@@ -1,6 +1,7 @@
 """What holds for all corpus jobs: their SQL, and their results on odd rows, clashing columns and empty tables."""
 
 from collections import Counter
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from feedgauge.jobs import jobs_in
 from feedgauge.llm import jobs, jobs_sql
+from feedgauge.runtime import concurrently
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents_table, prose, with_columns, write_corpus
 from tests.support import assert_same_rows
 
@@ -23,32 +25,53 @@ LABELS = [(0, 1), (1, 0), (1, 1), (2, None), (None, 1), (1000, 1), (2000, 0), (2
 
 
 @pytest.fixture(scope="module")
-def odd(tmp_path_factory):
-    return write_corpus(tmp_path_factory.mktemp("odd"), ROWS, BENCHMARK, LABELS)
+def locations(tmp_path_factory, sample):
+    corpora = {
+        "odd": (ROWS, BENCHMARK, LABELS),
+        "cluttered": (with_columns(documents_table(ROWS), CLASHING_NAMES), BENCHMARK, LABELS),
+        "empty": ([],),
+        "nulls": ([(None, None)],),
+    }
+    written = {name: write_corpus(tmp_path_factory.mktemp(name), *tables) for name, tables in corpora.items()}
+    return written | {"sample": sample}
+
+
+@pytest.fixture(scope="module")
+def results(spark, locations):
+    """Gives a job's result on each corpus. They run side by side, as small jobs mostly wait for their stages."""
+
+    @cache
+    def of(name):
+        wanted = [corpus for corpus in locations if corpus != "sample" or name in STATEMENTS]
+        runs = [lambda corpus=corpus: JOBS[name](spark, locations[corpus]).toArrow() for corpus in wanted]
+        return dict(zip(wanted, concurrently(spark, *runs), strict=True))
+
+    return of
 
 
 @pytest.mark.parametrize("corpus", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_jobs_match_their_sql(spark, request, name, corpus):
-    location = request.getfixturevalue(corpus)
+def test_jobs_match_their_sql(results, locations, name, corpus):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):
-            connection.read_parquet(f"{location}/{table}.parquet").create_view(table)
-        assert_same_rows(JOBS[name](spark, location), pa.table(connection.sql(STATEMENTS[name])))
+            connection.read_parquet(f"{locations[corpus]}/{table}.parquet").create_view(table)
+        assert_same_rows(results(name)[corpus], pa.table(connection.sql(STATEMENTS[name])))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_every_odd_row_has_a_result_that_clashing_columns_do_not_change(spark, odd, tmp_path, name):
-    result = JOBS[name](spark, odd).toArrow()
+def test_every_odd_row_has_a_result(results, name):
+    result = results(name)["odd"]
     one_per_row = [row["doc_id"] for row in result.to_pylist() if not row.get("token_start")]
     assert Counter(one_per_row) == Counter(row[0] for row in ROWS)
     assert all(column.endswith("_id") or not result[column].null_count for column in result.column_names)
 
-    cluttered = write_corpus(tmp_path, with_columns(documents_table(ROWS), CLASHING_NAMES), BENCHMARK, LABELS)
-    assert_same_rows(JOBS[name](spark, cluttered), result)
+
+@pytest.mark.parametrize("name", JOBS)
+def test_clashing_columns_change_nothing(results, name):
+    assert_same_rows(results(name)["cluttered"], results(name)["odd"])
 
 
-@pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["no rows", "only nulls"])
 @pytest.mark.parametrize("name", JOBS)
-def test_tables_without_content(spark, tmp_path, name, rows):
-    assert len(JOBS[name](spark, write_corpus(tmp_path, rows)).collect()) == len(rows)
+def test_tables_without_content(results, name):
+    assert (results(name)["empty"].num_rows, results(name)["nulls"].num_rows) == (0, 1)
+    assert results(name)["empty"].column_names == results(name)["odd"].column_names

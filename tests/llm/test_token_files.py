@@ -17,7 +17,7 @@ from feedgauge.llm.token_files import TokenFile, read_token_files, write_token_f
 from feedgauge.llm.tokens import DEFAULT_VOCABULARY, Encoder, count_tokens
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
-FRAGMENTS = ["a", "the", "É", "é", "'s", "'", "ll", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "7", "!", "漢"]
+FRAGMENTS = ["the", "'s", "ll", "  ", *"aÉé'7!漢 \n\t\x1c\x85\u00a0\u2003\u3000"]
 
 
 def vocabulary(name=DEFAULT_VOCABULARY):
@@ -87,7 +87,7 @@ def test_files_of_earlier_runs_and_failed_tasks_are_ignored(spark, tmp_path):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, encode):
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert count_tokens(broken).first().n_tokens == len(encode("a�b")) + 1
+    assert count_tokens(broken).first().n_tokens == len(encode("a\ufffdb")) + 1
 
 
 def test_the_job_accounts_for_the_sample_across_several_files(spark, sample, encode, tmp_path):

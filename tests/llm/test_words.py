@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from feedgauge.llm.words import NON_SPACE, Words, slices
 
-TEXTS = st.lists(st.none() | st.text("aBé漢 \t\n\x0b \x00", max_size=25), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("aBé漢 \t\n\x0b\u00a0\x00", max_size=25), min_size=1, max_size=6)
 
 
 def words_of(text):
