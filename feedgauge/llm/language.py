@@ -28,7 +28,6 @@ MAX_LANGUAGES = 2000
 CHANCE_DEVIATIONS = 3
 _GAP = ord(" ")
 _TEXTS_PER_SLICE = 64
-_TRIGRAMS_PER_BLOCK = 512
 _LETTER_BITS = 21
 
 
@@ -89,19 +88,20 @@ def trigram_vectors(trigrams: np.ndarray, dimensions: int, seed: int) -> np.ndar
 def bundle(
     trigrams: np.ndarray, groups: np.ndarray, counts: np.ndarray, n_groups: int, dimensions: int, seed: int
 ) -> np.ndarray:
-    """One profile per group, from counts sorted by trigram. Weights are whole numbers, so that all sums are exact."""
-    is_new = run_starts(trigrams)
-    columns, distinct = np.cumsum(is_new) - 1, trigrams[is_new]
-    weights = np.rint(4 * np.sqrt(counts))
-    exact_type = np.float32 if weights.max(initial=0) * _TRIGRAMS_PER_BLOCK < 2**24 else np.float64
-    negative = np.zeros((n_groups, dimensions))
-    for start in range(0, len(distinct), _TRIGRAMS_PER_BLOCK):
-        vectors = trigram_vectors(distinct[start : start + _TRIGRAMS_PER_BLOCK], dimensions, seed)
-        inside = slice(*np.searchsorted(columns, [start, start + len(vectors)]))
-        block = np.zeros((n_groups, len(vectors)), exact_type)
-        block[groups[inside], columns[inside] - start] = weights[inside]
-        negative += block @ np.unpackbits(vectors, axis=1).astype(exact_type)
-    return np.bincount(groups, weights, n_groups)[:, None] - 2 * negative
+    """One profile per group, from counts sorted by trigram. Weights are whole numbers, so that all sums are exact.
+
+    Vectors of one group and weight are added as bytes, in runs that are too short for a byte to overflow.
+    """
+    is_new, weights = run_starts(trigrams), np.rint(4 * np.sqrt(counts))
+    vectors, order = trigram_vectors(trigrams[is_new], dimensions, seed), np.lexsort((weights, groups))
+    members, groups, weights = (np.cumsum(is_new) - 1)[order], groups[order], weights[order]
+    profiles = np.zeros((n_groups, dimensions))
+    for first, last in pairwise([*np.flatnonzero(run_starts(groups)), len(groups)]):
+        own = weights[first:last]
+        runs = np.flatnonzero(run_starts(own, np.arange(len(own)) // 255))
+        bits = (np.unpackbits(vectors[run], axis=1) for run in np.split(members[first:last], runs[1:]))
+        profiles[groups[first]] = own.sum() - 2 * own[runs] @ [np.add.reduce(run, dtype=np.uint8) for run in bits]
+    return profiles
 
 
 def learn_profiles(docs: DataFrame, dimensions: int = 4096, seed: int = 0) -> LanguageProfiles:

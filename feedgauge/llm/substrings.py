@@ -3,7 +3,8 @@
 Recompression gives every window of words an anchor, a high-level symbol that all equal windows share and that stays
 the same over a stretch of neighbouring windows. Spark counts the anchors of the whole corpus. A stretch whose anchor
 occurs once cannot hold a repeat, which clears most of a corpus at a fraction of a row per word. The windows under
-shared anchors are then verified one by one, by a 96-bit hash of their words.
+shared anchors are then verified one by one, by a 96-bit hash of their words. Of identical texts only one takes part,
+since all their windows are repeats anyway.
 
 Both counts send back only what occurs once, and the aggregate itself carries that one place. Nothing is ever joined on
 a passage, so one that a third of all documents share costs one row per task.
@@ -22,22 +23,21 @@ from feedgauge.llm.recompression import window_anchors
 from feedgauge.llm.rows import document_key, id_and_text, per_text, with_fields
 from feedgauge.llm.words import NON_SPACE, Words, covered, run_starts, slices
 from feedgauge.operators.joins import never_broadcast
-from feedgauge.runtime import ship_with_tasks
+from feedgauge.runtime import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A stretch is one number: the word at which its first window starts, times this, plus its number of windows.
 _STRETCH_BASE = 1 << 16
 _FINGERPRINT = np.dtype([("name", "<i8"), ("check", "<i4"), ("unused", "<i4")])
-_PLACE = ("doc_id", "text_hash", "stretch")
-_PLACE_FIELDS = ", ".join(f"{name} bigint" for name in _PLACE)
+_PLACE_FIELDS = "text_no bigint, stretch bigint"
 
 
-def _located(keys: pa.Array, words: Words, starts: np.ndarray, sizes: np.ndarray | int, **names) -> pa.RecordBatch:
+def _located(text_nos: pa.Array, words: Words, starts: np.ndarray, sizes: np.ndarray | int, **names) -> pa.RecordBatch:
     """Stretches of windows as rows of their names and places."""
     rows = words.text_of(starts)
-    place = [*keys.take(rows).flatten(), (starts - words.first[rows]) * _STRETCH_BASE + sizes]
-    return pa.record_batch(names | dict(zip(_PLACE, place, strict=True)))
+    stretches = (starts - words.first[rows]) * _STRETCH_BASE + sizes
+    return pa.record_batch({**names, "text_no": text_nos.take(rows), "stretch": stretches})
 
 
 def _windows_outside(words: Words, window: int, *cleared: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,7 @@ def _name_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
             names, places = window_anchors(words.hashes(), starts, window)
             firsts = np.flatnonzero(run_starts(names, places))
             sizes = np.diff(firsts, append=len(starts))
-            yield _located(batch["key"][run], words, starts[firsts], sizes, name=names[firsts].view(np.int64))
+            yield _located(batch["text_no"][run], words, starts[firsts], sizes, name=names[firsts].view(np.int64))
 
 
 def _name_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -67,19 +67,26 @@ def _name_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             words = Words.split(batch["text"][run], NON_SPACE)
             starts, stops = _windows_outside(words, window, batch["lone_anchors"][run])
             digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.phrases(starts, stops))), _FINGERPRINT)
-            yield _located(batch["key"][run], words, starts, 1, name=digests["name"], check=digests["check"])
+            yield _located(batch["text_no"][run], words, starts, 1, name=digests["name"], check=digests["check"])
 
 
-def _occurring_once(named: DataFrame, result: str) -> DataFrame:
+def _originals(rows: DataFrame) -> DataFrame:
+    """For each distinct text: one document `key`, its number of `copies`, and a `text_no` that is cheap to shuffle."""
+    groups = rows.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min("key").alias("key"), F.count("*").alias("copies"))
+    return checkpoint(groups.select("key", "copies", F.monotonically_increasing_id().alias("text_no")))
+
+
+def _occurring_once(named: DataFrame, originals: DataFrame, result: str) -> DataFrame:
     """For each document `key`, the list of its stretches whose name occurs nowhere else."""
-    return (
-        named.groupBy(*named.drop(*_PLACE).columns)
-        .agg(F.count("*").alias("occurrences"), *[F.min(name).alias(name) for name in _PLACE])
+    return never_broadcast(
+        named.groupBy(*named.drop("text_no", "stretch").columns)
+        .agg(F.count("*").alias("occurrences"), F.min("text_no").alias("text_no"), F.min("stretch").alias("stretch"))
         .where("occurrences = 1")
-        .select(F.struct("doc_id", "text_hash").alias("key"), "stretch")
-        .repartition("key")
-        .groupBy("key")
+        .repartition("text_no")
+        .groupBy("text_no")
         .agg(F.collect_list("stretch").alias(result))
+        .join(originals, "text_no")
+        .select("key", result)
     )
 
 
@@ -104,13 +111,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     if not 3 <= window < _STRETCH_BASE:
         raise ValueError(f"window must be from 3 to {_STRETCH_BASE - 1}")
-    texts = id_and_text(docs).select(document_key().alias("key"), "text")
+    rows = id_and_text(docs).select(document_key().alias("key"), "text")
+    originals = never_broadcast(_originals(rows))
+    texts = rows.join(originals, "key")
 
     anchors = texts.mapInArrow(partial(_name_stretches, window=window), f"name bigint, {_PLACE_FIELDS}")
-    screened = texts.join(never_broadcast(_occurring_once(anchors, "lone_anchors")), "key", "left")
+    lone_anchors = _occurring_once(anchors, originals, "lone_anchors")
+    screened = texts.join(lone_anchors, "key", "left")
     windows = screened.mapInArrow(partial(_name_windows, window=window), f"name bigint, check int, {_PLACE_FIELDS}")
-    verified = screened.join(never_broadcast(_occurring_once(windows, "lone_windows")), "key", "left")
+    lone_windows = _occurring_once(windows, originals, "lone_windows")
 
+    judged = rows.join(originals, "key", "left").join(lone_anchors, "key", "left").join(lone_windows, "key", "left")
+    cleared = [F.when(F.col("copies") == 1, F.col(name)) for name in ("lone_anchors", "lone_windows")]
     fields = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start:bigint, stop:bigint>>"
-    cut = per_text(partial(_cut_repeats, window=window), fields, "lone_anchors", "lone_windows")
-    return with_fields(verified, cut).select("key.doc_id", "text", "n_words", "n_removed", "removed_spans")
+    cut = per_text(partial(_cut_repeats, window=window), fields, *cleared)
+    return with_fields(judged, cut).select("key.doc_id", "text", "n_words", "n_removed", "removed_spans")

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedgauge.llm import jobs
 from feedgauge.llm.recompression import window_anchors
 from feedgauge.llm.substrings import remove_repeated_passages
 from feedgauge.llm.words import mix, run_starts
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
 
 
 def words_of(text):
@@ -62,6 +63,15 @@ def test_spacing_case_and_document_ends_are_respected(spark):
     assert [tuple(span) for span in result[0].removed_spans] == [(1, 5)]
 
 
+def test_the_texts_are_shuffled_only_once(spark, tmp_path, capsys):
+    result = jobs.substring_dedup(spark, write_corpus(tmp_path, ODD_ROWS))
+    result.collect()
+    result.explain("formatted")
+    final_plan, details = capsys.readouterr().out.split("== Initial Plan ==")
+    with_text = re.findall(r"\((\d+)\) Exchange\nInput .*\btext#", details)
+    assert sum(f" Exchange ({node})" in final_plan for node in with_text) == 1
+
+
 def test_a_window_too_short_to_have_a_core_is_refused(spark):
     with pytest.raises(ValueError, match="window"):
         remove_repeated_passages(documents(spark, []), window=2)
