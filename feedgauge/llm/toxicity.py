@@ -1,13 +1,14 @@
 """Toxic passages as maximum-scoring segments of word log-odds.
 
-A word scores the log of how much likelier it is in toxic than in clean documents, under a Dirichlet prior. A linear
+A word scores the log of how much likelier it is in toxic than in clean documents, under a Dirichlet prior. If one of
+its stems scores more it takes that score, so rare forms of an insult share what is known about the others. A linear
 scan finds all maximal segments of a text (Ruzzo and Tompa, 1999). The extreme-value law of segment scores (Karlin and
 Altschul, 1990 and 1993) says how unlikely they are in a clean text of that length, so a long text neither dilutes a
 passage nor looks toxic by chance. That evidence is finally mapped to the share of toxic labels seen at its level.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.numbers import sums
 from feedgauge.llm.rows import id_and_text, per_text, with_fields
 from feedgauge.llm.words import ALPHANUMERIC, Words, mix, run_starts, slices
 from feedgauge.operators.joins import never_broadcast
@@ -23,9 +25,13 @@ from feedgauge.runtime import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Words are hashed into this many features, which bounds the model whatever the corpus.
-FEATURES = 1 << 22
+STEM_BYTES = (4, 6, 8)
+MAX_FEATURES = 1 << 20
 MAX_BROADCAST_LABELS = 2_000_000
+# A feature is a hash that leaves room for the number of a row in one signed 64-bit value.
+_ROW_BITS = 14
+# Features in at least this many examples are tallied together.
+_COMMON = 1000
 _LEVELS_PER_UNIT = 4
 _PASSAGES = pa.list_(
     pa.struct({"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -37,7 +43,7 @@ _RESULT_FIELDS = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of the telling features and of all other words, and the curve from evidence to score.
+    """The sorted telling features with their log-odds, that of all others, and the curve from evidence to score.
 
     A clean text of n words holds at most about `segment_rate * n * exp(-s)` segments that score s or more.
     """
@@ -49,6 +55,12 @@ class ToxicityModel:
     levels: Sequence[float] = (0.0,)
     toxic_shares: Sequence[float] = (0.0,)
 
+    def log_odds_of(self, features: np.ndarray) -> np.ndarray:
+        """The score of each of some features."""
+        places = np.searchsorted(self.features, features)
+        is_telling = np.append(self.features, -1)[places] == features
+        return np.where(is_telling, np.append(self.log_odds, 0)[places], self.background)
+
 
 class Segment(NamedTuple):
     """A range of words, the running score before and after it, and the last earlier segment that starts lower."""
@@ -92,18 +104,19 @@ def _joint_surprise(excesses: Sequence[float]) -> float:
 
 
 def _features(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words, and their features by kind and word: first of the whole word, then of each length of stem."""
     words = Words.split(texts, ALPHANUMERIC, fold_case=True)
-    return words, (words.hashes() % FEATURES).astype(np.int64)
+    whole, lengths = words.hashes(), words.ends - words.starts
+    stems = [np.where(lengths >= size, mix(words.stems(size), size), whole) for size in STEM_BYTES]
+    return words, (np.array([whole, *stems]) >> _ROW_BITS + 1).view(np.int64)
 
 
 def scan_texts(texts: pa.Array, model: ToxicityModel, significance: float) -> dict[str, pa.Array | np.ndarray]:
     """The columns of `score_toxicity` for a few texts."""
     words, features = _features(texts)
-    telling = np.flatnonzero(np.isin(features, model.features))
-    scores = np.full(len(words), model.background)
-    scores[telling] = model.log_odds[np.searchsorted(model.features, features[telling])]
+    scores = model.log_odds_of(features).max(axis=0)
     evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-    for row in np.unique(words.text_of(telling)):
+    for row in np.unique(words.text_of(np.flatnonzero(scores > 0))):
         own = scores[words.first[row] : words.first[row + 1]]
         typical = math.log(model.segment_rate * len(own))
         for start, stop, total in maximal_segments(own):
@@ -147,21 +160,34 @@ def _sketches(texts: pa.Array) -> dict[str, np.ndarray]:
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents each feature occurs."""
     for batch in batches:
-        for run in slices(batch["text"], max_bytes=4 << 20):
+        for run in slices(batch["text"], max_bytes=2 << 20, max_rows=1 << _ROW_BITS):
             words, features = _features(batch["text"][run])
-            pairs = np.sort((features << 32) + np.repeat(np.arange(len(words.counts)), words.counts))
-            features, rows = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+            pairs = np.sort((features << _ROW_BITS) + np.repeat(np.arange(len(words.counts)), words.counts), axis=None)
+            features, rows = np.divmod(pairs[run_starts(pairs)], 1 << _ROW_BITS)
             is_new, is_toxic = run_starts(features), batch["toxic"][run].to_numpy(zero_copy_only=False)[rows]
             places, size = np.cumsum(is_new) - 1, is_new.sum()
             toxic, clean = (np.bincount(places[chosen], minlength=size) for chosen in (is_toxic, ~is_toxic))
             yield pa.record_batch({"feature": features[is_new], "toxic": toxic, "clean": clean})
 
 
-def _learn_log_odds(examples: DataFrame, prior: float) -> ToxicityModel:
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+def gain_beyond_chance(n_features: Mapping[int, int], toxic_share: float) -> float:
+    """The log-likelihood ratio that one feature at most is expected to exceed by chance.
+
+    `n_features` says how many features occur in each number of examples. Those that are too rare ever to exceed the
+    ratio do not count as trials (Tarone, 1990).
+    """
+    trials, unreachable = sum(n_features.values()), 0.0
+    for seen in sorted(n_features):
+        if (best := -seen * math.log(toxic_share)) > math.log(trials):
+            break
+        trials, unreachable = trials - n_features[seen], best
+    return max(math.log(max(trials, 1)), unreachable) + 1e-9
+
+
+def _learn_log_odds(examples: DataFrame, prior: float, max_features: int) -> ToxicityModel:
     partial = examples.mapInArrow(_count_features, "feature bigint, toxic bigint, clean bigint")
-    counts = checkpoint(partial.groupBy("feature").agg(*sums))
-    toxic_total, clean_total, vocabulary = counts.agg(*sums, F.count("*")).first()
+    counts = checkpoint(partial.groupBy("feature").agg(*sums("toxic", "clean")))
+    toxic_total, clean_total, vocabulary = counts.agg(*sums("toxic", "clean"), F.count("*")).first()
     untrained = ToxicityModel(np.zeros(0, np.int64), np.zeros(0))
     if not toxic_total or not clean_total:
         return untrained
@@ -171,7 +197,9 @@ def _learn_log_odds(examples: DataFrame, prior: float) -> ToxicityModel:
         F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (seen * expected))).otherwise(0)
         for name, expected in (("toxic", share), ("clean", 1 - share))
     )
-    telling = counts.where((F.col("toxic") > seen * share) & (gain > math.log(vocabulary))).toArrow().sort_by("feature")
+    needed = gain_beyond_chance(dict(counts.groupBy(F.least(seen, F.lit(_COMMON))).count().collect()), share)
+    telling = counts.where((F.col("toxic") > seen * share) & (gain > needed))
+    telling = telling.orderBy(gain.desc(), "feature").limit(max_features).toArrow().sort_by("feature")
     if not telling.num_rows:
         return untrained
 
@@ -196,20 +224,23 @@ def rising_shares(hits: Sequence[int], trials: Sequence[int]) -> list[float]:
     return [float(hit / tried) for hit, tried, width in pools for _ in range(int(width))]
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, prior: float = 2.0) -> ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, prior: float = 2.0, max_features: int = MAX_FEATURES
+) -> ToxicityModel:
     """Learn from all documents that have a non-null `toxic` in `labels`. Of several labels for an id, toxic wins.
 
     Copies with one label count as one example and a word counts once per example, so that a much-copied or repetitive
-    page cannot make its ordinary words toxic. The Dirichlet prior adds `prior` occurrences to every word, shared
-    between the classes by their size. A word is telling if its likelihood ratio exceeds the size of the vocabulary;
-    all others share one negative score. Without both classes, every text scores the share of toxic labels, or 0.
+    page cannot make its ordinary words toxic. The Dirichlet prior adds `prior` occurrences to every word and stem,
+    shared between the classes by their size. Such a feature is telling if it leans to toxic texts by more than chance
+    allows. The model holds those, or the `max_features` most telling, at 16 bytes each; all other words share one
+    negative score. Without both classes, every text scores the share of toxic labels, or 0.
     """
     if prior <= 0:
         raise ValueError("prior must be positive")
     sketch = per_text(_sketches, "least bigint, greatest bigint").alias("sketch")
     sketched = _with_labels(docs, labels).select("doc_id", "toxic", sketch)
     examples = _with_labels(docs, sketched.groupBy("sketch", "toxic").agg(F.min("doc_id").alias("doc_id")))
-    model = _learn_log_odds(examples, prior)
+    model = _learn_log_odds(examples, prior, max_features)
 
     level = (F.round(F.log1p("evidence") * _LEVELS_PER_UNIT) / _LEVELS_PER_UNIT).alias("level")
     histogram = score_toxicity(examples, model).groupBy(level).agg(F.count_if("toxic"), F.count("*")).collect()

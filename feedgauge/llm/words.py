@@ -140,6 +140,12 @@ class Words:
         distinct = vocabulary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
 
+    def stems(self, size: int) -> np.ndarray:
+        """The first `size` bytes of each word, eight at most, as a little-endian number."""
+        from_each_byte = np.ndarray(len(self.data), "<u8", self.data + bytes(7), strides=(1,))
+        unused_bits = (64 - 8 * np.minimum(self.ends - self.starts, size)).astype(np.uint64)
+        return from_each_byte[self.starts] << unused_bits >> unused_bits
+
     def phrases(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
         """The words of each range, joined by single spaces."""
         spaced = np.frombuffer(self.data, np.uint8).copy()

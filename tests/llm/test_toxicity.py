@@ -66,6 +66,26 @@ def test_the_same_passage_is_less_surprising_in_a_longer_text(spark, model):
     assert scored[0].evidence > scored[1].evidence > scored[2].evidence > 0
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    rows = [(number, f"{prose(number)} {f'grubnik{number}' * toxic}") for number, toxic in LABELS]
+    texts = [(1, f"{prose('new')} Grubnikovich"), (2, f"{prose('new')} gru")]
+    unseen, unrelated = toxicity.score_toxicity(documents(spark, texts), learn(spark, rows)).orderBy("doc_id").collect()
+    assert unseen.score > 0.9 and unrelated.evidence == 0
+
+
+def test_features_too_rare_to_matter_do_not_raise_the_bar():
+    assert toxicity.gain_beyond_chance({50: 900}, 0.1) == pytest.approx(np.log(900))
+    assert toxicity.gain_beyond_chance({1: 10**6, 2: 10**4, 50: 900}, 0.1) == pytest.approx(np.log(900))
+    # Leaving out the features seen twice must not let them pass.
+    assert np.log(100) < toxicity.gain_beyond_chance({2: 10**4, 50: 9}, 0.1) < np.log(101)
+
+
+def test_the_model_holds_no_more_features_than_allowed(spark, model):
+    labels = spark.createDataFrame(LABELS, "doc_id bigint, toxic int")
+    small = toxicity.learn_toxicity(documents(spark, TRAINING), labels, max_features=2)
+    assert len(small.features) == 2 and set(small.features) < set(model.features)
+
+
 def test_clean_and_odd_texts_score_low(spark, model):
     scored = toxicity.score_toxicity(documents(spark, ODD_ROWS), model).collect()
     assert len(scored) == len(ODD_ROWS)
@@ -91,8 +111,10 @@ def test_without_both_classes_every_text_scores_the_toxic_share(spark, labels, s
     assert bag(scored, "score") == {(score,): 10}
 
 
-def test_held_out_precision_and_recall_on_the_sample(spark, sample):
-    labels = spark.read.parquet(f"{sample}/labels.parquet")
-    outcomes = bag(jobs.toxicity_scores(spark, sample).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
+@pytest.mark.parametrize(("corpus", "recall"), [("sample", 0.6), ("large_sample", 0.9)])
+def test_held_out_precision_and_recall(spark, request, corpus, recall):
+    folder = request.getfixturevalue(corpus)
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    outcomes = bag(jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
-    assert outcomes[1, 1] >= 0.6 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= recall * (outcomes[1, 1] + outcomes[1, 0])

@@ -39,6 +39,13 @@ def test_cutting_leaves_the_unmarked_words_and_spans_name_the_others(texts, rand
         assert own.any() or left == (text or "")
 
 
+@settings(deadline=None)
+@given(TEXTS, st.integers(1, 8))
+def test_stems_are_the_first_bytes_of_each_word(texts, size):
+    expected = [int.from_bytes(word.encode()[:size], "little") for text in texts for word in words_of(text)]
+    assert Words.split(pa.array(texts, pa.string()), NON_SPACE).stems(size).tolist() == expected
+
+
 def test_slices_respect_both_bounds_and_hold_every_row():
     texts = pa.array(["a" * 4, None, "b" * 6, "c" * 50, "", "", "", "d"])
     assert [(run.start, run.stop) for run in slices(texts, 10, 3)] == [(0, 3), (3, 4), (4, 7), (7, 8)]
