@@ -72,7 +72,7 @@ def test_any_sequence_can_be_read_in_place(spark, tmp_path, encode):
     assert len(file) == entry.n_sequences == -(-len(expected) // 7) > 1024
     for number in (1030, 0, 1023, len(file) - 1):
         ids, mask = file[number]
-        assert len(ids) == len(mask) == 7 and not ids.flags.owndata
+        assert len(ids) == len(mask) == 7 and all(map(np.shares_memory, (ids, mask), file[number]))
         assert ids[mask].tolist() == expected[7 * number : 7 * number + 7]
     with pytest.raises(IndexError):
         file[len(file)]
