@@ -153,6 +153,6 @@ def cut_contamination(found: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` hits no word."""
-    wrapped = docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     clean = find_contamination(wrapped, benchmark, window).where("n_hit = 0")
     return clean.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
