@@ -6,6 +6,7 @@ from typing import Literal, NamedTuple
 import numpy as np
 
 _MAX_SWEEPS = 2_000
+_SWEEPS_PER_LEAP = 20
 
 
 def _divide(numerator: np.ndarray, denominator: np.ndarray, otherwise: float = 0.0) -> np.ndarray:
@@ -41,6 +42,12 @@ class Prior(NamedTuple):
         return np.abs(coefficient) / self.scale if self.kind == "lasso" else 0.0
 
 
+def _remaining_steps(earlier: np.ndarray, latest: np.ndarray) -> np.ndarray:
+    """The sum of all later steps, where they shrink by a steady factor. Correlated columns bring that close to 1."""
+    factor = _divide((earlier * latest).sum(axis=1), np.square(earlier).sum(axis=1))
+    return latest * np.where(np.abs(factor) < 1, _divide(factor, 1 - factor), 0)[:, None]
+
+
 def most_probable(products: np.ndarray, n: int, priors: Sequence[Prior]) -> tuple[int, np.ndarray, bool]:
     """The candidate and the coefficients with the greatest posterior density, and whether their descent converged.
 
@@ -52,15 +59,19 @@ def most_probable(products: np.ndarray, n: int, priors: Sequence[Prior]) -> tupl
     def error_variance() -> np.ndarray:
         return np.maximum(np.einsum("ci,cij,cj->c", loadings, products, loadings) / n, np.finfo(float).tiny)
 
-    for _ in range(_MAX_SWEEPS):
-        before = loadings.copy()
+    step = np.zeros_like(loadings)
+    for sweep in range(_MAX_SWEEPS):
+        before, earlier_step = loadings.copy(), step
         for column, prior in enumerate(priors, start=1):
             spread = products[:, column, column]
             estimate = _divide(spread * loadings[:, column] - (products[:, column] * loadings).sum(axis=1), spread)
             loadings[:, column] = prior.shrink(estimate, _divide(error_variance(), spread, np.inf))
-        settled = (np.abs(loadings - before) <= 1e-8 * np.abs(loadings) + 1e-14).all(axis=1)
+        step = loadings - before
+        settled = (np.abs(step) <= 1e-8 * np.abs(loadings) + 1e-14).all(axis=1)
         if settled.all():
             break
+        if sweep % _SWEEPS_PER_LEAP == _SWEEPS_PER_LEAP // 2:
+            loadings[~settled] += _remaining_steps(earlier_step[~settled], step[~settled])
     coefficients = loadings[:, 1:]
     best = np.argmin(n / 2 * np.log(error_variance()) + sum(map(Prior.cost, priors, coefficients.T)))
     return best, coefficients[best], bool(settled[best])
