@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedgauge.operators import joins, significance
+from feedgauge.operators import experiments, joins, significance
 from feedgauge.operators.ordering import exact_quantile, first_rows, histogram, running_totals
 from feedgauge.plans import experiments_sql
 from feedgauge.plans.ab_studies import ab_ctr_analysis, ab_linearized_analysis
