@@ -3,7 +3,7 @@
 A file is an Arrow stream with a footer that locates its record batches. Each row is one sequence:
 
 - `input_ids` and `attention_mask` are fixed-size lists. Documents follow each other across the rows of a file, and
-  only its last row is padded, with a mask of 0. Masks are bytes, since packed bits could not be used without a copy.
+  only its last row is padded, with a false mask. A mask takes one bit per token.
 - `documents` lists the `doc_id`, `offset` and `n_tokens` of those that start in the row. The end id may well occur
   inside a text, so it cannot serve to tell them apart.
 
@@ -53,11 +53,11 @@ class TokenFile:
         full_batches = self._reader.num_record_batches - 1
         return full_batches * SEQUENCES_PER_BATCH + self._reader.get_batch(full_batches).num_rows
 
-    def __getitem__(self, sequence_no: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and the mask of one sequence."""
+    def __getitem__(self, sequence_no: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the mask of one sequence. The mask stays an Arrow array, since NumPy has no view of bits."""
         batch_no, row = divmod(range(len(self))[sequence_no], SEQUENCES_PER_BATCH)
         batch = self._reader.get_batch(batch_no)
-        return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values.to_numpy().view(bool)
+        return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
     def documents(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of the file's documents, all their token ids without the padding, and their offsets in those."""
@@ -65,7 +65,7 @@ class TokenFile:
         ids, mask, starting = (column.combine_chunks() for column in table.columns)
         listed = starting.flatten()
         starts = starting.value_parent_indices().to_numpy() * ids.type.list_size + listed.field("offset").to_numpy()
-        tokens = ids.flatten().to_numpy()[: np.count_nonzero(mask.flatten())]
+        tokens = ids.flatten().to_numpy()[: mask.flatten().true_count]
         return listed.field("doc_id"), tokens, np.append(starts, len(tokens))
 
 
@@ -73,7 +73,7 @@ def _sequences(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, length:
     """The rows of a file, from documents that do not have their end ids yet."""
     ended = np.insert(ids, offsets[1:], end_id)
     padded = np.pad(ended, (0, -len(ended) % length), constant_values=end_id)
-    mask = np.repeat(np.array([1, 0], np.uint8), [len(ended), len(padded) - len(ended)])
+    mask = np.repeat([True, False], [len(ended), len(padded) - len(ended)])
     rows, places = np.divmod(offsets[:-1] + np.arange(len(doc_ids)), length)
     listed = pa.StructArray.from_arrays([doc_ids, places, np.diff(offsets) + 1], ["doc_id", "offset", "n_tokens"])
     columns = {

@@ -71,9 +71,10 @@ def test_any_sequence_can_be_read_in_place(spark, tmp_path, encode):
     file, expected = TokenFile(f"{tmp_path}/{entry.file}"), [id_ for text in texts for id_ in [*encode(text), 0]]
     assert len(file) == entry.n_sequences == -(-len(expected) // 7) > 1024
     for number in (1030, 0, 1023, len(file) - 1):
-        ids, mask = file[number]
-        assert len(ids) == len(mask) == 7 and all(map(np.shares_memory, (ids, mask), file[number]))
-        assert ids[mask].tolist() == expected[7 * number : 7 * number + 7]
+        (ids, mask), (same_ids, same_mask) = file[number], file[number]
+        assert len(ids) == len(mask) == 7
+        assert np.shares_memory(ids, same_ids) and mask.buffers()[1].address == same_mask.buffers()[1].address
+        assert ids[mask.to_pylist()].tolist() == expected[7 * number : 7 * number + 7]
     with pytest.raises(IndexError):
         file[len(file)]
 
