@@ -17,6 +17,12 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression doubles the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session. With isolation, executors ask for each name in generated code remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One study generates more classes than the default hundred, and would compile many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a merge join rely on the order of a sorted table that has one file per bucket.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 # Streaming state grows with the users, so it is kept off the heap unless the cluster says otherwise.
 STATE_STORE_DEFAULTS = {
