@@ -2,6 +2,7 @@
 
 The index is a table that is bucketed and sorted by digest. A load shuffles only its own digests into those buckets,
 finds the new ones by a sort-merge anti-join, and appends them. Neither the index nor any text is shuffled for that.
+Each load adds a sorted file to every bucket. Compaction merges those into one, in a new version of the index.
 """
 
 import hashlib
@@ -15,6 +16,8 @@ from feedgauge.operators.joins import never_broadcast
 from feedgauge.runtime import checkpoint, shuffle_partitions
 from feedgauge.sources import files
 
+_FIRST_VERSION = 1
+
 
 class DigestIndex:
     """The index in a folder. It is created if absent, with `buckets` or else one bucket per shuffle partition.
@@ -24,19 +27,13 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        stored = [int(value) for value in files.partition_values(spark, path, "buckets")]
-        if stored and buckets not in (None, *stored):
-            raise ValueError(f"the index at {path} has {stored[0]} buckets")
-        self.spark = spark
-        self.buckets = stored[0] if stored else buckets or shuffle_partitions(spark)
-        location = f"{unquote(files.full_uri(spark, path))}/buckets={self.buckets}"
-        self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
-        files.make_folder(spark, location)
-        spark.sql(
-            "CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :location",
-            args={"name": self.table, "location": location},
-        )
+        self.spark, self.path = spark, unquote(files.full_uri(spark, path))
+        version = max(filter(self._is_complete, self._versions()), default=_FIRST_VERSION)
+        stored = self._stored_buckets(version)
+        if stored and buckets not in (None, stored):
+            raise ValueError(f"the index at {path} has {stored} buckets; compact it to change that")
+        self.buckets = stored or buckets or shuffle_partitions(spark)
+        self.table = self._declare(version, self.buckets)
 
     def read(self) -> DataFrame:
         """Each `digest`, with the id of the document that stays for it as `keep_id`."""
@@ -68,6 +65,45 @@ class DigestIndex:
         """Add the documents' texts, and return the rows that `load` calls kept, with all their columns."""
         return keep_documents(docs, self._add(docs)[1].where("kept_row_no IS NOT NULL"))
 
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the index with one sorted file per bucket, and with another number of `buckets` if it outgrew them.
+
+        The new version counts only once it is written to the end, so a stop leaves the present one in force. Earlier
+        versions stay where they are.
+        """
+        version, buckets = max(self._versions()) + 1, buckets or self.buckets
+        table = self._declare(version, buckets)
+        bucket = F.pmod(F.hash("digest"), F.lit(buckets))
+        writer = self.read().repartitionById(buckets, bucket).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).insertInto(table)
+        self.buckets, self.table = buckets, table
+
+    def _versions(self) -> list[int]:
+        return [int(value) for value in files.partition_values(self.spark, self.path, "version")]
+
+    def _stored_buckets(self, version: int) -> int | None:
+        return next(map(int, files.partition_values(self.spark, f"{self.path}/version={version}", "buckets")), None)
+
+    def _folder(self, version: int, buckets: int | None) -> str:
+        return f"{self.path}/version={version}/buckets={buckets}"
+
+    def _is_complete(self, version: int) -> bool:
+        return files.exists(self.spark, f"{self._folder(version, self._stored_buckets(version))}/_SUCCESS")
+
+    def _declare(self, version: int, buckets: int) -> str:
+        """Make a version known to the catalog, where Spark looks for the bucketing. Returns the table's name."""
+        if buckets < 1:
+            raise ValueError("buckets must be positive")
+        location = self._folder(version, buckets)
+        table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:24]}"
+        files.make_folder(self.spark, location)
+        self.spark.sql(
+            "CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION :location",
+            args={"name": table, "location": location},
+        )
+        return table
+
     def _add(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Append the new digests. Returns the rows' digests, and for each digest its size and the row that stays."""
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))

@@ -112,8 +112,13 @@ def sequence_packing(
 
 
 def exact_dedup(
-    spark: SparkSession, location: str, *, buckets: int | None = None, target: str | None = None
+    spark: SparkSession, location: str, *, buckets: int | None = None, compact: bool = False, target: str | None = None
 ) -> DataFrame:
-    """Load the corpus into the digest index under `target`, and say for each document which copy stays."""
-    index = DigestIndex(spark, f"{output_folder(spark, target)}/digest_index", buckets)
+    """Load the corpus into the digest index under `target`, and say for each document which copy stays.
+
+    With `compact`, the files of earlier loads are merged first, and `buckets` may then differ from what it was.
+    """
+    index = DigestIndex(spark, f"{output_folder(spark, target)}/digest_index", None if compact else buckets)
+    if compact:
+        index.compact(buckets)
     return index.load(read_documents(spark, location))
