@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.llm.words import ranges
+from feedgauge.operators.joins import never_broadcast
 from feedgauge.runtime import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -109,3 +110,41 @@ def pack_sequences(
         .groupBy("group")
         .applyInArrow(pack, _PLAN_FIELDS)
     )
+
+
+def fill_sequences(
+    encoded: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    pad_id: int = 0,
+    pieces_per_group: int = PIECES_PER_GROUP,
+) -> DataFrame:
+    """Pack rows of `doc_id` and `input_ids` by `pack_sequences`, and build the sequences themselves.
+
+    Each sequence gives one row: `bin_id`, `bin_capacity`, that many `input_ids` of which all after the first
+    `n_tokens` are `pad_id`, and its `pieces` in order, whose offsets tell a trainer where attention must stop. Every
+    row is placed, whatever its id; one with null or no ids has nothing to place. Other columns are ignored.
+
+    Rows are numbered once in shared storage and meet their places by that number, so no key is hot and a group never
+    exceeds one sequence. Which documents share a sequence therefore depends on how the input is partitioned.
+    """
+    costs = sequence_costs() if costs is None else costs
+    columns = F.col("doc_id").cast("bigint"), F.col("input_ids").cast("array<int>"), F.monotonically_increasing_id()
+    rows = checkpoint(encoded.where(F.size("input_ids") > 0).select(*columns).toDF("doc_id", "ids", "row_no"))
+    plan = pack_sequences(rows.selectExpr("row_no AS doc_id", "size(ids) AS n_tokens"), costs, pieces_per_group)
+
+    longest = max(costs)
+    cuts = F.transform(
+        F.expr(f"sequence(0L, size(ids) - 1L, {longest}L)"),
+        lambda start: F.struct(start.alias("token_start"), F.slice("ids", start + 1, longest).alias("ids")),
+    )
+    piece = F.struct("bin_offset", "n_tokens", "doc_id", "token_start").alias("piece")
+    padding = F.array_repeat(F.lit(pad_id), (F.col("bin_capacity") - F.col("n_tokens")).cast("int"))
+    return (
+        rows.select("doc_id", "row_no", F.inline(cuts))
+        .join(never_broadcast(plan.withColumnRenamed("doc_id", "row_no")), ["row_no", "token_start"])
+        .repartition("bin_id")
+        .groupBy("bin_id", "bin_capacity")
+        .agg(F.sum("n_tokens").alias("n_tokens"), F.sort_array(F.collect_list(F.struct(piece, "ids"))).alias("parts"))
+        .withColumns({"input_ids": F.concat(F.flatten("parts.ids"), padding), "pieces": F.col("parts.piece")})
+        .drop("parts")
+    )

@@ -130,3 +130,16 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(offsets) + 1})
 
     return encodable(docs).mapInArrow(count, "doc_id bigint, n_tokens bigint")
+
+
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int = 0) -> DataFrame:
+    """`doc_id` and `input_ids` of each row. The last id is `end_id`, which is all that a null or empty text has."""
+    shared = share_vocabulary(docs.sparkSession, vocabulary)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids, offsets in encode_batches(batches, shared):
+            ended = np.insert(ids.astype(np.int32), offsets[1:], end_id)
+            lists = pa.ListArray.from_arrays(offsets_of(np.diff(offsets) + 1).astype(np.int32), ended)
+            yield pa.record_batch({"doc_id": doc_ids, "input_ids": lists})
+
+    return encodable(docs).mapInArrow(encode, "doc_id bigint, input_ids array<int>")

@@ -4,10 +4,12 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from feedgauge.llm.packing import best_fit, pack_sequences, sequence_costs
-from tests.llm.corpus import bag
+from feedgauge.llm.packing import best_fit, fill_sequences, pack_sequences, sequence_costs
+from feedgauge.llm.tokens import count_tokens, encode_documents
+from tests.llm.corpus import ODD_ROWS, bag, documents
 
 COSTS = {4: 6, 10: 11, 20: 30}
+ENCODED = "doc_id bigint, input_ids array<int>"
 
 
 def lengths(spark, rows, partitions=3):
@@ -54,3 +56,33 @@ def test_every_token_is_placed_once_and_no_bin_could_be_smaller(spark):
 def test_lengths_must_be_positive(spark, costs):
     with pytest.raises(ValueError, match="lengths"):
         pack_sequences(lengths(spark, []), costs)
+
+
+def test_filled_sequences_give_back_every_piece_of_every_row(spark):
+    draw = random.Random(2)
+    rows = [(number, draw.choices(range(99), k=draw.randint(1, 45))) for number in range(200)]
+    rows += [(None, [1, 2]), (None, [3, 4]), (7, [5]), (300, None), (301, []), (302, list(range(999)))]
+    rows += [(303, [6, 7, 8])] * 150
+    encoded = spark.createDataFrame(rows, ENCODED).selectExpr("*", "1 AS ids", "2 AS row_no", "3 AS bin_id")
+    found = Counter()
+    for sequence in fill_sequences(encoded, COSTS, pad_id=-1, pieces_per_group=100).collect():
+        *offsets, used = accumulate((piece.n_tokens for piece in sequence.pieces), initial=0)
+        assert [piece.bin_offset for piece in sequence.pieces] == offsets and used == sequence.n_tokens
+        assert len(sequence.input_ids) == sequence.bin_capacity == min(size for size in COSTS if size >= used)
+        assert set(sequence.input_ids[used:]) <= {-1}
+        for offset, size, doc_id, start in sequence.pieces:
+            found[doc_id, start, *sequence.input_ids[offset : offset + size]] += 1
+    cut = [(doc_id, start, *ids[start : start + 20]) for doc_id, ids in rows for start in range(0, len(ids or []), 20)]
+    assert found == Counter(cut)
+
+
+def test_odd_texts_fill_sequences_with_all_their_tokens(spark):
+    docs = documents(spark, ODD_ROWS)
+    pieces = fill_sequences(encode_documents(docs)).selectExpr("inline(pieces)")
+    placed, counted = (rows.groupBy("doc_id").sum("n_tokens") for rows in (pieces, count_tokens(docs)))
+    assert bag(placed, "*") == bag(counted, "*")
+
+
+def test_an_empty_table_fills_no_sequence(spark):
+    filled = fill_sequences(spark.createDataFrame([], ENCODED))
+    assert filled.isEmpty() and filled.columns == ["bin_id", "bin_capacity", "n_tokens", "input_ids", "pieces"]

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from feedgauge.llm import jobs
 from feedgauge.llm.token_files import TokenFile, read_token_files, write_token_files
-from feedgauge.llm.tokens import DEFAULT_VOCABULARY, Encoder, count_tokens
+from feedgauge.llm.tokens import DEFAULT_VOCABULARY, Encoder, count_tokens, encode_documents
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 FRAGMENTS = ["the", "'s", "ll", "  ", *"aÉé'7!漢 \n\t\x1c\x85\u00a0\u2003\u3000"]
@@ -55,6 +55,12 @@ def test_ids_beyond_sixteen_bits_are_kept():
     assert Encoder(json.dumps(wide)).encode(pa.array(["a"]))[0].tolist() == [70_000]
 
 
+def test_each_row_gets_its_ids_and_the_end_id(spark, encode):
+    rows = encode_documents(documents(spark, ODD_ROWS), end_id=70_000).collect()
+    expected = Counter((doc_id, *encode(text), 70_000) for doc_id, text in ODD_ROWS)
+    assert Counter((row.doc_id, *row.input_ids) for row in rows) == expected
+
+
 def test_files_give_back_every_document_in_order(spark, tmp_path, encode):
     rows = [*ODD_ROWS, *[(number, f"Stop! {prose(number)}") for number in range(50)]]
     folder = str(tmp_path / "name with spaces")
