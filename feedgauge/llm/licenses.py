@@ -18,7 +18,7 @@ TERMS = ("permissive", "copyleft", "restricted", "reserved")
 
 LEGAL_TERMS = (
     r"(?i)licen[cs]|copyright|©|rights\W+reserved|permission|redistribut|warrant|public\W+domain|creative\W+commons"
-    r"|under\W+(?:the\W+)?(?:cc|[al]?gpl|mit|mpl|apache|bsd)"
+    r"|under\W+(?:the\W+)?(?:cc|[al]?gpl|mit|mpl|apache|bsd|eu?pl|cddl|odbl)|advertising\W+materials|misrepresent"
 )
 _SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n[ \t\r]*\n"
 # Applied in order to a sentence in lower case. They leave words and version numbers between single spaces.
@@ -56,6 +56,31 @@ _COMMONS_TERMS = {
     "CC-BY-NC-ND": "restricted",
 }
 _COMMONS = {f"{kind}-{version}": terms for kind, terms in _COMMONS_TERMS.items() for version in ("2.0", "3.0", "4.0")}
+# Licences that a grant names: SPDX name, kind of terms, and pattern of the normalised names that they go by.
+_NAMED = (
+    ("0BSD", "permissive", "0bsd|bsd zero clause|zero clause bsd"),
+    ("Apache-2.0", "permissive", "apache(?: software)?(?: license)? 2"),
+    ("Artistic-2.0", "permissive", "artistic(?: license)? 2"),
+    ("BSD-2-Clause", "permissive", "bsd 2 clause|2 clause bsd|simplified bsd"),
+    ("BSD-3-Clause", "permissive", "bsd 3 clause|3 clause bsd|new bsd"),
+    ("BSD-4-Clause", "permissive", "bsd 4 clause|4 clause bsd|original bsd"),
+    ("BSL-1.0", "permissive", "boost software license|bsl 1"),
+    ("BUSL-1.1", "restricted", r"(?:business source license|busl) 1\.1"),
+    ("CC0-1.0", "permissive", "cc0|creative commons zero"),
+    ("CDDL-1.0", "copyleft", "(?:common development and distribution license|cddl) 1"),
+    ("EPL-1.0", "copyleft", "(?:eclipse public license|epl) 1"),
+    ("EPL-2.0", "copyleft", "(?:eclipse public license|epl) 2"),
+    ("EUPL-1.2", "copyleft", r"(?:european union public license|eupl) 1\.2"),
+    ("ISC", "permissive", "isc"),
+    ("MIT", "permissive", "mit(?! 0 | no attribution )|expat"),
+    ("MIT-0", "permissive", "mit 0|mit no attribution"),
+    ("MPL-1.1", "copyleft", r"(?:mozilla public license|mpl) 1\.1"),
+    ("MPL-2.0", "copyleft", "(?:mozilla public license|mpl) 2"),
+    ("ODbL-1.0", "copyleft", "open database license|odbl"),
+    ("SSPL-1.0", "restricted", "server side public license|sspl"),
+    ("Unlicense", "permissive", "unlicense"),
+    ("Zlib", "permissive", "zlib"),
+)
 
 
 def _spoken(name: str) -> str:
@@ -66,23 +91,24 @@ def _spoken(name: str) -> str:
 SENTENCES = {
     "COPYRIGHT": r" copyright \d{4} ",
     "RESERVED": " all rights reserved ",
-    "MIT-NAMED": _GRANT + "(?:mit|expat) ",
     "MIT-GRANT": " permission is hereby granted free of charge to any person obtaining a copy ",
     "MIT-NOTICE": " the above copyright notice and this permission notice shall be included ",
-    "ISC-NAMED": _GRANT + "isc ",
     "ISC-GRANT": " permission to use copy modify and(?: or)? distribute this software for any purpose with or without ",
-    "BSD2-NAMED": _GRANT + "(?:bsd 2 clause|2 clause bsd|simplified bsd) ",
-    "BSD3-NAMED": _GRANT + "(?:bsd 3 clause|3 clause bsd|new bsd) ",
+    "ISC-NOTICE": " provided that the above copyright notice and this permission notice appear in all copies ",
     "BSD-GRANT": " redistribution and use in source and binary forms with or without modification are permitted ",
     "BSD-SOURCE": " redistributions of source code must retain the above copyright notice ",
     "BSD-BINARY": " redistributions in binary form must reproduce the above copyright notice ",
+    "BSD-ADVERTISE": " all advertising materials mentioning features or use of this software must display ",
     "BSD-ENDORSE": " be used to endorse or promote products derived from this software without ",
-    "APACHE2-NAMED": _GRANT + "apache(?: software)?(?: license)? 2 ",
+    "ZLIB-GRANT": " permission is granted to anyone to use this software for any purpose including commercial ",
+    "ZLIB-ORIGIN": " the origin of this software must not be misrepresented ",
+    "ZLIB-ALTERED": " altered source versions must be plainly marked as such ",
+    "BOOST-GRANT": " permission is hereby granted free of charge to any person or organization obtaining a copy ",
+    "BOOST-NOTICE": " the copyright notices in the software and this entire statement ",
     "APACHE-COMPLY": " you may not use this file except in compliance with the license ",
-    "MPL2-NAMED": _GRANT + "(?:mozilla public license|mpl) 2 ",
-    "CC0-NAMED": _GRANT + "(?:cc0|creative commons zero) ",
     "UNLICENSE-GRANT": " free and unencumbered software released into the public domain ",
     "PUBLIC-DOMAIN": " (?:is|are)(?: hereby)? (?:in|placed in|dedicated to|released into) the public domain ",
+    **{f"{name}-NAMED": f"{_GRANT}(?:{wording}) " for name, _, wording in _NAMED},
     **{f"{name}-NAMED": f"{_GRANT}{_spoken(name)} " for name in [*_GNU, *_COMMONS]},
     "OR-LATER": " or(?: at your option)? (?:any )?later ",
     "LICENSE-COPY": " (?:you may obtain|you should have received) a copy of the ",
@@ -101,16 +127,19 @@ class Rule(NamedTuple):
 _BSD_CLAUSES = "BSD-GRANT BSD-SOURCE BSD-BINARY "
 # Licences go by their SPDX names. A rule stands before any that matches a part of it.
 RULES = (
-    Rule("BSD-3-Clause", "permissive", f"{_BSD_CLAUSES}BSD-ENDORSE |BSD3-NAMED "),
-    Rule("BSD-2-Clause", "permissive", f"{_BSD_CLAUSES}|BSD2-NAMED "),
-    Rule("MIT", "permissive", "MIT-GRANT MIT-NOTICE |MIT-NAMED "),
-    Rule("ISC", "permissive", "ISC-GRANT |ISC-NAMED "),
-    Rule("Apache-2.0", "permissive", "APACHE2-NAMED "),
-    Rule("MPL-2.0", "copyleft", "MPL2-NAMED "),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD_CLAUSES}BSD-ADVERTISE (?:BSD-ENDORSE )?"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_CLAUSES}BSD-ENDORSE "),
+    Rule("BSD-2-Clause", "permissive", _BSD_CLAUSES),
+    Rule("MIT", "permissive", "MIT-GRANT MIT-NOTICE "),
+    Rule("MIT-0", "permissive", "MIT-GRANT NO-WARRANTY "),
+    Rule("ISC", "permissive", "ISC-GRANT ISC-NOTICE "),
+    Rule("0BSD", "permissive", "ISC-GRANT "),
+    Rule("Zlib", "permissive", "(?:NO-WARRANTY )?ZLIB-GRANT ZLIB-ORIGIN ZLIB-ALTERED "),
+    Rule("BSL-1.0", "permissive", "BOOST-GRANT BOOST-NOTICE "),
+    *[Rule(name, terms, f"{name}-NAMED ") for name, terms, _ in _NAMED],
     *[Rule(f"{name}-or-later", "copyleft", f"{name}-NAMED OR-LATER ") for name in _GNU],
     *[Rule(f"{name}-only", "copyleft", f"{name}-NAMED ") for name in _GNU],
     *[Rule(name, terms, f"{name}-NAMED ") for name, terms in _COMMONS.items()],
-    Rule("CC0-1.0", "permissive", "CC0-NAMED "),
     Rule("Unlicense", "permissive", "UNLICENSE-GRANT "),
     Rule("LicenseRef-Public-Domain", "permissive", "PUBLIC-DOMAIN "),
     Rule("LicenseRef-All-Rights-Reserved", "reserved", "RESERVED "),

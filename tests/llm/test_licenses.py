@@ -19,6 +19,21 @@ The above copyright notice and this permission notice shall be included in all c
 GPL = """# This program is free software; you can redistribute it and/or modify it under the terms of the
 # GNU General Public License as published by the Free Software Foundation; either version 2 of the
 # License, or (at your option) any later version."""
+BSD_ADVERTISE = """ * 3. All advertising materials mentioning features or use of this software must display the
+ *    following acknowledgement: This product includes software developed by Example.\n"""
+AS_IS = '\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
+is hereby granted"""
+ISC_NOTICE = ", provided that the above copyright notice and this permission notice appear in all copies."
+ZLIB = """Copyright (c) 2020 Example. All rights reserved. This software is provided 'as-is', without any express or
+implied warranty. Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original."""
+BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+to use it, all subject to the following:
+
+The copyright notices in the Software and this entire statement must be included in all copies."""
 
 CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
@@ -36,7 +51,19 @@ CASES = [
     (BSD_HEAD + BSD_GRANT + BSD_SOURCE + BSD_BINARY, ["BSD-2-Clause"], "permissive"),
     (BSD_HEAD + BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ENDORSE, ["BSD-3-Clause"], "permissive"),
     (BSD_GRANT + BSD_BINARY + BSD_SOURCE, [], "unknown"),
+    (BSD_HEAD + BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_ADVERTISE + BSD_ENDORSE, ["BSD-4-Clause"], "permissive"),
     (MIT, ["MIT"], "permissive"),
+    (MIT + AS_IS, ["MIT"], "permissive"),
+    (MIT.partition(", subject")[0] + AS_IS, ["MIT-0"], "permissive"),
+    ("SPDX-License-Identifier: MIT-0", ["MIT-0"], "permissive"),
+    (ISC_GRANT + ISC_NOTICE + AS_IS, ["ISC"], "permissive"),
+    (ISC_GRANT + AS_IS, ["0BSD"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
+    (BOOST, ["BSL-1.0"], "permissive"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("This program is made available under the terms of the Eclipse Public License v1.0.", ["EPL-1.0"], "copyleft"),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1.", ["MPL-1.1"], "copyleft"),
+    ("Use of this software is governed by the Business Source License 1.1.", ["BUSL-1.1"], "restricted"),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     ("This page is not licensed under the MIT License.", [], "unknown"),
     ("The MIT License is short.", [], "unknown"),
