@@ -24,7 +24,7 @@ CAPACITIES = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_GROUP = 10_000
 _COPIES_PER_ROW = 1024
 _PLAN_FIELDS = (
-    "doc_id bigint, copy_no bigint, token_start bigint, n_tokens bigint, "
+    "doc_id bigint, doc_length bigint, copy_no bigint, token_start bigint, n_tokens bigint, "
     "bin_id bigint, bin_offset bigint, bin_capacity bigint"
 )
 
@@ -66,8 +66,9 @@ def pack_sequences(
     """Plan sequences for rows of `doc_id` and `n_tokens`, given the cost of each permitted length.
 
     Each piece gives one row: `n_tokens` tokens of `doc_id` from `token_start` lie at `bin_offset` in the sequence
-    `bin_id` of length `bin_capacity`. Every token is placed once. Repeated rows are all placed, and told apart by
-    `copy_no` from 0. A row with a null or no positive length has nothing to place. Other columns are ignored.
+    `bin_id` of length `bin_capacity`. Every token is placed once. Rows that share an id are all placed, and told apart
+    by their whole `doc_length` and then by `copy_no` from 0. A row with a null or no positive length has nothing to
+    place. Other columns are ignored.
 
     Pieces are dealt by hash into groups of about `pieces_per_group`, which are packed independently. Ties go by id,
     so the plan depends neither on the order nor on the partitioning of the rows.
@@ -84,6 +85,7 @@ def pack_sequences(
         bins, offsets, capacities = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
         plan = {
             "doc_id": pieces["doc_id"],
+            "doc_length": pieces["length"],
             "copy_no": ranges(group["first_copy"].to_numpy(), copies),
             "token_start": pieces["token_start"],
             "n_tokens": pieces["n_tokens"],
@@ -106,6 +108,7 @@ def pack_sequences(
             "first_copy",
             f"least(n_rows - first_copy, {_COPIES_PER_ROW}) AS copies",
             f"least(length - token_start, {longest}) AS n_tokens",
+            "length",
         )
         .groupBy("group")
         .applyInArrow(pack, _PLAN_FIELDS)

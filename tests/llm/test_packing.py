@@ -52,6 +52,12 @@ def test_every_token_is_placed_once_and_no_bin_could_be_smaller(spark):
     assert bag(reordered, "*") == bag(plan, "*")
 
 
+def test_pieces_of_different_texts_under_one_id_are_told_apart(spark):
+    plan = pack_sequences(lengths(spark, [(1, 25), (1, 30), (1, 30)]), COSTS)
+    expected = [(length, copy_no, start) for length, copy_no in [(25, 0), (30, 0), (30, 1)] for start in (0, 20)]
+    assert bag(plan, "doc_length", "copy_no", "token_start") == Counter(expected)
+
+
 @pytest.mark.parametrize("costs", [{}, {0: 1}])
 def test_lengths_must_be_positive(spark, costs):
     with pytest.raises(ValueError, match="lengths"):
