@@ -30,7 +30,7 @@ MAX_FEATURES = 1 << 20
 MAX_BROADCAST_LABELS = 2_000_000
 # A feature is a hash that leaves room for the number of a row in one signed 64-bit value.
 _ROW_BITS = 14
-# Features in at least this many examples are tallied together.
+# Features with at least this count are tallied together.
 _COMMON = 1000
 _LEVELS_PER_UNIT = 4
 _PASSAGES = pa.list_(
@@ -157,24 +157,35 @@ def _sketches(texts: pa.Array) -> dict[str, np.ndarray]:
     return {"least": least, "greatest": greatest}
 
 
+def count_in_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, rows and counts, sorted by feature.
+
+    A text counts each of its words and stems once, and a stem once more for each doubling of its different forms.
+    """
+    words, features = _features(texts)
+    keys = (features << _ROW_BITS) + np.repeat(np.arange(len(words.counts)), words.counts)
+    whole, firsts = np.unique(keys[0], return_index=True)
+    stems = keys[1:, firsts]
+    keys, n_forms = np.unique(np.append(whole, stems[stems != whole]), return_counts=True)
+    return *np.divmod(keys, 1 << _ROW_BITS), 1 + np.log2(n_forms).astype(np.int64)
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents each feature occurs."""
+    """How often each feature counts in toxic and in clean documents."""
     for batch in batches:
         for run in slices(batch["text"], max_bytes=2 << 20, max_rows=1 << _ROW_BITS):
-            words, features = _features(batch["text"][run])
-            pairs = np.sort((features << _ROW_BITS) + np.repeat(np.arange(len(words.counts)), words.counts), axis=None)
-            features, rows = np.divmod(pairs[run_starts(pairs)], 1 << _ROW_BITS)
-            is_new, is_toxic = run_starts(features), batch["toxic"][run].to_numpy(zero_copy_only=False)[rows]
-            places, size = np.cumsum(is_new) - 1, is_new.sum()
-            toxic, clean = (np.bincount(places[chosen], minlength=size) for chosen in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"feature": features[is_new], "toxic": toxic, "clean": clean})
+            features, rows, counts = count_in_texts(batch["text"][run])
+            firsts = np.flatnonzero(run_starts(features))
+            is_toxic = batch["toxic"][run].to_numpy(zero_copy_only=False)[rows]
+            toxic, clean = (np.add.reduceat(counts * chosen, firsts) for chosen in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"feature": features[firsts], "toxic": toxic, "clean": clean})
 
 
 def gain_beyond_chance(n_features: Mapping[int, int], toxic_share: float) -> float:
     """The log-likelihood ratio that one feature at most is expected to exceed by chance.
 
-    `n_features` says how many features occur in each number of examples. Those that are too rare ever to exceed the
-    ratio do not count as trials (Tarone, 1990).
+    `n_features` says how many features have each count. Those that are too rare ever to exceed the ratio do not count
+    as trials (Tarone, 1990).
     """
     trials, unreachable = sum(n_features.values()), 0.0
     for seen in sorted(n_features):

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +74,12 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
     assert unseen.score > 0.9 and unrelated.evidence == 0
 
 
+@pytest.mark.parametrize(("n_forms", "count"), [(0, 0), (1, 1), (2, 2), (3, 2), (4, 3), (1000, 10)])
+def test_different_forms_add_to_a_stem_but_repeats_do_not(n_forms, count):
+    text = "".join(f"grub{number} " for number in range(n_forms)) * 5
+    assert toxicity.count_in_texts(pa.array([text, None]))[2].max(initial=0) == count
+
+
 def test_features_too_rare_to_matter_do_not_raise_the_bar():
     assert toxicity.gain_beyond_chance({50: 900}, 0.1) == pytest.approx(np.log(900))
     assert toxicity.gain_beyond_chance({1: 10**6, 2: 10**4, 50: 900}, 0.1) == pytest.approx(np.log(900))
@@ -111,10 +118,10 @@ def test_without_both_classes_every_text_scores_the_toxic_share(spark, labels, s
     assert bag(scored, "score") == {(score,): 10}
 
 
-@pytest.mark.parametrize(("corpus", "recall"), [("sample", 0.6), ("large_sample", 0.9)])
-def test_held_out_precision_and_recall(spark, request, corpus, recall):
+@pytest.mark.parametrize("corpus", ["sample", "large_sample"])
+def test_held_out_precision_and_recall(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     outcomes = bag(jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
-    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
-    assert outcomes[1, 1] >= recall * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
