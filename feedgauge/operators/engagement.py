@@ -4,8 +4,10 @@ Distinct counts are exact. They are taken in two steps, first per user or post a
 shuffle is spread by id and a heavy date or segment never lands in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +23,17 @@ from feedgauge.functions.calendar import (
 from feedgauge.functions.numbers import ratio, sums
 from feedgauge.operators.events import SEGMENT, action_counts, by_dimension, dated, message_counts
 from feedgauge.operators.series import fill_gaps
+from feedgauge.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 FEED_COUNTERS = ("actions", "views", "likes")
 KPI_METRICS = ("dau", "views", "likes", "ctr")
 ENGAGEMENT_METRICS = ("likes", "views", "dau", "ctr", "actions_per_user", "viewed_posts", "liked_posts")
 INTRADAY_METRICS = ("feed_users", "views", "likes", "ctr", "message_users", "messages")
+CHUNK_ROWS = 1_000_000
+TASKS_PER_SPLIT = 16
+_IDS = ("user_id", "post_id")
 
 
 def feed_kpis(counts: DataFrame, keys: Sequence[str], users_name: str) -> DataFrame:
@@ -39,10 +47,39 @@ def daily_kpis(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return feed_kpis(action_counts(dated(feed)), [*by, "event_date"], "dau")
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= CHUNK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _chunk_sums(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums one chunk at a time, where Spark's partial aggregation would hold every key that the task has read."""
+    counters = [([], "count_all"), ("views", "sum"), ("likes", "sum")]
+    for chunk in _chunks(batches):
+        for own, other in (_IDS, _IDS[::-1]):
+            summed = chunk.group_by([*keys, own], use_threads=False).aggregate(counters)
+            columns = dict(zip([*keys, own, *FEED_COUNTERS], summed.columns, strict=True))
+            columns[other] = pa.nulls(summed.num_rows, chunk[other].type)
+            yield from pa.table(columns).select([*keys, *_IDS, *FEED_COUNTERS]).to_batches()
+
+
 def _users_and_posts(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Counters per key and user, and per key and post, from one scan. The rows of posts have no `user_id`."""
-    grains = [[*keys, "user_id"], [*keys, "post_id"]]
-    return action_counts(dated(feed)).groupingSets(grains, *keys, "user_id", "post_id").agg(*sums(*FEED_COUNTERS))
+    """Partial counters per key and user, and per key and post, from one scan. The rows of posts have no `user_id`.
+
+    The rows of one id and date share a partition. Partitions are counted by the splits of the scan, whose size is
+    limited, so a larger feed makes more tasks rather than larger ones.
+    """
+    counts = action_counts(dated(feed)).select(*keys, *_IDS, *FEED_COUNTERS)
+    schema = counts.groupBy(*keys, *_IDS).agg(*sums(*FEED_COUNTERS)).schema.toNullable()
+    tasks = TASKS_PER_SPLIT * max(counts.rdd.getNumPartitions(), 1)
+    return counts.drop("actions").mapInArrow(partial(_chunk_sums, keys), schema).repartition(tasks, "event_date", *_IDS)
 
 
 def _engagement(users_and_posts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +89,8 @@ def _engagement(users_and_posts: DataFrame, keys: Sequence[str]) -> DataFrame:
     def posts_with(counter: str) -> Column:
         return F.count(F.when(F.col(counter) > 0, F.col("post_id")))
 
-    return users_and_posts.groupBy(*keys).agg(
+    per_id = users_and_posts.groupBy(*keys, *_IDS).agg(*sums(*FEED_COUNTERS))
+    return per_id.groupBy(*keys).agg(
         of_users("likes").alias("likes"),
         of_users("views").alias("views"),
         F.count("user_id").alias("dau"),
@@ -71,10 +109,8 @@ def engagement_by_day(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def engagement_by_dimension(feed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The seven engagement metrics per `event_date`, for the whole feed and for each value of each dimension."""
-    keys = ["event_date", *SEGMENT]
-    finest = _users_and_posts(feed, ["event_date", *dimensions]).repartition("event_date", "user_id", "post_id")
-    copies = by_dimension(finest, dimensions, with_total=True)
-    return _engagement(copies.groupBy(*keys, "user_id", "post_id").agg(*sums(*FEED_COUNTERS)), keys)
+    finest = _users_and_posts(feed, ["event_date", *dimensions])
+    return _engagement(by_dimension(finest, dimensions, with_total=True), ["event_date", *SEGMENT])
 
 
 def _user_hours(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
