@@ -1,11 +1,13 @@
 """Results that rest on running state per user: experiment comparisons and cohort retention.
 
 Spark keeps the state, and a batch sees only the users that it changes. Each of them withdraws an old contribution
-from a small table of sums and adds a new one, so a batch costs what it holds, however many users came before.
+from a small table of sums and adds a new one, so nobody who came before is counted again.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,10 @@ _UNIT, _UNIT_COUNTERS = (*ARM, "user_id"), ("likes", "views")
 # Decimal sums let a contribution be withdrawn exactly, so that no error builds up over the batches.
 _EXACT = "decimal(38, 20)"
 _ROUNDING_VARIANCE = 1e-15
+# Stored state depends on both of these, so a stream cannot resume from a checkpoint that was written under others.
+_USER_GROUPS = 16_384
+_MEMBER = np.dtype([("user_id", "<i8"), ("start", "<i4"), ("mask", "u1")])
+_CELLS = FIRST_WEEK + 1
 
 
 def _moment_changes(units: DataFrame) -> DataFrame:
@@ -83,20 +89,45 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def _first_week(start: int, mask: int) -> set[tuple[int, int]]:
-    return {(start, days) for days in range(FIRST_WEEK + 1) if mask >> days & 1}
+def _first_weeks(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each member once per active day of the first week, and the numbers of those days."""
+    places, days = np.nonzero(np.unpackbits(members["mask"][:, None], axis=1, bitorder="little"))
+    return members[places], days
 
 
-def _follow_user(_user: tuple, activity: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The cells that a user enters and leaves. A start only moves back, so days after the first week never matter."""
-    before = _first_week(*state.get) if state.exists else set()
-    active = {start + days for start, days in before}.union(*(rows["day"].tolist() for rows in activity))
-    start = min(active)
-    state.update((start, sum(1 << (day - start) for day in active if day <= start + FIRST_WEEK)))
-    after = _first_week(*state.get)
-    if before != after:
-        changes = [(*cell, 1 if cell in after else -1) for cell in before ^ after]
-        yield pd.DataFrame(changes, columns=["start", "days", "retained_users"])
+def _with_activity(members: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
+    """The members after more activity. A start only moves back, so days after the first week never matter."""
+    users, active = rows["user_id"].to_numpy(), rows["day"].to_numpy()
+    is_touched = np.isin(members["user_id"], users)
+    known, days = _first_weeks(members[is_touched])
+    users, places = np.unique(np.append(users, known["user_id"]), return_inverse=True)
+    active = np.append(active, known["start"] + days)
+    starts, masks = np.full(len(users), active.max()), np.zeros(len(users), int)
+    np.minimum.at(starts, places, active)
+    days = active - starts[places]
+    np.bitwise_or.at(masks, places[days <= FIRST_WEEK], 1 << days[days <= FIRST_WEEK])
+    touched = np.empty(len(users), _MEMBER)
+    touched["user_id"], touched["start"], touched["mask"] = users, starts, masks
+    return np.append(members[~is_touched], touched)
+
+
+def _cell_changes(before: np.ndarray, after: np.ndarray) -> pd.DataFrame:
+    """The users that each cell gains or loses."""
+    left, entered = (members["start"] * _CELLS + days for members, days in map(_first_weeks, (before, after)))
+    cells, places = np.unique(np.append(left, entered), return_inverse=True)
+    gains = np.bincount(places, np.repeat([-1, 1], [len(left), len(entered)]))
+    changes = np.column_stack([*np.divmod(cells, _CELLS), gains]).astype(np.int32)
+    return pd.DataFrame(changes[gains != 0], columns=["start", "days", "retained_users"])
+
+
+def _follow_users(_group: tuple, activity: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The cells that the users of a group enter and leave."""
+    before = np.frombuffer(state.get[0] if state.exists else b"", _MEMBER)
+    after = reduce(_with_activity, activity, before)
+    state.update((after.tobytes(),))
+    changes = _cell_changes(before, after)
+    if not changes.empty:
+        yield changes
 
 
 def _first_week_table(matrix: DataFrame) -> DataFrame:
@@ -118,16 +149,19 @@ def stream_cohort_retention(
 ) -> DataFrame:
     """Keep the table `cohort_retention` of days 0 to 7 current; a late event can move its user to an earlier cohort.
 
-    A user's state is the start date and a mask of eight days.
+    A user's state is the start date and a mask of eight days. A call into Python costs far more than following one
+    user, so users are dealt by hash into groups that share a call and a state row. A batch opens only the groups of its
+    own users.
     """
     folder = output_folder(spark, target)
     feed = dated(stream_table(spark, location, "feed_actions", files_per_batch))
     days = feed.select("user_id", F.unix_date("event_date").alias("day"))
     cell_changes = (
         days.mapInArrow(_without_repeats, days.schema)
-        .groupBy("user_id")
+        .withColumn("user_group", F.pmod(F.xxhash64("user_id"), _USER_GROUPS))
+        .groupBy("user_group")
         .applyInPandasWithState(
-            _follow_user, "start int, days int, retained_users int", "start int, mask int", "update", "NoTimeout"
+            _follow_users, "start int, days int, retained_users int", "members binary", "update", "NoTimeout"
         )
         .select(_span(), F.date_from_unix_date("start").alias("start_dt"), "days", "retained_users")
     )
