@@ -1,81 +1,133 @@
 """The daily report, kept current from both event streams.
 
-Views and likes simply add up. The message counters also depend on what a day has seen before, so Spark keeps totals
-under four kinds of key, and a key is new when its total comes from the current batch alone:
+Views and likes simply add up. The message counters also depend on what a day has seen before, so Spark keeps a mailbox
+per user and date, which counts messages in two kinds of entry:
 
-- a 'profile' is a sender with an attribute set, and a 'contact' is a profile with a receiver;
-- an 'inbox' is a receiver, and a 'sender' is an inbox with one user who wrote to it.
+- an outgoing one for each profile, or attribute set, under which the user sent;
+- an incoming one for each sender and profile that wrote to the user.
 
-An inbox also lists the profiles under which its user sent, since each of those is credited with all that it received.
+A mailbox tells all that it adds to the report, and a batch passes on the difference that it makes. Most mailboxes are
+tiny, so those of a date are dealt by hash into groups that share a state row. A batch opens only the groups it touches.
 """
 
-from functools import partial, reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from feedgauge.functions.numbers import or_zero, sums
 from feedgauge.operators.events import action_counts, by_dimension, dated, message_counts
 from feedgauge.operators.report import COUNTERS, DIMENSIONS, REPORT_KEY
 from feedgauge.plans.reports import report_table
-from feedgauge.runtime import checkpoint, output_folder
+from feedgauge.runtime import output_folder, ship_with_tasks
 from feedgauge.sources.inputs import stream_table
-from feedgauge.streaming.run import RunningSums, changed_keys, run_stream, with_running_totals
-
-_STATE_KEY = ("kind", "event_date", "user_id", "other_id", *DIMENSIONS)
-_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
-
-
-def _message_state(messages: DataFrame) -> DataFrame:
-    """The messages under each kind of key, `with_running_totals`."""
-    sent = message_counts(dated(messages)).select("event_date", "user_id", "receiver_id", *DIMENSIONS, "messages")
-    addressed = sent.dropna(subset="receiver_id")
-    received = addressed.selectExpr("event_date", "receiver_id AS user_id", "user_id AS other_id", "messages")
-    first_letters = received.drop("messages").dropDuplicates().selectExpr("event_date", "user_id", "1 AS senders")
-    own_profiles = sent.select("event_date", "user_id", F.struct(*DIMENSIONS).alias("profile"))
-    by_kind = {
-        "profile": sent.drop("receiver_id"),
-        "contact": addressed.withColumnRenamed("receiver_id", "other_id"),
-        "inbox": received.drop("other_id"),
-        "sender": received,
-    }
-    return with_running_totals(
-        _stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items()),
-        _STATE_KEY,
-        ["messages"],
-        state_only=_stack([first_letters, own_profiles]).withColumn("kind", F.lit("inbox")),
-        aggregates=[F.sum("senders").alias("senders_total"), F.collect_set("profile").alias("profiles")],
-    )
-
-
-def _received_changes(keys: DataFrame) -> DataFrame:
-    """A known profile gains what its user received in this batch, and a new one all that its user has received."""
-    by_user = keys.where("kind IN ('profile', 'inbox', 'sender')").groupBy("event_date", "user_id")
-    users = by_user.agg(
-        F.expr("max(IF(kind = 'inbox', struct(profiles, messages, messages_total, senders_total), NULL)) AS inbox"),
-        F.expr("count_if(kind = 'sender' AND is_new) AS new_senders"),
-        F.collect_list(F.when(F.expr("kind = 'profile' AND is_new"), F.struct(*DIMENSIONS))).alias("new_profiles"),
-    )
-    return users.withColumn("profile", F.explode("inbox.profiles")).selectExpr(
-        "event_date",
-        "profile.*",
-        "IF(array_contains(new_profiles, profile), inbox.messages_total, inbox.messages) AS messages_received",
-        "IF(array_contains(new_profiles, profile), inbox.senders_total, new_senders) AS users_received",
+from feedgauge.streaming.run import RunningSums, run_stream
+
+ship_with_tasks(__name__)
+
+# Stored state depends on both of these, so a stream cannot resume from a checkpoint that was written under others.
+_MAILBOX_GROUPS = 256
+_ENTRY = np.dtype(
+    [("user_id", "<i8"), ("incoming", "?"), ("sender_id", "<i8"), ("profile", "<i4"), ("messages", "<i8")]
+)
+_ENTRY_KEY = ("user_id", "incoming", "sender_id", "profile")
+_MESSAGE_COUNTERS = ("messages_received", "messages_sent", "users_received", "users_sent")
+
+
+def _summed_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Custom state has no partial aggregation, so this thins out a very busy account's rows before the shuffle."""
+    for batch in batches:
+        repeats = pa.table(batch).group_by(batch.column_names[:-1], use_threads=False)
+        yield from repeats.aggregate([("messages", "sum")]).rename_columns(batch.column_names).to_batches()
+
+
+def _mailbox_entries(messages: DataFrame) -> DataFrame:
+    """Each message in its sender's mailbox and in its receiver's, with the sender's `profile` as JSON."""
+    sent = message_counts(dated(messages))
+    shared = ["unix_date(event_date) AS day", "user_id AS sender_id", *DIMENSIONS, "bigint(messages) AS messages"]
+    outgoing = sent.selectExpr("user_id", "false AS incoming", *shared)
+    incoming = sent.dropna(subset="receiver_id").selectExpr("receiver_id AS user_id", "true AS incoming", *shared)
+    entries = outgoing.unionByName(incoming)
+    summed = entries.mapInArrow(_summed_repeats, entries.schema)
+    return summed.withColumn("profile", F.to_json(F.struct(*DIMENSIONS))).drop(*DIMENSIONS)
+
+
+def _packed(rows: pd.DataFrame, numbers: dict[str, int]) -> np.ndarray:
+    """Entries whose profiles are replaced by their `numbers`, to which new profiles are added."""
+    places, profiles = pd.factorize(rows["profile"].to_numpy())
+    numbered = np.array([numbers.setdefault(profile, len(numbers)) for profile in profiles])[places]
+    entries = np.empty(len(rows), _ENTRY)
+    for name in _ENTRY.names:
+        entries[name] = numbered if name == "profile" else rows[name].to_numpy()
+    return entries
+
+
+def _is_first(entries: np.ndarray, *key: str) -> np.ndarray:
+    """Which of the sorted entries are the first with their key."""
+    first = np.ones(len(entries), bool)
+    first[1:] = np.any([entries[name][1:] != entries[name][:-1] for name in key], axis=0)
+    return first
+
+
+def _merged(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One entry per key, in the keys' order, and the place among them of each entry that was given."""
+    order = np.lexsort([entries[name] for name in reversed(_ENTRY_KEY)])
+    first = _is_first(entries[order], *_ENTRY_KEY)
+    merged, places = entries[order[first]], np.empty_like(order)
+    merged["messages"] = np.add.reduceat(entries["messages"][order], np.flatnonzero(first))
+    places[order] = np.cumsum(first) - 1
+    return merged, places
+
+
+def _counters(entries: np.ndarray) -> np.ndarray:
+    """The message counters of each entry. An outgoing one is credited with all that its mailbox received."""
+    incoming, messages = entries["incoming"], entries["messages"]
+    mailbox = np.cumsum(_is_first(entries, "user_id")) - 1
+    senders = _is_first(entries, "user_id", "incoming", "sender_id")
+
+    def received(counts: np.ndarray) -> np.ndarray:
+        return np.bincount(mailbox, counts * incoming)[mailbox] * ~incoming
+
+    shares = (received(messages), messages * ~incoming, received(senders), incoming)
+    return np.column_stack(shares).astype(np.int64)
+
+
+def _follow_mailboxes(group: tuple, mail: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One row of gains per entry whose counters change, whichever mailboxes happen to share the group."""
+    profiles, stored = state.get if state.exists else ([], b"")
+    numbers = {profile: number for number, profile in enumerate(profiles)}
+    before = np.frombuffer(stored, _ENTRY)
+    after, places = _merged(np.concatenate([before, *(_packed(rows, numbers) for rows in mail)]))
+    state.update((list(numbers), after.tobytes()))
+    gains = _counters(after)
+    gains[places[: len(before)]] -= _counters(before)
+    changed = gains.any(axis=1)
+    counters = dict(zip(_MESSAGE_COUNTERS, gains[changed].T, strict=True))
+    credited = np.array(list(numbers), object)[after["profile"][changed]]
+    yield pd.DataFrame({"day": group[0], "profile": credited, **counters})
+
+
+def _message_changes(messages: DataFrame) -> DataFrame:
+    """What each batch adds to the message counters, by `event_date` and attribute set."""
+    schema = ", ".join(["day int", "profile string", *(f"{name} bigint" for name in _MESSAGE_COUNTERS)])
+    changes = (
+        _mailbox_entries(messages)
+        .withColumn("mailbox_group", F.pmod(F.xxhash64("user_id"), _MAILBOX_GROUPS))
+        .groupBy("day", "mailbox_group")
+        .applyInPandasWithState(
+            _follow_mailboxes, schema, "profiles array<string>, entries binary", "update", "NoTimeout"
+        )
+        .withColumn("profile", F.from_json("profile", messages.select(*DIMENSIONS).schema))
     )
+    return changes.select(F.date_from_unix_date("day").alias("event_date"), "profile.*", *_MESSAGE_COUNTERS)
 
 
 def _report_changes(batch: DataFrame) -> DataFrame:
-    keys = checkpoint(changed_keys(batch, _STATE_KEY, ["views", "likes", "messages"]))
-    keys = keys.withColumn("is_new", F.col("messages") == F.col("messages_total"))
-    own_doing = keys.where("kind IN ('feed', 'profile', 'contact')").selectExpr(
-        "event_date",
-        *DIMENSIONS,
-        "views",
-        "likes",
-        "IF(kind = 'profile', messages, 0) AS messages_sent",
-        "int(kind = 'contact' AND is_new) AS users_sent",
-    )
-    finest = _stack([own_doing, _received_changes(keys)]).groupBy("event_date", *DIMENSIONS).agg(*sums(*COUNTERS))
+    finest = batch.groupBy("event_date", *DIMENSIONS).agg(*sums(*COUNTERS))
     return by_dimension(finest.withColumns({name: or_zero(name) for name in COUNTERS}), DIMENSIONS)
 
 
@@ -91,12 +143,12 @@ def stream_daily_report(
     folder = output_folder(spark, target)
     feed = stream_table(spark, location, "feed_actions", files_per_batch)
     messages = stream_table(spark, location, "message_actions", files_per_batch)
-    feed_counts = action_counts(dated(feed)).selectExpr("'feed' AS kind", "event_date", *DIMENSIONS, "views", "likes")
+    feed_counts = action_counts(dated(feed)).select("event_date", *DIMENSIONS, "views", "likes")
     running_sums, table = RunningSums(spark, f"{folder}/daily_report_sums", REPORT_KEY), report_table(spark, folder)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.replace_partitions(running_sums.add(_report_changes(batch), batch_id))
 
-    updates = _stack([_message_state(messages), feed_counts]).writeStream.outputMode("update")
-    run_stream(updates.foreachBatch(upsert), folder, "daily_report", every)
+    changes = _message_changes(messages).unionByName(feed_counts, allowMissingColumns=True)
+    run_stream(changes.writeStream.outputMode("update").foreachBatch(upsert), folder, "daily_report", every)
     return table.read()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
@@ -69,20 +69,13 @@ class RunningSums:
         return after.drop("turn")
 
 
-def with_running_totals(
-    counts: DataFrame,
-    keys: Sequence[str],
-    counters: Sequence[str],
-    state_only: DataFrame | None = None,
-    aggregates: Sequence[Column] = (),
-) -> DataFrame:
+def with_running_totals(counts: DataFrame, keys: Sequence[str], counters: Sequence[str]) -> DataFrame:
     """A stream for update mode that brings each batch's `counts`, and the new totals of just the keys that it touches.
 
     Spark keeps the totals, named `<counter>_total`, as keyed state. It sums a batch within its tasks first, so a hot
-    key is harmless. Further `aggregates` can be kept too, and `state_only` rows feed those without being passed on.
+    key is harmless.
     """
-    tracked = counts if state_only is None else counts.unionByName(state_only, allowMissingColumns=True)
-    totals = tracked.groupBy(*keys).agg(*[F.sum(name).alias(f"{name}_total") for name in counters], *aggregates)
+    totals = counts.groupBy(*keys).agg(*[F.sum(name).alias(f"{name}_total") for name in counters])
     return totals.unionByName(counts.select(*keys, *counters), allowMissingColumns=True)
 
 

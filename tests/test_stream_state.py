@@ -6,8 +6,9 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedgauge.streaming import results_sql, users
-from tests.support import action, assert_same_rows, at, rows_of, run_sql, write_tables
+from feedgauge.plans import reports_sql
+from feedgauge.streaming import reports, results_sql, users
+from tests.support import action, assert_same_rows, at, message, rows_of, run_sql, write_tables
 
 IDS = [-(2**63), 2**63 - 2, 2**63 - 1, *range(-3, 17)]
 
@@ -58,3 +59,31 @@ def test_users_of_one_group_move_between_cohorts_on_their_own(in_small_pieces, t
         location = write_tables(tmp_path, feed_actions=feed)
     result = users.stream_cohort_retention(in_small_pieces, location, files_per_batch=1)
     assert_same_rows(result, run_sql(location, results_sql.FIRST_WEEK_RETENTION))
+
+
+def test_the_report_costs_no_state_row_per_contact(spark, tmp_path, state_rows):
+    messages = [message(user, receiver, "2024-06-01") for user in range(1, 2_001) for receiver in (0, user + 1)]
+    location = write_tables(tmp_path, feed_actions=[], message_actions=messages)
+    reports.stream_daily_report(spark, location, target=location)
+    ((kept, _),) = state_rows()
+    assert kept <= 256
+
+    write_tables(tmp_path, message_actions=[message(0, None, "2024-06-01")])
+    report = reports.stream_daily_report(spark, location, target=location).where("dimension = 'os'")
+    assert rows_of(report) == [(date(2024, 6, 1), "os", "iOS", 0, 0, 3_999, 4_001, 3_999, 4_000)]
+    assert state_rows() == [(kept, 1)]
+
+
+def test_mailboxes_of_one_group_keep_their_own_profiles_and_contacts(in_small_pieces, tmp_path, monkeypatch):
+    monkeypatch.setattr(reports, "_MAILBOX_GROUPS", 2)
+    draw = random.Random(1)
+
+    def any_message():
+        profile = {"os": draw.choice([None, "", "unknown", "null", 'é"\\\0']), "age": draw.choice([None, 2**31 - 1])}
+        day = draw.choice(["1969-12-31", "2024-06-01"])
+        return message(draw.choice(IDS), draw.choice([None, *IDS[:6]]), day, gender=None, **profile)
+
+    for _ in range(3):
+        location = write_tables(tmp_path, feed_actions=[], message_actions=[any_message() for _ in range(150)])
+    result = reports.stream_daily_report(in_small_pieces, location, files_per_batch=1)
+    assert_same_rows(result, run_sql(location, reports_sql.DAILY_REPORT))
